@@ -1,0 +1,43 @@
+"""Intermediate results, kept where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the cluster's shared checkpoint folder, grouped by application."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/threadmill-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, write them to the shared folder and read them from there.
+
+    This cuts the lineage and fixes results that would differ if computed again. Being Parquet,
+    the copy also lets later steps prune columns and plan joins from its true size.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
+    """Like `materialize`, and also return an aggregate of the rows without a second pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
