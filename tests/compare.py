@@ -49,9 +49,9 @@ def _exact_and_close(table: pa.Table) -> list[tuple[str, list[float]]]:
     return sorted(zip(map(repr, zip(*exact)), doubles))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns in the same order, same types, and the same rows in any order."""
-    actual = result.toArrow()
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(each.name, _type_name(each.type)) for each in actual.schema] == [
         (each.name, _type_name(each.type)) for each in expected.schema
@@ -63,5 +63,5 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
             assert np.allclose(got[1], wanted[1], rtol=1e-9, atol=1e-7, equal_nan=True), (got, wanted)
 
 
-def assert_matches_definition(job, spark, data_dir: str) -> None:
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql_for(job.__name__)))
+def assert_matches_definition(result: pa.Table | DataFrame, data_dir: str, name: str) -> None:
+    assert_same_rows(result, run_sql(data_dir, sql_for(name)))

@@ -11,30 +11,53 @@ def parse_json(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def _enveloped(text: Column | str) -> Column:
+    """The text inside an object whose last field is reached only if the text is one whole value.
+
+    Left alone, Spark stops after the first value and ignores whatever follows it.
+    """
+    return F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+
+
 def is_json(text: Column | str) -> Column:
-    """Whether the text is one complete JSON value with nothing after it.
+    """Whether the text is one complete JSON value with nothing after it."""
+    return parse_json(_enveloped(text), "complete boolean")["complete"].isNotNull()
+
 
-    Spark stops reading after the first value. So the text is wrapped in an object whose last
-    field is reached only if everything before it is well formed; the value itself is skipped
-    rather than built.
+def attempt_json(text: Column | str, data_type: str) -> Column:
+    """Read the text as this type, into the field `value`. `was_json` tells whether to trust it."""
+    envelope = f"value {data_type}, complete boolean, _mishap string"
+    return F.from_json(
+        _enveloped(text), envelope, {**_STRICT, "columnNameOfCorruptRecord": "_mishap"}
+    )
+
+
+def was_json(attempt: Column, text: Column | str) -> Column:
+    """`is_json` for a text that was read already.
+
+    Spark reports a wrong type and broken syntax alike, so only after a mishap is it read again.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return parse_json(wrapped, "complete boolean")["complete"].isNotNull()
+    went_well = attempt["_mishap"].isNull()
+    return F.when(went_well, attempt["complete"].isNotNull()).otherwise(is_json(text))
+
+
+def _first_sign(text: Column | str) -> Column:
+    return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null or only JSON white space."""
-    return F.isnull(text) | F.rlike(text, F.lit(r"\A[ \t\r\n]*+\z"))
+    return F.isnull(text) | (_first_sign(text) == "")
 
 
 def opens_array(text: Column | str) -> Column:
     """Whether the text starts like a JSON array."""
-    return F.rlike(text, F.lit(r"\A[ \t\r\n]*+\["))
+    return _first_sign(text) == "["
 
 
 def opens_object(text: Column | str) -> Column:
     """Whether the text starts like a JSON object."""
-    return F.rlike(text, F.lit(r"\A[ \t\r\n]*+\{"))
+    return _first_sign(text) == "{"
 
 
 def array_elements(text: Column | str) -> Column:

@@ -1,60 +1,68 @@
-"""Parsing good payloads into flat, typed records.
+"""Parsing payloads into flat, typed records.
 
-Records keep the `repo`, `fetch_id` and `fetched_at` of the file they came from. Payloads are
-parsed where they are read, so only the declared fields are shuffled to find the newest.
+Records keep the `repo`, `fetch_id` and `fetched_at` of the file they came from. What cannot be
+used keeps its row, with a `reason`, for `split_error_payloads`. Payloads are parsed where they
+are read, so only the declared fields are ever shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_text import array_elements, parse_json
+from threadmill.functions.json_text import parse_json
+from threadmill.ingest.payloads import parse_payloads
 from threadmill.operators.ranking import newest
 from threadmill.operators.shaping import coerce_types, with_column_once
 from threadmill.records import comment_records, issue_records
-from threadmill.schemas import COMMENT_JSON, FETCH_ORDER, ISSUE_JSON, ISSUE_KEY, PROFILE_JSON
+from threadmill.schemas import COMMENT_JSON, FETCH_ORDER, ISSUE_KEY
 
-_ORIGIN = ["repo", "fetch_id", "fetched_at"]
 _TIMES = "created_at timestamp, updated_at timestamp"
 
 
-def _parse(rows: DataFrame, schema: str, *kept: str) -> DataFrame:
-    parsed = with_column_once(rows, "document", parse_json("payload", schema))
-    return parsed.select(*_ORIGIN, *kept, "document.*")
+def _opened(parsed: DataFrame) -> DataFrame:
+    return parsed.select("*", "document.*").drop("document")
 
 
-def parse_issues(good_files: DataFrame) -> DataFrame:
-    """One issue record per file."""
-    documents = coerce_types(_parse(good_files, ISSUE_JSON), f"{_TIMES}, closed_at timestamp")
-    return issue_records(documents)
+def parse_issues(files: DataFrame) -> DataFrame:
+    """One row per issue file."""
+    documents = _opened(parse_payloads(files, "issue"))
+    return issue_records(coerce_types(documents, f"{_TIMES}, closed_at timestamp"))
 
 
-def newest_issues(good_files: DataFrame) -> DataFrame:
-    """One record per issue, from its newest file."""
-    return newest(parse_issues(good_files), ISSUE_KEY, FETCH_ORDER)
-
+def parse_comments(threads: DataFrame) -> DataFrame:
+    """One row per comment, with its `position`, and per bad file, of what `parse_payloads` gave.
 
-def parse_comments(good_files: DataFrame) -> DataFrame:
-    """One comment record per array element, with its `position` and its own JSON as `payload`."""
-    elements = good_files.select(
-        *_ORIGIN, "file_name", F.posexplode(array_elements("payload")).alias("position", "payload")
+    A comment needs an id and an issue number; one that lacks either keeps its JSON as `payload`.
+    """
+    elements = (
+        threads.select("*", F.posexplode_outer("document").alias("position", "element"))
+        .where(F.isnotnull("position") | F.isnotnull("reason"))
+        .drop("document")
     )
-    documents = _parse(elements, COMMENT_JSON, "file_name", "position", "payload")
-    return comment_records(coerce_types(documents, _TIMES))
+    documents = _opened(with_column_once(elements, "document", parse_json("element", COMMENT_JSON)))
+    flaw = F.when(F.isnull("comment_id"), "no_id").when(F.isnull("number"), "bad_url")
+    evidence = {
+        "reason": F.coalesce("reason", flaw),
+        "payload": F.coalesce("payload", F.when(flaw.isNotNull(), F.col("element"))),
+    }
+    return comment_records(coerce_types(documents, _TIMES)).withColumns(evidence).drop("element")
+
 
+def parse_profiles(files: DataFrame) -> DataFrame:
+    """One row per profile file. The login is the payload's, whatever the file is called."""
+    profiles = _opened(parse_payloads(files, "profile"))
+    return profiles.withColumn("login", F.col("login").cast("string"))
 
-def split_unkeyed_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed comments that have an id and an issue number, and the others with a reason."""
-    reason = F.when(F.isnull("comment_id"), "no_id").when(F.isnull("number"), "bad_url")
-    rejected = comments.select(*_ORIGIN, "file_name", "position", "payload", reason.alias("reason"))
-    return comments.where(reason.isNull()), rejected.where(F.isnotnull("reason"))
+
+def newest_issues(issues: DataFrame) -> DataFrame:
+    """One record per issue, from its newest file."""
+    return newest(issues, ISSUE_KEY, FETCH_ORDER)
 
 
 def newest_comments(comments: DataFrame) -> DataFrame:
-    """One parsed comment per id: the last one in the newest file that has it."""
-    latest = newest(comments, ["comment_id"], [*FETCH_ORDER, "position"])
-    return latest.drop("file_name", "position", "payload")
+    """One record per comment: the last one in the newest file that has it."""
+    return newest(comments, ["comment_id"], [*FETCH_ORDER, "position"]).drop("position")
 
 
-def newest_profiles(good_files: DataFrame) -> DataFrame:
-    """One record per login, as the payload spells it, from the newest file of any repo."""
-    return newest(_parse(good_files, PROFILE_JSON).drop("repo"), ["login"], FETCH_ORDER)
+def newest_profiles(profiles: DataFrame) -> DataFrame:
+    """One record per login, from the newest file of any repo."""
+    return newest(profiles.drop("repo"), ["login"], FETCH_ORDER)

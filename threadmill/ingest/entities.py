@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.ingest import documents
-from threadmill.ingest.payloads import split_error_payloads
+from threadmill.ingest.payloads import parse_payloads, split_error_payloads
 from threadmill.models.chat import ChatModel
 from threadmill.models.settings import default_title_model
-from threadmill.operators.shaping import union_by_name
 from threadmill.records import user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
 from threadmill.session import in_parallel
-from threadmill.sources.scratch import materialize
 from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
 from threadmill.text.titles import with_title_subject
@@ -89,20 +87,20 @@ def write_issues(
     """
     files = tracker.read("issue_files")
     repos = files.select("repo")
-    good, rejected = split_error_payloads(files, "issue")
+    good, rejected = split_error_payloads(documents.parse_issues(files))
     issues = documents.newest_issues(good)
     if only is not None:
         issues = issues.join(only, ISSUE_KEY, "left_semi")
 
     def write_tables() -> DataFrame:
-        titled = with_title_subject(materialize(issues), model, warehouse.table("completions"))
-        written = warehouse.table("issues").merge(titled, repos)
+        titled = with_title_subject(issues, model, warehouse.table("completions"))
+        written = warehouse.table("issues").merge(titled, repos).read()
         warehouse.table("posters").merge(distinct_authors(written, "issue_user_login"), repos)
         return written
 
     quarantine = warehouse.table("quarantine/issues")
-    outputs = in_parallel(tracker.spark, write_tables, lambda: quarantine.merge(rejected, repos))
-    return StageRows(files, *outputs)
+    written, set_aside = in_parallel(write_tables, lambda: quarantine.merge(rejected, repos))
+    return StageRows(files, written, set_aside.read())
 
 
 def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
@@ -112,31 +110,29 @@ def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     """
     files = tracker.read("comment_files")
     repos = files.select("repo")
-    good, bad_files = split_error_payloads(files, "comment")
-    comments, bad_elements = documents.split_unkeyed_comments(documents.parse_comments(good))
-    rejected = union_by_name([bad_files, bad_elements.withColumn("kind", F.lit("comment"))])
+    parsed = documents.parse_comments(parse_payloads(files, "comment"))
+    good, rejected = split_error_payloads(parsed)
 
     def write_tables() -> DataFrame:
-        written = warehouse.table("comments").merge(documents.newest_comments(comments), repos)
+        written = warehouse.table("comments").merge(documents.newest_comments(good), repos).read()
         warehouse.table("commenters").merge(distinct_authors(written, "comment_user_login"), repos)
         return written
 
     quarantine = warehouse.table("quarantine/comments")
-    outputs = in_parallel(tracker.spark, write_tables, lambda: quarantine.merge(rejected, repos))
-    return StageRows(files, *outputs)
+    written, set_aside = in_parallel(write_tables, lambda: quarantine.merge(rejected, repos))
+    return StageRows(files, written, set_aside.read())
 
 
 def write_users(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     """Write `users` and `quarantine/profiles`."""
     files = tracker.read("profile_files")
-    good, rejected = split_error_payloads(files, "profile")
+    good, rejected = split_error_payloads(documents.parse_profiles(files))
     users = user_records(documents.newest_profiles(good), tracker.read("gazetteer"))
-    outputs = in_parallel(
-        tracker.spark,
+    written, set_aside = in_parallel(
         lambda: warehouse.table("users").replace(users),
         lambda: warehouse.table("quarantine/profiles").replace(rejected),
     )
-    return StageRows(files, *outputs)
+    return StageRows(files, written.read(), set_aside.read())
 
 
 def build_issues(

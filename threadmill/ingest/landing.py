@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import keys
-from threadmill.functions.json_text import array_elements, parse_json
+from threadmill.functions.json_text import parse_json
 from threadmill.functions.people import BOTS
 from threadmill.ingest.entities import StageRows, write_comments, write_issues
 from threadmill.ingest.listings import listed_issues
-from threadmill.ingest.payloads import inspect_payloads
+from threadmill.ingest.payloads import inspect_payloads, parse_payloads
 from threadmill.models.settings import default_title_model
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
@@ -30,11 +30,11 @@ _REPO_FILE = ["repo", "file_name"]
 
 
 def resolve_files(
-    wanted: DataFrame, files: DataFrame, kind: str, key: Sequence[str], **measures: Column
+    wanted: DataFrame, inspected: DataFrame, key: Sequence[str], **measures: Column
 ) -> DataFrame:
     """Add each wanted file's `status`, and the `fetch_id` and `measures` of its best payload."""
     is_good = F.isnull("reason")
-    fetches = inspect_payloads(files, kind).select(
+    fetches = inspected.select(
         *key,
         "fetched_at",
         is_good.alias("is_good"),
@@ -53,7 +53,7 @@ def resolve_issue_details(listed: DataFrame, files: DataFrame, api_url: str) ->
     url = keys.render_template(keys.ISSUE_URL, api=F.lit(api_url), repo="repo", number="number")
     file_name = keys.render_template(keys.ISSUE_FILE, number=keys.padded_key("number"))
     wanted = listed.select(*ISSUE_KEY, file_name.alias("file_name"), url.alias("url"))
-    return resolve_files(wanted, files, "issue", _REPO_FILE)
+    return resolve_files(wanted, inspect_payloads(files, "issue"), _REPO_FILE)
 
 
 def resolve_comments(issues: DataFrame, files: DataFrame) -> DataFrame:
@@ -61,9 +61,10 @@ def resolve_comments(issues: DataFrame, files: DataFrame) -> DataFrame:
     number = keys.padded_key(keys.number_from_comments_endpoint("comments_url"))
     file_name = keys.render_template(keys.THREAD_FILE, number=number)
     wanted = issues.select(*ISSUE_KEY, file_name.alias("file_name"), "n_comments")
-    ids = F.transform(array_elements("payload"), lambda text: parse_json(text, "id bigint")["id"])
+    ids = F.transform("document", lambda text: parse_json(text, "id bigint")["id"])
     n_landed = F.array_size(F.array_distinct(F.array_compact(ids))).cast("bigint")
-    return resolve_files(wanted, files, "comment", _REPO_FILE, n_landed=n_landed).select(
+    threads = parse_payloads(files, "comment")
+    return resolve_files(wanted, threads, _REPO_FILE, n_landed=n_landed).select(
         *ISSUE_KEY,
         "file_name",
         "status",
@@ -93,7 +94,7 @@ def resolve_users(people: DataFrame, files: DataFrame, api_url: str) -> DataFram
             "url": keys.render_template(keys.PROFILE_URL, api=F.lit(api_url), login="login"),
         }
     )
-    return resolve_files(wanted, files, "profile", ["file_name"])
+    return resolve_files(wanted, inspect_payloads(files, "profile"), ["file_name"])
 
 
 def _store(
@@ -105,12 +106,11 @@ def _store(
     repos: DataFrame | None = None,
 ) -> StageRows:
     def rewrite(table: Table, rows: DataFrame) -> DataFrame:
-        return table.replace(rows) if repos is None else table.merge(rows, repos)
+        return (table.replace(rows) if repos is None else table.merge(rows, repos)).read()
 
     landed = rewrite(warehouse.table(f"landed/{name}"), resolved)
     payloads = files.join(landed.where("status = 'ok'"), "fetch_id", "left_semi")
     refetch, _ = in_parallel(
-        warehouse.spark,
         lambda: rewrite(warehouse.table(f"refetch/{name}"), landed.where("status != 'ok'")),
         lambda: warehouse.table(f"raw/{name}", JSON_LINES).upsert(payloads, key, FETCH_ORDER),
     )
@@ -184,6 +184,6 @@ def land_user_profiles(
     """
     tracker, warehouse = Tracker(spark, data_dir), Warehouse(spark, out_dir)
     in_parallel(
-        spark, lambda: _need_issues(tracker, warehouse), lambda: _need_comments(tracker, warehouse)
+        lambda: _need_issues(tracker, warehouse), lambda: _need_comments(tracker, warehouse)
     )
     return store_user_profiles(tracker, warehouse, api_url).written

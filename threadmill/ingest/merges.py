@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.keys import THREAD_FILE, padded_key, render_template
 from threadmill.ingest import documents
-from threadmill.ingest.payloads import split_error_payloads
+from threadmill.ingest.payloads import parse_payloads, split_error_payloads
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
@@ -62,11 +62,11 @@ def _with_actions(
     return table.read().join(actions, key, "left").fillna({"action": "unchanged"})
 
 
-def merge_issues(table: Table, good_files: DataFrame) -> DataFrame:
-    """Merge issue documents into the table and return all of it, with what happened to each row."""
+def merge_issues(table: Table, issues: DataFrame) -> DataFrame:
+    """Merge parsed issues into the table and return all of it, with what happened to each row."""
     before = table.read()
-    crawl = materialize(tracked_issues(documents.newest_issues(good_files)))
-    written = table.upsert(crawl, ISSUE_KEY, ["fetched_at"])
+    crawl = tracked_issues(documents.newest_issues(issues))
+    written = table.upsert(crawl, ISSUE_KEY, ["fetched_at"]).read()
     return _with_actions(table, before, written, ISSUE_KEY, _ISSUE_VALUES)
 
 
@@ -83,20 +83,21 @@ def _vanished_comments(stored: DataFrame, threads: DataFrame, crawl: DataFrame)
     )
 
 
-def merge_comments(table: Table, good_files: DataFrame) -> DataFrame:
+def merge_comments(table: Table, files: DataFrame) -> DataFrame:
     """Merge the newest copy of each thread into the table and return all of it, with actions.
 
-    A comment that is gone from its thread stays, marked `is_vanished`. Failed fetches are not
-    among the good files, so they mark nothing.
+    A comment that is gone from its thread stays, marked `is_vanished`. A failed fetch is no
+    copy of a thread, so it marks nothing.
     """
     before = table.read()
-    threads = materialize(newest(good_files, ["repo", "file_name"], FETCH_ORDER))
-    crawl = documents.newest_comments(documents.parse_comments(threads))
-    crawl = materialize(tracked_comments(crawl))
+    good = parse_payloads(files, "comment").where(F.isnull("reason"))
+    threads = materialize(newest(good, ["repo", "file_name"], FETCH_ORDER))
+    elements = documents.parse_comments(threads).dropna(subset=["comment_id"])
+    crawl = materialize(tracked_comments(documents.newest_comments(elements)))
     is_known = [crawl.comment_id == before.comment_id, crawl.fetched_at <= before.fetched_at]
     newer = crawl.join(before, is_known, "left_anti")
     changes = newer.unionByName(_vanished_comments(before, threads, crawl))
-    written = table.merge(changes, ["comment_id"])
+    written = table.merge(changes, ["comment_id"]).read()
     merged = _with_actions(table, before, written, ["comment_id"], _COMMENT_VALUES)
     action = F.when(F.col("is_vanished"), "vanished").otherwise(F.col("action"))
     return merged.select("comment_id", *_COMMENT_VALUES, action.alias("action"))
@@ -108,9 +109,8 @@ def merge_issue_crawl(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = warehouse.table("merged_issues")
     if not table.exists():
         table.replace(tracked_issues(tracker.issues()))
-    good, rejected = split_error_payloads(tracker.read("issue_files"), "issue")
+    good, rejected = split_error_payloads(documents.parse_issues(tracker.read("issue_files")))
     merged, _ = in_parallel(
-        spark,
         lambda: merge_issues(table, good),
         lambda: warehouse.table("quarantine/merged_issues").upsert(rejected, ["fetch_id"]),
     )
@@ -125,5 +125,4 @@ def merge_comment_crawl(
     table = Warehouse(spark, out_dir).table("merged_comments")
     if not table.exists():
         table.replace(tracked_comments(tracker.comments()))
-    good, _ = split_error_payloads(tracker.read("comment_files"), "comment")
-    return merge_comments(table, good)
+    return merge_comments(table, tracker.read("comment_files"))

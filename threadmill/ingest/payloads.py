@@ -13,61 +13,93 @@ from threadmill.functions import json_text
 from threadmill.functions.times import utc
 from threadmill.operators.shaping import union_by_name, with_column_once
 from threadmill.operators.timelines import split_at
-from threadmill.schemas import FETCH_ORDER
+from threadmill.schemas import FETCH_ORDER, ISSUE_JSON, PROFILE_JSON
+from threadmill.sources.scratch import materialize
 from threadmill.sources.table import JSON_LINES, Warehouse
 from threadmill.sources.tracker import Tracker
 
 # The kinds of saved file, and the table that holds each.
 LANDED_TABLES = {"issue": "issue_files", "comment": "comment_files", "profile": "profile_files"}
 
-_TELLING_FIELDS = "number bigint, login variant, message variant, status string"
-
-
-def _has_shape_of(kind: str, fields: Column) -> Column:
+# How to read each kind in full, and the least that tells whether it is good. A thread's elements
+# stay text at first, so that an odd one cannot spoil the others.
+_DOCUMENT_TYPES = {
+    "issue": f"struct<{ISSUE_JSON}>",
+    "comment": "array<string>",
+    "profile": f"struct<{PROFILE_JSON}>",
+}
+_TELLING_TYPES = {
+    "issue": "struct<number bigint>",
+    "comment": "array<struct<id bigint>>",
+    "profile": "struct<login variant>",
+}
+
+# Where a record came from, and what the quarantine holds besides.
+_ORIGIN = ("repo", "fetch_id", "fetched_at", "position")
+_EVIDENCE = ("kind", "file_name", "payload", "reason", "message", "status")
+
+
+def _has_shape_of(kind: str, document: Column) -> Column:
     if kind == "issue":
-        return fields["number"].isNotNull()
+        return document["number"].isNotNull()
     if kind == "comment":
         return json_text.opens_array("payload")
-    if kind == "profile":
-        return json_text.only_string(fields["login"]).isNotNull()
-    raise ValueError(f"unknown kind {kind!r}; expected one of {', '.join(LANDED_TABLES)}")
-
+    return json_text.only_string(document["login"]).isNotNull()
 
-def inspect_payloads(files: DataFrame, kind: str) -> DataFrame:
-    """Add `kind`, a `reason` that is null for good payloads, and an error's `message` and `status`.
 
-    A good issue is an object with an integer `number`, a good thread is any array, and a good
-    profile is an object with a string `login`. Works on batches and streams.
-    """
-    only_objects = F.when(json_text.opens_object("payload"), F.col("payload"))
-    findings = F.struct(
-        json_text.is_json("payload").alias("is_json"),
-        json_text.parse_json(only_objects, _TELLING_FIELDS).alias("fields"),
-    )
-    fields = F.col("_findings.fields")
-    message = json_text.only_string(fields["message"])
-    reason = (
-        F.when(json_text.is_blank("payload"), "empty")
-        .when(~F.col("_findings.is_json"), "malformed")
-        .when(_has_shape_of(kind, fields), None)
+def _judge(files: DataFrame, kind: str, document_type: str) -> DataFrame:
+    document = F.col("_attempt.value")
+    error = json_text.parse_json("payload", "message variant, status string")
+    message = json_text.only_string(error["message"])
+    if_json = (
+        F.when(_has_shape_of(kind, document), None)
         .when(message.isNotNull(), "error_body")
         .otherwise("wrong_shape")
     )
+    reason = (
+        F.when(json_text.was_json(F.col("_attempt"), "payload"), if_json)
+        .when(json_text.is_blank("payload"), "empty")
+        .otherwise("malformed")
+    )
     is_error = F.col("reason") == "error_body"
+    findings = {
+        "message": F.when(is_error, message),
+        "status": F.when(is_error, error["status"]),
+        "document": F.when(F.isnull("reason"), document),
+    }
     return (
-        with_column_once(files, "_findings", findings)
+        with_column_once(files, "_attempt", json_text.attempt_json("payload", document_type))
         .withColumns({"kind": F.lit(kind), "reason": reason})
-        .withColumn("message", F.when(is_error, message))
-        .withColumn("status", F.when(is_error, fields["status"]))
-        .drop("_findings")
+        .withColumns(findings)
+        .drop("_attempt")
     )
 
 
-def split_error_payloads(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """The good files as they came, and the rejected ones with their payload and reason."""
-    inspected = inspect_payloads(files, kind)
-    is_good = F.isnull("reason")
-    return inspected.where(is_good).select(*files.columns), inspected.where(~is_good)
+def inspect_payloads(files: DataFrame, kind: str) -> DataFrame:
+    """Add `kind`, a `reason` that is null for good payloads, and an error's `message` and `status`.
+
+    A good issue is an object with an integer `number`, a good thread is any array, and a good
+    profile is an object with a string `login`. Works on batches and streams.
+    """
+    return _judge(files, kind, _TELLING_TYPES[kind]).drop("document")
+
+
+def parse_payloads(files: DataFrame, kind: str) -> DataFrame:
+    """Like `inspect_payloads`, but the same pass turns each good `payload` into a `document`."""
+    parsed = _judge(files, kind, _DOCUMENT_TYPES[kind])
+    return parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that have no `reason` against them."""
+    return parsed.where(F.isnull("reason")).drop(*_EVIDENCE)
+
+
+def split_error_payloads(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows, and the rejected ones with their payload and reason, from one parse."""
+    parsed = materialize(parsed)
+    kept = [name for name in parsed.columns if name in (*_ORIGIN, *_EVIDENCE)]
+    return good_rows(parsed), parsed.where(F.isnotnull("reason")).select(*kept)
 
 
 def inspect_landed_files(tracker: Tracker) -> DataFrame:
@@ -84,7 +116,7 @@ def quarantine_payloads(
     verdict = F.when(F.isnull("reason"), "good").otherwise("quarantine")
     checked = inspect_landed_files(Tracker(spark, data_dir)).withColumn("verdict", verdict)
     table = Warehouse(spark, out_dir).table("checked_payloads", partition_by=["verdict"])
-    rejected = table.replace(checked).where("verdict = 'quarantine'")
+    rejected = table.replace(checked).read().where("verdict = 'quarantine'")
     return rejected.select(
         "kind", "fetch_id", "repo", "file_name", "fetched_at", "reason", "message", "status"
     )

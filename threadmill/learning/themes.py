@@ -64,6 +64,6 @@ def discover_issue_topics(
     placed = materialize(embed_documents(texts, "text", learn_encoder(texts, dimension=2 * k)))
     found = centres.fit_centres(placed.withColumn("key", F.xxhash64(*ISSUE_KEY)), "key", k)
     assigned = placed.withColumn("topic", centres.nearest_cells(found, 1)[0])
-    topics = Warehouse(spark, out_dir).table("topics").replace(name_topics(assigned))
+    topics = Warehouse(spark, out_dir).table("topics").replace(name_topics(assigned)).read()
     # There are at most k topics.
     return assigned.join(F.broadcast(topics), "topic").select(*ISSUE_KEY, "topic", "topic_words")

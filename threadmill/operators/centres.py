@@ -15,8 +15,7 @@ from threadmill.operators.shaping import local_table
 from threadmill.sources.scratch import materialize
 from threadmill.sources.table import Table
 
-TRAINING_ROWS_PER_CELL = 100
-
+_TRAINING_ROWS_PER_CELL = 100
 _SMALL_CLUSTERS_PER_CENTRE = 8
 
 # Distances are computed for at most this many pairs of row and centre at a time.
@@ -55,10 +54,10 @@ def distance_to_centre(centres: np.ndarray, cell: str) -> Column:
     return distance("vector", cell)
 
 
-def training_sample(rows: DataFrame, key: str, n_rows: int, n_wanted: int) -> DataFrame:
-    """About `n_wanted` of the `n_rows` rows, drawn by the hash of their key, ready to be reread."""
-    is_drawn = F.pmod(F.xxhash64(key), max(n_rows, 1)) < n_wanted
-    return materialize(rows.select(key, "vector").where(is_drawn).repartition(key))
+def training_sample(rows: DataFrame, key: str, n_rows: int, n_cells: int) -> DataFrame:
+    """Enough of the `n_rows` rows to place this many centres, ready to be read several times."""
+    share = min(_TRAINING_ROWS_PER_CELL * n_cells / max(n_rows, 1), 1.0)
+    return materialize(rows.select(key, "vector").sample(share, seed=0).repartition(key))
 
 
 def seed_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
@@ -114,7 +113,7 @@ def fit_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
     into many small clusters, these are merged down to `k`, and one step over all rows follows.
     """
     n_small = _SMALL_CLUSTERS_PER_CENTRE * k
-    sample = training_sample(rows, key, rows.count(), TRAINING_ROWS_PER_CELL * n_small)
+    sample = training_sample(rows, key, rows.count(), n_small)
     means, sizes = refine(sample, seed_centres(sample, key, n_small))
     means, sizes = cell_means(rows, merge_closest(means, sizes, k))
     return means[sizes > 0]

@@ -59,7 +59,7 @@ def _ask_unless_cached(
     for part in range(n_parts):
         share = pending.where(F.pmod(F.xxhash64("prompt"), n_parts) == part)
         fresh = cache.append(_ask(share, model).withColumn("model", F.lit(model.name)))
-        answers.append(fresh.withColumn("from_cache", F.lit(False)))
+        answers.append(fresh.read().withColumn("from_cache", F.lit(False)))
     return union_by_name(answers).drop("model")
 
 

@@ -57,9 +57,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         return rows.groupBy(F.col("target").alias("source")).agg(F.sum(amount).alias("score"))
 
     scores = gathered(flows, F.col("gift") / (1 - damping))
+    # The pool has no score if every node has an outgoing edge.
+    amount = F.coalesce("score", F.lit(0.0)) * F.col("share") + F.col("gift")
     for done in range(1, iterations + 1):
-        amount = F.col("score") * F.col("share") + F.col("gift")
-        scores = gathered(lookup(flows, scores, ["source"]), amount)
+        scores = gathered(lookup(flows, scores, ["source"], "left"), amount)
         if done % _ITERATIONS_PER_JOB == 0:
             scores = materialize(scores)
     return scores.select("source.node", "score").dropna(subset=["node"])

@@ -41,7 +41,7 @@ def summarize_issues(wide: DataFrame) -> DataFrame:
 def issue_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each discussed issue with who commented on it, leaving out the long texts."""
     summary = summarize_issues(wide_rows(Tracker(spark, data_dir)))
-    return Warehouse(spark, out_dir).table("issue_summary").replace(summary)
+    return Warehouse(spark, out_dir).table("issue_summary").replace(summary).read()
 
 
 def distinct_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:

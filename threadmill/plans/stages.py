@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.keys import API_URL
@@ -22,6 +22,7 @@ from threadmill.models.chat import ChatModel
 from threadmill.models.encoders import Encoder
 from threadmill.models.settings import default_encoder, default_title_model
 from threadmill.operators.joins import lookup
+from threadmill.operators.shaping import union_by_name
 from threadmill.plans.rollups import summarize_issues
 from threadmill.plans.wide import join_wide, wide_table, write_repos
 from threadmill.schemas import ISSUE_KEY
@@ -77,13 +78,14 @@ class _Run:
     def wide(self) -> StageRows:
         issues, comments = self._of_crawled_repos("issues"), self._of_crawled_repos("comments")
         rows = join_wide(issues, comments, self.stored("users"), self.bots)
-        written = write_repos(wide_table(self.warehouse), rows, self.tracker.crawled_repos())
+        written = write_repos(wide_table(self.warehouse), rows, self.tracker.crawled_repos()).read()
         return StageRows(comments, written, comments.join(written, "comment_id", "left_anti"))
 
     def summary(self) -> StageRows:
         wide = self._of_crawled_repos("issue_with_comments")
         table = self.warehouse.table("issue_summary")
-        return StageRows(wide, table.merge(summarize_issues(wide), self.tracker.crawled_repos()))
+        written = table.merge(summarize_issues(wide), self.tracker.crawled_repos())
+        return StageRows(wide, written.read())
 
     def text_index(self) -> StageRows:
         issues = discussed_issues(self.stored("issues"), self.stored("issue_with_comments"))
@@ -149,15 +151,18 @@ def _run_stage(run: _Run, name: str, force: bool) -> StageReport:
     if receipt:
         # The old receipt must not vouch for outputs that are about to change.
         receipts.add({})
-    rows = _STAGES[name].work(run)
-    counts = in_parallel(run.tracker.spark, *(partial(_count, part) for part in rows))
-    report = StageReport(name, *counts)
+    report = StageReport(name, *_counts(_STAGES[name].work(run)))
     receipts.add({"id": uuid.uuid4().hex, "basis": basis, "report": dataclasses.asdict(report)})
     return report
 
 
-def _count(rows: DataFrame | None) -> int:
-    return 0 if rows is None else rows.count()
+def _counts(rows: StageRows) -> Row:
+    """The number of rows in each of the three parts, from one Spark job."""
+    parts = rows._asdict()
+    tagged = union_by_name(
+        part.select(F.lit(name).alias("part")) for name, part in parts.items() if part is not None
+    )
+    return tagged.select(*(F.count_if(F.col("part") == name) for name in parts)).first()
 
 
 def run_stages(
@@ -187,7 +192,7 @@ def run_stages(
     reports = []
     for group in _GROUPS:
         chosen = (partial(_run_stage, run, name, force) for name in group if name in stages)
-        reports += in_parallel(spark, *chosen)
+        reports += in_parallel(*chosen)
     return sorted(reports, key=lambda report: STAGES.index(report.stage))
 
 

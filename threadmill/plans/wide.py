@@ -9,7 +9,7 @@ from threadmill.functions.people import BOTS, is_listed_bot
 from threadmill.operators.joins import lookup
 from threadmill.records import exclude_bots, user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
-from threadmill.sources.table import Table, Warehouse
+from threadmill.sources.table import Table, Warehouse, Written
 from threadmill.sources.tracker import Tracker
 
 # What the table shows of each author, and all of its columns in order.
@@ -107,7 +107,7 @@ def wide_table(warehouse: Warehouse) -> Table:
     return warehouse.table("issue_with_comments", partition_by=["repo"])
 
 
-def write_repos(table: Table, rows: DataFrame, repos: DataFrame) -> DataFrame:
+def write_repos(table: Table, rows: DataFrame, repos: DataFrame) -> Written:
     """Replace the given repos' rows and leave the others. A listed repo without rows is removed.
 
     Rebalancing gives a small repo one file and spreads a large one over many tasks.

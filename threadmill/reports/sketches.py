@@ -53,7 +53,7 @@ def approx_active_commenters(
         .select("repo", year.alias("period"), "sketch")
     )
     stored = Warehouse(spark, out_dir).table("commenter_sketches").replace(sketches)
-    return combine_commenter_sketches(stored)
+    return combine_commenter_sketches(stored.read())
 
 
 def approx_comment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +81,19 @@ def approx_heavy_commenters(
     that. The tasks' summaries are merged in groups first, so no task has to merge them all.
     """
     tracked = round(_TRACKED_PER_SHARE / min_share)
-    most_reported = round(2 / min_share)
-    return (
-        Tracker(spark, data_dir)
-        .read("issue_comments")
-        .select("author.login", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .dropna()
+    logins = Tracker(spark, data_dir).read("issue_comments").select("author.login").dropna()
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    by_group = (
+        logins.withColumn("merge_group", merge_group)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(login, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (login, n_rows)", "n")
+    )
+    overall = by_group.groupBy(F.lit(ALL_REPOS)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n")
+    )
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {round(2 / min_share)})")
+    return (
+        overall.select(F.inline(heaviest).alias("login", "n_rows"), "n")
         .where(F.col("n_rows") >= 0.75 * min_share * F.col("n"))
         .select("login", "n_rows", is_listed_bot("login", bots).alias("is_listed"))
     )

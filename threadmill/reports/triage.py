@@ -139,4 +139,4 @@ def issue_state_history(
     fetches = fetches.withColumn("label_names", label_set("label_names"))
     history = validity_periods(fetches, ISSUE_KEY, "fetched_at", ["state", "title", "label_names"])
     table = Warehouse(spark, out_dir).table("issue_state_history")
-    return table.replace(history.withColumnRenamed("n_snapshots", "n_fetches"))
+    return table.replace(history.withColumnRenamed("n_snapshots", "n_fetches")).read()

@@ -20,11 +20,12 @@ ISSUE_KEY = ["repo", "number"]
 # Of two responses to one request the later wins; the id only settles ties.
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
-_ACCOUNT_JSON = """
-    login string, id bigint, node_id string, avatar_url string, gravatar_id string, url string,
+_ACCOUNT_DETAILS_JSON = """
+    id bigint, node_id string, avatar_url string, gravatar_id string, url string,
     html_url string, followers_url string, following_url string, gists_url string,
     starred_url string, subscriptions_url string, organizations_url string, repos_url string,
     events_url string, received_events_url string, type string, site_admin boolean"""
+_ACCOUNT_JSON = f"login string, {_ACCOUNT_DETAILS_JSON}"
 _LABEL_JSON = """
     id bigint, node_id string, url string, name string, color string, `default` boolean,
     description string"""
@@ -47,7 +48,8 @@ COMMENT_JSON = f"""
     id bigint, url string, html_url string, user struct<{_ACCOUNT_JSON}>,
     author_association string, body string, created_at string, updated_at string,
     reactions struct<{_REACTIONS_JSON}>"""
-PROFILE_JSON = f"""{_ACCOUNT_JSON},
+# Spark reads any value into a string field, so a login that must be a string is read as a variant.
+PROFILE_JSON = f"""login variant, {_ACCOUNT_DETAILS_JSON},
     name string, email string, company string, location string, followers bigint,
     hireable boolean, public_repos bigint"""
 LISTING_ENTRY_JSON = "number bigint, state string, title string, user struct<login string>"

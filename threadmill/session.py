@@ -34,11 +34,12 @@ def build_session(
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def in_parallel(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so one's last tasks do not idle the cluster.
 
     The actions stay in the caller's job group. All have ended before a failure is raised.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

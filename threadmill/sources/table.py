@@ -15,7 +15,7 @@ A table takes one writer at a time.
 import dataclasses
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,12 +64,19 @@ class _State:
         return f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class Written:
+    """The outcome of a write. `read` gives the rows that it added, as they are stored."""
+
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Each writing method returns the rows it wrote, as read back.
+    """A stored table.
 
     Streams pass their `batch` id. If the table already took that batch, the write is skipped
-    and the rows written the first time are returned, which makes a replayed batch harmless.
+    and the outcome of the first one is returned, which makes a replayed batch harmless.
     """
 
     spark: SparkSession
@@ -102,16 +109,16 @@ class Table:
         """The folders that hold the table now. All others under `rows/` can be expired."""
         return [self._folder("rows", commit) for commit in self._state().rows]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame) -> Written:
         """Make these rows the whole table."""
         emptied = dataclasses.replace(self._state(), rows=(), replaced=(), keys=())
         return self._commit(emptied, rows, None, None)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int | None = None) -> Written:
         """Add rows and keep all that are there."""
         return self._commit(self._state(), rows, None, batch)
 
-    def merge(self, rows: DataFrame, replacing: Keys, batch: int | None = None) -> DataFrame:
+    def merge(self, rows: DataFrame, replacing: Keys, batch: int | None = None) -> Written:
         """Add rows in place of the stored ones that have certain keys.
 
         `replacing` is a DataFrame that lists those keys, or the names of the key columns if the
@@ -125,16 +132,17 @@ class Table:
         keys: Sequence[str],
         order: Sequence[Column | str] = (),
         batch: int | None = None,
-    ) -> DataFrame:
+    ) -> Written:
         """Keep for each key the row that is greatest by `order`, whichever arrived first.
 
-        On a tie the stored row stays, so without an order only unseen keys are added.
+        On a tie the stored row stays, so without an order only unseen keys are added. Only the
+        winners are written, and only the keys and order of the stored rows are read.
         """
         rank = F.struct(*order) if order else F.lit(0)
         winners = newest(rows, keys, order or keys)
         if self.exists():
             stored = self.read().select(F.struct(*keys).alias("_key"), rank.alias("_rank"))
-            offered = rows.select(F.struct(*keys).alias("_key"))
+            offered = rows.select(F.struct(*keys).alias("_key")).distinct()
             rivals = stored.join(offered, "_key", "left_semi")
             beaten = (F.struct(*keys) == F.col("_key")) & (rank <= F.col("_rank"))
             winners = winners.join(rivals, beaten, "left_anti")
@@ -152,9 +160,9 @@ class Table:
 
     def _commit(
         self, state: _State, rows: DataFrame, replacing: Keys | None, batch: int | None
-    ) -> DataFrame:
+    ) -> Written:
         if batch is not None and batch == state.batch:
-            return self._rows_of([state.batch_commit], state)
+            return Written(lambda: self._rows_of([state.batch_commit], state))
         if state.rows:
             rows = self._conform(rows, StructType.fromJson(state.schema))
         commit = state.next_commit()
@@ -166,10 +174,11 @@ class Table:
         )
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(*self.partition_by).save(self._folder("rows", commit))
-        written = self._rows_of([commit], after)
+        written = Written(lambda: self._rows_of([commit], after))
         if replacing is not None and state.rows:
-            keys = replacing if isinstance(replacing, DataFrame) else written.select(*replacing)
-            after = self._withdraw(after, keys.distinct(), commit)
+            if not isinstance(replacing, DataFrame):
+                replacing = written.read().select(*replacing)
+            after = self._withdraw(after, replacing.distinct(), commit)
         if batch is not None:
             after = dataclasses.replace(after, batch=batch, batch_commit=commit)
         self._journal.add(dataclasses.asdict(after))

@@ -35,7 +35,7 @@ def widen_comment_batch(
 ) -> None:
     """Replace the wide rows of the comments that the batch brings a newer version of."""
     version = ["comment_id", "fetched_at"]
-    newer = versions.upsert(comments.select(*version), ["comment_id"], ["fetched_at"], batch)
+    newer = versions.upsert(comments.select(*version), ["comment_id"], ["fetched_at"], batch).read()
     current = current_comments(lookup(comments, newer, version, "left_semi"))
     rows = join_comments_issues(join_authors(current, users, "comment", bots), authored_issues)
     wide.merge(rows, newer.select("comment_id"), batch)
@@ -64,7 +64,7 @@ def total_comment_batch(
     comments: DataFrame, batch: int, current: Table, totals: Table, bots: Sequence[str]
 ) -> None:
     """Count again the threads that the batch's newer versions enter or leave."""
-    newer = current.upsert(comments, ["comment_id"], ["fetched_at"], batch)
+    newer = current.upsert(comments, ["comment_id"], ["fetched_at"], batch).read()
     versions = lookup(current.history(), newer, ["comment_id"], "left_semi")
     touched = materialize(versions.select(*ISSUE_KEY).distinct())
     counted = exclude_bots(current.read(), "comment_user_login", bots)
@@ -86,7 +86,7 @@ def stream_thread_totals(
 ) -> DataFrame:
     """Keep running totals per thread, in which an edit replaces the comment's earlier share."""
     job = StreamJob(spark, data_dir, out_dir, "thread_totals")
-    comments = stored_comments(job.stream("issue_comments")).select(
+    comments = stored_comments(job.stream("issue_comments", without=["body"])).select(
         "comment_id",
         "fetched_at",
         *ISSUE_KEY,
@@ -125,7 +125,7 @@ def match_reply_batch(
     posts: DataFrame, batch: int, seen: Table, matches: Table, within_seconds: int
 ) -> None:
     """Match the batch's new issues with all comments so far, and its new comments likewise."""
-    new, so_far = seen.upsert(posts, posts.columns, batch=batch), seen.read()
+    new, so_far = seen.upsert(posts, posts.columns, batch=batch).read(), seen.read()
     is_issue = F.isnull("comment_id")
     found = union_by_name(
         quick_replies(issues.where(is_issue), comments.where(~is_issue), within_seconds)
@@ -135,7 +135,7 @@ def match_reply_batch(
 
 
 def _comment_events(job: StreamJob) -> DataFrame:
-    comments = stored_comments(job.stream("issue_comments")).dropna(subset=["number"])
+    comments = stored_comments(job.stream("issue_comments", without=["body"])).dropna(subset=["number"])
     return comments.selectExpr(*ISSUE_KEY, "comment_id", "comment_created_at AS created_at")
 
 
@@ -144,7 +144,8 @@ def stream_quick_replies(
 ) -> DataFrame:
     """Find the comments written soon after their issue, whichever of the two arrives first."""
     job = StreamJob(spark, data_dir, out_dir, "quick_replies")
-    posts = union_by_name([_comment_events(job), job.stream("issues").select(*ISSUE_KEY, "created_at")])
+    issues = job.stream("issues", without=["body"]).select(*ISSUE_KEY, "created_at")
+    posts = union_by_name([_comment_events(job), issues])
     matches = job.table("matches")
     handle = partial(
         match_reply_batch, seen=job.table("posts"), matches=matches, within_seconds=within_seconds
@@ -157,7 +158,7 @@ def sessionize_batch(
     events: DataFrame, batch: int, seen: Table, sessions: Table, gap_seconds: int
 ) -> None:
     """Merge the batch's new events with the stored sessions of their threads."""
-    new = seen.upsert(events, events.columns, batch=batch)
+    new = seen.upsert(events, events.columns, batch=batch).read()
     touched = new.select(*ISSUE_KEY).distinct()
     spans = slot_spans(new, ISSUE_KEY, "created_at", gap_seconds)
     if sessions.exists():

@@ -10,14 +10,15 @@ from threadmill.ingest.documents import parse_issues
 from threadmill.ingest.payloads import LANDED_TABLES, inspect_payloads, split_error_payloads
 from threadmill.operators.shaping import union_by_name
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
+from threadmill.session import in_parallel
 from threadmill.sources.table import Table
 from threadmill.streaming.runner import StreamJob
 
 
 def ingest_issue_batch(files: DataFrame, batch: int, issues: Table, quarantine: Table) -> None:
     """Upsert a batch's good issue documents and set the others aside."""
-    good, rejected = split_error_payloads(files, "issue")
-    records = parse_issues(good).selectExpr(
+    good, rejected = split_error_payloads(parse_issues(files))
+    records = good.selectExpr(
         *ISSUE_KEY,
         *FETCH_ORDER,
         "title",
@@ -28,8 +29,10 @@ def ingest_issue_batch(files: DataFrame, batch: int, issues: Table, quarantine:
         "n_comments",
         "issue_updated_at AS updated_at",
     )
-    issues.upsert(records, ISSUE_KEY, FETCH_ORDER, batch)
-    quarantine.append(rejected, batch)
+    in_parallel(
+        lambda: issues.upsert(records, ISSUE_KEY, FETCH_ORDER, batch),
+        lambda: quarantine.append(rejected, batch),
+    )
 
 
 def stream_issue_ingest(
@@ -101,9 +104,8 @@ def stream_profile_queue(
 ) -> DataFrame:
     """Queue each newly seen author once for a profile fetch, unless a profile is stored."""
     job = StreamJob(spark, data_dir, out_dir, "profile_queue")
-    logins = union_by_name(
-        job.stream(table).select("author.login") for table in ("issues", "issue_comments")
-    )
+    tables = ("issues", "issue_comments")
+    logins = union_by_name(job.stream(table, without=["body"]).select("author.login") for table in tables)
     queue, profiles = job.table("queue"), job.tracker.read("user_profiles")
     job.catch_up(logins, partial(queue_login_batch, queue=queue, profiles=profiles, api_url=api_url))
     return queue.read()

@@ -7,7 +7,7 @@ carries the batch id, so a batch that is replayed after a stop is applied once.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +34,13 @@ class StreamJob:
         """One of the job's own tables."""
         return self.folder.table(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """A Parquet table of the tracker as a stream, with its declared schema.
+    def stream(self, name: str, without: Sequence[str] = ()) -> DataFrame:
+        """A Parquet table of the tracker as a stream, leaving out columns that the job ignores.
 
         A folder is watched where it is, and a later run picks up the files added since. A table
         that is a single file cannot grow, so it is cut into pieces once and those are read.
         """
-        path, rows = self.tracker.path(name), self.tracker.read(name)
+        path, rows = self.tracker.path(name), self.tracker.read(name).drop(*without)
         if not path.endswith(".parquet"):
             raise ValueError(f"only Parquet tables can be streamed, and {path} holds JSON files")
         if filesystem.is_file(self.spark, path):

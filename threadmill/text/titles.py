@@ -127,4 +127,4 @@ def categorize_with_hosted_model(
         F.lit(model.name).alias("model"),
         "error",
     )
-    return warehouse.table("issue_subjects").replace(subjects)
+    return warehouse.table("issue_subjects").replace(subjects).read()

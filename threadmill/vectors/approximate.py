@@ -35,8 +35,7 @@ def _other_issues(k: int) -> Match:
 def _train_centres(entries: DataFrame) -> np.ndarray:
     n_entries = entries.count()
     n_cells = min(math.isqrt(n_entries), MAX_CELLS)
-    n_wanted = centres.TRAINING_ROWS_PER_CELL * n_cells
-    sample = centres.training_sample(entries, "entry_id", n_entries, n_wanted)
+    sample = centres.training_sample(entries, "entry_id", n_entries, n_cells)
     means, _ = centres.refine(sample, centres.seed_centres(sample, "entry_id", n_cells))
     return unit_rows(means)
 
@@ -84,7 +83,7 @@ class CellIndex:
         folder.journal("settings").add({})
         centres.save_centres(folder.table("centres"), directions)
         placed = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        placed = folder.table("entries").replace(placed)
+        placed = folder.table("entries").replace(placed).read()
         n_probes = _probes_needed(placed, directions, k, recall)
         folder.journal("settings").add({"n_probes": n_probes})
         return cls(directions, placed, n_probes)

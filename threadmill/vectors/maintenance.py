@@ -101,7 +101,7 @@ def vector_collection_lifecycle(
     path = warehouse.path("collections/lifecycle")
     collection = Collection.create(spark, path, ["entry_id"], DIMENSION)
     offered = vector_records(tracker)
-    n_inserted = collection.merge(collection.screen(offered), replacing=offered).count()
+    n_inserted = collection.merge(collection.screen(offered), replacing=offered).read().count()
     before = collection.searchable(DIMENSION)
     warehouse.table("retired_entries").replace(collection.query(where).select(*_METADATA))
     n_deleted = collection.delete(where)
