@@ -1,8 +1,15 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
+from tests.made_up import write_tracker
 from threadmill.session import build_session
+from threadmill.sources.filesystem import Journal
+from threadmill.sources.table import Warehouse
+
+pytest.register_assert_rewrite("tests.brute_force", "tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +17,7 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         # No job may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -33,3 +41,69 @@ def large_data_dir():
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def warehouse(spark, out_dir):
+    return Warehouse(spark, out_dir)
+
+
+@pytest.fixture
+def tracker(spark, tmp_path):
+    """Write the given tables to a new data folder and return its path."""
+    numbers = count()
+    return lambda **tables: write_tracker(tmp_path / f"data{next(numbers)}", **tables)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change Spark settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def like_a_cluster(settings):
+    """Treat small tables as large: broadcast nothing, and keep shuffle partitions apart."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Expect the code inside to be stopped when it commits to a journal, `after` some commits.
+
+    The stop comes when the data is written but its note is not, or with `keep_note` just after.
+    """
+
+    @contextmanager
+    def stopping(journal: str, after: int = 0, keep_note: bool = False):
+        add, commits = Journal.add, count()
+
+        def add_or_stop(self, note):
+            must_stop = self.path.endswith(journal) and next(commits) >= after
+            if keep_note or not must_stop:
+                add(self, note)
+            if must_stop:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Journal, "add", add_or_stop)
+            yield
+
+    return stopping

@@ -104,6 +104,7 @@ def _store(
     files: DataFrame,
     key: Sequence[str],
     repos: DataFrame | None = None,
+    lacking: str = "status != 'ok'",
 ) -> StageRows:
     def rewrite(table: Table, rows: DataFrame) -> DataFrame:
         return (table.replace(rows) if repos is None else table.merge(rows, repos)).read()
@@ -111,7 +112,7 @@ def _store(
     landed = rewrite(warehouse.table(f"landed/{name}"), resolved)
     payloads = files.join(landed.where("status = 'ok'"), "fetch_id", "left_semi")
     refetch, _ = in_parallel(
-        lambda: rewrite(warehouse.table(f"refetch/{name}"), landed.where("status != 'ok'")),
+        lambda: rewrite(warehouse.table(f"refetch/{name}"), landed.where(lacking)),
         lambda: warehouse.table(f"raw/{name}", JSON_LINES).upsert(payloads, key, FETCH_ORDER),
     )
     return StageRows(files, landed, refetch)
@@ -130,7 +131,8 @@ def store_comment_threads(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     """Land the threads of the stored issues of the crawled repos."""
     repos, files = tracker.crawled_repos(), tracker.read("comment_files")
     issues = lookup(warehouse.table("issues").read(), repos, ["repo"], "left_semi")
-    return _store(warehouse, "threads", resolve_comments(issues, files), files, _REPO_FILE, repos)
+    resolved, lacking = resolve_comments(issues, files), "status != 'ok' OR is_short"
+    return _store(warehouse, "threads", resolved, files, _REPO_FILE, repos, lacking)
 
 
 def store_user_profiles(tracker: Tracker, warehouse: Warehouse, api_url: str) -> StageRows:

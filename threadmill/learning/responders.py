@@ -18,8 +18,6 @@ from threadmill.sources.scratch import materialize
 from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
 
-HALF_LIFE_DAYS = 365
-
 
 def first_answers(issues: DataFrame, comments: DataFrame, bots: Sequence[str]) -> DataFrame:
     """When each `login` other than the author first commented on each issue."""
@@ -69,19 +67,20 @@ def recommend_responders(
     out_dir: str | None = None,
     learn_before: datetime = LEARN_BEFORE,
     n: int = 3,
+    half_life_days: float = 3 * 365,
     bots: Sequence[str] = BOTS,
 ) -> DataFrame:
-    """Suggest for each newer issue the people who answered most in its repo, lately above all.
+    """Suggest for each newer issue the people who answered most issues in its repo.
 
-    An answer loses half its weight each year, since people move on. The hit rate is noted in
-    `reports/` beside that of plain counts.
+    Old answers weigh less. The hit rate is noted in `reports/` beside that of plain counts,
+    which shows whether a shorter or longer half-life suits the tracker.
     """
     tracker = Tracker(spark, data_dir)
     issues = tracker.issues().select(*ISSUE_KEY, "issue_user_login", "issue_created_at")
     answers = materialize(first_answers(issues, tracker.comments(), bots))
     earlier, _ = split_at(answers, "answered_at", learn_before)
     _, newer = split_at(issues, "issue_created_at", learn_before)
-    half_lives = seconds_between("answered_at", F.lit(learn_before)) / (HALF_LIFE_DAYS * DAY)
+    half_lives = seconds_between("answered_at", F.lit(learn_before)) / (half_life_days * DAY)
     # Decimals add up the same in any order, so the ranking does not depend on the partitioning.
     recency = F.pow(0.5, half_lives).cast("decimal(8, 7)")
     newer = with_suggestions(newer, earlier, recency, n, "suggested")

@@ -73,7 +73,7 @@ class Written:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A stored table, optionally divided into folders by text columns that are never null.
 
     Streams pass their `batch` id. If the table already took that batch, the write is skipped
     and the outcome of the first one is returned, which makes a replayed batch harmless.
@@ -204,13 +204,16 @@ class Table:
     def _scan(
         self, part: str, commits: Sequence[str], schema: StructType, file_format: FileFormat
     ) -> DataFrame:
-        return (
+        rows = (
             self.spark.read.format(file_format.name)
             .schema(StructType([*schema, StructField(_COMMIT, StringType())]))
             .options(**file_format.options, **file_format.read_options)
             .option("basePath", f"{self.path}/{part}")
             .load([self._folder(part, commit) for commit in commits])
         )
+        # Spark reads the folder of an empty text back as null.
+        divided_by = [name for name in self.partition_by if name in schema.names]
+        return rows.fillna("", divided_by) if divided_by else rows
 
     def _folder(self, part: str, commit: str) -> str:
         return f"{self.path}/{part}/{_COMMIT}={commit}"

@@ -73,7 +73,7 @@ def stream_fetch_error_windows(
 
     This job does use Spark's state store, since its state grows by only three rows an hour.
     """
-    job = StreamJob(spark, data_dir, out_dir, "fetch_errors")
+    job = StreamJob(spark, data_dir, out_dir, "fetch_error_windows")
     inspected = union_by_name(
         inspect_payloads(job.stream(table), kind) for kind, table in LANDED_TABLES.items()
     )
