@@ -96,7 +96,8 @@ def reindex_changed_issues(rows, data_dir):
     for row in rows:
         old, new = before.get(key(row)), after.get(key(row))
         change = "kept" if old == new else "reencoded"
-        assert row["action"] == ("inserted" if old is None else "deleted" if new is None else change)
+        action = "inserted" if old is None else "deleted" if new is None else change
+        assert row["action"] == action
         assert_encodes(row["vector"], new)
 
 
@@ -105,7 +106,8 @@ def refresh_wide_table(rows, data_dir):
     after = grouped(defined(data_dir, "issue_with_comments"), "repo")
     assert sorted(row["repo"] for row in rows) == sorted(before.keys() | after.keys())
     for row in rows:
-        old, new = ({each["comment_id"]: each for each in side[row["repo"]]} for side in (before, after))
+        old = grouped(before[row["repo"]], "comment_id")
+        new = grouped(after[row["repo"]], "comment_id")
         assert row == {
             "repo": row["repo"],
             "n_before": len(old),
@@ -125,7 +127,8 @@ def thread_passages(rows, data_dir):
     cleaned = keyed(defined(data_dir, "strip_issue_template"))
     expected = {}
     for row in defined(data_dir, "current_issues"):
-        parts = [text for text in (row["title"], cleaned[key(row)]["clean_text"]) if text is not None]
+        body = cleaned[key(row)]["clean_text"]
+        parts = [row["title"]] if body is None else [row["title"], body]
         if not row["by_bot"]:
             expected[key(row), None] = f"{row['login']}: " + "\n\n".join(parts)
     for row in defined(data_dir, "current_comments"):
@@ -138,7 +141,8 @@ def categorize_with_hosted_model(rows, data_dir):
     issues = keyed(defined(data_dir, "current_issues"))
     assert keyed(rows).keys() == issues.keys()
     for row in rows:
-        assert (row["subject"], row["model"]) == (first_word(issues[key(row)]["title"]), "first-words")
+        assert row["subject"] == first_word(issues[key(row)]["title"])
+        assert row["model"] == "first-words"
         assert (row["error"] is None) == (row["subject"] is not None)
 
 
@@ -195,7 +199,7 @@ def assert_recall(hit_lists, scores: np.ndarray, entries, column: str, k: int, l
         best = np.sort(truth[np.isfinite(truth)])[-k:].round(6)
         assert len(hits) <= k
         assert_ranked(hits, lambda hit: hit[column])
-        assert np.allclose([hit["score"] for hit in hits], [truth[place[hit[column]]] for hit in hits])
+        assert all(abs(hit["score"] - truth[place[hit[column]]]) < 1e-9 for hit in hits)
         n_right += sum(round(hit["score"], 6) >= best[0] for hit in hits)
         n_wanted += len(best)
     assert n_right >= least * n_wanted
@@ -225,8 +229,9 @@ def approx_duplicate_issues(rows, data_dir):
     scores, truth = vectors @ vectors.T, {}
     for i, j in np.argwhere(scores.round(6) >= 0.95):
         a, b = entries[i], entries[j]
-        if a["entry_id"] < b["entry_id"] and a["repo"] == b["repo"] and a["issue_id"] != b["issue_id"]:
-            truth[a["entry_id"], b["entry_id"], a["repo"], a["issue_id"], b["issue_id"]] = scores[i, j]
+        pair = (a["entry_id"], b["entry_id"], a["repo"], a["issue_id"], b["issue_id"])
+        if pair[0] < pair[1] and a["repo"] == b["repo"] and a["issue_id"] != b["issue_id"]:
+            truth[pair] = scores[i, j]
     for pair, row in keyed(rows, lambda row: tuple(row.values())[:5]).items():
         assert row["score"] == pytest.approx(truth[pair])
     assert len(truth) - len(rows) <= math.ceil(0.05 * len(truth))
@@ -308,7 +313,7 @@ def maintainer_distance(rows, data_dir):
             hops, nearest = best[repo, src]
             if nearest is not None:
                 best[repo, dst] = min(best[repo, dst], (hops + 1, nearest))
-    expected = {(*who, *((None, None) if way == out_of_reach else way)) for who, way in best.items()}
+    expected = {who + (way if way != out_of_reach else (None, None)) for who, way in best.items()}
     assert len(rows) == len(expected)
     assert {tuple(row.values()) for row in rows} == expected
 
@@ -329,7 +334,7 @@ def participant_communities(rows, data_dir):
     for name, members in grouped(rows, "community").items():
         assert name == min(row["login"] for row in members)
         assert {row["community_size"] for row in members} == {len(members)}
-    by_repo = {login: min((-n, repo) for repo, n in repos.items())[1] for login, repos in talk.items()}
+    by_repo = {login: max(sorted(repos), key=repos.get) for login, repos in talk.items()}
     found = {row["login"]: row["community"] for row in rows}
     gain = modularity(links, found) - modularity(links, by_repo)
     assert gain >= (0.02 if len(rows) >= 50 else -1e-9)
@@ -374,9 +379,11 @@ def classify_vector_subject(rows, data_dir):
             learned.add(subject)
         else:
             unseen[row["entry_id"]] = subject
-    assert sorted((row["entry_id"], row["actual_subject"]) for row in rows) == sorted(unseen.items())
+    assert len(rows) == len(unseen)
+    assert {row["entry_id"]: row["actual_subject"] for row in rows} == unseen
     assert {row["predicted_subject"] for row in rows} <= (learned or {None})
-    right = [row["predicted_subject"] == row["actual_subject"] for row in rows if row["actual_subject"]]
+    known = [row for row in rows if row["actual_subject"]]
+    right = [row["predicted_subject"] == row["actual_subject"] for row in known]
     assert len(rows) < 100 or np.mean(right) >= 0.7
 
 
@@ -415,7 +422,8 @@ def discover_issue_topics(rows, data_dir):
         names = members[0]["topic_words"]
         assert 0 <= topic < 12 and 1 <= len(set(names)) == len(names) <= 10
         assert all(row["topic_words"] == names for row in members)
-        n_typical += max(Counter(filter(None, map(areas.get, map(key, members)))).values(), default=0)
+        member_areas = Counter(areas[key(row)] for row in members if areas[key(row)])
+        n_typical += max(member_areas.values(), default=0)
     known = Counter(filter(None, areas.values()))
     assert known.total() < 1000 or n_typical >= max(known.values()) + 0.1 * known.total()
 

@@ -149,13 +149,17 @@ class AwkwardTracker:
     REPOS = (REPO, "other/widgets", "Zeta/a b%=é", "acme/.config")
     NUMBERS = (874, *range(1, 25), 99999, 100000)
     LOGINS = ("ann", None, *BOTS, "gputester", "other[bot]", "Ann", "Éva", *"bcdefghijklmnop")
-    LABELS = ("bug", "Bug", "area/io", "area/ui", "won't do", 'a, "b"', "\\x41\t", "🐛\u200b", "", None)
+    LABELS = (
+        *("bug", "Bug", "area/io", "area/ui"),
+        *("won't do", 'a, "b"', "\\x41\t", "🐛\u200b", "", None),
+    )
     PLACES = ("Avonlea", " avonlea ", "Avonlee", "Vonlea", "Ulm", "Ulme", "Málagua", "Malagua", "")
     PIECES = (
         *("crash", "Cache", "slow", "\u212aelvin", "İo", "é🎉", "NA", "None", "null", "007", ""),
         *(" ", "\t", "\n", "\r\n", "\r", "\u2028", '"', "\\", ",", "'", "<!--", "-->", "<!-->"),
         *("\n## Steps\n", "\n# \n", "\n####### x\n", "\n **Setup**: \n", "\n**a*b**\n", "\n****\n"),
-        *(" @Ann ", " @b-c@d ", " ann@example.com ", " #3 ", " #007#8 ", " #12ab ", " x#5 ", " #874 "),
+        *(" @Ann ", " @b-c@d ", " ann@example.com "),
+        *(" #3 ", " #007#8 ", " #12ab ", " x#5 ", " #874 "),
     )
     BROKEN = (None, "", " \r\n\t", "<html>", '{"number": 1', '[{"id": 1}', "{}", "null", "7", '"a"')
     ERRORS = (RATE_LIMITED, '{"message": "Gone", "status": 410}', '{"message": 5}', "[] []")
@@ -185,7 +189,8 @@ class AwkwardTracker:
         return values[0] if self.random.random() < 1 / 3 else self.random.choice(values)
 
     def _day(self) -> float:
-        return self._any(-400, -1, 0, 1, 31, 200, 201) + self._any(0, 0, 0.1, 0.25, 0.5, 1.234567e-3)
+        whole_days = self._any(-400, -1, 0, 1, 31, 200, 201)
+        return whole_days + self._any(0, 0, 0.1, 0.25, 0.5, 1.234567e-3)
 
     def _text(self) -> str:
         return "".join(self.random.choices(self.PIECES, k=self._any(1, 1, 4, 12)))
@@ -282,12 +287,13 @@ class AwkwardTracker:
 
     def _document_fields(self) -> dict:
         counters = {"total_count": self._any(0, 3), "+1": 2, "-1": self._any(1, None, "many")}
+        unknown = {"extra": {"Deep": {"er": [1], "est": {}}, "n": 1.5}}
         return {
             "login": self._skewed(self.LOGINS),
             "body": self._maybe(self._text()),
             "updated_at": self._any("2024-03-01T00:00:00Z", "2024-02-30T00:00:00Z", "soon", None),
             "reactions": self._any(counters, counters, {}, None, 5),
-            **self._any({}, {"extra": {"Deep": {"er": [1], "est": {}}, "n": 1.5}}, {"message": "hi"}),
+            **self._any({}, unknown, {"message": "hi"}),
         }
 
     def _issue_document(self, number) -> dict:

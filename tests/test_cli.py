@@ -21,7 +21,8 @@ def test_jobs_are_listed_with_what_they_do(capsys):
 
 def test_a_job_runs_with_parameters_and_saves_its_result(spark, tracker, out_dir):
     data_dir = tracker(issues=[issue(50)])
-    cli.main(["job", "lookup_issues", "--data", data_dir, "--set", "numbers=[0, 50]", "--save", out_dir])
+    options = ["--data", data_dir, "--set", "numbers=[0, 50]", "--save", out_dir]
+    cli.main(["job", "lookup_issues", *options])
     assert rows_of(spark.read.parquet(out_dir), "number", "found") == [(0, False), (50, True)]
 
 

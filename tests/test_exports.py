@@ -17,7 +17,8 @@ from threadmill.sources.csv_files import scan_csv, write_csv
 def test_any_text_survives_and_a_second_export_replaces_the_first(spark, out_dir):
     draw = random.Random(1)
     texts = [None, "", "NA", "None", "null", "007", "x" * 200_000]
-    texts += ["".join(draw.choices('\r\n",\\ \t#\x00é🎉', k=draw.randint(1, 5))) for _ in range(3000)]
+    signs = '\r\n",\\ \t#\x00é🎉'
+    texts += ["".join(draw.choices(signs, k=draw.randint(1, 5))) for _ in range(3000)]
     rows = local_table(
         spark,
         "first string, names array<string>, time timestamp, last string",

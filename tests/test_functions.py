@@ -97,7 +97,11 @@ def test_mentions_links_and_duplicate_marks(check):
     check(text.linked_numbers, [(f"#7 #007 a#8 #12ab ##9 #{'1' * 19}", [7, 9])])
     check(
         text.duplicate_target,
-        [("DUPLICATE of #12x", 12), (" Duplicate of #1", None), (f"duplicate of #{'9' * 30}", None)],
+        [
+            ("DUPLICATE of #12x", 12),
+            (" Duplicate of #1", None),
+            (f"duplicate of #{'9' * 30}", None),
+        ],
     )
 
 
@@ -152,5 +156,6 @@ def test_vector_faults(check):
 
 
 def test_printed_lists_are_read_back(check):
-    lists = [[], [""], ["won't", '"q"', "both ' \"", "a, b]"], ["\\n", "\n\t\r", "\x01​\U000e0067🐛"]]
+    escaped = ["\\n", "\n\t\r", "\x01\N{ZERO WIDTH SPACE}\U000e0067🐛"]
+    lists = [[], [""], ["won't", '"q"', "both ' \"", "a, b]"], escaped]
     check(parse_printed_list, [(repr(names), names) for names in lists] + [(None, None)])

@@ -65,13 +65,17 @@ def test_every_file_is_either_good_or_quarantined_with_its_payload(spark, tracke
 
 
 def test_landing_again_replaces_only_documents_that_came_back_good(spark, tracker, warehouse):
-    def land(fetched, **documents):
-        files = [saved(f"issue_detail_0000{n[1]}.json", d, fetched=fetched) for n, d in documents.items()]
+    def land(fetched, documents):
+        files = [
+            saved(f"issue_detail_{number:05d}.json", document, fetched=fetched)
+            for number, document in enumerate(documents, 1)
+        ]
         listing = page(1, [issue_json(number) for number in (1, 2, 3)])
-        landing.land_issue_details(spark, tracker(listing_pages=[listing], issue_files=files), warehouse.root)
+        data_dir = tracker(listing_pages=[listing], issue_files=files)
+        landing.land_issue_details(spark, data_dir, warehouse.root)
 
-    land(500, n1=issue_json(1), n2=issue_json(2), n3=issue_json(3))
-    land(501, n1=issue_json(1, title="Edited"), n2=RATE_LIMITED)
+    land(500, [issue_json(1), issue_json(2), issue_json(3)])
+    land(501, [issue_json(1, title="Edited"), RATE_LIMITED])
     stored = rows_of(warehouse.table("raw/issues", JSON_LINES).read(), "file_name", "payload")
     assert [json.loads(text)["title"] for _, text in stored] == ["Edited", "Issue 2", "Issue 3"]
     refetch = warehouse.table("refetch/issues").read()
@@ -147,7 +151,9 @@ def second_crawl(tracker):
         ),
     ],
 )
-def test_merging_a_crawl_again_changes_nothing(spark, second_crawl, warehouse, job, table, key, actions):
+def test_merging_a_crawl_again_changes_nothing(
+    spark, second_crawl, warehouse, job, table, key, actions
+):
     merged = job(spark, second_crawl, warehouse.root)
     assert [action for _, action in rows_of(merged, key, "action")] == actions.split()
     stored = rows_of(warehouse.table(table).read())

@@ -1,4 +1,4 @@
-"""Every job against its SQL definition or brute-force check, on sample, awkward and empty tables."""
+"""Every job against its SQL or brute-force definition, on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,8 +29,12 @@ def results(request, spark, tables):
         for item in request.session.items
         if "results" in item.fixturenames
     )
+
+    def run(name):
+        return JOBS[name](spark, tables).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda job: job(spark, tables).toArrow(), JOBS[name]) for name in selected}
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -27,7 +27,8 @@ def test_the_outcomes_of_scored_issues_are_not_learned_from(spark, tracker, ware
 
 
 def test_words_that_go_together_get_close_vectors(spark):
-    texts = ["disk drive", "drive storage", "storage disk", "menu button", "button icon", "icon menu"]
+    texts = ["disk drive", "drive storage", "storage disk"]
+    texts += ["menu button", "button icon", "icon menu"]
     encoder = learn_encoder(local_table(spark, "text string", text=texts), dimension=2)
     disk, storage, icon = encoder.encode_queries(["DISK", "storage", "icon"])
     assert disk @ storage > 0.9 > 0.1 > disk @ icon

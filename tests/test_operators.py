@@ -55,9 +55,11 @@ def test_rows_are_picked_by_position_however_deep(spark, positions):
 
 def test_medians_are_exact_when_a_group_spans_partitions(spark, like_a_cluster):
     draw = random.Random(1)
-    groups = {"large": [draw.choice([7, draw.random() * 99]) for _ in range(2000)], "odd": [1, 5, 2]}
+    half_sevens = [draw.choice([7, draw.random() * 99]) for _ in range(2000)]
+    groups = {"large": half_sevens, "odd": [1, 5, 2], "even": [1, 2, 4, 9]}
     names, values = zip(*((name, float(value)) for name in groups for value in groups[name]))
-    rows = local_table(spark, "name string, v double, id long", name=names, v=values, id=range(2003))
+    ids = range(len(values))
+    rows = local_table(spark, "name string, v double, id long", name=names, v=values, id=ids)
     assert dict(rows_of(ranking.exact_median(rows, ["name"], "v", "id"))) == {
         name: statistics.median(values) for name, values in groups.items()
     }
@@ -101,6 +103,6 @@ def test_the_lowest_of_equally_near_sources_wins(spark):
 
 
 def test_a_node_without_outgoing_edges_shares_its_score(spark):
-    edges = local_table(spark, "src string, dst string, weight long", src=["a"], dst=["b"], weight=[3])
+    edges = spark.sql("SELECT 'a' AS src, 'b' AS dst, 3 AS weight")
     scores = dict(rows_of(page_rank(edges, iterations=1, damping=0.8)))
     assert scores == pytest.approx({"a": 0.1 + 0.8 * 0.25, "b": 0.1 + 0.8 * 0.75})

@@ -37,7 +37,9 @@ def test_a_rebuild_replaces_its_repos_and_leaves_the_others(spark, tracker, ware
     assert len(list(Path(table.folders()[0]).glob("repo=*/*.parquet"))) == 3
 
 
-def test_a_refresh_rewrites_only_changed_repos_and_can_be_resumed(spark, tracker, warehouse, stop_at):
+def test_a_refresh_rewrites_only_changed_repos_and_can_be_resumed(
+    spark, tracker, warehouse, stop_at
+):
     late = 515
     data_dir = tracker(
         issues=[issue(1, repo=f"a/{name}") for name in ("same", "profile", "gone", "new")],
@@ -78,7 +80,9 @@ def crawl(comment_text: str) -> dict[str, list[dict]]:
             saved("issue_comment_00001.json", [comment_json(n, 1, login, body=comment_text)], repo)
             for n, (repo, login) in enumerate([(REPO, "ann"), (REPO, "bob"), (repos[1], "bob")])
         ],
-        "profile_files": [saved(f"user_detail_{name}.json", {"login": name}) for name in ("ann", "bob")],
+        "profile_files": [
+            saved(f"user_detail_{login}.json", {"login": login}) for login in ("ann", "bob")
+        ],
     }
 
 
@@ -88,7 +92,8 @@ def test_stages_resume_after_a_stop_and_run_again_on_new_input(spark, tmp_path,
         run_stages(spark, data_dir, warehouse.root)
 
     reports = {each.stage: each for each in run_stages(spark, data_dir, warehouse.root)}
-    assert [name for name in reports if not reports[name].skipped] == ["wide", "summary", "text_index"]
+    resumed = [name for name in reports if not reports[name].skipped]
+    assert resumed == ["wide", "summary", "text_index"]
     issues = reports["issues"]
     assert (issues.n_read, issues.n_written, issues.n_rejected) == (3, 2, 1)
     assert_matches_definition(wide_table(warehouse).read(), data_dir, "run_all_stages")

@@ -13,7 +13,7 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("job", "last_table"),
+    ("job", "table"),
     [
         (crawl.stream_issue_ingest, "issues"),
         (crawl.stream_fetch_error_windows, "windows"),
@@ -25,9 +25,9 @@ def awkward_dir(spark, tmp_path_factory):
         (alerts.stream_search_alerts, "alerts"),
     ],
 )
-def test_a_batch_that_is_replayed_counts_once(spark, awkward_dir, out_dir, stop_at, job, last_table):
+def test_a_batch_that_is_replayed_counts_once(spark, awkward_dir, out_dir, stop_at, job, table):
     folder = job.__name__.removeprefix("stream_")
-    with stop_at(f"{folder}/{last_table}/journal", after=1, keep_note=True):
+    with stop_at(f"{folder}/{table}/journal", after=1, keep_note=True):
         job(spark, awkward_dir, out_dir)
     assert_matches_definition(job(spark, awkward_dir, out_dir), awkward_dir, job.__name__)
 
@@ -37,14 +37,16 @@ def test_a_late_comment_joins_two_sessions_into_a_burst(spark, tmp_path, out_dir
         data_dir = deliver(tmp_path, issue_comments=list(arrivals))
         return rows_of(comments.stream_discussion_bursts(spark, data_dir, out_dir), "n_comments")
 
-    assert bursts(comment(1, 1, created=0), comment(2, 1, created=0), comment(3, 1, created=0.25)) == []
+    six_hours_later = comment(3, 1, created=0.25)
+    assert bursts(comment(1, 1, created=0), comment(2, 1, created=0), six_hours_later) == []
     assert bursts(comment(4, 1, created=0.1), comment(1, 1, created=0, fetched=200)) == [(4,)]
 
 
 def test_a_comment_that_moves_takes_its_share_along(spark, tmp_path, out_dir):
     def totals(*arrivals):
         data_dir = deliver(tmp_path, issue_comments=list(arrivals))
-        return rows_of(comments.stream_thread_totals(spark, data_dir, out_dir), "number", "reactions")
+        stored = comments.stream_thread_totals(spark, data_dir, out_dir)
+        return rows_of(stored, "number", "reactions")
 
     assert totals(comment(1, 1, reactions={"total_count": 5})) == [(1, 5)]
     assert totals(comment(1, 2, reactions={"total_count": 3}, fetched=200)) == [(2, 3)]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from threadmill.operators.shaping import local_table
 from threadmill.sources import scratch
 from threadmill.sources.table import JSON_LINES, PARQUET, Table
 
@@ -11,8 +12,8 @@ from threadmill.sources.table import JSON_LINES, PARQUET, Table
 @pytest.fixture
 def pairs(spark):
     def as_rows(*values):
-        listed = ", ".join(f"({key!r}, {version})" for key, version in values)
-        return spark.sql(f"SELECT * FROM VALUES {listed.replace('None', 'NULL')} AS t(key, version)")
+        keys, versions = zip(*values)
+        return local_table(spark, "key string, version long", key=keys, version=versions)
 
     return as_rows
 
@@ -68,6 +69,14 @@ def test_earlier_reads_outlive_deletes_and_compaction(spark, out_dir, pairs):
     assert rows_of(before) == [("", 1), ("007", 1), ("a/b=%", 1)]
 
 
+def test_many_small_changes_are_compacted(spark, out_dir, pairs):
+    table = Table(spark, out_dir, max_commits=2)
+    for version, key in enumerate("abab"):
+        table.merge(pairs((key, version)), ["key"])
+    assert len(table.folders()) == 2
+    assert rows_of(table.read()) == [("a", 2), ("b", 3)]
+
+
 def test_changes_that_do_not_fit_the_table_are_refused(spark, out_dir, pairs):
     table = Table(spark, out_dir)
     table.replace(pairs(("a", 1)))

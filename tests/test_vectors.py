@@ -78,12 +78,16 @@ def test_only_new_and_edited_issues_are_encoded(spark, tracker, tmp_path, wareho
 
     def reindex(encoder, *issues):
         log.write_text("")
-        result = reindex_changed_issues(spark, tracker(issues=list(issues)), warehouse.root, encoder)
-        return [row[1] for row in rows_of(result, "number", "action")], sorted(log.read_text().split())
-
-    reindex(Recording(), issue(1, body="same"), issue(2, body="old"), issue(3, body="done"))
-    now = [issue(1, body="same"), issue(2, body="Old"), issue(3, state="closed"), issue(4, body="new")]
-    assert reindex(Recording(), *now) == (["kept", "reencoded", "deleted", "inserted"], ["Old", "new"])
+        data_dir = tracker(issues=list(issues))
+        result = reindex_changed_issues(spark, data_dir, warehouse.root, encoder)
+        actions = [action for _, action in rows_of(result, "number", "action")]
+        return actions, sorted(log.read_text().split())
+
+    same = issue(1, body="same")
+    reindex(Recording(), same, issue(2, body="old"), issue(3, body="done"))
+    now = [same, issue(2, body="Old"), issue(3, state="closed"), issue(4, body="new")]
+    changes = ["kept", "reencoded", "deleted", "inserted"]
+    assert reindex(Recording(), *now) == (changes, ["Old", "new"])
     assert reindex(Recording(), *now) == (["kept"] * 3, [])
     another = dataclasses.replace(Recording(), name="another")
     assert reindex(another, *now) == (["reencoded"] * 3, ["Old", "new", "same"])
@@ -97,6 +101,9 @@ def test_the_index_visits_only_part_of_a_clustered_collection(spark, large_data_
 
 def test_many_copies_of_one_vector_do_not_multiply_the_work(spark):
     copies = spark.range(20_000).selectExpr(
-        "id AS entry_id", "IF(id = 7, 2L, 1L) AS issue_id", "'a/b' AS repo", "array(1F, 2F) AS vector"
+        "id AS entry_id",
+        "IF(id = 7, 2L, 1L) AS issue_id",
+        "'a/b' AS repo",
+        "array(1F, 2F) AS vector",
     )
     assert approximate.duplicate_entries(copies, 0.95).count() == 19_999

@@ -1,5 +1,7 @@
 """The issue, comment and participant tables as CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +38,15 @@ def issue_csv_round_trip(
 
 
 def export_indexed_comments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
     """Export the comments thread by thread, numbered overall and within each repo.
 
     The files, read in name order, are in `row_index` order. A comment whose URL names no issue
-    has no place in that order and is left out.
+    has no place in that order and is left out. `also` names further columns to export, such as
+    `comment_text`.
     """
-    details = (*ISSUE_KEY, "comment_user_login", "comment_created_at")
+    details = (*ISSUE_KEY, "comment_user_login", "comment_created_at", *also)
     comments = Tracker(spark, data_dir).comments().dropna(subset=["number"])
     indexed = with_group_index(
         comments.select("comment_id", *details),

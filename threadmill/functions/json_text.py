@@ -65,6 +65,16 @@ def array_elements(text: Column | str) -> Column:
     return parse_json(text, "array<string>")
 
 
+def json_type(value: Column | str) -> Column:
+    """What a variant holds, in JSON's words: object, array, string, number, boolean or null."""
+    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    json_names = F.expr(
+        "map('object', 'object', 'array', 'array', 'string', 'string', 'boolean', 'boolean', "
+        "'void', 'null')"
+    )
+    return F.when(F.isnotnull(value), F.coalesce(json_names[name], F.lit("number")))
+
+
 def only_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

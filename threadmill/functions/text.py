@@ -34,7 +34,7 @@ def linked_numbers(text: Column | str) -> Column:
 
 def duplicate_target(text: Column | str) -> Column:
     """The number in a text that starts with `Duplicate of #123`, in any case, else null."""
-    return F.regexp_extract(text, _DUPLICATE_MARK, 1).try_cast("bigint")
+    return F.get(F.regexp_extract_all(text, F.lit(_DUPLICATE_MARK), 1), 0).try_cast("bigint")
 
 
 def without_template(text: Column | str) -> Column:

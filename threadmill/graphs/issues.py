@@ -28,12 +28,13 @@ def cross_references(issue_fetches: DataFrame, comment_fetches: DataFrame) -> Da
 
     Links are read before the current versions are picked, so no text is shuffled.
     """
-    issues = current_issues(issue_fetches.withColumn("targets", linked_numbers("issue_text")))
-    comments = current_comments(comment_fetches.withColumn("targets", linked_numbers("comment_text")))
+    issues = issue_fetches.withColumn("targets", linked_numbers("issue_text"))
+    comments = comment_fetches.withColumn("targets", linked_numbers("comment_text"))
     target = F.explode("targets").alias("target")
     links = (
-        issues.select(*ISSUE_KEY, target)
-        .unionByName(comments.select(*ISSUE_KEY, target))
+        current_issues(issues)
+        .select(*ISSUE_KEY, target)
+        .unionByName(current_comments(comments).select(*ISSUE_KEY, target))
         .groupBy(*ISSUE_KEY, "target")
         .agg(F.count("*").alias("n_texts"))
     )

@@ -20,8 +20,8 @@ def conversations(tracker: Tracker, bots: Sequence[str] = BOTS) -> DataFrame:
     """One row per comment by one person (`src`) on the issue of another (`dst`), with `repo`."""
     comments = tracker.comments().selectExpr(*ISSUE_KEY, "comment_user_login AS src")
     issues = tracker.issues().selectExpr(*ISSUE_KEY, "issue_user_login AS dst")
-    between_people = is_person("src", bots) & is_person("dst", bots) & (F.col("src") != F.col("dst"))
-    return lookup(comments, issues, ISSUE_KEY).where(between_people).drop("number")
+    links = lookup(comments, issues, ISSUE_KEY).where("src != dst").drop("number")
+    return links.where(is_person("src", bots) & is_person("dst", bots))
 
 
 def _mutual_links(tracker: Tracker, bots: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def maintainer_distance(
 ) -> DataFrame:
     """Count the conversations between each participant and a repo's nearest maintainer."""
     tracker = Tracker(spark, data_dir)
-    edges = _mutual_links(tracker, bots).selectExpr("repo AS scope", "src AS node", "dst AS neighbour")
+    edges = _mutual_links(tracker, bots).toDF("scope", "node", "neighbour", "weight")
     people = edges.select("scope", "node").distinct()
     posting = tracker.issues().where(is_maintainer("author_association"))
     commenting = tracker.comments().where(is_maintainer("comment_author_association"))

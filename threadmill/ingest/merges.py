@@ -73,7 +73,8 @@ def merge_issues(table: Table, issues: DataFrame) -> DataFrame:
 def _vanished_comments(stored: DataFrame, threads: DataFrame, crawl: DataFrame) -> DataFrame:
     """The stored comments that the crawl lacks although it fetched their thread later."""
     visits = threads.select("repo", "file_name", F.col("fetched_at").alias("visited_at"))
-    filed = stored.withColumn("file_name", render_template(THREAD_FILE, number=padded_key("number")))
+    file_name = render_template(THREAD_FILE, number=padded_key("number"))
+    filed = stored.withColumn("file_name", file_name)
     return (
         lookup(filed.where(~F.col("is_vanished")), visits, ["repo", "file_name"])
         .where(F.col("visited_at") > F.col("fetched_at"))

@@ -56,7 +56,7 @@ def _classify(
     features: Transformer,
     classifier: Classifier,
 ) -> DataFrame:
-    """Learn the text column `actual`, and return `keys`, `predicted` and `actual` of unseen rows."""
+    """Learn the text column `actual`; return the unseen rows' keys, `predicted` and `actual`."""
     training = training.dropna(subset=["actual"])
     indexer = StringIndexer(inputCol="actual", outputCol="label").fit(training)
     labels = indexer.labels

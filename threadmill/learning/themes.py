@@ -47,7 +47,8 @@ def name_topics(texts: DataFrame, n_words: int = _WORDS_PER_TOPIC) -> DataFrame:
         .count()
     )
     weight = F.log1p("count") * F.col("count") / F.col("group_total")
-    best = top_n(with_group_total(counts, ["word"], "count"), ["topic"], [weight.desc(), "word"], n_words)
+    counts = with_group_total(counts, ["word"], "count")
+    best = top_n(counts, ["topic"], [weight.desc(), "word"], n_words)
     return best.groupBy("topic").agg(sorted_list("word", ["rank"]).alias("topic_words"))
 
 

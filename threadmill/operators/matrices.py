@@ -26,7 +26,9 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def add_rows(sums: np.ndarray, targets: np.ndarray, values: np.ndarray, sources: np.ndarray) -> None:
+def add_rows(
+    sums: np.ndarray, targets: np.ndarray, values: np.ndarray, sources: np.ndarray
+) -> None:
     """Add row `sources[i]` of `values` to row `targets[i]` of `sums`, for every i."""
     for column, column_values in enumerate(np.ascontiguousarray(values.T)):
         sums[:, column] += np.bincount(targets, column_values[sources], len(sums))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup
-from threadmill.operators.shaping import union_by_name
 from threadmill.sources.scratch import materialize, materialize_and_measure
 
 # Iterations between two cuts of the lineage. They share one shuffle of the edges.
@@ -48,7 +47,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     edges = materialize(edges)
-    ends = union_by_name([edges.selectExpr("src AS node", "weight"), edges.selectExpr("dst AS node")])
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     nodes, n_nodes = materialize_and_measure(nodes, F.count("*"))
     flows = materialize(_flows(edges, nodes, max(n_nodes, 1), damping))

@@ -21,7 +21,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     its root shows that the rest go in circles.
     """
     state = materialize(
-        parents.selectExpr(*_NODE, "parent", "parent AS ancestor", "1L AS depth", "false AS arrived")
+        parents.selectExpr("*", "parent AS ancestor", "1L AS depth", "false AS arrived")
     )
     while True:
         ahead = state.selectExpr(

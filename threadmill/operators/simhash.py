@@ -59,7 +59,8 @@ def _buckets(signed: DataFrame, group: str, agreement: float) -> DataFrame:
     """One row per vector and band that its group's size calls for, with that band's `bucket`."""
     affordable_bits = math.log(1 - MISS_CHANCE ** (1 / _MAX_BANDS)) / math.log(agreement)
     wanted_bits = F.ceil(F.log2(F.count("*") / _BUCKET_ROWS)).cast("int")
-    bits = F.greatest(F.least(wanted_bits, F.lit(int(min(affordable_bits, _MAX_BAND_BITS)))), F.lit(0))
+    most_bits = min(int(affordable_bits), _MAX_BAND_BITS)
+    bits = F.greatest(F.least(wanted_bits, F.lit(most_bits)), F.lit(0))
     bands_needed = F.ceil(math.log(MISS_CHANCE) / F.log(1 - F.pow(agreement, "bits")))
     plan = (
         signed.groupBy(group)

@@ -133,8 +133,9 @@ def _basis(run: _Run, name: str) -> dict:
     unfinished = [need for need, receipt in receipts.items() if not receipt]
     if unfinished:
         raise ValueError(f"stage {name} needs these to finish first: {', '.join(unfinished)}")
+    paths = [tracker.path(table) for table in stage.tables]
     return {
-        "tables": {path: fingerprint(tracker.spark, path) for path in map(tracker.path, stage.tables)},
+        "tables": {path: fingerprint(tracker.spark, path) for path in paths},
         "needs": {need: receipt["id"] for need, receipt in receipts.items()},
         "repos": None if tracker.repos is None else sorted(tracker.repos),
         "bots": sorted(run.bots),

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.people import BOTS, NO_GROUP, company_key, is_person
+from threadmill.functions.people import BOTS, company_key
 from threadmill.functions.totals import total
 from threadmill.operators.joins import join_as_of, lookup
+from threadmill.operators.timelines import validity_periods
 from threadmill.plans.wide import wide_rows
-from threadmill.reports.people import activity, comments_by_people
+from threadmill.reports.people import comments_by_people, engagement_by
 from threadmill.schemas import ISSUE_KEY
 from threadmill.sources.tracker import Tracker
 
@@ -17,16 +18,8 @@ from threadmill.sources.tracker import Tracker
 def company_engagement(spark: SparkSession, data_dir: str, bots: Sequence[str] = BOTS) -> DataFrame:
     """Count each company's people, issues, comments and earned reactions in each repo."""
     tracker = Tracker(spark, data_dir)
-    people = activity(tracker.issues(), tracker.comments()).where(is_person("login", bots))
     employers = tracker.profiles().select("login", company_key("company").alias("company"))
-    return (
-        lookup(people, employers, ["login"], "left")
-        .groupBy("repo", F.coalesce("company", F.lit(NO_GROUP)).alias("company"))
-        .agg(
-            F.count("*").alias("n_people"),
-            *(F.sum(name).alias(name) for name in ("n_issues", "n_comments", "reactions")),
-        )
-    )
+    return engagement_by(tracker, employers, "company", bots)
 
 
 def issue_company_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +68,14 @@ def company_at_comment_time(
         F.col("company").alias("company_now"),
         (F.isnotnull("version") & differs).alias("has_changed"),
     )
+
+
+def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn repeated profile fetches into the periods that each person spent at one company.
+
+    A change of case, of edge spaces or of a leading `@` is no move.
+    """
+    fetches = Tracker(spark, data_dir).read("user_profiles")
+    fetches = fetches.withColumn("company", company_key("company"))
+    periods = validity_periods(fetches, ["login"], "fetched_at", ["company"])
+    return periods.withColumnRenamed("n_snapshots", "n_fetches")

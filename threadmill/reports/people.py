@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.people import BOTS, is_listed_bot, is_person, name_company
+from threadmill.functions.people import BOTS, NO_GROUP, is_listed_bot, is_person
 from threadmill.functions.text import mentioned_logins
 from threadmill.functions.times import period_start
 from threadmill.functions.totals import total
 from threadmill.operators.joins import lookup, with_group_total
 from threadmill.operators.ranking import top_n
-from threadmill.records import current_comments
+from threadmill.records import current_comments, user_records
 from threadmill.sources.tracker import Tracker
 
 
@@ -43,6 +43,21 @@ def activity(issues: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def engagement_by(
+    tracker: Tracker, groups: DataFrame, column: str, bots: Sequence[str]
+) -> DataFrame:
+    """Add up the activity of people by repo and by a column of `groups`, a table of logins."""
+    people = activity(tracker.issues(), tracker.comments()).where(is_person("login", bots))
+    return (
+        lookup(people, groups, ["login"], "left")
+        .groupBy("repo", F.coalesce(column, F.lit(NO_GROUP)).alias(column))
+        .agg(
+            F.count("*").alias("n_people"),
+            *(F.sum(name).alias(name) for name in ("n_issues", "n_comments", "reactions")),
+        )
+    )
+
+
 def comments_by_people(comments: DataFrame, bots: Sequence[str]) -> DataFrame:
     """The comments whose author is known and no listed bot, with that author as `login`."""
     return comments.withColumnRenamed("comment_user_login", "login").where(is_person("login", bots))
@@ -97,7 +112,7 @@ def top_commenters(
     )
     order = [F.desc("n_comments"), F.desc("reactions"), "login"]
     leaders = top_n(with_group_total(counts, ["repo"], "n_comments"), ["repo"], order, n)
-    labels = tracker.profiles().select("login", name_company("name", "company").alias("name_company"))
+    labels = user_records(tracker.profiles()).select("login", "name_company")
     share = F.col("n_comments") / F.col("group_total")
     return lookup(leaders, labels, ["login"], "left").select(
         "repo", "rank", "login", "name_company", "n_comments", "reactions", share.alias("share")
@@ -137,7 +152,8 @@ def mention_edges(spark: SparkSession, data_dir: str, bots: Sequence[str] = BOTS
         .groupBy("repo", "login", "mentioned")
         .agg(F.count("*").alias("n_comments"), F.min("comment_created_at").alias("first_at"))
     )
-    known = tracker.read("user_profiles").selectExpr("lower(login) AS mentioned", "true AS has_profile")
-    return lookup(edges, known.distinct(), ["mentioned"], "left").select(
+    profiles = tracker.read("user_profiles")
+    known = profiles.selectExpr("lower(login) AS mentioned", "true AS has_profile").distinct()
+    return lookup(edges, known, ["mentioned"], "left").select(
         *edges.columns, F.isnotnull("has_profile").alias("has_profile")
     )

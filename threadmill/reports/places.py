@@ -1,10 +1,14 @@
 """Where the people are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.people import BOTS
 from threadmill.operators.geocoding import match_places
 from threadmill.plans.wide import wide_rows
+from threadmill.reports.people import engagement_by
 from threadmill.sources.tracker import Tracker
 
 
@@ -15,6 +19,12 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("login", "location", "match_kind", "place_id", "country", "lat", "lon")
 
 
+def country_engagement(spark: SparkSession, data_dir: str, bots: Sequence[str] = BOTS) -> DataFrame:
+    """Count each country's people, issues, comments and earned reactions in each repo."""
+    countries = geocode_free_text(spark, data_dir).select("login", "country")
+    return engagement_by(Tracker(spark, data_dir), countries, "country", bots)
+
+
 def commenter_map_grid(spark: SparkSession, data_dir: str, cell_degrees: int = 5) -> DataFrame:
     """Count each repo's comments, issues and commenters on a grid, for drawing a map.
 

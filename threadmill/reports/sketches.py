@@ -82,11 +82,9 @@ def approx_heavy_commenters(
     """
     tracked = round(_TRACKED_PER_SHARE / min_share)
     logins = Tracker(spark, data_dir).read("issue_comments").select("author.login").dropna()
-    merge_group = F.spark_partition_id() % _MERGE_GROUPS
-    by_group = (
-        logins.withColumn("merge_group", merge_group)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(login, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    logins = logins.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    by_group = logins.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(login, {tracked}) AS sketch"), F.count("*").alias("n")
     )
     overall = by_group.groupBy(F.lit(ALL_REPOS)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n")

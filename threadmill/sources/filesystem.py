@@ -1,14 +1,20 @@
 """Small files on whatever file system Spark writes to. Nothing here deletes or overwrites."""
 
 import json
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +40,18 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), modified]
 
 
+@contextmanager
+def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many folders with one task per core, not one task per folder."""
+    with _LISTING_LOCK:
+        earlier = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, earlier)
+
+
 @dataclass(frozen=True)
 class Journal:
     """A folder of numbered JSON notes, of which the last one counts.

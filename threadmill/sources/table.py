@@ -16,6 +16,7 @@ import dataclasses
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from threadmill.operators.ranking import newest
-from threadmill.sources.filesystem import Journal
+from threadmill.sources.filesystem import Journal, listing_in_one_wave
 from threadmill.sources.scratch import scratch_path
 
 _LOG = logging.getLogger(__name__)
@@ -75,6 +76,8 @@ class Written:
 class Table:
     """A stored table, optionally divided into folders by text columns that are never null.
 
+    After `max_commits` changes the table is compacted, so reads never grow slow.
+
     Streams pass their `batch` id. If the table already took that batch, the write is skipped
     and the outcome of the first one is returned, which makes a replayed batch harmless.
     """
@@ -83,6 +86,7 @@ class Table:
     path: str
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
+    max_commits: int = 100
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -106,7 +110,7 @@ class Table:
         return self._rows_of(state.rows, state)
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now. All others under `rows/` can be expired."""
+        """The folders of the table's rows. Commits older than the first can be expired."""
         return [self._folder("rows", commit) for commit in self._state().rows]
 
     def replace(self, rows: DataFrame) -> Written:
@@ -163,6 +167,9 @@ class Table:
     ) -> Written:
         if batch is not None and batch == state.batch:
             return Written(lambda: self._rows_of([state.batch_commit], state))
+        if len(state.rows) >= self.max_commits:
+            self.compact()
+            state = self._state()
         if state.rows:
             rows = self._conform(rows, StructType.fromJson(state.schema))
         commit = state.next_commit()
@@ -204,13 +211,14 @@ class Table:
     def _scan(
         self, part: str, commits: Sequence[str], schema: StructType, file_format: FileFormat
     ) -> DataFrame:
-        rows = (
+        reader = (
             self.spark.read.format(file_format.name)
             .schema(StructType([*schema, StructField(_COMMIT, StringType())]))
             .options(**file_format.options, **file_format.read_options)
             .option("basePath", f"{self.path}/{part}")
-            .load([self._folder(part, commit) for commit in commits])
         )
+        with listing_in_one_wave(self.spark) if self.partition_by else nullcontext():
+            rows = reader.load([self._folder(part, commit) for commit in commits])
         # Spark reads the folder of an empty text back as null.
         divided_by = [name for name in self.partition_by if name in schema.names]
         return rows.fillna("", divided_by) if divided_by else rows

@@ -135,8 +135,9 @@ def match_reply_batch(
 
 
 def _comment_events(job: StreamJob) -> DataFrame:
-    comments = stored_comments(job.stream("issue_comments", without=["body"])).dropna(subset=["number"])
-    return comments.selectExpr(*ISSUE_KEY, "comment_id", "comment_created_at AS created_at")
+    comments = stored_comments(job.stream("issue_comments", without=["body"]))
+    events = comments.selectExpr(*ISSUE_KEY, "comment_id", "comment_created_at AS created_at")
+    return events.dropna(subset=["number"])
 
 
 def stream_quick_replies(

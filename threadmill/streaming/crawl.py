@@ -90,7 +90,8 @@ def queue_login_batch(
     logins: DataFrame, batch: int, queue: Table, profiles: DataFrame, api_url: str
 ) -> None:
     """Append a batch's logins that have no profile and are not queued yet."""
-    unknown = logins.dropna().distinct().join(profiles.select("login").distinct(), "login", "left_anti")
+    known = profiles.select("login").distinct()
+    unknown = logins.dropna().distinct().join(known, "login", "left_anti")
     requests = unknown.select(
         "login",
         render_template(PROFILE_URL, api=F.lit(api_url), login="login").alias("url"),
@@ -104,8 +105,11 @@ def stream_profile_queue(
 ) -> DataFrame:
     """Queue each newly seen author once for a profile fetch, unless a profile is stored."""
     job = StreamJob(spark, data_dir, out_dir, "profile_queue")
-    tables = ("issues", "issue_comments")
-    logins = union_by_name(job.stream(table, without=["body"]).select("author.login") for table in tables)
+    logins = union_by_name(
+        job.stream(table, without=["body"]).select("author.login")
+        for table in ("issues", "issue_comments")
+    )
     queue, profiles = job.table("queue"), job.tracker.read("user_profiles")
-    job.catch_up(logins, partial(queue_login_batch, queue=queue, profiles=profiles, api_url=api_url))
+    handle = partial(queue_login_batch, queue=queue, profiles=profiles, api_url=api_url)
+    job.catch_up(logins, handle)
     return queue.read()

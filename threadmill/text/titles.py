@@ -49,9 +49,8 @@ def summarize_titles(
     asked = lookup(asked, answers.toDF("prompt", "title_subject"), ["prompt"], "left")
     asked = lookup(asked, answers.toDF("longer", "title_summary"), ["longer"], "left")
     failed = F.isnull("title_subject") | F.isnull("title_summary")
-    return asked.select(
-        *ISSUE_KEY, "prompt", "title_subject", "title_summary", failed.alias("failed")
-    )
+    both = (F.when(~failed, F.col(name)).alias(name) for name in ("title_subject", "title_summary"))
+    return asked.select(*ISSUE_KEY, "prompt", *both, failed.alias("failed"))
 
 
 def complete_prompts_cached(

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import centres, simhash
@@ -52,7 +52,8 @@ def _probes_needed(placed: DataFrame, directions: np.ndarray, k: int, recall: fl
     hits = search(queries, placed.withColumnRenamed("cell", "home"), _other_issues(k)).toArrow()
     if not len(hits):
         return 1
-    preferences = centres.closest_centres(unit_matrix(trials["vector"]), directions, len(directions))
+    points = unit_matrix(trials["vector"])
+    preferences = centres.closest_centres(points, directions, len(directions))
     trial_of_hit = np.searchsorted(trials["query_id"].to_numpy(), hits["query_id"].to_numpy())
     depths = preferences.argsort(axis=1)[trial_of_hit, hits["home"].to_numpy()] + 1
     return int(np.quantile(depths, recall, method="higher"))
@@ -113,7 +114,7 @@ class CellIndex:
         return search(probes, self.entries, Match("request_id", ["entry_id"], k))
 
 
-def _vector_digest(*scope: str):
+def _vector_digest(*scope: str) -> Column:
     """A 128-bit identity for equal vectors, which is far lighter to shuffle than they are."""
     return F.struct(F.xxhash64(*scope, "vector"), F.xxhash64(F.lit(1), *scope, "vector"))
 

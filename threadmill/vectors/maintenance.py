@@ -37,7 +37,8 @@ def insert_vectors(
     """Append two batches to a collection, and tell for each entry whether it was stored."""
     path = Warehouse(spark, out_dir).path("collections/entries")
     collection = Collection.create(spark, path, ["entry_id"], DIMENSION)
-    for batch in split_at(vector_records(Tracker(spark, data_dir)), "inserted_at", second_batch_from):
+    entries = vector_records(Tracker(spark, data_dir))
+    for batch in split_at(entries, "inserted_at", second_batch_from):
         collection.insert(collection.screen(batch))
     return union_by_name([collection.read(), collection.refused.read()]).select(
         "entry_id",
@@ -58,7 +59,8 @@ def upsert_vectors(
     """Merge two batches into a collection that keeps each issue's newest valid vector."""
     path = Warehouse(spark, out_dir).path("collections/latest_entries")
     collection = Collection.create(spark, path, ["issue_id"], DIMENSION)
-    for batch in split_at(vector_records(Tracker(spark, data_dir)), "inserted_at", second_batch_from):
+    entries = vector_records(Tracker(spark, data_dir))
+    for batch in split_at(entries, "inserted_at", second_batch_from):
         collection.upsert(collection.screen(batch), ["inserted_at", "entry_id"])
     return collection.read()
 

@@ -30,7 +30,8 @@ def nearest_entries(
 ) -> DataFrame:
     """Each request's `k` nearest entries. The subject filter applies before they are chosen."""
     match = Match("request_id", ["entry_id"], k, same=SUBJECT_FILTER if by_subject else None)
-    hits = search(requests, entries.select("entry_id", "issue_id", "text", "subject", "vector"), match)
+    entries = entries.select("entry_id", "issue_id", "text", "subject", "vector")
+    hits = search(requests, entries, match)
     return hits.select("request_id", "rank", "entry_id", "issue_id", "score", "text", "subject")
 
 
