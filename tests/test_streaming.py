@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_definition, rows_of
-from tests.made_up import AwkwardTracker, comment, deliver, issue, write_tracker
+from tests.made_up import RATE_LIMITED, REPO, AwkwardTracker, comment, deliver, issue, write_tracker
 from threadmill.streaming import alerts, comments, crawl
 
 
@@ -60,3 +60,16 @@ def test_a_reply_is_matched_when_its_issue_arrives_later(spark, tmp_path, out_di
     deliver(tmp_path, issues=[issue(1, created=0)])
     matches = comments.stream_quick_replies(spark, data_dir, out_dir)
     assert rows_of(matches, "comment_id", "delay_seconds") == [(1, 86400)]
+
+
+def test_json_files_are_streamed_once_each_as_they_land(spark, tmp_path, out_dir):
+    def land(**payloads):
+        for table in ("issue_files", "comment_files", "profile_files"):
+            (tmp_path / table / REPO).mkdir(parents=True, exist_ok=True)
+        for login, payload in payloads.items():
+            (tmp_path / f"profile_files/{REPO}/user_detail_{login}[bot].json").write_text(payload)
+        windows = crawl.stream_fetch_error_windows(spark, str(tmp_path), out_dir)
+        return tuple(windows.groupBy().sum("n_fetches", "n_bad").first())
+
+    assert land(a='{"login": "a[bot]"}', b=RATE_LIMITED) == (2, 1)
+    assert land(c=RATE_LIMITED) == (3, 2)

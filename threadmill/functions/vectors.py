@@ -19,10 +19,14 @@ def is_finite(vector: Column | str) -> Column:
     return no_gap & F.coalesce(F.array_max(vector) < math.inf, F.lit(True))
 
 
+def has_direction(finite_vector: Column | str) -> Column:
+    """Whether a finite vector has an element other than zero; null if it has no element."""
+    return (F.array_max(finite_vector) != 0) | (F.array_min(finite_vector) != 0)
+
+
 def is_zero(vector: Column | str) -> Column:
     """Whether the vector has elements and all of them are zero."""
-    flat = F.array_max(vector).eqNullSafe(0.0) & F.array_min(vector).eqNullSafe(0.0)
-    return flat & is_finite(vector)
+    return has_direction(vector).eqNullSafe(False) & is_finite(vector)
 
 
 def vector_fault(vector: Column | str, dimension: int = DIMENSION) -> Column:
@@ -36,7 +40,7 @@ def vector_fault(vector: Column | str, dimension: int = DIMENSION) -> Column:
 
 def is_searchable(vector: Column | str, dimension: int = DIMENSION) -> Column:
     """Whether the vector has a direction in a space of this dimension, and so a cosine."""
-    return vector_fault(vector, dimension).isNull() & ~is_zero(vector)
+    return vector_fault(vector, dimension).isNull() & has_direction(vector)
 
 
 def norm(vector: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """k-means over the directions of a `vector` column.
 
 Tasks assign their rows by a matrix product and Spark adds up their partial sums, so only the
-centres themselves are ever gathered in one place. Unlike MLlib's estimator, `refine` can start
-from given centres, which is what merging many small clusters into a few good ones needs.
+centres themselves are ever gathered in one place. Unlike MLlib's estimator, a step here can
+start from given centres, which is what merging many small clusters into a few good ones needs.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from threadmill.sources.scratch import materialize
 from threadmill.sources.table import Table
 
 _TRAINING_ROWS_PER_CELL = 100
+_TRAINING_STEPS = 3
 _SMALL_CLUSTERS_PER_CENTRE = 8
 
 # Distances are computed for at most this many pairs of row and centre at a time.
@@ -54,16 +55,10 @@ def distance_to_centre(centres: np.ndarray, cell: str) -> Column:
     return distance("vector", cell)
 
 
-def training_sample(rows: DataFrame, key: str, n_rows: int, n_cells: int) -> DataFrame:
-    """Enough of the `n_rows` rows to place this many centres, ready to be read several times."""
-    share = min(_TRAINING_ROWS_PER_CELL * n_cells / max(n_rows, 1), 1.0)
-    return materialize(rows.select(key, "vector").sample(share, seed=0).repartition(key))
-
-
-def seed_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
-    """Up to `k` distinct directions, drawn from the rows by the hash of their key."""
-    drawn = rows.orderBy(F.xxhash64(key)).limit(k).select("vector").toArrow()
-    return np.unique(unit_matrix(drawn["vector"]), axis=0) if len(drawn) else np.empty((0, 0))
+def draw(rows: DataFrame, key: str, n_rows: int, n: int) -> pa.Table:
+    """`n` of the `n_rows` rows at random. They are thinned first, so few reach the last task."""
+    thinned = rows.sample(min((2 * n + 50) / max(n_rows, 1), 1.0), seed=n)
+    return thinned.orderBy(F.xxhash64(key, F.lit(n))).limit(n).toArrow()
 
 
 def cell_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,13 +77,22 @@ def cell_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return sums[:, :-1] / np.maximum(sizes, 1)[:, None], sizes.astype(np.int64)
 
 
-def refine(rows: DataFrame, centres: np.ndarray, steps: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Run spherical k-means for some steps; return the mean and size of each non-empty cell."""
-    sizes = np.zeros(len(centres), np.int64)
-    for _ in range(steps):
-        means, sizes = cell_means(rows, unit_rows(centres))
-        centres, sizes = means[sizes > 0], sizes[sizes > 0]
-    return centres, sizes
+def rough_cells(
+    rows: DataFrame, key: str, n_rows: int, n_cells: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of up to `n_cells` cells, after a few steps of spherical k-means.
+
+    The steps run on as many of the `n_rows` rows as it takes to place that many centres.
+    """
+    n_training = min(_TRAINING_ROWS_PER_CELL * n_cells, n_rows)
+    training = rows.select(key, "vector").sample(n_training / max(n_rows, 1), seed=0)
+    training = materialize(training.repartition(key))
+    seeds = draw(training, key, n_training, n_cells)["vector"]
+    means = np.unique(unit_matrix(seeds), axis=0) if len(seeds) else np.empty((0, 0))
+    for _ in range(_TRAINING_STEPS):
+        means, sizes = cell_means(training, unit_rows(means))
+        means, sizes = means[sizes > 0], sizes[sizes > 0]
+    return means, sizes
 
 
 def merge_closest(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
@@ -109,12 +113,10 @@ def merge_closest(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
 def fit_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
     """Up to `k` centres that lie close to the rows.
 
-    Plain k-means often splits one natural group and merges two others. So a sample is first cut
-    into many small clusters, these are merged down to `k`, and one step over all rows follows.
+    Plain k-means often splits one natural group and merges two others. So many small clusters
+    are found first, these are merged down to `k`, and one step over all rows follows.
     """
-    n_small = _SMALL_CLUSTERS_PER_CENTRE * k
-    sample = training_sample(rows, key, rows.count(), n_small)
-    means, sizes = refine(sample, seed_centres(sample, key, n_small))
+    means, sizes = rough_cells(rows, key, rows.count(), _SMALL_CLUSTERS_PER_CENTRE * k)
     means, sizes = cell_means(rows, merge_closest(means, sizes, k))
     return means[sizes > 0]
 

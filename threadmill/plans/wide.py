@@ -73,8 +73,8 @@ def join_wide(
 ) -> DataFrame:
     """The wide table. A comment needs its issue, and both authors need a profile.
 
-    Each side meets its authors before the two meet, so the issue text, which the result repeats
-    on every comment, is never shuffled in its repeated form.
+    Each side meets its authors before the two meet, so no join has to carry the issue text in
+    the form that the result has, repeated on every comment.
     """
     return join_comments_issues(
         join_authors(comments, users, "comment", bots), join_authors(issues, users, "issue", bots)

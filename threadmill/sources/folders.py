@@ -3,8 +3,9 @@
 Spark's file listing leaves out files of zero bytes, so these count as never saved.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.functions.json_text import opens_object, parse_json
 from threadmill.functions.keys import number_from_file_name
@@ -12,14 +13,18 @@ from threadmill.functions.keys import number_from_file_name
 # Stands for the status of a failed response whose saved body does not state one.
 UNKNOWN_FAILURE = 0
 
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+Reader = DataFrameReader | DataStreamReader
+
 
 def _path_piece(from_end: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(-from_end))
 
 
-def _scan(spark: SparkSession, path: str, depth: int) -> DataFrame:
+def _scan(reader: Reader, path: str, depth: int) -> DataFrame:
     """The JSON files that lie `depth` folders down; the first two folders name the repo."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+    files = reader.format("binaryFile").schema(_FILE).option("pathGlobFilter", "*.json")
     return files.load(path + "/*" * depth).select(
         "path",
         F.xxhash64("path", "modificationTime").alias("fetch_id"),
@@ -30,20 +35,20 @@ def _scan(spark: SparkSession, path: str, depth: int) -> DataFrame:
     )
 
 
-def scan_landed_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_landed_files(reader: Reader, path: str) -> DataFrame:
     """One row per file `OWNER/NAME/FILE.json`, with its whole text as `payload`.
 
     The text is not parsed here, so a broken file can be set aside with its content. Only
     folders are matched by pattern, so brackets in a file name mean nothing special.
     """
-    return _scan(spark, path, depth=2).drop("path")
+    return _scan(reader, path, depth=2).drop("path")
 
 
-def scan_listing_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_listing_files(reader: Reader, path: str) -> DataFrame:
     """One row per file `OWNER/NAME/crawl_ID/page_N.json`. An error body counts as a failure."""
     error = parse_json(F.when(opens_object("payload"), F.col("payload")), "map<string, string>")
     failure = F.coalesce(error["status"].try_cast("int"), F.lit(UNKNOWN_FAILURE))
-    pages = _scan(spark, path, depth=3).select(
+    pages = _scan(reader, path, depth=3).select(
         "fetch_id",
         F.substring_index(_path_piece(2), "_", -1).try_cast("bigint").alias("crawl_id"),
         "repo",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadmill import records
 from threadmill.schemas import ISSUE_KEY, TABLES
 from threadmill.sources import filesystem
-from threadmill.sources.folders import scan_landed_files, scan_listing_files
+from threadmill.sources.folders import Reader, scan_landed_files, scan_listing_files
 
 _FOLDER_SCANS = {
     "listing_pages": scan_listing_files,
@@ -39,13 +39,13 @@ class Tracker:
             return folder
         return f"{folder}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it was collected, with its declared schema."""
-        path = self.path(name)
+    def read(self, name: str, reader: Reader | None = None) -> DataFrame:
+        """A table as it was collected, with its declared schema; a stream if the reader is one."""
+        path, reader = self.path(name), reader or self.spark.read
         if path.endswith(".parquet"):
-            rows = self.spark.read.schema(TABLES[name]).parquet(path)
+            rows = reader.schema(TABLES[name]).parquet(path)
         else:
-            rows = _FOLDER_SCANS[name](self.spark, path)
+            rows = _FOLDER_SCANS[name](reader, path)
         if self.fetched_before and "fetched_at" in rows.columns:
             rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
         # A profile describes the same person whichever repo's crawl saved it.

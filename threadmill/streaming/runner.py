@@ -6,21 +6,23 @@ other data and a busy key is split like any other, rather than in Spark's state
 carries the batch id, so a batch that is replayed after a stop is applied once.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.sources import filesystem
-from threadmill.sources.table import FileFormat, Table, Warehouse
+from threadmill.sources.table import Table, Warehouse
 from threadmill.sources.tracker import Tracker
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# What has piled up is worked off in at least this many batches, each of bounded size.
+# What has piled up is worked off in several batches, each of bounded size.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_PIECES = 4 * MIN_BATCHES
+
 
 class StreamJob:
     """The inputs, tables and checkpoint of one streaming job, under `streams/NAME`."""
@@ -35,23 +37,19 @@ class StreamJob:
         return self.folder.table(name)
 
     def stream(self, name: str, without: Sequence[str] = ()) -> DataFrame:
-        """A Parquet table of the tracker as a stream, leaving out columns that the job ignores.
+        """A table of the tracker as a stream, leaving out columns that the job ignores.
 
-        A folder is watched where it is, and a later run picks up the files added since. A table
-        that is a single file cannot grow, so it is cut into pieces once and those are read.
+        A folder of Parquet or JSON files is watched where it is, and a later run picks up the
+        files with new names. A table that is a single file cannot grow, so it is cut into pieces
+        once and those are read.
         """
-        path, rows = self.tracker.path(name), self.tracker.read(name).drop(*without)
-        if not path.endswith(".parquet"):
-            raise ValueError(f"only Parquet tables can be streamed, and {path} holds JSON files")
-        if filesystem.is_file(self.spark, path):
-            inbox = self._cut_into_pieces(name, rows)
-            path, rows = inbox.folders()[0], inbox.read()
-        files_per_batch = max(len(rows.inputFiles()) // MIN_BATCHES, 1)
-        return (
-            self.spark.readStream.schema(rows.schema)
-            .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-            .parquet(path)
-        )
+        rows = self.tracker.read(name).drop(*without)
+        if not filesystem.is_file(self.spark, self.tracker.path(name)):
+            return self.tracker.read(name, self._reader(len(rows.inputFiles()))).drop(*without)
+        inbox = self.table(f"inbox/{name}")
+        if not inbox.exists():
+            inbox.replace(rows.repartition(_PIECES))
+        return self._reader(_PIECES).schema(rows.schema).parquet(inbox.folders()[0])
 
     def catch_up(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Handle all that has arrived since the checkpoint, batch by batch, and then stop."""
@@ -67,9 +65,6 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _cut_into_pieces(self, name: str, rows: DataFrame) -> Table:
-        inbox = self.table(f"inbox/{name}")
-        if not inbox.exists():
-            size = {"maxRecordsPerFile": str(math.ceil(rows.count() / MIN_BATCHES))}
-            Table(self.spark, inbox.path, FileFormat("parquet", size)).replace(rows)
-        return inbox
+    def _reader(self, n_files: int) -> DataStreamReader:
+        files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)

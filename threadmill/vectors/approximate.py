@@ -32,22 +32,16 @@ def _other_issues(k: int) -> Match:
     return Match("query_id", ["entry_id"], k, different=("query_issue", "issue_id"))
 
 
-def _train_centres(entries: DataFrame) -> np.ndarray:
-    n_entries = entries.count()
-    n_cells = min(math.isqrt(n_entries), MAX_CELLS)
-    sample = centres.training_sample(entries, "entry_id", n_entries, n_cells)
-    means, _ = centres.refine(sample, centres.seed_centres(sample, "entry_id", n_cells))
-    return unit_rows(means)
-
-
-def _probes_needed(placed: DataFrame, directions: np.ndarray, k: int, recall: float) -> int:
+def _probes_needed(
+    placed: DataFrame, n_entries: int, directions: np.ndarray, k: int, recall: float
+) -> int:
     """How many cells a search must visit to find this share of the true nearest entries.
 
     A few entries are searched for exactly, to see how far down their list of cells their true
     neighbours lie. So the index adapts to how clustered the vectors are.
     """
-    drawn = placed.orderBy(F.hash("entry_id")).limit(_TRIAL_QUERIES)
-    trials = _as_queries(drawn).toArrow().sort_by("query_id")
+    trials = centres.draw(_as_queries(placed), "query_id", n_entries, _TRIAL_QUERIES)
+    trials = trials.sort_by("query_id")
     queries = placed.sparkSession.createDataFrame(trials)
     hits = search(queries, placed.withColumnRenamed("cell", "home"), _other_issues(k)).toArrow()
     if not len(hits):
@@ -78,14 +72,16 @@ class CellIndex:
         """Write an index of searchable entries that finds `recall` of the `k` nearest."""
         folder = Warehouse(entries.sparkSession, path)
         entries = entries.select("entry_id", "issue_id", "vector")
-        directions = _train_centres(entries)
+        n_entries = entries.count()
+        n_cells = min(math.isqrt(n_entries), MAX_CELLS)
+        directions = unit_rows(centres.rough_cells(entries, "entry_id", n_entries, n_cells)[0])
         placed = entries.withColumn("cell", centres.nearest_cells(directions, 1)[0])
         # Until the closing note is written, the centres and the entries may not belong together.
         folder.journal("settings").add({})
         centres.save_centres(folder.table("centres"), directions)
         placed = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
         placed = folder.table("entries").replace(placed).read()
-        n_probes = _probes_needed(placed, directions, k, recall)
+        n_probes = _probes_needed(placed, n_entries, directions, k, recall)
         folder.journal("settings").add({"n_probes": n_probes})
         return cls(directions, placed, n_probes)
 
