@@ -7,7 +7,7 @@ import pytest
 from tests.made_up import write_tracker
 from threadmill.session import build_session
 from threadmill.sources.filesystem import Journal
-from threadmill.sources.table import Warehouse
+from threadmill.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.compare")
 

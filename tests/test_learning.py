@@ -1,7 +1,7 @@
 from tests.compare import rows_of
 from tests.made_up import at, issue
 from threadmill.learning import classifiers
-from threadmill.learning.latent import learn_encoder
+from threadmill.models.latent import learn_encoder
 from threadmill.operators.shaping import local_table
 
 NEW = 200

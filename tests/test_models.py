@@ -22,7 +22,7 @@ from threadmill.text.titles import categorize_with_hosted_model
 
 def recording_model(log: Path, model_name: str = "shouting") -> chat.ChatModel:
     class Shouting(chat.ChatModel):
-        name = model_name
+        name, prompts_per_part = model_name, 10
 
         def complete(self, prompt):
             with log.open("a") as file:
@@ -65,7 +65,7 @@ def test_answers_stored_before_a_stop_are_reused(spark, tmp_path, warehouse, sto
     log, cache = tmp_path / "calls", warehouse.table("cache")
     rows = spark.range(30).select(F.col("id").cast("string").alias("prompt"))
     with stop_at("cache/journal", after=2):
-        inference.answer_prompts(rows, recording_model(log), cache, prompts_per_part=10)
+        inference.answer_prompts(rows, recording_model(log), cache)
     n_kept = cache.read().count()
     assert inference.answer_prompts(rows, recording_model(log), cache).count() == 30
     assert 0 < len(log.read_text().split()) == 30 - n_kept < 30

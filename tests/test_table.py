@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from threadmill import scratch
 from threadmill.operators.shaping import local_table
-from threadmill.sources import scratch
 from threadmill.sources.table import JSON_LINES, PARQUET, Table
 
 
@@ -69,6 +69,24 @@ def test_earlier_reads_outlive_deletes_and_compaction(spark, out_dir, pairs):
     assert rows_of(before) == [("", 1), ("007", 1), ("a/b=%", 1)]
 
 
+def test_replacing_every_repo_leaves_nothing_old_to_read_past(spark, out_dir, pairs):
+    table = Table(spark, out_dir)
+    first, second = (pairs(("a/b", n), ("c/d", n)).toDF("repo", "version") for n in (1, 2))
+    table.replace_repos(first, first)
+    table.replace_repos(second.where("repo = 'a/b'"), second)
+    assert len(table.folders()) == 1
+    assert rows_of(table.read()) == [("a/b", 2)]
+
+
+def test_changes_that_outweigh_the_table_are_compacted(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("threadmill.sources.table._SMALL_BYTES", 0)
+    table = Table(spark, out_dir)
+    for n_rows in (10, 5000, 20):
+        table.merge(spark.range(n_rows, numPartitions=1), ["id"])
+    assert len(table.folders()) == 2
+    assert table.read().count() == 5000
+
+
 def test_many_small_changes_are_compacted(spark, out_dir, pairs):
     table = Table(spark, out_dir, max_commits=2)
     for version, key in enumerate("abab"):

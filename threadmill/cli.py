@@ -75,8 +75,8 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _list_jobs() -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:33}{summary}" for name, summary in summaries.items()))
 
 
 def _run_job(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:

@@ -9,8 +9,8 @@ from threadmill.ingest.entities import distinct_authors
 from threadmill.operators.ranking import with_group_index
 from threadmill.schemas import ISSUE_KEY
 from threadmill.sources.csv_files import scan_csv, write_csv
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 
 def _export(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from threadmill.operators.page_rank import page_rank
 from threadmill.operators.paths import distances
 from threadmill.operators.ranking import top_n
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
 
 

@@ -1,7 +1,9 @@
 -- uses: current_issues, current_comments
 WITH RECURSIVE parents AS (
     SELECT m.repo, m.number, arg_max(parent, (created_at, comment_id)) AS parent
-    FROM (SELECT *, TRY_CAST(regexp_extract(body, '(?i)^duplicate of #([0-9]+)', 1) AS BIGINT) AS parent
+    FROM (SELECT *,
+                 TRY_CAST(regexp_extract(body, '(?i)^duplicate of #([0-9]+)', 1) AS BIGINT)
+                     AS parent
           FROM current_comments SEMI JOIN current_issues USING (repo, number)) m
     SEMI JOIN current_issues i ON i.repo = m.repo AND i.number = parent
     WHERE parent <> m.number GROUP BY ALL

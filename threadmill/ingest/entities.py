@@ -12,8 +12,8 @@ from threadmill.models.settings import default_title_model
 from threadmill.records import user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
 from threadmill.session import in_parallel
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.text.titles import with_title_subject
 
 # The columns that later steps use. The stored tables hold every declared field.
@@ -78,6 +78,15 @@ def distinct_authors(rows: DataFrame, login: str) -> DataFrame:
     return rows.select("repo", F.col(login).alias("login")).dropna().distinct()
 
 
+def _write_posts(
+    warehouse: Warehouse, entity: str, authors: str, rows: DataFrame, repos: DataFrame
+) -> DataFrame:
+    """Write the `issue` or `comment` table and the list of its authors; return the table's rows."""
+    written = warehouse.table(f"{entity}s").replace_repos(rows, repos).read()
+    warehouse.table(authors).replace_repos(distinct_authors(written, f"{entity}_user_login"), repos)
+    return written
+
+
 def write_issues(
     tracker: Tracker, warehouse: Warehouse, model: ChatModel, only: DataFrame | None = None
 ) -> StageRows:
@@ -86,20 +95,15 @@ def write_issues(
     `only` lists the keys of the issues to keep; by default all are kept.
     """
     files = tracker.read("issue_files")
-    repos = files.select("repo")
     good, rejected = split_error_payloads(documents.parse_issues(files))
     issues = documents.newest_issues(good)
     if only is not None:
         issues = issues.join(only, ISSUE_KEY, "left_semi")
-
-    def write_tables() -> DataFrame:
-        titled = with_title_subject(issues, model, warehouse.table("completions"))
-        written = warehouse.table("issues").merge(titled, repos).read()
-        warehouse.table("posters").merge(distinct_authors(written, "issue_user_login"), repos)
-        return written
-
-    quarantine = warehouse.table("quarantine/issues")
-    written, set_aside = in_parallel(write_tables, lambda: quarantine.merge(rejected, repos))
+    issues = with_title_subject(issues, model, warehouse.table("completions"))
+    written, set_aside = in_parallel(
+        lambda: _write_posts(warehouse, "issue", "posters", issues, repos=files),
+        lambda: warehouse.table("quarantine/issues").replace_repos(rejected, repos=files),
+    )
     return StageRows(files, written, set_aside.read())
 
 
@@ -109,17 +113,13 @@ def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     Every saved thread counts, not only the newest, because long threads are often cut short.
     """
     files = tracker.read("comment_files")
-    repos = files.select("repo")
     parsed = documents.parse_comments(parse_payloads(files, "comment"))
     good, rejected = split_error_payloads(parsed)
-
-    def write_tables() -> DataFrame:
-        written = warehouse.table("comments").merge(documents.newest_comments(good), repos).read()
-        warehouse.table("commenters").merge(distinct_authors(written, "comment_user_login"), repos)
-        return written
-
-    quarantine = warehouse.table("quarantine/comments")
-    written, set_aside = in_parallel(write_tables, lambda: quarantine.merge(rejected, repos))
+    comments = documents.newest_comments(good)
+    written, set_aside = in_parallel(
+        lambda: _write_posts(warehouse, "comment", "commenters", comments, repos=files),
+        lambda: warehouse.table("quarantine/comments").replace_repos(rejected, repos=files),
+    )
     return StageRows(files, written, set_aside.read())
 
 

@@ -23,8 +23,9 @@ from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
 from threadmill.session import in_parallel
-from threadmill.sources.table import JSON_LINES, Table, Warehouse
+from threadmill.sources.table import JSON_LINES, Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 _REPO_FILE = ["repo", "file_name"]
 
@@ -107,7 +108,7 @@ def _store(
     lacking: str = "status != 'ok'",
 ) -> StageRows:
     def rewrite(table: Table, rows: DataFrame) -> DataFrame:
-        return (table.replace(rows) if repos is None else table.merge(rows, repos)).read()
+        return (table.replace(rows) if repos is None else table.replace_repos(rows, repos)).read()
 
     landed = rewrite(warehouse.table(f"landed/{name}"), resolved)
     payloads = files.join(landed.where("status = 'ok'"), "fetch_id", "left_semi")

@@ -17,6 +17,7 @@ from threadmill.operators.ranking import newest
 from threadmill.operators.shaping import with_column_once
 from threadmill.records import exclude_bots, filter_open
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY, LISTING_ENTRY_JSON
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
 
 _CRAWL = ["repo", "crawl_id"]
@@ -32,7 +33,8 @@ def _judged_pages(responses: DataFrame) -> DataFrame:
         .when(F.col("n_entries") == 0, "end")
         .when(F.isnull("n_entries"), "malformed")
     )
-    return newest(sized.withColumn("fault", fault), [*_CRAWL, "page"], FETCH_ORDER)
+    pages = newest(sized.withColumn("fault", fault), [*_CRAWL, "page"], FETCH_ORDER)
+    return materialize(pages.select(*_CRAWL, "page", "fetch_id", "n_entries", "fault"))
 
 
 def _crawl_stops(pages: DataFrame) -> DataFrame:
@@ -70,11 +72,9 @@ def listing_entries(responses: DataFrame) -> DataFrame:
     A pull request is told by having the key `pull_request`, even with a null value, which a
     typed read could not tell from an absent key.
     """
-    elements = (
-        _pages_with_stops(responses)
-        .where("is_listed")
-        .select(*_CRAWL, "page", F.posexplode(array_elements("payload")).alias("pos", "element"))
-    )
+    listed = _pages_with_stops(responses).where("is_listed")
+    element = F.posexplode(array_elements("payload")).alias("pos", "element")
+    elements = responses.join(listed, "fetch_id", "left_semi").select(*_CRAWL, "page", element)
     has_key = F.array_contains(F.json_object_keys("element"), "pull_request")
     return with_column_once(elements, "entry", parse_json("element", LISTING_ENTRY_JSON)).select(
         *_CRAWL,

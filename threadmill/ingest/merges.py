@@ -14,10 +14,11 @@ from threadmill.ingest.payloads import parse_payloads, split_error_payloads
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
+from threadmill.scratch import materialize
 from threadmill.session import in_parallel
-from threadmill.sources.scratch import materialize
-from threadmill.sources.table import Table, Warehouse
+from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 _ISSUE_VALUES = (
     "title",

@@ -14,9 +14,10 @@ from threadmill.functions.times import utc
 from threadmill.operators.shaping import union_by_name, with_column_once
 from threadmill.operators.timelines import split_at
 from threadmill.schemas import FETCH_ORDER, ISSUE_JSON, PROFILE_JSON
-from threadmill.sources.scratch import materialize
-from threadmill.sources.table import JSON_LINES, Warehouse
+from threadmill.scratch import materialize
+from threadmill.sources.table import JSON_LINES
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 # The kinds of saved file, and the table that holds each.
 LANDED_TABLES = {"issue": "issue_files", "comment": "comment_files", "profile": "profile_files"}

@@ -9,4 +9,5 @@ SELECT repo, file_name, number,
             ELSE 'bot' END AS reason,
        n_fetches
 FROM names LEFT JOIN landed_issues USING (repo, number)
-WHERE fetch_id IS NULL OR issue_user_login IN ('dependabot[bot]', 'GPUtester', 'github-actions[bot]')
+WHERE fetch_id IS NULL
+   OR issue_user_login IN ('dependabot[bot]', 'GPUtester', 'github-actions[bot]')

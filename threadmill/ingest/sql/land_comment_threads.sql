@@ -6,7 +6,8 @@ WITH wanted AS (
     FROM landed_issues
 ), resolved AS (
     SELECT repo, number, file_name,
-           CASE bool_or(is_good) WHEN true THEN 'ok' WHEN false THEN 'error' ELSE 'missing' END AS status,
+           CASE bool_or(is_good) WHEN true THEN 'ok' WHEN false THEN 'error' ELSE 'missing' END
+               AS status,
            arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (is_good) AS fetch_id, n_declared
     FROM wanted LEFT JOIN (FROM landed_files WHERE kind = 'comment') USING (repo, file_name)
     GROUP BY repo, number, file_name, n_declared

@@ -8,7 +8,8 @@ WITH people AS (
 )
 SELECT login, is_poster, is_commenter, file_name,
        'https://api.tracker.example.com/users/' || login AS url,
-       CASE bool_or(is_good) WHEN true THEN 'ok' WHEN false THEN 'error' ELSE 'missing' END AS status,
+       CASE bool_or(is_good) WHEN true THEN 'ok' WHEN false THEN 'error' ELSE 'missing' END
+           AS status,
        arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (is_good) AS fetch_id
 FROM people LEFT JOIN (FROM landed_files WHERE kind = 'profile') USING (file_name)
 GROUP BY login, is_poster, is_commenter, file_name

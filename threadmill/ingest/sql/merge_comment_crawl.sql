@@ -1,6 +1,7 @@
 -- uses: current_comments, landed_comments
 WITH threads AS (
-    SELECT repo, file_name, fetch_id, fetched_at FROM landed_files WHERE kind = 'comment' AND is_good
+    SELECT repo, file_name, fetch_id, fetched_at
+    FROM landed_files WHERE kind = 'comment' AND is_good
     QUALIFY row_number() OVER (
         PARTITION BY repo, file_name ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), crawl AS (

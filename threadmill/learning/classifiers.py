@@ -22,9 +22,9 @@ from threadmill.functions.times import DAY, micros_between, utc
 from threadmill.functions.totals import or_zero
 from threadmill.operators.timelines import split_at
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.scratch import materialize, materialize_and_measure
-from threadmill.sources.table import Warehouse
+from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.search import searchable_entries
 
 LEARN_BEFORE = utc(2023, 6, 1)

@@ -14,9 +14,9 @@ from threadmill.operators.ranking import top_n
 from threadmill.operators.timelines import sorted_list, split_at
 from threadmill.reports.people import comments_by_people
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.scratch import materialize
-from threadmill.sources.table import Warehouse
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 
 def first_answers(issues: DataFrame, comments: DataFrame, bots: Sequence[str]) -> DataFrame:

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import WORD, words
-from threadmill.learning.latent import learn_encoder
+from threadmill.models.latent import learn_encoder
 from threadmill.operators import centres
 from threadmill.operators.inference import embed_documents
 from threadmill.operators.joins import with_group_total
 from threadmill.operators.ranking import top_n
 from threadmill.operators.timelines import sorted_list
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.scratch import materialize
-from threadmill.sources.table import Warehouse
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.search import searchable_entries
 
 _WORDS_PER_TOPIC = 10

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.matrices import list_column, sum_over_batches, unit_matrix, unit_rows
 from threadmill.operators.shaping import local_table
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 from threadmill.sources.table import Table
 
 _TRAINING_ROWS_PER_CELL = 100

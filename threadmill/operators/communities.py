@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup
-from threadmill.sources.scratch import materialize, materialize_and_measure
+from threadmill.scratch import materialize, materialize_and_measure
 
 
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import union_by_name
-from threadmill.sources.scratch import materialize, materialize_and_measure
+from threadmill.scratch import materialize, materialize_and_measure
 
 # How many links a task holds in memory to join them up.
 LINKS_AT_ONCE = 2_000_000

@@ -12,12 +12,11 @@ from threadmill.models.chat import ChatModel
 from threadmill.models.encoders import Encoder
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import union_by_name
-from threadmill.sources.scratch import materialize, materialize_and_measure
+from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.table import Table
 
-# A stop loses at most the answers of the part that was running.
-PROMPTS_PER_PART = 100_000
-MAX_PARTS = 100
+# More prompts than this many parts can hold make the parts larger.
+MAX_PARTS = 1000
 
 
 def _attempt(model: ChatModel, prompt: str) -> tuple[str | None, str | None]:
@@ -46,16 +45,16 @@ def _ask(prompts: DataFrame, model: ChatModel) -> DataFrame:
     return prompts.mapInArrow(ask_all, "prompt string, completion string, error string")
 
 
-def _ask_unless_cached(
-    prompts: DataFrame, model: ChatModel, cache: Table, prompts_per_part: int
-) -> DataFrame:
+def _ask_unless_cached(prompts: DataFrame, model: ChatModel, cache: Table) -> DataFrame:
     answers = []
     if cache.exists():
         stored = cache.read().where((F.col("model") == model.name) & F.isnull("error"))
-        answers.append(stored.withColumn("from_cache", F.lit(True)))
+        prompts = materialize(prompts)
+        reused = stored.join(prompts, "prompt", "left_semi")
+        answers.append(reused.withColumn("from_cache", F.lit(True)))
         prompts = prompts.join(stored, "prompt", "left_anti")
     pending, n_pending = materialize_and_measure(prompts, F.count("*"))
-    n_parts = min(max(math.ceil(n_pending / prompts_per_part), 1), MAX_PARTS)
+    n_parts = min(max(math.ceil(n_pending / model.prompts_per_part), 1), MAX_PARTS)
     for part in range(n_parts):
         share = pending.where(F.pmod(F.xxhash64("prompt"), n_parts) == part)
         fresh = cache.append(_ask(share, model).withColumn("model", F.lit(model.name)))
@@ -63,12 +62,7 @@ def _ask_unless_cached(
     return union_by_name(answers).drop("model")
 
 
-def answer_prompts(
-    rows: DataFrame,
-    model: ChatModel,
-    cache: Table | None = None,
-    prompts_per_part: int = PROMPTS_PER_PART,
-) -> DataFrame:
+def answer_prompts(rows: DataFrame, model: ChatModel, cache: Table | None = None) -> DataFrame:
     """One row per distinct `prompt`, with its `completion`, `error` and `from_cache`.
 
     Each prompt is sent once. The answers are written before they are returned, so reading them
@@ -81,7 +75,7 @@ def answer_prompts(
     prompts = rows.select("prompt").dropna().distinct()
     if cache is None:
         return materialize(_ask(prompts, model)).withColumn("from_cache", F.lit(False))
-    return _ask_unless_cached(prompts, model, cache, prompts_per_part)
+    return _ask_unless_cached(prompts, model, cache)
 
 
 def complete_prompts(rows: DataFrame, model: ChatModel, cache: Table | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import DAY, time_slot
 from threadmill.operators.shaping import union_by_name
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 
 
 def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:

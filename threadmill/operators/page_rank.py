@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup
-from threadmill.sources.scratch import materialize, materialize_and_measure
+from threadmill.scratch import materialize, materialize_and_measure
 
 # Iterations between two cuts of the lineage. They share one shuffle of the edges.
 _ITERATIONS_PER_JOB = 5

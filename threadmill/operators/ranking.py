@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import local_table
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 
 # Up to this many rows per group, Spark cuts each group before it shuffles.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"

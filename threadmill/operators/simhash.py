@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import lookup
 from threadmill.operators.matrices import list_column, unit_matrix
 from threadmill.operators.similarity import SCORE_DECIMALS
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are safer still.
 MISS_CHANCE = 0.005
@@ -101,7 +101,7 @@ def similar_pairs(signed: DataFrame, vectors: DataFrame, group: str, threshold:
     """
     pairs = materialize(_candidate_pairs(signed, group, threshold))
     paired_ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    needed = vectors.join(paired_ids, "id", "left_semi").select("id", "vector")
+    needed = materialize(vectors.join(paired_ids, "id", "left_semi").select("id", "vector"))
     for side in ("a", "b"):
         pairs = lookup(pairs, needed.toDF(f"id_{side}", f"vector_{side}"), [f"id_{side}"])
     scored = pairs.select("id_a", "id_b", _cosine("vector_a", "vector_b").alias("score"))

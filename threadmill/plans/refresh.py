@@ -10,10 +10,11 @@ from threadmill.functions.people import BOTS
 from threadmill.functions.times import utc
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import row_digest
-from threadmill.plans.wide import wide_rows, wide_table, write_repos
-from threadmill.sources.scratch import materialize_and_measure
-from threadmill.sources.table import Table, Warehouse
+from threadmill.plans.wide import wide_rows, wide_table
+from threadmill.scratch import materialize_and_measure
+from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 
 def compare_wide_tables(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def refresh(table: Table, wanted: DataFrame) -> DataFrame:
     report, n_stale = materialize_and_measure(comparison, F.count_if("rewritten"))
     if n_stale:
         stale = report.where("rewritten").select("repo")
-        write_repos(table, lookup(wanted, stale, ["repo"], "left_semi"), stale)
+        table.replace_repos(lookup(wanted, stale, ["repo"], "left_semi"), stale)
     return report
 
 
@@ -63,5 +64,5 @@ def refresh_wide_table(
     table = wide_table(Warehouse(spark, out_dir))
     if not table.exists():
         earlier = Tracker(spark, data_dir, fetched_before=first_built_at)
-        write_repos(table, wide_rows(earlier, bots, geocode=True), earlier.read("issues"))
+        table.replace(wide_rows(earlier, bots, geocode=True))
     return refresh(table, wide_rows(Tracker(spark, data_dir), bots, geocode=True))

@@ -7,8 +7,8 @@ from threadmill.functions.totals import total
 from threadmill.operators.timelines import list_in_time_order, sorted_list
 from threadmill.plans.wide import wide_rows
 from threadmill.schemas import ISSUE_KEY, ISSUE_REACTIONS
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 _ISSUE_STATS = ("n_comments", *ISSUE_REACTIONS)
 

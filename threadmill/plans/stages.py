@@ -24,12 +24,12 @@ from threadmill.models.settings import default_encoder, default_title_model
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import union_by_name
 from threadmill.plans.rollups import summarize_issues
-from threadmill.plans.wide import join_wide, wide_table, write_repos
+from threadmill.plans.wide import join_wide, wide_table
 from threadmill.schemas import ISSUE_KEY
 from threadmill.session import in_parallel
 from threadmill.sources.filesystem import fingerprint
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.text_index import discussed_issues, write_issue_text
 
 
@@ -76,24 +76,26 @@ class _Run:
         return entities.write_users(self.tracker, self.warehouse)
 
     def wide(self) -> StageRows:
-        issues, comments = self._of_crawled_repos("issues"), self._of_crawled_repos("comments")
+        issues = self._of_crawled_repos(self.stored("issues"))
+        comments = self._of_crawled_repos(self.stored("comments"))
         rows = join_wide(issues, comments, self.stored("users"), self.bots)
-        written = write_repos(wide_table(self.warehouse), rows, self.tracker.crawled_repos()).read()
+        table = wide_table(self.warehouse)
+        written = table.replace_repos(rows, self.tracker.crawled_repos()).read()
         return StageRows(comments, written, comments.join(written, "comment_id", "left_anti"))
 
     def summary(self) -> StageRows:
-        wide = self._of_crawled_repos("issue_with_comments")
+        wide = self._of_crawled_repos(wide_table(self.warehouse).read())
         table = self.warehouse.table("issue_summary")
-        written = table.merge(summarize_issues(wide), self.tracker.crawled_repos())
+        written = table.replace_repos(summarize_issues(wide), self.tracker.crawled_repos())
         return StageRows(wide, written.read())
 
     def text_index(self) -> StageRows:
-        issues = discussed_issues(self.stored("issues"), self.stored("issue_with_comments"))
+        issues = discussed_issues(self.stored("issues"), wide_table(self.warehouse).read())
         collection = write_issue_text(self.warehouse, issues, self.encoder)
         return StageRows(issues, collection.read(), issues.where(F.isnull("issue_text")))
 
-    def _of_crawled_repos(self, name: str) -> DataFrame:
-        return lookup(self.stored(name), self.tracker.crawled_repos(), ["repo"], "left_semi")
+    def _of_crawled_repos(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.tracker.crawled_repos(), ["repo"], "left_semi")
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from threadmill.functions.people import BOTS, is_listed_bot
 from threadmill.operators.joins import lookup
 from threadmill.records import exclude_bots, user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
-from threadmill.sources.table import Table, Warehouse, Written
+from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 # What the table shows of each author, and all of its columns in order.
 PROFILE_COLUMNS = (
@@ -107,14 +108,6 @@ def wide_table(warehouse: Warehouse) -> Table:
     return warehouse.table("issue_with_comments", partition_by=["repo"])
 
 
-def write_repos(table: Table, rows: DataFrame, repos: DataFrame) -> Written:
-    """Replace the given repos' rows and leave the others. A listed repo without rows is removed.
-
-    Rebalancing gives a small repo one file and spreads a large one over many tasks.
-    """
-    return table.merge(rows.hint("rebalance", "repo"), repos.select("repo"))
-
-
 def comment_outcomes(
     issues: DataFrame, comments: DataFrame, profiles: DataFrame, bots: Sequence[str] = BOTS
 ) -> DataFrame:
@@ -156,7 +149,7 @@ def issue_with_comments(
     """Build the wide table for some or all repos, and return the stored table as read back."""
     tracker = Tracker(spark, data_dir, repos)
     table = wide_table(Warehouse(spark, out_dir))
-    write_repos(table, wide_rows(tracker, bots, geocode=True), tracker.read("issues"))
+    table.replace_repos(wide_rows(tracker, bots, geocode=True), tracker.read("issues"))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from threadmill.functions.times import micros_between
 from threadmill.functions.totals import total
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import exact_median
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
 
 

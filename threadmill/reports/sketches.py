@@ -10,8 +10,8 @@ from threadmill.functions.times import seconds_between, utc_date
 from threadmill.operators.joins import lookup
 from threadmill.reports.people import comments_by_people
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 # What stands in the rows that cover every repo or every year.
 ALL_REPOS = "*"

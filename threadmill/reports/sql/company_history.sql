@@ -1,5 +1,6 @@
 WITH fetches AS (
-    SELECT DISTINCT login, fetched_at, nullif(lower(rtrim(ltrim(company, ' @'), ' ')), '') AS company
+    SELECT DISTINCT login, fetched_at,
+           nullif(lower(rtrim(ltrim(company, ' @'), ' ')), '') AS company
     FROM user_profiles
 ), marked AS (
     SELECT *, row_number() OVER in_order = 1

@@ -13,7 +13,8 @@ WITH candidates AS (
     UNION SELECT name, rest FROM shortened
     UNION SELECT rest, name FROM shortened
 ), chosen AS (
-    SELECT location, IF(name = place_key, 'equal', 'near') AS match_kind, place_id, country, lat, lon
+    SELECT location, IF(name = place_key, 'equal', 'near') AS match_kind,
+           place_id, country, lat, lon
     FROM candidates JOIN near USING (name) JOIN places USING (place_key)
     WHERE name = place_key OR length(name) >= 5
     QUALIFY row_number() OVER (PARTITION BY location ORDER BY turn, match_kind, place_id) = 1

@@ -3,7 +3,8 @@
 WITH mentions AS (
     SELECT DISTINCT repo, login, comment_id, created_at,
            lower(unnest(regexp_extract_all(
-               regexp_replace(body, '([A-Za-z0-9])@', '\1 ', 'g'), '@([A-Za-z0-9-]+)', 1))) AS mentioned
+               regexp_replace(body, '([A-Za-z0-9])@', '\1 ', 'g'), '@([A-Za-z0-9-]+)', 1)))
+                   AS mentioned
     FROM current_comments WHERE login IS NOT NULL AND NOT by_bot
 )
 SELECT repo, login, mentioned, count(*) AS n_comments, min(created_at) AS first_at,

@@ -6,6 +6,7 @@ WITH threads AS (
     WHERE state = 'open' GROUP BY ALL
 )
 SELECT repo, number, title, last_activity_at,
-       floor((epoch_us(latest) - epoch_us(last_activity_at)) / 86400e6)::INT AS idle_days, n_comments
+       floor((epoch_us(latest) - epoch_us(last_activity_at)) / 86400e6)::INT
+           AS idle_days, n_comments
 FROM threads, (SELECT max(fetched_at) AS latest FROM issues)
 WHERE idle_days >= 180

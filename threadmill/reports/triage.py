@@ -14,8 +14,8 @@ from threadmill.operators.ranking import top_n
 from threadmill.operators.timelines import validity_periods
 from threadmill.records import exclude_bots, filter_open
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 
 def _thread_totals(comments: DataFrame, bots: Sequence[str]) -> DataFrame:

@@ -13,7 +13,6 @@ A table takes one writer at a time.
 """
 
 import dataclasses
-import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -24,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from threadmill.operators.ranking import newest
-from threadmill.sources.filesystem import Journal, listing_in_one_wave
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.filesystem import Journal, listing_in_one_wave, size_in_bytes
 
-_LOG = logging.getLogger(__name__)
 _COMMIT = "commit"
+_SMALL_BYTES = 2**28
 
 Keys = DataFrame | Sequence[str]
 
@@ -55,11 +53,16 @@ class _State:
     version: int = 0
     schema: dict | None = None
     rows: Sequence[str] = ()
+    sizes: Sequence[int] = ()
     replaced: Sequence[str] = ()
     keys: Sequence[str] = ()
     batch: int | None = None
     batch_commit: str | None = None
 
+    def is_outgrown(self) -> bool:
+        """Whether so much was merged in that most of what a read scans may be withdrawn."""
+        return bool(self.replaced) and sum(self.sizes[1:]) > max(self.sizes[0], _SMALL_BYTES)
+
     def next_commit(self) -> str:
         """A name that sorts after all finished commits and that no stopped attempt has used."""
         return f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
@@ -76,7 +79,8 @@ class Written:
 class Table:
     """A stored table, optionally divided into folders by text columns that are never null.
 
-    After `max_commits` changes the table is compacted, so reads never grow slow.
+    Reads skip over withdrawn rows, so the table compacts itself once its changes outweigh what
+    it started with, or after `max_commits` of them.
 
     Streams pass their `batch` id. If the table already took that batch, the write is skipped
     and the outcome of the first one is returned, which makes a replayed batch harmless.
@@ -115,7 +119,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Written:
         """Make these rows the whole table."""
-        emptied = dataclasses.replace(self._state(), rows=(), replaced=(), keys=())
+        emptied = dataclasses.replace(self._state(), rows=(), sizes=(), replaced=(), keys=())
         return self._commit(emptied, rows, None, None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Written:
@@ -130,6 +134,16 @@ class Table:
         """
         return self._commit(self._state(), rows, replacing, batch)
 
+    def replace_repos(self, rows: DataFrame, repos: DataFrame) -> Written:
+        """Replace the rows of each listed `repo` and leave the others.
+
+        A listed repo without new rows is removed. If no other is left, the table starts afresh.
+        """
+        repos = repos.select("repo").distinct()
+        if self.exists() and not self.read().join(repos, "repo", "left_anti").isEmpty():
+            return self.merge(rows, repos)
+        return self.replace(rows)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -160,27 +174,31 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table into one folder, so that reading it is a plain scan again."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+        self.replace(self.read())
 
     def _commit(
         self, state: _State, rows: DataFrame, replacing: Keys | None, batch: int | None
     ) -> Written:
         if batch is not None and batch == state.batch:
             return Written(lambda: self._rows_of([state.batch_commit], state))
-        if len(state.rows) >= self.max_commits:
+        if len(state.rows) >= self.max_commits or state.is_outgrown():
             self.compact()
             state = self._state()
         if state.rows:
             rows = self._conform(rows, StructType.fromJson(state.schema))
         commit = state.next_commit()
+        if self.partition_by:
+            # A small partition gets one file, and a large one is spread over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
+        writer.partitionBy(*self.partition_by).save(self._folder("rows", commit))
         after = dataclasses.replace(
             state,
             version=state.version + 1,
             schema=rows.schema.toNullable().jsonValue(),
             rows=[*state.rows, commit],
+            sizes=[*state.sizes, size_in_bytes(self.spark, self._folder("rows", commit))],
         )
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.partitionBy(*self.partition_by).save(self._folder("rows", commit))
         written = Written(lambda: self._rows_of([commit], after))
         if replacing is not None and state.rows:
             if not isinstance(replacing, DataFrame):
@@ -238,30 +256,3 @@ class Table:
         if not state.version:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return state
-
-
-class Warehouse:
-    """The folder that jobs write to. Without a path, a new one in the shared scratch folder."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.root = path.rstrip("/") if path else scratch_path(spark, "warehouse")
-
-    def path(self, name: str) -> str:
-        """Where the output of this name lives."""
-        return f"{self.root}/{name}"
-
-    def table(
-        self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
-    ) -> Table:
-        """The table of this name, whether or not it has been written yet."""
-        return Table(self.spark, self.path(name), file_format, partition_by)
-
-    def journal(self, name: str) -> Journal:
-        """A place for small notes."""
-        return Journal(self.spark, self.path(name))
-
-    def report(self, job: str, **figures: float | None) -> None:
-        """Log a job's counts or scores, and keep them in the journal `reports/JOB`."""
-        _LOG.info("%s: %s", job, figures)
-        self.journal(f"reports/{job}").add(figures)

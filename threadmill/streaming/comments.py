@@ -19,7 +19,7 @@ from threadmill.operators.timelines import merge_spans, slot_spans
 from threadmill.plans.wide import join_authors, join_comments_issues
 from threadmill.records import current_comments, exclude_bots, stored_comments, user_records
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.scratch import materialize
+from threadmill.scratch import materialize
 from threadmill.sources.table import Table
 from threadmill.streaming.runner import StreamJob
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.sources import filesystem
-from threadmill.sources.table import Table, Warehouse
+from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -16,8 +16,9 @@ from threadmill.operators.inference import answer_prompts, complete_prompts
 from threadmill.operators.joins import lookup, with_group_total
 from threadmill.records import exclude_bots
 from threadmill.schemas import ISSUE_KEY
-from threadmill.sources.table import Table, Warehouse
+from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 
 
 def title_prompt(length: str = "one") -> Column:

@@ -12,9 +12,9 @@ from threadmill.operators.joins import lookup
 from threadmill.operators.matrices import unit_matrix, unit_rows
 from threadmill.operators.ranking import top_n
 from threadmill.operators.similarity import Match, search, search_in_shards
-from threadmill.sources.scratch import materialize
-from threadmill.sources.table import Warehouse
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.search import saved_searches, searchable_entries
 
 # Every task holds the centres: 100 MB at this limit and 768 dimensions.
@@ -121,14 +121,16 @@ def _without_surplus_copies(entries: DataFrame, k: int) -> DataFrame:
     Copies tie, and ties go to the lowest id. Of each issue's first `k` copies the first `2k` are
     kept, so `k` remain whichever issue a query leaves out.
     """
-    copies = entries.withColumn("digest", _vector_digest())
+    copies = materialize(entries.select("entry_id", "issue_id", _vector_digest().alias("digest")))
     per_issue = top_n(copies, ["digest", "issue_id"], ["entry_id"], k)
-    return top_n(per_issue, ["digest"], ["entry_id"], 2 * k).drop("digest", "rank")
+    kept = top_n(per_issue, ["digest"], ["entry_id"], 2 * k)
+    surplus = materialize(copies.select("entry_id").join(kept, "entry_id", "left_anti"))
+    return entries.join(surplus, "entry_id", "left_anti")
 
 
 def related_entries(index: CellIndex, k: int) -> DataFrame:
     """For every entry of the index, about its `k` nearest entries of other issues."""
-    candidates = materialize(_without_surplus_copies(index.entries, k))
+    candidates = _without_surplus_copies(index.entries, k)
     hits = search_in_shards(index.probes(_as_queries(index.entries)), candidates, _other_issues(k))
     return hits.selectExpr("query_id AS entry_id", "entry_id AS neighbour_id", "rank", "score")
 

@@ -10,8 +10,8 @@ from threadmill.functions.totals import or_zero
 from threadmill.functions.vectors import DIMENSION, is_finite, is_zero, norm
 from threadmill.operators.shaping import union_by_name
 from threadmill.operators.timelines import split_at
-from threadmill.sources.table import Warehouse
 from threadmill.sources.tracker import Tracker
+from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.collection import Collection
 from threadmill.vectors.search import nearest_entries, saved_searches
 
