@@ -9,7 +9,7 @@ import pandas as pd
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at
 from threadmill.exports.csv_tables import export_indexed_comments
-from threadmill.exports.legacy import LEGACY_HEADERS, import_legacy_issues
+from threadmill.exports.legacy import import_legacy_export
 from threadmill.operators.shaping import local_table
 from threadmill.sources.csv_files import scan_csv, write_csv
 
@@ -51,11 +51,21 @@ def test_an_export_made_by_pandas_is_imported(spark, tmp_path, warehouse):
         ("a/b", "8", "", None, "ann", [], None, None),
         ("a/b", "n9", "No number", None, "ann", [], None, None),
     ]
-    pd.DataFrame(records, columns=LEGACY_HEADERS).to_csv(tmp_path / "old.csv", lineterminator="\n")
+    headers = ["repo", "number", "title", "issue_text", "issue_user.login", "label_names"]
+    headers += ["issue_created_at", "issue_reactions.+1"]
+    pd.DataFrame(records, columns=headers).to_csv(tmp_path / "old.csv", lineterminator="\n")
     quarantine = warehouse.table("quarantine")
-    imported = import_legacy_issues(spark, str(tmp_path / "old.csv"), quarantine)
+    imported = import_legacy_export(spark, str(tmp_path / "old.csv"), quarantine)
     assert [tuple(row.values()) for row in imported.toArrow().to_pylist()] == [
         ("a/b", 7, "NA", ' two\r\n"lines" \\ ', None, names, at(0), 3),
         ("a/b", 8, None, None, "ann", [], None, None),
     ]
     assert rows_of(quarantine.read(), "number", "reason") == [("n9", "bad_number")]
+
+
+def test_an_old_user_export_is_keyed_by_login(spark, tmp_path, warehouse):
+    (tmp_path / "old.csv").write_text(",user.login,followers,location_lat\n0,007,3.0,-1.5\n1,,4,\n")
+    quarantine = warehouse.table("quarantine")
+    users = import_legacy_export(spark, str(tmp_path / "old.csv"), quarantine, key="user_login")
+    assert rows_of(users, "user_login", "followers", "location_lat") == [("007", 3, -1.5)]
+    assert rows_of(quarantine.read(), "row_index", "reason") == [("1", "bad_user_login")]

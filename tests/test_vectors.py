@@ -1,14 +1,18 @@
 import dataclasses
+import math
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import AwkwardTracker, as_arrow, direction, entry, issue
 from threadmill.models.encoders import HashingEncoder
+from threadmill.operators.matrices import unit_rows
 from threadmill.operators.similarity import Match, search, search_in_shards
 from threadmill.sources.tracker import Tracker
 from threadmill.vectors import approximate, maintenance
 from threadmill.vectors.collection import Collection
+from threadmill.vectors.duplicates import duplicate_entries
 from threadmill.vectors.search import SUBJECT_FILTER, saved_searches, searchable_entries
 from threadmill.vectors.text_index import reindex_changed_issues
 
@@ -106,4 +110,23 @@ def test_many_copies_of_one_vector_do_not_multiply_the_work(spark):
         "'a/b' AS repo",
         "array(1F, 2F) AS vector",
     )
-    assert approximate.duplicate_entries(copies, 0.95).count() == 19_999
+    assert duplicate_entries(copies, 0.95).count() == 19_999
+
+
+def test_copies_in_different_blocks_are_paired_once(spark, entries):
+    rows = [entry(n, [1.0, n % 2 / 100], issue_id=n % 7) for n in range(30)]
+    pairs = duplicate_entries(entries(*rows), 0.95, copies_per_block=4)
+    assert rows_of(pairs, "entry_a", "entry_b") == [
+        (a, b) for a in range(30) for b in range(a + 1, 30) if a % 7 != b % 7
+    ]
+
+
+def test_pairs_just_above_the_threshold_are_found_in_a_large_repo(spark, entries):
+    originals, noise = np.random.default_rng(1).standard_normal((2, 4000, 64))
+    originals = unit_rows(originals)
+    noise = unit_rows(noise - originals * (noise * originals).sum(axis=1, keepdims=True))
+    twins = 0.951 * originals + math.sqrt(1 - 0.951**2) * noise
+    rows = [entry(n, vector) for n, vector in enumerate(np.vstack([originals, twins]).tolist())]
+    pairs = rows_of(duplicate_entries(entries(*rows), 0.95), "entry_a", "entry_b")
+    assert {b - a for a, b in pairs} == {4000}
+    assert len(pairs) >= 0.98 * 4000

@@ -1,12 +1,13 @@
-"""The issue, comment and participant tables as CSV."""
+"""The issue, comment and user tables and the lists of logins, as CSV."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.ingest.entities import distinct_authors
+from threadmill.ingest.entities import distinct_authors, select_core_columns
 from threadmill.operators.ranking import with_group_index
+from threadmill.records import user_records
 from threadmill.schemas import ISSUE_KEY
 from threadmill.sources.csv_files import scan_csv, write_csv
 from threadmill.sources.tracker import Tracker
@@ -59,6 +60,13 @@ def export_indexed_comments(
     return exported.select("comment_id", "row_index", "repo_index", *details)
 
 
+def export_user_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the current profiles, with their display label and coordinates."""
+    tracker = Tracker(spark, data_dir)
+    users = user_records(tracker.profiles(), tracker.read("gazetteer"))
+    return _export(select_core_columns(users, "user"), Warehouse(spark, out_dir), "csv/users")
+
+
 def export_login_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each repo's distinct posters and distinct commenters as numbered lists."""
     tracker = Tracker(spark, data_dir)

@@ -1,38 +1,27 @@
-"""Importing issue exports in the old CSV form.
+"""Importing issue, comment and user exports in the old CSV form.
 
 These files start with an unnamed index column, have dots and signs in their headers, write
 lists the way Python prints them, and write whole numbers like `3.0` in columns that have gaps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.shaping import coerce_types
-from threadmill.schemas import ISSUE_REACTIONS
+from threadmill.operators.shaping import coerce_types, quoted
+from threadmill.schemas import COMMENT_REACTIONS, ISSUE_REACTIONS
 from threadmill.sources.csv_files import CSV_DIALECT
 from threadmill.sources.table import Table
 
-# The headers of an export after its index column.
-LEGACY_HEADERS = (
-    "repo",
-    "number",
-    "title",
-    "issue_text",
-    "issue_user.login",
-    "label_names",
-    "issue_created_at",
-    "issue_reactions.+1",
-)
-
 # The types of the columns that are not text.
 _TYPES = {
-    "number": "bigint",
-    "n_comments": "bigint",
+    **dict.fromkeys(("id", "number", "n_comments", "followers"), "bigint"),
+    **dict.fromkeys((*ISSUE_REACTIONS, *COMMENT_REACTIONS), "bigint"),
+    **dict.fromkeys(("issue_created_at", "issue_updated_at", "closed_at"), "timestamp"),
+    **dict.fromkeys(("comment_created_at", "comment_updated_at"), "timestamp"),
+    **dict.fromkeys(("location_lat", "location_lon"), "double"),
     "locked": "boolean",
-    "issue_created_at": "timestamp",
-    "issue_updated_at": "timestamp",
-    "closed_at": "timestamp",
-    **dict.fromkeys(ISSUE_REACTIONS, "bigint"),
 }
 
 _QUOTED_ITEM = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
@@ -64,21 +53,27 @@ def _column_name(header: str) -> str:
     return header.replace("+1", "plus_one").replace("-1", "minus_one").replace(".", "_")
 
 
-def import_legacy_issues(
-    spark: SparkSession, path: str, quarantine: Table, headers: tuple[str, ...] = LEGACY_HEADERS
+def import_legacy_export(
+    spark: SparkSession,
+    path: str,
+    quarantine: Table,
+    headers: Sequence[str] | None = None,
+    key: str = "number",
 ) -> DataFrame:
     """Read old exports into a typed table. Empty fields are null; `NA` and `None` stay text.
 
-    Rows without a readable issue number are written to `quarantine` as they were read.
+    `headers` declares the columns that follow the index in every file; by default they are taken
+    from one of the files. Rows whose `key` is unreadable go to `quarantine` as they were read.
     """
+    if headers is None:
+        headers = spark.read.options(**CSV_DIALECT).csv(path).columns[1:]
     names = [_column_name(header) for header in headers]
-    as_text = ", ".join(f"`{name}` string" for name in ("row_index", *names))
+    as_text = ", ".join(f"{quoted(name)} string" for name in ("row_index", *names))
     rows = spark.read.schema(as_text).options(**CSV_DIALECT).csv(path)
-    types = ", ".join(f"{name} {_TYPES[name]}" for name in names if name in _TYPES)
+    types = ", ".join(f"{quoted(name)} {_TYPES.get(name, 'string')}" for name in names)
     typed = coerce_types(rows.withColumn("as_read", F.struct("*")), types)
     if "label_names" in names:
         typed = typed.withColumn("label_names", parse_printed_list("label_names"))
-    unreadable = F.isnull("number")
-    reason = F.lit("bad_number").alias("reason")
-    quarantine.replace(typed.where(unreadable).select("as_read.*", reason))
-    return typed.where(~unreadable).select(*names)
+    reason = F.lit(f"bad_{key}").alias("reason")
+    quarantine.replace(typed.where(F.isnull(key)).select("as_read.*", reason))
+    return typed.where(F.isnotnull(key)).select(*names)

@@ -43,6 +43,11 @@ def is_searchable(vector: Column | str, dimension: int = DIMENSION) -> Column:
     return vector_fault(vector, dimension).isNull() & has_direction(vector)
 
 
+def vector_digest(*columns: str) -> Column:
+    """A 128-bit identity of a vector and its scope, which is far lighter to shuffle than it is."""
+    return F.struct(F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+
+
 def norm(vector: Column | str) -> Column:
     """The Euclidean length, in double precision."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))

@@ -124,7 +124,7 @@ def fit_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
 def save_centres(table: Table, centres: np.ndarray) -> None:
     """Store centres as rows of `cell` and `centre`."""
     columns = {"cell": np.arange(len(centres)), "centre": list_column(centres)}
-    table.replace(local_table(table.spark, "cell int, centre array<double>", **columns).coalesce(1))
+    table.replace(local_table(table.spark, "cell int, centre array<double>", **columns))
 
 
 def load_centres(table: Table) -> np.ndarray:

@@ -80,7 +80,7 @@ def stream_fetch_error_windows(
     windows = job.table("windows")
 
     def store(changed: DataFrame, _batch: int) -> None:
-        windows.merge(changed.coalesce(1), ["kind", "window_start"])
+        windows.merge(changed, ["kind", "window_start"])
 
     job.catch_up(hourly_error_rates(inspected), store, mode="update")
     return windows.read()

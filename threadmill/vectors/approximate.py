@@ -1,14 +1,14 @@
-"""Search that scores only part of a collection: a cell index, related issues and duplicates."""
+"""Search that scores only part of a collection: a cell index, and related issues from it."""
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators import centres, simhash
-from threadmill.operators.joins import lookup
+from threadmill.functions.vectors import vector_digest
+from threadmill.operators import centres
 from threadmill.operators.matrices import unit_matrix, unit_rows
 from threadmill.operators.ranking import top_n
 from threadmill.operators.similarity import Match, search, search_in_shards
@@ -104,24 +104,20 @@ class CellIndex:
         """About the `k` nearest entries of each request, with their true scores.
 
         Requests can lie further from the centres than the entries that the index was tuned on,
-        so they never visit fewer cells than twice the square root of their number.
+        so they visit at least twice the square root of the number of cells, and at least eight.
         """
-        probes = self.probes(requests, at_least=2 * math.isqrt(len(self.directions)))
+        probes = self.probes(requests, at_least=max(2 * math.isqrt(len(self.directions)), 8))
         return search(probes, self.entries, Match("request_id", ["entry_id"], k))
 
 
-def _vector_digest(*scope: str) -> Column:
-    """A 128-bit identity for equal vectors, which is far lighter to shuffle than they are."""
-    return F.struct(F.xxhash64(*scope, "vector"), F.xxhash64(F.lit(1), *scope, "vector"))
-
-
 def _without_surplus_copies(entries: DataFrame, k: int) -> DataFrame:
     """Drop the copies of a vector that cannot be among anyone's `k` nearest of other issues.
 
     Copies tie, and ties go to the lowest id. Of each issue's first `k` copies the first `2k` are
     kept, so `k` remain whichever issue a query leaves out.
     """
-    copies = materialize(entries.select("entry_id", "issue_id", _vector_digest().alias("digest")))
+    digest = vector_digest("vector").alias("digest")
+    copies = materialize(entries.select("entry_id", "issue_id", digest))
     per_issue = top_n(copies, ["digest", "issue_id"], ["entry_id"], k)
     kept = top_n(per_issue, ["digest"], ["entry_id"], 2 * k)
     surplus = materialize(copies.select("entry_id").join(kept, "entry_id", "left_anti"))
@@ -135,46 +131,6 @@ def related_entries(index: CellIndex, k: int) -> DataFrame:
     return hits.selectExpr("query_id AS entry_id", "entry_id AS neighbour_id", "rank", "score")
 
 
-def duplicate_entries(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of entries of different issues in one repo whose cosine reaches the threshold.
-
-    Equal vectors are searched for once, under the id of their first entry. Matches are then
-    expanded to issues before entries, so an issue sent many times is never paired with itself.
-    """
-    signed = materialize(
-        entries.select(
-            "repo",
-            "issue_id",
-            "entry_id",
-            _vector_digest("repo").alias("digest"),
-            simhash.signature("vector").alias("signature"),
-        )
-    )
-    firsts = top_n(signed, ["digest"], ["entry_id"], 1)
-    firsts = materialize(firsts.selectExpr("repo", "digest", "entry_id AS id", "signature"))
-    vectors = entries.selectExpr("entry_id AS id", "vector")
-    similar = simhash.similar_pairs(firsts, vectors, "repo", threshold)
-    equal = firsts.selectExpr("id AS id_a", "id AS id_b", "1d AS score")
-    copies = lookup(signed, firsts.select("digest", "id"), ["digest"])
-    side_a = copies.selectExpr("id AS id_a", "issue_id AS issue_a", "entry_id AS entry_a", "repo")
-    side_b = copies.selectExpr("id AS id_b", "issue_id AS issue_b", "entry_id AS entry_b")
-    pairs = (
-        similar.unionByName(equal)
-        .join(side_b, "id_b")
-        .join(side_a.select("id_a", "issue_a").distinct(), "id_a")
-        .where("IF(id_a = id_b, issue_a < issue_b, issue_a != issue_b)")
-        .join(side_a, ["id_a", "issue_a"])
-    )
-    return pairs.selectExpr(
-        "least(entry_a, entry_b) AS entry_a",
-        "greatest(entry_a, entry_b) AS entry_b",
-        "repo",
-        "IF(entry_a < entry_b, issue_a, issue_b) AS issue_a",
-        "IF(entry_a < entry_b, issue_b, issue_a) AS issue_b",
-        "score",
-    )
-
-
 def approx_search_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10
 ) -> DataFrame:
@@ -192,10 +148,3 @@ def approx_related_issues(
     path = Warehouse(spark, out_dir).path("indexes/related")
     index = CellIndex.build(searchable_entries(Tracker(spark, data_dir)), path, k)
     return related_entries(index, k)
-
-
-def approx_duplicate_issues(
-    spark: SparkSession, data_dir: str, threshold: float = 0.95
-) -> DataFrame:
-    """Find issues of one repo whose vectors say that they are the same report."""
-    return duplicate_entries(searchable_entries(Tracker(spark, data_dir)), threshold)
