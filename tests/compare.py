@@ -60,7 +60,7 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     for got, wanted in zip(_exact_and_close(actual), _exact_and_close(expected)):
         assert got[0] == wanted[0], (got[0], wanted[0])
         if got[1] != wanted[1]:
-            np.testing.assert_allclose(got[1], wanted[1], rtol=1e-9, atol=1e-7, err_msg=got[0])
+            np.testing.assert_allclose(got[1], wanted[1], rtol=1e-12, atol=1e-12, err_msg=got[0])
 
 
 def assert_matches_definition(result: pa.Table | DataFrame, data_dir: str, name: str) -> None:

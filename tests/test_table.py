@@ -112,6 +112,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, out
     assert list(Path(out_dir).rglob("*.parquet"))
 
 
+def test_a_local_session_without_a_shared_folder_makes_its_own(spark, settings, monkeypatch):
+    settings({scratch.CHECKPOINT_SETTING: ""})
+    folders = [None]
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folders[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", folders.append)
+    assert scratch.materialize(spark.range(3)).count() == 3
+    assert scratch.scratch_path(spark, "step").startswith(folders[1])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypatch):
     settings({scratch.CHECKPOINT_SETTING: ""})
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

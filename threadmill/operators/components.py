@@ -52,15 +52,15 @@ def _stars(links: pa.Table) -> pa.Table:
     )
 
 
-def _contract(links: DataFrame, links_at_once: int) -> DataFrame:
+def _join_up(links: DataFrame, links_at_once: int) -> DataFrame:
     """Join up the links that meet in one task. Spark splits a large scope over many tasks."""
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, links_at_once):
             yield from _stars(chunk).to_batches()
 
     gathered = links.hint("rebalance", "scope").sortWithinPartitions("scope")
-    return gathered.mapInArrow(contract_chunks, links.schema)
+    return gathered.mapInArrow(join_chunks, links.schema)
 
 
 def _lowest_neighbours(links: DataFrame, named: str) -> DataFrame:
@@ -99,7 +99,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     links = links.selectExpr("scope", "a AS node", "b AS root")
     settled = []
     while True:
-        links = materialize(_contract(links, links_at_once))
+        links = materialize(_join_up(links, links_at_once))
         unsettled, n_unsettled = materialize_and_measure(_unsettled_scopes(links), F.count("*"))
         if not n_unsettled:
             return union_by_name([*settled, links])

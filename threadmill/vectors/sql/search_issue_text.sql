@@ -9,8 +9,11 @@ WITH indexed AS (
     FROM (SELECT text, unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word
           FROM (SELECT text FROM indexed UNION SELECT query_text FROM search_requests))
     GROUP BY ALL
+), stored AS (
+    SELECT text, position, (n / sqrt(sum(n * n) OVER (PARTITION BY text)))::FLOAT::DOUBLE AS x
+    FROM counts
 ), weights AS (
-    SELECT text, position, n / sqrt(sum(n * n) OVER (PARTITION BY text)) AS weight FROM counts
+    SELECT text, position, x / sqrt(sum(x * x) OVER (PARTITION BY text)) AS weight FROM stored
 ), scores AS (
     SELECT request_id, d.text, sum(q.weight * d.weight) AS score
     FROM search_requests JOIN weights q ON q.text = query_text JOIN weights d USING (position)
