@@ -91,7 +91,8 @@ def test_long_chains_reach_their_root_and_circles_do_not(spark):
 
 
 @pytest.mark.parametrize("edges_in_one_task", [2, 100])
-def test_the_lowest_of_equally_near_sources_wins(spark, edges_in_one_task):
+def test_the_lowest_of_equally_near_sources_wins(spark, monkeypatch, edges_in_one_task):
+    monkeypatch.setattr("threadmill.operators.paths._MAX_OPEN_LEVELS", 3)
     links = list(zip("zbcdefx", "bcdefay"))
     edges = [("r", a, b) for a, b in links] + [("r", b, a) for a, b in links]
     found = distances(

@@ -110,7 +110,7 @@ def distances(
     sizes = edges.groupBy("scope").count()
     large = sizes.where(F.col("count") > edges_in_one_task).select("scope")
     large, n_large = materialize_and_measure(large, F.count("*"))
-    linked_sources = sources.join(edges.select(*_NODE).distinct(), _NODE, "left_semi")
+    linked_sources = materialize(sources.join(edges.select(*_NODE).distinct(), _NODE, "left_semi"))
     small_edges, small_sources = (
         lookup(rows, large, ["scope"], "left_anti").groupBy("scope")
         for rows in (edges, linked_sources)

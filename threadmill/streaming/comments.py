@@ -34,9 +34,9 @@ def widen_comment_batch(
     bots: Sequence[str],
 ) -> None:
     """Replace the wide rows of the comments that the batch brings a newer version of."""
-    version = ["comment_id", "fetched_at"]
-    newer = versions.upsert(comments.select(*version), ["comment_id"], ["fetched_at"], batch).read()
-    current = current_comments(lookup(comments, newer, version, "left_semi"))
+    fetches = comments.select("comment_id", "fetched_at")
+    newer = versions.upsert(fetches, ["comment_id"], ["fetched_at"], batch).read()
+    current = current_comments(comments).join(newer, "comment_id", "left_semi")
     rows = join_comments_issues(join_authors(current, users, "comment", bots), authored_issues)
     wide.merge(rows, newer.select("comment_id"), batch)
 
