@@ -73,3 +73,10 @@ def test_json_files_are_streamed_once_each_as_they_land(spark, tmp_path, out_dir
 
     assert land(a='{"login": "a[bot]"}', b=RATE_LIMITED) == (2, 1)
     assert land(c=RATE_LIMITED) == (3, 2)
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, out_dir):
+    (tmp_path / "issue_comments.parquet").mkdir()
+    assert comments.stream_thread_totals(spark, str(tmp_path), out_dir).isEmpty()
+    data_dir = deliver(tmp_path, issue_comments=[comment(1, 1)])
+    assert rows_of(comments.stream_thread_totals(spark, data_dir, out_dir), "n_comments") == [(1,)]

@@ -112,9 +112,10 @@ def merge_issue_crawl(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not table.exists():
         table.replace(tracked_issues(tracker.issues()))
     good, rejected = split_error_payloads(documents.parse_issues(tracker.read("issue_files")))
+    quarantine = warehouse.table("quarantine/merged_issues")
     merged, _ = in_parallel(
         lambda: merge_issues(table, good),
-        lambda: warehouse.table("quarantine/merged_issues").upsert(rejected, ["fetch_id"]),
+        lambda: quarantine.upsert(rejected, ["repo", "file_name", *FETCH_ORDER]),
     )
     return merged
 

@@ -200,8 +200,13 @@ def run_stages(
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the entity tables, then resume from them to the end, and return the wide table."""
+    """Build the entity tables, then resume from them to the end, and return the wide table.
+
+    The rows that each stage read, wrote and rejected are noted in `reports/run_all_stages`. Use
+    `run_stages` to choose stages, repos, bots or models.
+    """
     warehouse = Warehouse(spark, out_dir)
     run_stages(spark, data_dir, warehouse.root, ENTITY_STAGES)
-    run_stages(spark, data_dir, warehouse.root)
+    reports = run_stages(spark, data_dir, warehouse.root)
+    warehouse.report("run_all_stages", stages=[dataclasses.asdict(report) for report in reports])
     return wide_table(warehouse).read()

@@ -33,7 +33,7 @@ class Warehouse:
         """A place for small notes."""
         return Journal(self.spark, self.path(name))
 
-    def report(self, job: str, **figures: float | None) -> None:
+    def report(self, job: str, **figures: object) -> None:
         """Log a job's counts or scores, and keep them in the journal `reports/JOB`."""
         _LOG.info("%s: %s", job, figures)
         self.journal(f"reports/{job}").add(figures)

@@ -53,11 +53,15 @@ class StreamJob:
         return self._reader(_PIECES).schema(rows.schema).parquet(inbox.folders()[0])
 
     def catch_up(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Handle all that has arrived since the checkpoint, batch by batch, and then stop."""
+        """Handle all that has arrived since the checkpoint, batch by batch, and then stop.
+
+        If nothing has ever arrived, one empty batch is handled, so that the job's tables exist.
+        """
+        checkpoint = self.folder.path("checkpoint")
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
-            .option("checkpointLocation", self.folder.path("checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
@@ -65,6 +69,8 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not filesystem.size_in_bytes(self.spark, f"{checkpoint}/commits"):
+            handle(self.spark.createDataFrame([], stream.schema), -1)
 
     def _reader(self, n_files: int) -> DataStreamReader:
         files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
