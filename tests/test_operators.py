@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from threadmill.operators import ranking, shaping
+from threadmill.operators.communities import find_communities
 from threadmill.operators.components import connected_components
 from threadmill.operators.page_rank import page_rank
 from threadmill.operators.paths import chain_roots, distances
@@ -109,3 +110,23 @@ def test_a_node_without_outgoing_edges_shares_its_score(spark):
     edges = spark.sql("SELECT 'a' AS src, 'b' AS dst, 3 AS weight")
     scores = dict(rows_of(page_rank(edges, iterations=1, damping=0.8)))
     assert scores == pytest.approx({"a": 0.1 + 0.8 * 0.25, "b": 0.1 + 0.8 * 0.75})
+
+
+def test_scores_add_up_when_every_node_has_an_outgoing_edge(spark):
+    edges = spark.sql("SELECT * FROM VALUES ('a', 'b', 1), ('b', 'a', 1), ('c', 'a', 1)")
+    ranked = page_rank(edges.toDF("src", "dst", "weight"), iterations=1, damping=0.7)
+    assert dict(rows_of(ranked)) == pytest.approx({"a": 17 / 30, "b": 10 / 30, "c": 3 / 30})
+
+
+def test_communities_are_the_same_however_the_edges_are_divided(spark, like_a_cluster):
+    cliques = [(a, b, 5) for group in ("abcd", "wxyz") for a in group for b in group if a != b]
+    bridge = [("a", "w", 1), ("w", "a", 1)]
+    edges = spark.createDataFrame(cliques + bridge, "src string, dst string, weight long")
+    alone = edges.selectExpr("src AS node", "src AS community").distinct()
+    few, many = (
+        dict(rows_of(find_communities(edges.repartition(n), alone), "node", "community"))
+        for n in (1, 7)
+    )
+    assert few == many
+    assert not {few[node] for node in "abcd"} & {few[node] for node in "wxyz"}
+    assert len(set(few.values())) == 2

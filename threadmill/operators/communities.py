@@ -31,11 +31,15 @@ def _sweep(edges: DataFrame, nodes: DataFrame, volume: int, turn: int) -> tuple[
         .groupBy("node", "choice")
         .agg(F.sum("tie").alias("tie"), F.sum("weight").alias("weight"))
     )
-    sizes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("size"))
+    sizes = nodes.groupBy(F.col("community").alias("choice")).agg(
+        F.sum("degree").alias("size"), F.count("*").alias("n_members")
+    )
     stays, degree = F.col("choice") == F.col("community"), F.col("degree")
     others = F.col("size") - F.when(stays, degree).otherwise(0)
     gain = F.col("tie") - degree * (others / volume)
-    may_move = F.pmod(F.xxhash64("node", F.lit(turn // 2)), 2) == turn % 2
+    has_turn = F.pmod(F.xxhash64("node", F.lit(turn // 2)), 2) == turn % 2
+    # Two lone nodes that joined each other would only trade names, so only the lower one may go.
+    may_move = has_turn & F.expr("n_members > 1 OR choice > community")
     surplus = F.col("weight") - degree * (F.col("size") / volume)
     moved = (
         lookup(lookup(choices, sizes, ["choice"]), nodes, ["node"])
