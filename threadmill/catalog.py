@@ -7,10 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import threadmill
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "exports",
+    "graphs",
+    "ingest",
+    "learning",
+    "plans",
+    "reports",
+    "streaming",
+    "text",
+    "vectors",
+)
+
 
 def _is_job(value: object) -> bool:
     if not inspect.isfunction(value) or value.__name__.startswith("_"):
@@ -21,10 +31,11 @@ def _is_job(value: object) -> bool:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name, in the order of their modules."""
-    modules = pkgutil.walk_packages(threadmill.__path__, f"{threadmill.__name__}.")
+    """Every tracker job by name, in the order of their modules."""
+    packages = [importlib.import_module(f"threadmill.{name}") for name in JOB_PACKAGES]
     return {
         name: job
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, job in inspect.getmembers(importlib.import_module(module.name), _is_job)
     }

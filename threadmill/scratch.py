@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from threadmill.session import setting
+from threadmill.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,15 +31,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/threadmill-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them from there.
 
     This cuts the lineage and fixes results that would differ if computed again. Being Parquet,
     the copy also lets later steps prune columns and plan joins from its true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "step"))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
@@ -41,3 +50,42 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+class Workspace:
+    """Room for the steps of one long job, given back when its `with` block ends.
+
+    Steps go to a new folder under the shared one, and only that folder is removed. A stored step
+    is never computed again, so the shuffle files behind it are dropped as soon as it is written.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_path(spark, "workspace")
+        self._numbers = count()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        system, location = locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for rows that are read only inside the block."""
+        with setting(self._spark, _DROP_SHUFFLES_SETTING, "true"):
+            return _write_and_read(rows, f"{self._folder}/step-{next(self._numbers)}")
+
+    def store_and_count(
+        self, rows: DataFrame, condition: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """Like `store`, and also count the rows, or those that meet a condition."""
+        observation = Observation()
+        measure = F.count("*") if condition is None else F.count_if(condition)
+        stored = self.store(rows.observe(observation, measure.alias("n")))
+        return stored, observation.get.get("n", 0)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `store`, for a result that is read after the block."""
+        with setting(self._spark, _DROP_SHUFFLES_SETTING, "true"):
+            return materialize(rows)

@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,20 @@ def build_session(
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Of several threads, the one that changed it changes it back."""
+    earlier = spark.conf.get(name)
+    if earlier == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def in_parallel(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so one's last tasks do not idle the cluster.
 

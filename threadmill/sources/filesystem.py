@@ -13,32 +13,33 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).isFile()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and modification time of a path: enough to notice a new delivery."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     content = system.getContentSummary(location)
@@ -73,7 +74,7 @@ class Journal:
         number = self._last_number()
         if not number:
             return None
-        system, location = _locate(self.spark, self._note_path(number))
+        system, location = locate(self.spark, self._note_path(number))
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -82,13 +83,13 @@ class Journal:
 
     def add(self, note: dict) -> None:
         """Make this note the newest."""
-        system, draft = _locate(self.spark, f"{self.path}/{uuid.uuid4().hex}.draft")
+        system, draft = locate(self.spark, f"{self.path}/{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(note).encode()))
         finally:
             stream.close()
-        _, final = _locate(self.spark, self._note_path(self._last_number() + 1))
+        _, final = locate(self.spark, self._note_path(self._last_number() + 1))
         if not system.rename(draft, final):
             raise OSError(f"could not add a note to {self.path}; is another job writing there?")
 
@@ -96,7 +97,7 @@ class Journal:
         return f"{self.path}/{number:010d}.json"
 
     def _last_number(self) -> int:
-        system, pattern = _locate(self.spark, f"{self.path}/*.json")
+        system, pattern = locate(self.spark, f"{self.path}/*.json")
         notes = system.globStatus(pattern)
         if notes is None or len(notes) == 0:
             return 0
