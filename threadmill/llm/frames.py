@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.scratch import Workspace
@@ -87,3 +87,24 @@ def numbered(
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "range")
     n_rows = sum(size for _, _, size in ranges)
     return placed.withColumn(name, F.col(name) + shift).drop("range"), n_rows
+
+
+def merge_spans(spans: DataFrame, min_length: int = 1) -> DataFrame:
+    """Unite the spans (`doc`, `start`, `end`) that touch, as one sorted array `spans` per `doc`.
+
+    United spans shorter than `min_length` are left out.
+    """
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= covered_to, None).otherwise(F.col("start"))
+    return (
+        spans.select("doc", "start", "end")
+        .distinct()
+        .withColumn("opens", opens)
+        .withColumn("opens", F.max("opens").over(in_order))
+        .groupBy("doc", F.col("opens").alias("start"))
+        .agg(F.max("end").alias("end"))
+        .where(F.col("end") - F.col("start") >= min_length)
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )

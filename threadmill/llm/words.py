@@ -39,6 +39,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_rows(matrix: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each row of integers."""
+    hashes = np.zeros(len(matrix), np.uint64)
+    for column in matrix.T:
+        hashes = scramble(hashes + column.astype(np.uint64) + _ODD)
+    return hashes.view(np.int64)
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive parts starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
