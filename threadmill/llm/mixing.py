@@ -115,7 +115,7 @@ def mix_thresholds(
         targets = union_by_name(
             _targets(sources, budget, max_repeats) for budget in dict.fromkeys(budgets)
         ).withColumns({"words": words, "missing": F.try_mod(words, "source_size")})
-        searches = targets.withColumn("range", F.lit(0).cast("bigint"))
+        searches = targets.where("missing > 0").withColumn("range", F.lit(0).cast("bigint"))
         found = []
         for bucket_shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
             is_open = F.col("threshold").isNull()
