@@ -1,7 +1,8 @@
 """Logistic regression on hashed word and character n-grams, with calibrated probabilities.
 
 A feature is the share of a text's n-grams of one kind that fall into a hash bucket. A text's score
-is therefore a sum of mean weights, which takes one table lookup per n-gram and no counting.
+is therefore a sum of mean weights, which takes one table lookup per n-gram. Shares alone cannot
+show that a text repeats itself, so word pairs that it has had before all go to one bucket.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from threadmill.llm.words import NON_SPACE, Words, bounds_of, part_sums, window_hashes
+from threadmill.llm.words import NON_SPACE, Words, bounds_of, owners_of, part_sums, window_hashes
 
 FEATURE_BITS = 18
 WORD_ORDERS = (1, 2)
@@ -17,18 +18,28 @@ CHARACTER_ORDERS = (2, 4)
 
 # Added to a text's number of n-grams, so that a text of a few words stays near the base rate.
 _SMOOTHING = 20
-_EPOCHS = 6
+_REPEAT_BUCKET = 0
+_EPOCHS = 10
 _LEARNING_RATE = 1.0
+# A bucket is used only if it goes with the label by more standard errors than this.
+_MIN_EVIDENCE = 4.0
 # One labelled text in so many is held out of training, to calibrate on.
 _CALIBRATE_EVERY = 4
 
+_Features = tuple[np.ndarray, np.ndarray]
+
 
 def _ngram_buckets(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of n-gram: the bucket of every one, and where each text's start and end."""
     hashes, edges = words.hashes(), np.repeat(words.bounds, 2)[1:-1]
     for order in WORD_ORDERS:
         ngrams, _ = window_hashes(hashes, words.bounds, order)
-        yield (ngrams >> np.uint64(64 - FEATURE_BITS)).astype(np.intp), edges
+        buckets = (ngrams >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+        if order > 1:
+            in_text = ngrams + owners_of(words.bounds).astype(np.uint64)
+            ranked = np.argsort(in_text, kind="stable")
+            buckets[ranked[1:][np.diff(in_text[ranked]) == 0]] = _REPEAT_BUCKET
+        yield buckets, edges
 
     decoded, gap = [text.decode() for text in texts], max(CHARACTER_ORDERS)
     points = np.frombuffer(("\0" * gap).join([*decoded, ""]).encode("utf-32-le"), np.uint32)
@@ -40,29 +51,49 @@ def _ngram_buckets(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.nd
             yield (ngrams >> np.uint32(32 - FEATURE_BITS)).astype(np.intp), edges
 
 
-def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _features(text: bytes) -> _Features:
     """The buckets that a text fills, and their values."""
     kinds = [buckets for buckets, _ in _ngram_buckets([text], Words.of([text], NON_SPACE, False))]
-    shares = np.repeat([1 / (len(kind) + _SMOOTHING) for kind in kinds], list(map(len, kinds)))
-    buckets, position = np.unique(np.concatenate(kinds), return_inverse=True)
-    return buckets.astype(np.int32), np.bincount(position, shares).astype(np.float32)
+    counted = [np.unique(kind.astype(np.int32), return_counts=True) for kind in kinds]
+    buckets = np.concatenate([filled for filled, _ in counted])
+    shares = np.concatenate([counts / (counts.sum() + _SMOOTHING) for _, counts in counted])
+    merged = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[merged], prepend=-1))
+    return buckets[merged[starts]], np.add.reduceat(shares[merged], starts).astype(np.float32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _train(examples: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
-    """Weights that lower the logistic loss, by AdaGrad. The intercept is left to calibration."""
-    weights, squares = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-6)
-    intercept = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+def _evidence(examples: Sequence[_Features], labels: np.ndarray) -> np.ndarray:
+    """For each bucket, how many standard errors its correlation with the label is from 0."""
+    sums, squares, products = np.zeros((3, 1 << FEATURE_BITS))
+    for (buckets, values), deviation in zip(examples, labels - labels.mean()):
+        roots = np.sqrt(values)
+        sums[buckets] += roots
+        squares[buckets] += values
+        products[buckets] += roots * deviation
+    spread = np.maximum(squares - sums**2 / len(labels), 1e-9) * labels.var()
+    return np.abs(products) / np.sqrt(spread)
+
+
+def _train(examples: Sequence[_Features], labels: np.ndarray) -> np.ndarray:
+    """Weights that lower the logistic loss, by AdaGrad. The intercept is left to calibration.
+
+    There are far more buckets than texts, and rare ones could simply memorize the labels. So a
+    bucket learns only as fast as its evidence exceeds what chance gives.
+    """
+    rates = _LEARNING_RATE * np.maximum(_evidence(examples, labels) - _MIN_EVIDENCE, 0)
+    is_used = rates > 0
+    examples = [(each[is_used[each]], values[is_used[each]]) for each, values in examples]
+    weights, squares = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-4)
+    intercept = np.log(labels.mean() / (1 - labels.mean()))
     for _ in range(_EPOCHS):
         for (buckets, values), label in zip(examples, labels):
-            buckets = buckets.astype(np.intp)
-            current = weights[buckets]
-            gradient = (_sigmoid(intercept + (current * values).sum()) - label) * values
-            squares[buckets] = total = squares[buckets] + gradient * gradient
-            weights[buckets] = current - _LEARNING_RATE * gradient / np.sqrt(total)
+            gradient = (_sigmoid(intercept + (weights[buckets] * values).sum()) - label) * values
+            squares[buckets] += gradient * gradient
+            weights[buckets] -= rates[buckets] * gradient / np.sqrt(squares[buckets])
     return weights.astype(np.float32)
 
 
