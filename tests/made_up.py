@@ -3,6 +3,8 @@
 import json
 import math
 import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -140,6 +142,20 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def made_unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill files with made-up rubbish for a while, so that whatever opens them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 class AwkwardTracker:
     """Random tables full of nulls, repeats, ties, odd text and broken payloads.
 

@@ -14,7 +14,7 @@ from threadmill.operators.shaping import local_table
 from threadmill.sources.csv_files import scan_csv, write_csv
 
 
-def test_any_text_survives_and_a_second_export_replaces_the_first(spark, out_dir):
+def test_any_text_survives_and_a_second_export_replaces_the_first(spark, warehouse):
     draw = random.Random(1)
     texts = [None, "", "NA", "None", "null", "007", "x" * 200_000]
     signs = '\r\n",\\ \t#\x00é🎉'
@@ -27,13 +27,13 @@ def test_any_text_survives_and_a_second_export_replaces_the_first(spark, out_dir
         time=[at(1.234567e-3)] * len(texts),
         last=texts[::-1],
     )
-    write_csv(rows.limit(5), out_dir)
-    assert_same_rows(scan_csv(spark, write_csv(rows, out_dir), rows.schema), rows)
+    write_csv(rows.limit(5), warehouse, "texts")
+    assert_same_rows(scan_csv(spark, write_csv(rows, warehouse, "texts"), rows.schema), rows)
 
 
 def test_files_in_name_order_are_in_index_order(spark, data_dir, warehouse, like_a_cluster):
     n_rows = export_indexed_comments(spark, data_dir, warehouse.root).count()
-    files = sorted(Path(warehouse.table("csv/comments").folders()[0]).glob("*.csv"))
+    files = sorted(Path(warehouse.path("csv/comments")).glob("*.csv"))
     indexes = []
     for path in files:
         with path.open(newline="", encoding="utf-8") as file:

@@ -55,6 +55,9 @@ def test_every_file_is_either_good_or_quarantined_with_its_payload(spark, tracke
         about_errors * 2: "malformed",
         f"[{about_errors}]": "wrong_shape",
         '{"number": "1"}': "wrong_shape",
+        '{"number":4},"x":2': "malformed",
+        '{"number":4},"complete":true}': "malformed",
+        '{"number":4}]': "malformed",
         " \n": "empty",
     }
     data_dir = tracker(issue_files=[saved("issue_detail_00001.json", text) for text in reasons])
@@ -76,7 +79,8 @@ def test_landing_again_replaces_only_documents_that_came_back_good(spark, tracke
 
     land(500, [issue_json(1), issue_json(2), issue_json(3)])
     land(501, [issue_json(1, title="Edited"), RATE_LIMITED])
-    stored = rows_of(warehouse.table("raw/issues", JSON_LINES).read(), "file_name", "payload")
+    raw = warehouse.keyed_table("raw/issues", ["repo", "file_name"], JSON_LINES)
+    stored = rows_of(raw.read(), "file_name", "payload")
     assert [json.loads(text)["title"] for _, text in stored] == ["Edited", "Issue 2", "Issue 3"]
     refetch = warehouse.table("refetch/issues").read()
     assert rows_of(refetch, "number", "status") == [(2, "error"), (3, "missing")]
@@ -124,6 +128,79 @@ def test_short_failed_and_missing_threads_are_fetched_again(spark, tracker, ware
         (3, "error", False),
         (4, "missing", False),
     ]
+    raw = warehouse.keyed_table("raw/threads", ["repo", "file_name"], JSON_LINES).read()
+    assert [len(json.loads(text)) for (text,) in rows_of(raw, "payload")] == [2, 2]
+
+
+def test_good_profiles_are_stored_and_the_others_set_aside(spark, tracker, warehouse):
+    logins = ["ann", "bob", "cy"]
+    data_dir = tracker(
+        issue_files=[saved("any.json", issue_json(n, login)) for n, login in enumerate(logins)],
+        profile_files=[
+            saved("user_detail_ann.json", {"login": "ann"}),
+            saved("user_detail_bob.json", RATE_LIMITED),
+        ],
+    )
+    landing.land_user_profiles(spark, data_dir, warehouse.root)
+    raw = warehouse.keyed_table("raw/profiles", ["file_name"], JSON_LINES).read()
+    assert [json.loads(text) for (text,) in rows_of(raw, "payload")] == [{"login": "ann"}]
+    refetch = warehouse.table("refetch/profiles").read()
+    assert rows_of(refetch, "login", "status") == [("bob", "error"), ("cy", "missing")]
+    entities.build_users(spark, data_dir, warehouse.root)
+    rejected = warehouse.table("quarantine/profiles").read()
+    assert rows_of(rejected, "payload", "reason") == [(RATE_LIMITED, "error_body")]
+
+
+def test_a_field_of_another_type_is_null_and_spoils_nothing_else(spark, tracker):
+    labels = [{"name": "a"}, "b", {"name": "c", "id": "?"}, {"name": 4}]
+    odd = issue_json(1, login=["ann"], title={"a": 1}, body=7, labels=labels)
+    data_dir = tracker(
+        listing_pages=[page(1, [odd])],
+        issue_files=[saved("any.json", odd), saved("any.json", issue_json(2, title='{"a":1}'))],
+        comment_files=[saved("any.json", [comment_json(5, 1, login=True, body=[])])],
+        profile_files=[saved("any.json", {"login": "ann", "name": 1.5, "company": "Acme"})],
+    )
+    issues = entities.build_issues(spark, data_dir)
+    assert rows_of(issues, "title", "issue_text", "issue_user_login", "label_names", "state") == [
+        (None, None, None, ["a", None, "c", None], "open"),
+        ('{"a":1}', "Text of issue 2", "ann", [], "open"),
+    ]
+    comments = entities.build_comments(spark, data_dir)
+    assert rows_of(comments, "number", "comment_text", "comment_user_login") == [(1, None, None)]
+    assert rows_of(entities.build_users(spark, data_dir), "name", "company") == [(None, "Acme")]
+    listed = listings.scan_issue_pages(spark, data_dir)
+    assert rows_of(listed, "title", "login", "state") == [(None, None, "open")]
+
+
+def test_empty_and_misnamed_files_are_quarantined(spark, tmp_path, warehouse):
+    files = {
+        "issue_files/a b/c%20d/issue_detail_00001.json": "",
+        "profile_files/a b/c%20d/user_detail_helper[bot].json": "",
+        "profile_files/a b/c%20d/user_detail_other[bot].json": '{"login": "other[bot]"}',
+        "listing_pages/a b/c%20d/crawl_7/page_1.json": json.dumps([issue_json(1)]),
+        "listing_pages/a b/c%20d/crawl_7/second.json": "[]",
+    }
+    data_dir = write_tracker(tmp_path)
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    rejected = payloads.quarantine_payloads(spark, data_dir)
+    assert rows_of(rejected, "repo", "file_name", "reason") == [
+        ("a b/c%20d", "issue_detail_00001.json", "empty"),
+        ("a b/c%20d", "user_detail_helper[bot].json", "empty"),
+    ]
+    landed = landing.land_issue_details(spark, data_dir, warehouse.root)
+    assert rows_of(landed, "status") == [("error",)]
+    misnamed = warehouse.table("quarantine/listings").read()
+    assert rows_of(misnamed, "payload", "reason") == [("[]", "bad_name")]
+
+
+def test_a_merge_quarantines_each_bad_file_once(spark, tracker, warehouse):
+    data_dir = tracker(issue_files=[saved("any.json", RATE_LIMITED)])
+    for _ in range(2):
+        merges.merge_issue_crawl(spark, data_dir, warehouse.root)
+    rejected = warehouse.keyed_table("quarantine/merged_issues", ["fetch_id"]).read()
+    assert rows_of(rejected, "payload", "reason") == [(RATE_LIMITED, "error_body")]
 
 
 @pytest.fixture
@@ -156,7 +233,7 @@ def test_merging_a_crawl_again_changes_nothing(
 ):
     merged = job(spark, second_crawl, warehouse.root)
     assert [action for _, action in rows_of(merged, key, "action")] == actions.split()
-    stored = rows_of(warehouse.table(table).read())
+    stored = rows_of(warehouse.keyed_table(table, [key]).read())
     again = job(spark, second_crawl, warehouse.root)
     assert {row.action for row in again.collect()} <= {"unchanged", "vanished"}
-    assert rows_of(warehouse.table(table).read()) == stored
+    assert rows_of(warehouse.keyed_table(table, [key]).read()) == stored

@@ -64,11 +64,17 @@ def test_the_cache_spares_answered_prompts_of_the_same_model(spark, tmp_path, wa
 def test_answers_stored_before_a_stop_are_reused(spark, tmp_path, warehouse, stop_at):
     log, cache = tmp_path / "calls", warehouse.table("cache")
     rows = spark.range(30).select(F.col("id").cast("string").alias("prompt"))
-    with stop_at("cache/journal", after=2):
+    with stop_at("cache.notes", after=1):
         inference.answer_prompts(rows, recording_model(log), cache)
     n_kept = cache.read().count()
     assert inference.answer_prompts(rows, recording_model(log), cache).count() == 30
-    assert 0 < len(log.read_text().split()) == 30 - n_kept < 30
+    assert len(log.read_text().split()) == 30 - n_kept == 10
+
+
+def test_a_missing_key_stops_the_job(spark, tracker):
+    model = chat.HostedChatModel("https://chat.example.com/v1", "small", "KEY_THAT_IS_NOT_SET")
+    with pytest.raises(Exception, match="KEY_THAT_IS_NOT_SET is not set"):
+        categorize_with_hosted_model(spark, tracker(issues=[issue(1)]), model=model)
 
 
 def test_a_hosted_models_decorated_answer_becomes_a_plain_subject(spark, tracker):

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import brute_force
 from tests.compare import assert_matches_definition, rows_of
 from tests.made_up import (
     RATE_LIMITED,
@@ -12,14 +13,17 @@ from tests.made_up import (
     comment_json,
     issue,
     issue_json,
+    made_unreadable,
     page,
     profile,
     saved,
     write_tracker,
 )
-from threadmill.plans.refresh import refresh_wide_table
+from threadmill.plans.refresh import refresh, refresh_wide_table
 from threadmill.plans.stages import run_stages
 from threadmill.plans.wide import issue_with_comments, wide_table
+from threadmill.sources.tracker import Tracker
+from threadmill.vectors.collection import Collection
 
 
 def test_a_rebuild_replaces_its_repos_and_leaves_the_others(spark, tracker, warehouse):
@@ -32,9 +36,9 @@ def test_a_rebuild_replaces_its_repos_and_leaves_the_others(spark, tracker, ware
     second = [comment(n, 1, repo=repo, body="new") for n, repo in enumerate(repos) if n != 1]
     issue_with_comments(spark, tracker(**tables, issue_comments=first), warehouse.root)
     issue_with_comments(spark, tracker(**tables, issue_comments=second), warehouse.root, repos[:2])
-    table = wide_table(warehouse)
-    assert rows_of(table.read(), "repo", "comment_text") == [("a/edited", "new"), ("a/left", "old")]
-    assert len(list(Path(table.folders()[0]).glob("repo=*/*.parquet"))) == 3
+    plain = spark.read.parquet(warehouse.path("issue_with_comments"))
+    assert rows_of(plain, "repo", "comment_text") == [("a/edited", "new"), ("a/left", "old")]
+    assert len(plain.inputFiles()) == 2
 
 
 def test_a_refresh_rewrites_only_changed_repos_and_can_be_resumed(
@@ -53,19 +57,39 @@ def test_a_refresh_rewrites_only_changed_repos_and_can_be_resumed(
         user_profiles=[profile("ann"), profile("bob"), profile("bob", late, followers=1)],
     )
     table = wide_table(warehouse)
-    with stop_at("issue_with_comments/journal", after=1):
+    with stop_at("issue_with_comments_stamps.notes", keep_note=True):
         refresh_wide_table(spark, data_dir, warehouse.root)
     assert rows_of(table.read(), "comment_id") == [(1,), (2,), (3,)]
 
-    report = refresh_wide_table(spark, data_dir, warehouse.root)
+    unchanged = list(Path(table.path).glob("repo=a%2Fsame/*.parquet"))
+    with made_unreadable(unchanged):
+        report = refresh_wide_table(spark, data_dir, warehouse.root)
+    brute_force.refresh_wide_table(report.toArrow().to_pylist(), data_dir)
     assert rows_of(report.where("rewritten"), "repo") == [("a/gone",), ("a/new",), ("a/profile",)]
     assert_matches_definition(table.read(), data_dir, "issue_with_comments")
-    folders = table.folders()
-    rewritten = sorted(path.name for path in Path(folders[-1]).glob("repo=*"))
-    assert rewritten == ["repo=a%2Fnew", "repo=a%2Fprofile"]
-
-    assert refresh_wide_table(spark, data_dir, warehouse.root).where("rewritten").isEmpty()
-    assert table.folders() == folders
+    assert list(Path(table.path).glob("repo=a%2Fsame/*.parquet")) == unchanged
+
+    files = sorted(Path(table.path).rglob("*.parquet"))
+    with made_unreadable(files):
+        assert refresh_wide_table(spark, data_dir, warehouse.root).where("rewritten").isEmpty()
+    assert sorted(Path(table.path).rglob("*.parquet")) == files
+
+
+def test_a_refresh_mends_what_another_job_or_a_stop_left(spark, tracker, warehouse, stop_at):
+    def data(body: str, *repos: str) -> str:
+        return tracker(
+            issues=[issue(1, repo=repo) for repo in repos],
+            issue_comments=[comment(n, 1, "ann", repo, body=body) for n, repo in enumerate(repos)],
+            user_profiles=[profile("ann")],
+        )
+
+    data_dir = data("right", "a/b")
+    refresh(Tracker(spark, data_dir), warehouse)
+    issue_with_comments(spark, data("wrong", "a/b", "a/stray"), warehouse.root)
+    with stop_at("issue_with_comments.notes"):
+        refresh_wide_table(spark, data_dir, warehouse.root)
+    refresh_wide_table(spark, data_dir, warehouse.root)
+    assert rows_of(wide_table(warehouse).read(), "repo", "comment_text") == [("a/b", "right")]
 
 
 def crawl(comment_text: str) -> dict[str, list[dict]]:
@@ -88,7 +112,7 @@ def crawl(comment_text: str) -> dict[str, list[dict]]:
 
 def test_stages_resume_after_a_stop_and_run_again_on_new_input(spark, tmp_path, warehouse, stop_at):
     data_dir = write_tracker(tmp_path / "data", **crawl("old"))
-    with stop_at("issue_with_comments/journal"):
+    with stop_at("issue_with_comments.notes"):
         run_stages(spark, data_dir, warehouse.root)
 
     reports = {each.stage: each for each in run_stages(spark, data_dir, warehouse.root)}
@@ -106,7 +130,17 @@ def test_stages_resume_after_a_stop_and_run_again_on_new_input(spark, tmp_path,
         ("other/widgets", "bob", "old"),
     ]
     assert rows_of(warehouse.table("issue_summary").read(), "n_rows") == [(1,), (1,)]
-    assert warehouse.table("collections/issue_text/entries").read().count() == 2
+    assert Collection.open(spark, warehouse.path("collections/issue_text")).read().count() == 2
+
+
+def test_an_edit_of_the_same_size_runs_its_stage_again(spark, tmp_path, warehouse):
+    path = tmp_path / "profile_files" / REPO / "user_detail_ann.json"
+    path.parent.mkdir(parents=True)
+    data_dir = write_tracker(tmp_path)
+    for followers in (1, 7):
+        path.write_text(f'{{"login": "ann", "followers": {followers}}}')
+        run_stages(spark, data_dir, warehouse.root, ["users"])
+        assert rows_of(warehouse.table("users").read(), "followers") == [(followers,)]
 
 
 def test_a_stage_cannot_run_before_those_it_needs(spark, tracker, warehouse):

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadmill.catalog import all_jobs
+from threadmill.models.chat import FirstWordsModel
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
-from threadmill.plans.wide import join_wide, join_wide_outer
+from threadmill.plans.wide import full_wide_rows, join_wide, join_wide_outer
 from threadmill.records import user_records
 from threadmill.sources.tracker import Tracker
+from threadmill.text.titles import with_title_subject
 
 JOBS = all_jobs()
 
@@ -113,3 +115,16 @@ def test_heavy_columns_are_not_shuffled(spark, data_dir, capsys, name, heavy):
     plan = executed_plan(JOBS[name](spark, data_dir), capsys)
     shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
     assert shuffled and not any(heavy in columns for columns in shuffled)
+
+
+def shuffles_of(column: str, rows, capsys) -> int:
+    rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    return sum(column in columns for columns in inputs)
+
+
+def test_texts_are_shuffled_as_little_as_possible(spark, data_dir, like_a_cluster, capsys):
+    tracker = Tracker(spark, data_dir)
+    assert shuffles_of("comment_text", full_wide_rows(tracker), capsys) == 2
+    with_subjects = with_title_subject(tracker.issues(), FirstWordsModel())
+    assert shuffles_of("issue_text", with_subjects, capsys) == 1

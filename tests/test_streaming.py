@@ -1,9 +1,23 @@
 """Streams that are stopped in the middle of a batch, and streams whose input keeps growing."""
 
+import json
+import os
+import time
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_definition, rows_of
-from tests.made_up import RATE_LIMITED, REPO, AwkwardTracker, comment, deliver, issue, write_tracker
+from tests.made_up import (
+    RATE_LIMITED,
+    REPO,
+    AwkwardTracker,
+    comment,
+    deliver,
+    issue,
+    issue_json,
+    write_tracker,
+)
 from threadmill.streaming import alerts, comments, crawl
 
 
@@ -15,19 +29,19 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (crawl.stream_issue_ingest, "issues"),
-        (crawl.stream_fetch_error_windows, "windows"),
-        (crawl.stream_profile_queue, "queue"),
-        (comments.stream_wide_table, "versions"),
-        (comments.stream_thread_totals, "comments"),
-        (comments.stream_quick_replies, "posts"),
-        (comments.stream_discussion_bursts, "sessions"),
-        (alerts.stream_search_alerts, "alerts"),
+        (crawl.stream_issue_ingest, "issues/journal"),
+        (crawl.stream_fetch_error_windows, "windows/journal"),
+        (crawl.stream_profile_queue, "queue/journal"),
+        (comments.stream_wide_table, "issue_with_comments/journal"),
+        (comments.stream_thread_totals, "comments/journal"),
+        (comments.stream_quick_replies, "matches/journal"),
+        (comments.stream_discussion_bursts, "sessions/journal"),
+        (alerts.stream_search_alerts, "alerts.notes"),
     ],
 )
 def test_a_batch_that_is_replayed_counts_once(spark, awkward_dir, out_dir, stop_at, job, table):
     folder = job.__name__.removeprefix("stream_")
-    with stop_at(f"{folder}/{table}/journal", after=1, keep_note=True):
+    with stop_at(f"{folder}/{table}", after=1, keep_note=True):
         job(spark, awkward_dir, out_dir)
     assert_matches_definition(job(spark, awkward_dir, out_dir), awkward_dir, job.__name__)
 
@@ -80,3 +94,38 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, out_dir):
     assert comments.stream_thread_totals(spark, str(tmp_path), out_dir).isEmpty()
     data_dir = deliver(tmp_path, issue_comments=[comment(1, 1)])
     assert rows_of(comments.stream_thread_totals(spark, data_dir, out_dir), "n_comments") == [(1,)]
+
+
+def test_an_old_file_and_a_retried_one_each_count_once(spark, tmp_path, out_dir):
+    folder = tmp_path / "issue_files" / REPO
+    folder.mkdir(parents=True)
+
+    def ingested() -> tuple[list, int]:
+        issues = crawl.stream_issue_ingest(spark, str(tmp_path), out_dir)
+        quarantine = spark.read.parquet(f"{out_dir}/streams/issue_ingest/quarantine")
+        return rows_of(issues, "number"), quarantine.count()
+
+    (folder / "issue_detail_00001.json").write_text(RATE_LIMITED)
+    assert ingested() == ([], 1)
+    for number in (1, 2):
+        (folder / f"issue_detail_{number:05d}.json").write_text(json.dumps(issue_json(number)))
+    os.utime(folder / "issue_detail_00002.json", (time.time() - 8 * 86400,) * 2)
+    assert ingested() == ingested() == ([(1,), (2,)], 1)
+
+
+def test_a_table_in_a_single_file_can_be_replaced(spark, tmp_path, out_dir):
+    for logins in (["ann"], ["ann", "cy"]):
+        data_dir = write_tracker(tmp_path, issues=[issue(1, login) for login in logins])
+        queue = crawl.stream_profile_queue(spark, data_dir, out_dir)
+        assert rows_of(queue, "login") == [(login,) for login in logins]
+
+
+def test_a_one_row_batch_rewrites_one_bucket_of_each_table(spark, tmp_path, out_dir):
+    def buckets_after(*arrivals) -> set[Path]:
+        data_dir = deliver(tmp_path, issue_comments=list(arrivals))
+        comments.stream_thread_totals(spark, data_dir, out_dir)
+        return set(Path(out_dir).rglob("bucket=*"))
+
+    before = buckets_after(*(comment(number, number) for number in range(60)))
+    written = buckets_after(comment(5, 5, fetched=200)) - before
+    assert sorted(path.parts[-3] for path in written) == ["comments", "places", "totals"]

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.made_up import made_unreadable
 from threadmill import scratch
 from threadmill.operators.shaping import local_table
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.table import JSON_LINES, PARQUET, Table
 
 
@@ -27,13 +29,42 @@ def test_a_table_does_not_exist_until_a_write_finishes(spark, out_dir):
         table.read()
 
 
-def test_a_change_that_stops_before_its_note_leaves_no_trace(spark, out_dir, pairs, stop_at):
+def test_replacing_repos_keeps_a_plain_table_and_the_files_of_the_others(spark, out_dir, pairs):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*.parquet")}
+
+    table = Table(spark, out_dir)
+    repos = ["007", "a/b=%", "it's/{gone}", "left/alone"]
+    first = pairs(*((repo, 1) for repo in repos)).toDF("repo", "version")
+    table.replace_repos(first, first)
+    before = files()
+    second = pairs(("007", 2), ("a/b=%", 2)).toDF("repo", "version")
+    assert rows_of(table.replace_repos(second, first.where("repo < 'left'"))) == rows_of(second)
+    expected = [("007", 2), ("a/b=%", 2), ("left/alone", 1)]
+    assert rows_of(spark.read.parquet(out_dir), "repo", "version") == expected
+    untouched = before.items() & files().items()
+    assert [path.parent.name for path, _ in untouched] == ["repo=left%2Falone"]
+
+    failing = second.withColumn("version", F.raise_error("stopped").cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_repos(failing, first)
+    assert rows_of(table.read()) == expected
+
+
+def test_a_batch_that_is_appended_again_counts_once(spark, out_dir, pairs):
     table = Table(spark, out_dir)
+    for batch in (0, 1, 1):
+        table.append(pairs(("a", batch)), batch)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+
+
+def test_a_merge_that_stops_before_its_note_leaves_no_trace(spark, out_dir, pairs, stop_at):
+    table = KeyedTable(spark, out_dir, ["key"])
     table.replace(pairs(("a", 1), ("b", 1)))
     with stop_at("journal"):
-        table.merge(pairs(("a", 2)), ["key"])
+        table.upsert(pairs(("a", 2)), ["version"])
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
-    table.merge(pairs(("b", 3)), ["key"])
+    table.upsert(pairs(("b", 3)), ["version"])
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
@@ -41,71 +72,60 @@ def test_a_change_that_stops_before_its_note_leaves_no_trace(spark, out_dir, pai
 def test_upserts_can_be_swapped_and_repeated(spark, out_dir, pairs, file_format):
     loads = [pairs(("a", 1), ("b", 5), (None, 1)), pairs(("a", 2), ("a", 3), ("b", 4), (None, 2))]
     for number, order in enumerate([loads, loads[::-1]]):
-        table = Table(spark, f"{out_dir}/{number}", file_format)
+        table = KeyedTable(spark, f"{out_dir}/{number}", ["key"], file_format)
         for load in order:
-            table.upsert(load, ["key"], ["version"])
-        assert table.upsert(order[0], ["key"], ["version"]).read().count() == 0
+            table.upsert(load, ["version"])
+        assert table.upsert(order[0], ["version"]).count() == 0
         assert rows_of(table.read()) == [(None, 2), ("a", 3), ("b", 5)]
 
 
-def test_a_replayed_batch_is_applied_once_and_gives_the_same_rows(spark, out_dir, pairs):
-    table = Table(spark, out_dir)
-    table.append(pairs(("a", 1)), batch=0)
-    table.upsert(pairs(("a", 2)), ["key"], ["version"], batch=1)
-    table.compact()
-    replayed = table.upsert(pairs(("a", 2)), ["key"], ["version"], batch=1)
-    assert rows_of(replayed.read()) == rows_of(table.read()) == [("a", 2)]
-
-
-def test_earlier_reads_outlive_deletes_and_compaction(spark, out_dir, pairs):
-    table = Table(spark, out_dir, partition_by=["key"])
-    table.replace(pairs(("a/b=%", 1), ("007", 1), ("", 1)))
-    before = table.read()
-    table.delete(pairs(("007", 0), ("", 0)).select("key"))
-    table.append(pairs(("007", 2)))
-    table.compact()
-    assert len(table.folders()) == 1
-    assert rows_of(table.read()) == [("007", 2), ("a/b=%", 1)]
-    assert rows_of(before) == [("", 1), ("007", 1), ("a/b=%", 1)]
-
-
-def test_replacing_every_repo_leaves_nothing_old_to_read_past(spark, out_dir, pairs):
-    table = Table(spark, out_dir)
-    first, second = (pairs(("a/b", n), ("c/d", n)).toDF("repo", "version") for n in (1, 2))
-    table.replace_repos(first, first)
-    table.replace_repos(second.where("repo = 'a/b'"), second)
-    assert len(table.folders()) == 1
-    assert rows_of(table.read()) == [("a/b", 2)]
+def test_a_replayed_batch_is_merged_once(spark, out_dir, pairs):
+    table = KeyedTable(spark, out_dir, ["key"])
+    for batch in (0, 1, 1):
+        table.merge(pairs(("a", batch)), pairs(("b", 0)).select("key"), batch)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
-def test_changes_that_outweigh_the_table_are_compacted(spark, out_dir, monkeypatch):
-    monkeypatch.setattr("threadmill.sources.table._SMALL_BYTES", 0)
-    table = Table(spark, out_dir)
-    for n_rows in (10, 5000, 20):
-        table.merge(spark.range(n_rows, numPartitions=1), ["id"])
-    assert len(table.folders()) == 2
-    assert table.read().count() == 5000
+def test_a_one_row_upsert_opens_and_rewrites_only_its_bucket(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["id"])
+    table.replace(spark.range(800).withColumn("version", F.lit(1)))
+    (own,) = table.read().where("id = 7").select(F.input_file_name()).first()
+    others = [path for path in Path(out_dir).rglob("*.parquet") if not own.endswith(str(path))]
+    with made_unreadable(others):
+        table.upsert(spark.range(7, 8).withColumn("version", F.lit(2)), ["version"])
+    assert len(others) == 7 and len(list(Path(out_dir).rglob("*.parquet"))) == 9
+    assert tuple(table.read().agg(F.count("*"), F.sum("version")).first()) == (800, 801)
 
 
-def test_many_small_changes_are_compacted(spark, out_dir, pairs):
-    table = Table(spark, out_dir, max_commits=2)
-    for version, key in enumerate("abab"):
-        table.merge(pairs((key, version)), ["key"])
-    assert len(table.folders()) == 2
-    assert rows_of(table.read()) == [("a", 2), ("b", 3)]
+def test_earlier_reads_outlive_later_changes(spark, out_dir, pairs):
+    table = KeyedTable(spark, out_dir, ["key"])
+    table.replace(pairs(("a", 1), ("a", 2), ("b", None)))
+    before = table.read()
+    assert table.delete("version = 1") == 1
+    table.append(pairs(("a", 3)))
+    assert rows_of(table.read()) == [("a", 2), ("a", 3), ("b", None)]
+    assert rows_of(before) == [("a", 1), ("a", 2), ("b", None)]
 
 
-def test_changes_that_do_not_fit_the_table_are_refused(spark, out_dir, pairs):
-    table = Table(spark, out_dir)
+def test_rows_that_do_not_fit_the_table_are_refused(spark, out_dir, pairs):
+    table = KeyedTable(spark, out_dir, ["key"])
     table.replace(pairs(("a", 1)))
-    table.merge(pairs(("a", 2)).select("version", "key"), ["key"])
+    table.upsert(pairs(("a", 2)).select("version", "key"), ["version"])
     with pytest.raises(ValueError, match="holds"):
         table.append(pairs(("a", 1)).drop("version"))
-    with pytest.raises(ValueError, match="merged by"):
-        table.merge(pairs(("a", 3)), ["version"])
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_a_workspace_removes_its_own_steps_and_nothing_else(spark, out_dir, settings):
+    settings({scratch.CHECKPOINT_SETTING: out_dir})
+    earlier = scratch.materialize(spark.range(2))
+    with scratch.Workspace(spark) as workspace:
+        step, n_odd = workspace.store_and_count(spark.range(5), F.col("id") % 2 == 1)
+        result = workspace.keep(step.union(earlier))
+    assert (n_odd, result.count(), earlier.count()) == (2, 7, 2)
+    assert not list(Path(out_dir).glob("*/workspace-*"))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, out_dir, settings):
     settings({scratch.CHECKPOINT_SETTING: out_dir})
     assert scratch.materialize(spark.range(3)).count() == 3

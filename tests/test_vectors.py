@@ -46,6 +46,21 @@ def test_a_delete_lasts_and_deleting_again_changes_nothing(spark, tracker, wareh
         assert warehouse.journal("reports/delete_vectors").last() == {"n_deleted": n_deleted}
 
 
+def test_a_delete_spares_the_other_entries_with_the_same_key(spark, out_dir, entries):
+    collection = Collection.create(spark, out_dir, ["entry_id"], 1)
+    collection.insert(entries(entry(1, [1.0], subject="history"), entry(1, [2.0], subject="art")))
+    assert collection.delete("subject = 'history'") == 1
+    assert rows_of(collection.read(), "entry_id", "subject") == [(1, "art")]
+
+
+def test_sending_the_batches_again_stores_and_refuses_each_entry_once(spark, tracker, warehouse):
+    data_dir = tracker(issue_vectors=[entry(1, direction(1.0)), entry(2, None), entry(3, [1.0])])
+    for _ in range(2):
+        outcome = maintenance.insert_vectors(spark, data_dir, warehouse.root)
+    statuses = ["stored", "null_vector", "wrong_dimension"]
+    assert rows_of(outcome, "entry_id", "status") == list(enumerate(statuses, 1))
+
+
 def test_the_lifecycle_reports_its_counts(spark, tracker, warehouse):
     rows = [entry(1, direction(1.0), subject="history"), entry(2, direction()), entry(3, [1.0])]
     maintenance.vector_collection_lifecycle(spark, tracker(issue_vectors=rows), warehouse.root)

@@ -16,7 +16,7 @@ from threadmill.sources.warehouse import Warehouse
 
 def _export(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Write the rows as CSV and return them as read back."""
-    return scan_csv(warehouse.spark, write_csv(rows, warehouse.path(name)), rows.schema)
+    return scan_csv(warehouse.spark, write_csv(rows, warehouse, name), rows.schema)
 
 
 def issue_csv_round_trip(

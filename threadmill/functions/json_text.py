@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,9 +20,15 @@ def _enveloped(text: Column | str) -> Column:
     return F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
 
 
+def _is_one_value(text: Column | str) -> Column:
+    """Rules out a text that only reads well as further fields of the envelope, like `1,"x":2`."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def is_json(text: Column | str) -> Column:
     """Whether the text is one complete JSON value with nothing after it."""
-    return parse_json(_enveloped(text), "complete boolean")["complete"].isNotNull()
+    is_complete = parse_json(_enveloped(text), "complete boolean")["complete"].isNotNull()
+    return is_complete & _is_one_value(text)
 
 
 def attempt_json(text: Column | str, data_type: str) -> Column:
@@ -37,8 +44,8 @@ def was_json(attempt: Column, text: Column | str) -> Column:
 
     Spark reports a wrong type and broken syntax alike, so only after a mishap is it read again.
     """
-    went_well = attempt["_mishap"].isNull()
-    return F.when(went_well, attempt["complete"].isNotNull()).otherwise(is_json(text))
+    is_whole = attempt["complete"].isNotNull() & _is_one_value(text)
+    return F.when(attempt["_mishap"].isNull(), is_whole).otherwise(is_json(text))
 
 
 def _first_sign(text: Column | str) -> Column:
@@ -78,3 +85,15 @@ def json_type(value: Column | str) -> Column:
 def only_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def with_only_strings(record: Column, schema: StructType) -> Column:
+    """A struct with `only_string` applied to its variant fields and those of nested structs."""
+    result = record
+    for field in schema:
+        if isinstance(field.dataType, VariantType):
+            result = result.withField(field.name, only_string(record[field.name]))
+        elif isinstance(field.dataType, StructType) and "variant" in field.dataType.simpleString():
+            nested = with_only_strings(record[field.name], field.dataType)
+            result = result.withField(field.name, nested)
+    return result

@@ -7,24 +7,30 @@ are read, so only the declared fields are ever shuffled.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadmill.functions.json_text import parse_json
+from threadmill.functions.json_text import parse_json, with_only_strings
 from threadmill.ingest.payloads import parse_payloads
 from threadmill.operators.ranking import newest
 from threadmill.operators.shaping import coerce_types, with_column_once
 from threadmill.records import comment_records, issue_records
-from threadmill.schemas import COMMENT_JSON, FETCH_ORDER, ISSUE_KEY
+from threadmill.schemas import COMMENT_JSON, FETCH_ORDER, ISSUE_KEY, LABEL_JSON
 
 _TIMES = "created_at timestamp, updated_at timestamp"
 
 
 def _opened(parsed: DataFrame) -> DataFrame:
-    return parsed.select("*", "document.*").drop("document")
+    strict = with_only_strings(F.col("document"), parsed.schema["document"].dataType)
+    opened = with_column_once(parsed, "strict", strict).select("*", "strict.*")
+    return opened.drop("document", "strict")
 
 
 def parse_issues(files: DataFrame) -> DataFrame:
     """One row per issue file."""
-    documents = _opened(parse_payloads(files, "issue"))
+    labels = F.transform("labels", lambda label: parse_json(F.to_json(label), LABEL_JSON))
+    label_type = StructType.fromDDL(LABEL_JSON)
+    labels = F.transform(labels, lambda label: with_only_strings(label, label_type))
+    documents = _opened(parse_payloads(files, "issue")).withColumn("labels", labels)
     return issue_records(coerce_types(documents, f"{_TIMES}, closed_at timestamp"))
 
 
@@ -49,8 +55,7 @@ def parse_comments(threads: DataFrame) -> DataFrame:
 
 def parse_profiles(files: DataFrame) -> DataFrame:
     """One row per profile file. The login is the payload's, whatever the file is called."""
-    profiles = _opened(parse_payloads(files, "profile"))
-    return profiles.withColumn("login", F.col("login").cast("string"))
+    return _opened(parse_payloads(files, "profile"))
 
 
 def newest_issues(issues: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def _write_posts(
     warehouse: Warehouse, entity: str, authors: str, rows: DataFrame, repos: DataFrame
 ) -> DataFrame:
     """Write the `issue` or `comment` table and the list of its authors; return the table's rows."""
-    written = warehouse.table(f"{entity}s").replace_repos(rows, repos).read()
+    written = warehouse.table(f"{entity}s").replace_repos(rows, repos)
     warehouse.table(authors).replace_repos(distinct_authors(written, f"{entity}_user_login"), repos)
     return written
 
@@ -104,7 +104,7 @@ def write_issues(
         lambda: _write_posts(warehouse, "issue", "posters", issues, repos=files),
         lambda: warehouse.table("quarantine/issues").replace_repos(rejected, repos=files),
     )
-    return StageRows(files, written, set_aside.read())
+    return StageRows(files, written, set_aside)
 
 
 def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
@@ -120,7 +120,7 @@ def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
         lambda: _write_posts(warehouse, "comment", "commenters", comments, repos=files),
         lambda: warehouse.table("quarantine/comments").replace_repos(rejected, repos=files),
     )
-    return StageRows(files, written, set_aside.read())
+    return StageRows(files, written, set_aside)
 
 
 def write_users(tracker: Tracker, warehouse: Warehouse) -> StageRows:
@@ -132,7 +132,7 @@ def write_users(tracker: Tracker, warehouse: Warehouse) -> StageRows:
         lambda: warehouse.table("users").replace(users),
         lambda: warehouse.table("quarantine/profiles").replace(rejected),
     )
-    return StageRows(files, written.read(), set_aside.read())
+    return StageRows(files, written, set_aside)
 
 
 def build_issues(

@@ -108,13 +108,13 @@ def _store(
     lacking: str = "status != 'ok'",
 ) -> StageRows:
     def rewrite(table: Table, rows: DataFrame) -> DataFrame:
-        return (table.replace(rows) if repos is None else table.replace_repos(rows, repos)).read()
+        return table.replace(rows) if repos is None else table.replace_repos(rows, repos)
 
     landed = rewrite(warehouse.table(f"landed/{name}"), resolved)
     payloads = files.join(landed.where("status = 'ok'"), "fetch_id", "left_semi")
     refetch, _ = in_parallel(
         lambda: rewrite(warehouse.table(f"refetch/{name}"), landed.where(lacking)),
-        lambda: warehouse.table(f"raw/{name}", JSON_LINES).upsert(payloads, key, FETCH_ORDER),
+        lambda: warehouse.keyed_table(f"raw/{name}", key, JSON_LINES).upsert(payloads, FETCH_ORDER),
     )
     return StageRows(files, landed, refetch)
 
@@ -122,7 +122,14 @@ def _store(
 def store_issue_details(
     tracker: Tracker, warehouse: Warehouse, bots: Sequence[str], api_url: str
 ) -> StageRows:
-    """Land the details of the issues in each repo's latest listing."""
+    """Land the details of the issues in each repo's latest listing.
+
+    Listing files whose path names no crawl or page go to `quarantine/listings`.
+    """
+    misnamed = tracker.misnamed_listings()
+    if misnamed is not None:
+        rejected = misnamed.withColumn("reason", F.lit("bad_name"))
+        warehouse.table("quarantine/listings").replace(rejected)
     pages, files = tracker.read("listing_pages"), tracker.read("issue_files")
     resolved = resolve_issue_details(listed_issues(pages, bots), files, api_url)
     return _store(warehouse, "issues", resolved, files, _REPO_FILE, pages.select("repo"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_text import array_elements, is_json, parse_json
+from threadmill.functions.json_text import array_elements, is_json, only_string, parse_json
 from threadmill.functions.people import BOTS
 from threadmill.functions.totals import total
 from threadmill.operators.joins import lookup
@@ -81,9 +81,9 @@ def listing_entries(responses: DataFrame) -> DataFrame:
         "page",
         "pos",
         "entry.number",
-        "entry.state",
-        "entry.title",
-        "entry.user.login",
+        only_string(F.col("entry.state")).alias("state"),
+        only_string(F.col("entry.title")).alias("title"),
+        only_string(F.col("entry.user.login")).alias("login"),
         has_key.eqNullSafe(True).alias("is_pull_request"),
     )
 

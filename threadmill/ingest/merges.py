@@ -16,7 +16,7 @@ from threadmill.operators.ranking import newest
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
 from threadmill.scratch import materialize
 from threadmill.session import in_parallel
-from threadmill.sources.table import Table
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
@@ -51,9 +51,10 @@ def tracked_comments(records: DataFrame) -> DataFrame:
 
 
 def _with_actions(
-    table: Table, before: DataFrame, written: DataFrame, key: Sequence[str], values: Sequence[str]
+    table: KeyedTable, before: DataFrame, written: DataFrame, values: Sequence[str]
 ) -> DataFrame:
     """The merged table with an `action` for each row. Only written rows are compared."""
+    key = list(table.keys)
     earlier = before.select(*key, F.struct(*values).alias("earlier"))
     action = F.when(F.isnull("earlier"), "inserted").when(
         F.col("earlier") != F.struct(*values), "updated"
@@ -63,12 +64,12 @@ def _with_actions(
     return table.read().join(actions, key, "left").fillna({"action": "unchanged"})
 
 
-def merge_issues(table: Table, issues: DataFrame) -> DataFrame:
+def merge_issues(table: KeyedTable, issues: DataFrame) -> DataFrame:
     """Merge parsed issues into the table and return all of it, with what happened to each row."""
     before = table.read()
     crawl = tracked_issues(documents.newest_issues(issues))
-    written = table.upsert(crawl, ISSUE_KEY, ["fetched_at"]).read()
-    return _with_actions(table, before, written, ISSUE_KEY, _ISSUE_VALUES)
+    written = table.upsert(crawl, ["fetched_at"])
+    return _with_actions(table, before, written, _ISSUE_VALUES)
 
 
 def _vanished_comments(stored: DataFrame, threads: DataFrame, crawl: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _vanished_comments(stored: DataFrame, threads: DataFrame, crawl: DataFrame)
     )
 
 
-def merge_comments(table: Table, files: DataFrame) -> DataFrame:
+def merge_comments(table: KeyedTable, files: DataFrame) -> DataFrame:
     """Merge the newest copy of each thread into the table and return all of it, with actions.
 
     A comment that is gone from its thread stays, marked `is_vanished`. A failed fetch is no
@@ -98,9 +99,9 @@ def merge_comments(table: Table, files: DataFrame) -> DataFrame:
     crawl = materialize(tracked_comments(documents.newest_comments(elements)))
     is_known = [crawl.comment_id == before.comment_id, crawl.fetched_at <= before.fetched_at]
     newer = crawl.join(before, is_known, "left_anti")
-    changes = newer.unionByName(_vanished_comments(before, threads, crawl))
-    written = table.merge(changes, ["comment_id"]).read()
-    merged = _with_actions(table, before, written, ["comment_id"], _COMMENT_VALUES)
+    changes = materialize(newer.unionByName(_vanished_comments(before, threads, crawl)))
+    table.merge(changes, changes.select("comment_id"))
+    merged = _with_actions(table, before, changes, _COMMENT_VALUES)
     action = F.when(F.col("is_vanished"), "vanished").otherwise(F.col("action"))
     return merged.select("comment_id", *_COMMENT_VALUES, action.alias("action"))
 
@@ -108,15 +109,13 @@ def merge_comments(table: Table, files: DataFrame) -> DataFrame:
 def merge_issue_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the saved issue documents into the stored issues; tell which are new or changed."""
     tracker, warehouse = Tracker(spark, data_dir), Warehouse(spark, out_dir)
-    table = warehouse.table("merged_issues")
+    table = warehouse.keyed_table("merged_issues", ISSUE_KEY)
     if not table.exists():
         table.replace(tracked_issues(tracker.issues()))
     good, rejected = split_error_payloads(documents.parse_issues(tracker.read("issue_files")))
-    quarantine = warehouse.table("quarantine/merged_issues")
-    merged, _ = in_parallel(
-        lambda: merge_issues(table, good),
-        lambda: quarantine.upsert(rejected, ["repo", "file_name", *FETCH_ORDER]),
-    )
+    fetch = ["repo", "file_name", *FETCH_ORDER]
+    quarantine = warehouse.keyed_table("quarantine/merged_issues", fetch)
+    merged, _ = in_parallel(lambda: merge_issues(table, good), lambda: quarantine.upsert(rejected))
     return merged
 
 
@@ -125,7 +124,7 @@ def merge_comment_crawl(
 ) -> DataFrame:
     """Merge the saved threads into the stored comments; tell which are new, edited or gone."""
     tracker = Tracker(spark, data_dir)
-    table = Warehouse(spark, out_dir).table("merged_comments")
+    table = Warehouse(spark, out_dir).keyed_table("merged_comments", ["comment_id"])
     if not table.exists():
         table.replace(tracked_comments(tracker.comments()))
     return merge_comments(table, tracker.read("comment_files"))

@@ -117,7 +117,7 @@ def quarantine_payloads(
     verdict = F.when(F.isnull("reason"), "good").otherwise("quarantine")
     checked = inspect_landed_files(Tracker(spark, data_dir)).withColumn("verdict", verdict)
     table = Warehouse(spark, out_dir).table("checked_payloads", partition_by=["verdict"])
-    rejected = table.replace(checked).read().where("verdict = 'quarantine'")
+    rejected = table.replace(checked).where("verdict = 'quarantine'")
     return rejected.select(
         "kind", "fetch_id", "repo", "file_name", "fetched_at", "reason", "message", "status"
     )
@@ -140,7 +140,7 @@ def upsert_raw_payloads(
         .where(F.isnull("reason"))
         .select(*key, "fetch_id", "fetched_at", "payload")
     )
-    store = Warehouse(spark, out_dir).table("raw_payloads", JSON_LINES)
+    store = Warehouse(spark, out_dir).keyed_table("raw_payloads", key, JSON_LINES)
     for crawl in split_at(good, "fetched_at", second_crawl_from):
-        store.upsert(crawl, key, FETCH_ORDER)
+        store.upsert(crawl, FETCH_ORDER)
     return store.read()

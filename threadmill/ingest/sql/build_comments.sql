@@ -1,7 +1,7 @@
 -- uses: landed_comments
 SELECT comment_id, repo, number,
-       element ->> '$.body' AS comment_text,
-       element ->> '$.user.login' AS comment_user_login,
+       IF(json_type(element, '$.body') = 'VARCHAR', element ->> '$.body', NULL) AS comment_text,
+       IF(json_type(element, '$.user.login') = 'VARCHAR', element ->> '$.user.login', NULL) AS comment_user_login,
        TRY_CAST(element ->> '$.created_at' AS TIMESTAMPTZ) AS comment_created_at,
        TRY_CAST(element ->> '$.updated_at' AS TIMESTAMPTZ) AS comment_updated_at,
        TRY_CAST(element ->> '$.reactions.total_count' AS BIGINT) AS comment_reactions_total_count,

@@ -2,14 +2,14 @@
 -- uses: landed_files
 SELECT repo, (doc ->> '$.number')::BIGINT AS number, fetch_id, fetched_at,
        TRY_CAST(doc ->> '$.id' AS BIGINT) AS issue_id,
-       doc ->> '$.title' AS title,
-       doc ->> '$.body' AS issue_text,
-       doc ->> '$.user.login' AS issue_user_login,
-       doc ->> '$.author_association' AS author_association,
-       [label ->> '$.name' FOR label IN json_extract(doc, '$.labels[*]')] AS label_names,
-       doc ->> '$.state' AS state,
+       IF(json_type(doc, '$.title') = 'VARCHAR', doc ->> '$.title', NULL) AS title,
+       IF(json_type(doc, '$.body') = 'VARCHAR', doc ->> '$.body', NULL) AS issue_text,
+       IF(json_type(doc, '$.user.login') = 'VARCHAR', doc ->> '$.user.login', NULL) AS issue_user_login,
+       IF(json_type(doc, '$.author_association') = 'VARCHAR', doc ->> '$.author_association', NULL) AS author_association,
+       [IF(json_type(label, '$.name') = 'VARCHAR', label ->> '$.name', NULL) FOR label IN json_extract(doc, '$.labels[*]')] AS label_names,
+       IF(json_type(doc, '$.state') = 'VARCHAR', doc ->> '$.state', NULL) AS state,
        TRY_CAST(doc ->> '$.locked' AS BOOLEAN) AS locked,
-       doc ->> '$.comments_url' AS comments_url,
+       IF(json_type(doc, '$.comments_url') = 'VARCHAR', doc ->> '$.comments_url', NULL) AS comments_url,
        TRY_CAST(doc ->> '$.comments' AS BIGINT) AS n_comments,
        TRY_CAST(doc ->> '$.created_at' AS TIMESTAMPTZ) AS issue_created_at,
        TRY_CAST(doc ->> '$.updated_at' AS TIMESTAMPTZ) AS issue_updated_at,

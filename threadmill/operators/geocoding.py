@@ -24,7 +24,9 @@ def geocode_locations(users: DataFrame, gazetteer: DataFrame) -> DataFrame:
     places = _distinct_places(gazetteer).selectExpr(
         "place AS _place", "lat AS location_lat", "lon AS location_lon"
     )
-    keyed = users.withColumn("_place", place_key("location"))
+    # People without a location get scattered keys. No place has one, since places are trimmed.
+    nowhere = F.concat(F.lit(" "), F.hash("login").cast("string"))
+    keyed = users.withColumn("_place", F.coalesce(place_key("location"), nowhere))
     return lookup(keyed, places, ["_place"], "left").drop("_place")
 
 

@@ -1,6 +1,7 @@
 """Running a caller's chat model or text encoder over a table."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -8,21 +9,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.models.chat import ChatModel
+from threadmill.models.chat import ChatModel, ModelSetupError
 from threadmill.models.encoders import Encoder
 from threadmill.operators.joins import lookup
-from threadmill.operators.shaping import union_by_name
-from threadmill.scratch import materialize, materialize_and_measure
+from threadmill.operators.ranking import with_row_index
+from threadmill.scratch import materialize, materialize_and_measure, scratch_path
 from threadmill.sources.table import Table
 
-# More prompts than this many parts can hold make the parts larger.
-MAX_PARTS = 1000
-
 
 def _attempt(model: ChatModel, prompt: str) -> tuple[str | None, str | None]:
     """The model's answer and the error; exactly one of them is null."""
     try:
         answer = model.complete(prompt)
+    except ModelSetupError:
+        raise
     except Exception as error:
         return None, f"{type(error).__name__}: {error}"
     return (answer, None) if isinstance(answer, str) else (None, "the model gave no text")
@@ -45,21 +45,34 @@ def _ask(prompts: DataFrame, model: ChatModel) -> DataFrame:
     return prompts.mapInArrow(ask_all, "prompt string, completion string, error string")
 
 
+def _in_parts(prompts: DataFrame, part_size: int) -> Iterator[DataFrame]:
+    """The prompts in parts of at most `part_size`, each of which is read without the others."""
+    prompts, n_prompts = materialize_and_measure(prompts, F.count("*"))
+    if n_prompts <= part_size:
+        yield prompts
+        return
+    folder = scratch_path(prompts.sparkSession, "parts")
+    numbered = with_row_index(prompts, ["prompt"])
+    numbered.selectExpr("prompt", f"row_index DIV {part_size} AS part").write.parquet(
+        folder, partitionBy="part"
+    )
+    for part in range(math.ceil(n_prompts / part_size)):
+        yield prompts.sparkSession.read.schema(prompts.schema).parquet(f"{folder}/part={part}")
+
+
 def _ask_unless_cached(prompts: DataFrame, model: ChatModel, cache: Table) -> DataFrame:
-    answers = []
-    if cache.exists():
-        stored = cache.read().where((F.col("model") == model.name) & F.isnull("error"))
+    run, was_empty = uuid.uuid4().hex, not cache.exists()
+    is_reusable = (F.col("model") == model.name) & F.isnull("error")
+    pending = prompts
+    if not was_empty:
         prompts = materialize(prompts)
-        reused = stored.join(prompts, "prompt", "left_semi")
-        answers.append(reused.withColumn("from_cache", F.lit(True)))
-        prompts = prompts.join(stored, "prompt", "left_anti")
-    pending, n_pending = materialize_and_measure(prompts, F.count("*"))
-    n_parts = min(max(math.ceil(n_pending / model.prompts_per_part), 1), MAX_PARTS)
-    for part in range(n_parts):
-        share = pending.where(F.pmod(F.xxhash64("prompt"), n_parts) == part)
-        fresh = cache.append(_ask(share, model).withColumn("model", F.lit(model.name)))
-        answers.append(fresh.read().withColumn("from_cache", F.lit(False)))
-    return union_by_name(answers).drop("model")
+        pending = prompts.join(cache.read().where(is_reusable), "prompt", "left_anti")
+    for number, part in enumerate(_in_parts(pending, model.prompts_per_part)):
+        answered = _ask(part, model).withColumns({"model": F.lit(model.name), "run": F.lit(run)})
+        cache.append(answered, f"{run}-{number}")
+    answers = cache.read().withColumn("from_cache", F.col("run") != run)
+    answers = answers.where(is_reusable | ~F.col("from_cache")).drop("model", "run")
+    return answers if was_empty else answers.join(prompts, "prompt", "left_semi")
 
 
 def answer_prompts(rows: DataFrame, model: ChatModel, cache: Table | None = None) -> DataFrame:
@@ -67,7 +80,7 @@ def answer_prompts(rows: DataFrame, model: ChatModel, cache: Table | None = None
 
     Each prompt is sent once. The answers are written before they are returned, so reading them
     twice neither pays twice nor changes them. A call that fails leaves its error in the row and
-    does not stop the job.
+    does not stop the job, unless the model is not set up to answer anything.
 
     With a `cache`, every call is recorded there under the model's name, a part at a time. Later
     runs reuse the recorded answers and try the recorded failures again.

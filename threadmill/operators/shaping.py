@@ -92,6 +92,11 @@ def row_digest(rows: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
+def sum_of_hashes(*values: Column | str) -> Column:
+    """An aggregate that stands for a group's rows, whatever their order."""
+    return F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))
+
+
 def local_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A small table from lists, which Spark can read without starting Python workers."""
     return spark.createDataFrame(pa.table(columns), StructType.fromDDL(schema))

@@ -1,4 +1,4 @@
-"""Bringing a stored wide table up to date while rewriting as little of it as possible."""
+"""Bringing a stored wide table up to date while reading and rewriting as little as possible."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from threadmill.functions.people import BOTS
 from threadmill.functions.times import utc
 from threadmill.operators.joins import lookup
-from threadmill.operators.shaping import row_digest
-from threadmill.plans.wide import wide_rows, wide_table
-from threadmill.scratch import materialize_and_measure
-from threadmill.sources.table import Table
+from threadmill.operators.shaping import row_digest, sum_of_hashes, union_by_name
+from threadmill.plans.wide import join_wide, wide_table
+from threadmill.records import current_comments, exclude_bots, user_records
+from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
+_COUNTS = ("n_before", "n_after", "n_added", "n_removed", "n_changed")
+
 
 def compare_wide_tables(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count each repo's added, removed and changed rows. Only keys and digests are shuffled."""
@@ -32,22 +34,74 @@ def compare_wide_tables(before: DataFrame, after: DataFrame) -> DataFrame:
             F.count_if(F.isnull("new")).alias("n_removed"),
             F.count_if(F.col("old") != F.col("new")).alias("n_changed"),
         )
-        .withColumn("rewritten", F.greatest("n_added", "n_removed", "n_changed") > 0)
     )
 
 
-def refresh(table: Table, wanted: DataFrame) -> DataFrame:
-    """Make the stored table equal to `wanted`, and return the comparison by repo.
+def input_stamps(tracker: Tracker, users: DataFrame) -> DataFrame:
+    """A `stamp` per repo that changes with its current records and with their authors' profiles.
 
-    The repos that differ are replaced in one step and the files of the others are not touched.
-    All repos are compared, because a changed profile or place can reach any of them.
+    It is made from keys, fetch times and logins, so no text is read.
     """
-    comparison = compare_wide_tables(table.read(), wanted)
-    report, n_stale = materialize_and_measure(comparison, F.count_if("rewritten"))
-    if n_stale:
+    issues = tracker.issues().select("repo", "issue_user_login", F.xxhash64("number", "fetched_at"))
+    comments = tracker.comments().select(
+        "repo", "comment_user_login", F.xxhash64("fetched_at", "comment_id")
+    )
+    versions = issues.union(comments).toDF("repo", "login", "version")
+    by_author = versions.groupBy("repo", "login").agg(sum_of_hashes("version").alias("versions"))
+    profiles = users.select("login", row_digest(users.drop("fetched_at")).alias("profile"))
+    return (
+        lookup(by_author, profiles, ["login"])
+        .groupBy("repo")
+        .agg(sum_of_hashes("versions", "profile").alias("stamp"))
+    )
+
+
+def _rebuild(tracker: Tracker, users: DataFrame, repos: Sequence[str]) -> DataFrame:
+    """The wide rows of some repos. Of other repos' comments only the versions are read."""
+    is_wanted, fetches = F.col("repo").isin(repos), tracker.comment_fetches()
+    rivals = fetches.where(~is_wanted).select("comment_id", "fetched_at", "repo")
+    comments = current_comments(union_by_name([fetches.where(is_wanted), rivals]))
+    return join_wide(tracker.issues().where(is_wanted), comments.where(is_wanted), users, bots=())
+
+
+def refresh(tracker: Tracker, warehouse: Warehouse, bots: Sequence[str] = BOTS) -> DataFrame:
+    """Make the stored wide table equal to a full rebuild, and return the comparison by repo.
+
+    Only the repos whose inputs changed since the last refresh are built and compared, and only
+    those that then differ are written. After another job has written the table, all are compared.
+    """
+    table, stamp_table = wide_table(warehouse), warehouse.table("issue_with_comments_stamps")
+    people = exclude_bots(tracker.profiles(), "login", bots)
+    users = materialize(user_records(people, tracker.read("gazetteer")))
+    stamps = materialize(input_stamps(tracker, users))
+    earlier = stamps.selectExpr("*", "0L AS n_after").limit(0)
+    if stamp_table.exists():
+        earlier = stamp_table.read().where(F.col("version") == F.lit(table.version()))
+    if table.exists() and earlier.isEmpty():
+        earlier = union_by_name([earlier, table.read().select("repo").distinct()])
+    unchanged = earlier.join(stamps, ["repo", "stamp"], "left_semi")
+    known = stamps.select("repo").union(earlier.select("repo"))
+    # These are folders of the table, whose names Spark holds in one place anyway.
+    suspects = [repo for (repo,) in known.subtract(unchanged.select("repo")).collect()]
+
+    wanted = _rebuild(tracker, users, suspects)
+    is_first = not table.exists()
+    wanted = table.replace(wanted) if is_first else materialize(wanted)
+    stored = wanted.limit(0) if is_first else table.read().where(F.col("repo").isin(suspects))
+    same = unchanged.selectExpr("repo", "n_after AS n_before", "n_after")
+    report, n_stale = materialize_and_measure(
+        union_by_name([compare_wide_tables(stored, wanted), same])
+        .fillna(0, _COUNTS)
+        .withColumn("rewritten", F.greatest("n_added", "n_removed", "n_changed") > 0),
+        F.count_if("rewritten"),
+    )
+    if n_stale and not is_first:
         stale = report.where("rewritten").select("repo")
-        table.replace_repos(lookup(wanted, stale, ["repo"], "left_semi"), stale)
-    return report
+        changed = lookup(wanted, stale, ["repo"], "left_semi")
+        table.replace_repos(changed.select(*wanted.columns), stale)
+    sized = stamps.join(report.select("repo", "n_after"), "repo", "left").fillna(0, "n_after")
+    stamp_table.replace(sized.withColumn("version", F.lit(table.version())))
+    return report.where("n_before + n_after > 0")
 
 
 def refresh_wide_table(
@@ -61,8 +115,7 @@ def refresh_wide_table(
 
     If there is no stored table, it is first built from what was fetched before `first_built_at`.
     """
-    table = wide_table(Warehouse(spark, out_dir))
-    if not table.exists():
-        earlier = Tracker(spark, data_dir, fetched_before=first_built_at)
-        table.replace(wide_rows(earlier, bots, geocode=True))
-    return refresh(table, wide_rows(Tracker(spark, data_dir), bots, geocode=True))
+    warehouse = Warehouse(spark, out_dir)
+    if not wide_table(warehouse).exists():
+        refresh(Tracker(spark, data_dir, fetched_before=first_built_at), warehouse, bots)
+    return refresh(Tracker(spark, data_dir), warehouse, bots)

@@ -27,7 +27,6 @@ from threadmill.plans.rollups import summarize_issues
 from threadmill.plans.wide import join_wide, wide_table
 from threadmill.schemas import ISSUE_KEY
 from threadmill.session import in_parallel
-from threadmill.sources.filesystem import fingerprint
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.text_index import discussed_issues, write_issue_text
@@ -80,14 +79,14 @@ class _Run:
         comments = self._of_crawled_repos(self.stored("comments"))
         rows = join_wide(issues, comments, self.stored("users"), self.bots)
         table = wide_table(self.warehouse)
-        written = table.replace_repos(rows, self.tracker.crawled_repos()).read()
+        written = table.replace_repos(rows, self.tracker.crawled_repos())
         return StageRows(comments, written, comments.join(written, "comment_id", "left_anti"))
 
     def summary(self) -> StageRows:
         wide = self._of_crawled_repos(wide_table(self.warehouse).read())
         table = self.warehouse.table("issue_summary")
         written = table.replace_repos(summarize_issues(wide), self.tracker.crawled_repos())
-        return StageRows(wide, written.read())
+        return StageRows(wide, written)
 
     def text_index(self) -> StageRows:
         issues = discussed_issues(self.stored("issues"), wide_table(self.warehouse).read())
@@ -135,9 +134,8 @@ def _basis(run: _Run, name: str) -> dict:
     unfinished = [need for need, receipt in receipts.items() if not receipt]
     if unfinished:
         raise ValueError(f"stage {name} needs these to finish first: {', '.join(unfinished)}")
-    paths = [tracker.path(table) for table in stage.tables]
     return {
-        "tables": {path: fingerprint(tracker.spark, path) for path in paths},
+        "tables": {table: tracker.fingerprint(table) for table in stage.tables},
         "needs": {need: receipt["id"] for need, receipt in receipts.items()},
         "repos": None if tracker.repos is None else sorted(tracker.repos),
         "bots": sorted(run.bots),

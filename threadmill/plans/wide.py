@@ -9,6 +9,7 @@ from threadmill.functions.people import BOTS, is_listed_bot
 from threadmill.operators.joins import lookup
 from threadmill.records import exclude_bots, user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
+from threadmill.scratch import materialize
 from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
@@ -48,11 +49,15 @@ COMMENT_COLUMNS = (
 WIDE_COLUMNS = (*ISSUE_COLUMNS, *COMMENT_COLUMNS, "repo", "comment_id")
 
 
+def _scope_of(users: DataFrame) -> list[str]:
+    """Users that have a `repo` count only in that repo."""
+    return ["repo"] if "repo" in users.columns else []
+
+
 def prefix_profile(users: DataFrame, role: str) -> DataFrame:
     """The login and profile columns, named for the `issue` or the `comment` author."""
-    return users.selectExpr(
-        *(f"{name} AS {role}_user_{name}" for name in ("login", *PROFILE_COLUMNS))
-    )
+    named = [f"{name} AS {role}_user_{name}" for name in ("login", *PROFILE_COLUMNS)]
+    return users.selectExpr(*_scope_of(users), *named)
 
 
 def join_authors(
@@ -60,7 +65,8 @@ def join_authors(
 ) -> DataFrame:
     """The issues or comments that are not by bots, each with its author's profile."""
     login = f"{role}_user_login"
-    return lookup(exclude_bots(posts, login, bots), prefix_profile(users, role), [login], how)
+    key = [*_scope_of(users), login]
+    return lookup(exclude_bots(posts, login, bots), prefix_profile(users, role), key, how)
 
 
 def join_comments_issues(comments: DataFrame, issues: DataFrame) -> DataFrame:
@@ -103,6 +109,20 @@ def wide_rows(tracker: Tracker, bots: Sequence[str] = BOTS, geocode: bool = Fals
     return join_wide(tracker.issues(), tracker.comments(), users, bots)
 
 
+def full_wide_rows(tracker: Tracker, bots: Sequence[str] = BOTS) -> DataFrame:
+    """The wide table, planned for a reader of all its columns.
+
+    The user table is built once. Only comment ids travel to the profiles and back, so a comment's
+    text is shuffled just twice: to its other versions, and to its issue.
+    """
+    users = materialize(user_records(tracker.profiles(), tracker.read("gazetteer")))
+    comments = tracker.comments()
+    logins = comments.select("comment_id", "comment_user_login")
+    authors = join_authors(logins, users, "comment", bots).drop("comment_user_login")
+    issues = join_authors(tracker.issues(), users, "issue", bots)
+    return join_comments_issues(comments.join(authors, "comment_id"), issues)
+
+
 def wide_table(warehouse: Warehouse) -> Table:
     """The stored wide table: Parquet, with a folder per repo."""
     return warehouse.table("issue_with_comments", partition_by=["repo"])
@@ -149,7 +169,7 @@ def issue_with_comments(
     """Build the wide table for some or all repos, and return the stored table as read back."""
     tracker = Tracker(spark, data_dir, repos)
     table = wide_table(Warehouse(spark, out_dir))
-    table.replace_repos(wide_rows(tracker, bots, geocode=True), tracker.read("issues"))
+    table.replace_repos(full_wide_rows(tracker, bots), tracker.read("issues"))
     return table.read()
 
 

@@ -25,34 +25,36 @@ _ACCOUNT_DETAILS_JSON = """
     html_url string, followers_url string, following_url string, gists_url string,
     starred_url string, subscriptions_url string, organizations_url string, repos_url string,
     events_url string, received_events_url string, type string, site_admin boolean"""
-_ACCOUNT_JSON = f"login string, {_ACCOUNT_DETAILS_JSON}"
-_LABEL_JSON = """
-    id bigint, node_id string, url string, name string, color string, `default` boolean,
-    description string"""
+_ACCOUNT_JSON = f"login variant, {_ACCOUNT_DETAILS_JSON}"
 _REACTIONS_JSON = """
     url string, total_count bigint, `+1` bigint, `-1` bigint, laugh bigint, hooray bigint,
     confused bigint, heart bigint, rocket bigint, eyes bigint"""
 
-# Times are declared as text and parsed afterwards, so that only ISO times count as times.
+# Spark reads any value into a string field, so a text that jobs rely on is declared as a variant
+# and kept only if it is a string. Times are declared as text and parsed afterwards, so that only
+# ISO times count as times. Labels are read one by one, so that an odd one cannot spoil the others.
+LABEL_JSON = """
+    id bigint, node_id string, url string, name variant, color string, `default` boolean,
+    description string"""
 ISSUE_JSON = f"""
-    id bigint, number bigint, title string, body string, user struct<{_ACCOUNT_JSON}>,
-    author_association string, labels array<struct<{_LABEL_JSON}>>, state string,
+    id bigint, number bigint, title variant, body variant, user struct<{_ACCOUNT_JSON}>,
+    author_association variant, labels array<variant>, state variant,
     state_reason string, locked boolean, active_lock_reason string, comments bigint,
     created_at string, updated_at string, closed_at string, closed_by struct<{_ACCOUNT_JSON}>,
-    assignee struct<{_ACCOUNT_JSON}>, assignees array<struct<{_ACCOUNT_JSON}>>,
-    milestone struct<number bigint, title string>, reactions struct<{_REACTIONS_JSON}>,
-    performed_via_github_app string, node_id string, url string, html_url string,
-    repository_url string, labels_url string, comments_url string, events_url string,
+    assignee struct<{_ACCOUNT_JSON}>,
+    assignees array<struct<login string, {_ACCOUNT_DETAILS_JSON}>>,
+    milestone struct<number bigint, title variant>, reactions struct<{_REACTIONS_JSON}>,
+    performed_via_github_app string, node_id string, url string, html_url variant,
+    repository_url string, labels_url string, comments_url variant, events_url string,
     timeline_url string"""
 COMMENT_JSON = f"""
-    id bigint, url string, html_url string, user struct<{_ACCOUNT_JSON}>,
-    author_association string, body string, created_at string, updated_at string,
+    id bigint, url string, html_url variant, user struct<{_ACCOUNT_JSON}>,
+    author_association variant, body variant, created_at string, updated_at string,
     reactions struct<{_REACTIONS_JSON}>"""
-# Spark reads any value into a string field, so a login that must be a string is read as a variant.
-PROFILE_JSON = f"""login variant, {_ACCOUNT_DETAILS_JSON},
-    name string, email string, company string, location string, followers bigint,
+PROFILE_JSON = f"""{_ACCOUNT_JSON},
+    name variant, email variant, company variant, location variant, followers bigint,
     hireable boolean, public_repos bigint"""
-LISTING_ENTRY_JSON = "number bigint, state string, title string, user struct<login string>"
+LISTING_ENTRY_JSON = "number bigint, state variant, title variant, user struct<login variant>"
 
 _AUTHOR = "struct<login string, id bigint, type string, site_admin boolean>"
 _COUNTERS = "struct<" + ", ".join(f"{name} bigint" for name in REACTIONS) + ">"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from threadmill.operators.shaping import quoted
-from threadmill.sources.table import EXACT_TIMES, FileFormat, Table
+from threadmill.sources.table import EXACT_TIMES, FileFormat
+from threadmill.sources.warehouse import Warehouse
 
 # Quoting as in RFC 4180. Spark's defaults escape with backslashes, trim spaces, end a record at
 # any line end, and lose a NUL that follows a quote.
@@ -31,17 +32,16 @@ def _nested_fields(schema: StructType) -> list[StructField]:
     return [each for each in schema if not isinstance(each.dataType, AtomicType)]
 
 
-def write_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at `path`, and return the folder that holds its files.
+def write_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> str:
+    """Replace the export of this name, and return the folder that holds its files.
 
     Lists and structs are written as JSON. There is one file per partition, named in their order.
     """
     as_text = {
         each.name: F.to_json(quoted(each.name), EXACT_TIMES) for each in _nested_fields(rows.schema)
     }
-    table = Table(rows.sparkSession, path, CSV)
-    table.replace(rows.withColumns(as_text))
-    return table.folders()[0]
+    warehouse.table(name, CSV).replace(rows.withColumns(as_text))
+    return warehouse.path(name)
 
 
 def scan_csv(spark: SparkSession, files: str | Sequence[str], schema: StructType) -> DataFrame:

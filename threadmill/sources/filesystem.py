@@ -1,16 +1,16 @@
 """Small files on whatever file system Spark writes to. Nothing here deletes or overwrites."""
 
 import json
-import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from threadmill.session import setting
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
 
 
 def locate(spark: SparkSession, path: str):
@@ -25,38 +25,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file rather than a folder."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).isFile()
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a pattern."""
+    system, location = locate(spark, pattern)
+    found = system.globStatus(location)
+    return (status.getPath().getName() for status in (() if found is None else found))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark listed for a scan, without passing through Python."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = as_sequence(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, bytes and modification time of a path: enough to notice a new delivery."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return [content.getFileCount(), content.getLength(), modified]
+def path_and_time(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """A file's path without URI escapes, and its modification time in milliseconds."""
+    system, location = locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return location.toString(), system.getFileStatus(location).getModificationTime()
 
 
-@contextmanager
-def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+def move_into(spark: SparkSession, finished: str, folder: str) -> None:
+    """Make a folder that was just written appear inside another, all at once."""
+    system, source = locate(spark, finished)
+    _, target = locate(spark, f"{folder}/{source.getName()}")
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {finished} into {folder}")
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many folders with one task per core, not one task per folder."""
-    with _LISTING_LOCK:
-        earlier = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_TASKS, earlier)
+    return setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
 
 
 @dataclass(frozen=True)

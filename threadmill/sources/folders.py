@@ -1,60 +1,104 @@
 """Folders of saved responses, read into the same shape as the crawler's tables.
 
-Spark's file listing leaves out files of zero bytes, so these count as never saved.
+Every file is one row, with its whole text as `payload`. The text is not parsed here, so a broken
+file can be set aside with its content. Only folders are matched by pattern, so brackets in a file
+name mean nothing special. As everywhere in Spark, names that start with `_` or `.` are hidden.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.functions.json_text import opens_object, parse_json
 from threadmill.functions.keys import number_from_file_name
+from threadmill.operators.shaping import local_table
+from threadmill.sources import filesystem
 
 # Stands for the status of a failed response whose saved body does not state one.
 UNKNOWN_FAILURE = 0
 
-_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# In the flat layout, the files of the repo OWNER/NAME lie in OWNER/NAME_issues and so on.
+FLAT_SUFFIXES = {"issue_files": "_issues", "comment_files": "_comments", "profile_files": "_users"}
 
-Reader = DataFrameReader | DataStreamReader
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add to a scan when each row's file was `modified_at`, and a `file_id` for that version."""
+    return rows.selectExpr(
+        "*",
+        "_metadata.file_modification_time AS modified_at",
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        " AS file_id",
+    )
 
 
-def _path_piece(from_end: int) -> Column:
+def path_piece(from_end: int) -> Column:
+    """A piece of the column `path`: 1 is the file's name, 2 its folder's, and so on."""
     return F.split_part("path", F.lit("/"), F.lit(-from_end))
 
 
-def _scan(reader: Reader, path: str, depth: int) -> DataFrame:
-    """The JSON files that lie `depth` folders down; the first two folders name the repo."""
-    files = reader.format("binaryFile").schema(_FILE).option("pathGlobFilter", "*.json")
-    return files.load(path + "/*" * depth).select(
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Rows for the files of zero bytes, which Spark lists but leaves out of every scan."""
+    spark = files.sparkSession
+    place = F.regexp_replace("uri", "^[^/]*/+", "").alias("place")
+    scanned = files.selectExpr("_metadata.file_path AS uri").select(place)
+    listed = filesystem.listed_files(files).select("uri", place)
+    skipped = listed.join(scanned, "place", "left_anti")
+    found = dict(filesystem.path_and_time(spark, row.uri) for row in skipped.toLocalIterator())
+    times = local_table(spark, "path string, ms long", path=list(found), ms=list(found.values()))
+    return times.selectExpr(
         "path",
-        F.xxhash64("path", "modificationTime").alias("fetch_id"),
-        F.concat_ws("/", _path_piece(depth + 1), _path_piece(depth)).alias("repo"),
-        _path_piece(1).alias("file_name"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("payload"),
+        "'' AS payload",
+        "timestamp_millis(ms) AS modified_at",
+        "xxhash64(path, ms) AS file_id",
+    )
+
+
+def _scan(spark: SparkSession, folders: str, repo: Column) -> DataFrame:
+    """The files in the folders that match a pattern."""
+    paths = [folders] if any(filesystem.matching_names(spark, folders)) else []
+    with filesystem.listing_in_one_wave(spark):
+        files = spark.read.format("binaryFile").load(paths)
+    payload = F.col("content").cast("string").alias("payload")
+    filled = with_origin(files).select("path", payload, "modified_at", "file_id")
+    return filled.unionByName(_empty_files(files)).withColumns(
+        {
+            "fetch_id": F.col("file_id"),
+            "repo": repo,
+            "file_name": path_piece(1),
+            "fetched_at": F.col("modified_at"),
+        }
     )
 
 
-def scan_landed_files(reader: Reader, path: str) -> DataFrame:
-    """One row per file `OWNER/NAME/FILE.json`, with its whole text as `payload`.
+def scan_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file `OWNER/NAME/FILE`."""
+    return _scan(spark, f"{path}/*/*", F.concat_ws("/", path_piece(3), path_piece(2)))
 
-    The text is not parsed here, so a broken file can be set aside with its content. Only
-    folders are matched by pattern, so brackets in a file name mean nothing special.
+
+def scan_flat_files(
+    spark: SparkSession, path: str, table: str, owner: str | None = None
+) -> DataFrame:
+    """One row per file of a table in the flat layout, such as `OWNER/NAME_issues/FILE`.
+
+    With an `owner`, `path` is that owner's directory, whatever it is called.
     """
-    return _scan(reader, path, depth=2).drop("path")
+    suffix = FLAT_SUFFIXES[table]
+    name = F.left(path_piece(2), F.length(path_piece(2)) - len(suffix))
+    repo = F.concat_ws("/", F.lit(owner) if owner else path_piece(3), name)
+    return _scan(spark, f"{path}/{'' if owner else '*/'}*{suffix}", repo)
 
 
-def scan_listing_files(reader: Reader, path: str) -> DataFrame:
-    """One row per file `OWNER/NAME/crawl_ID/page_N.json`. An error body counts as a failure."""
+def scan_listing_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file `OWNER/NAME/crawl_ID/page_N.json`.
+
+    An error body counts as a failure. A misnamed file has a null `crawl_id` or `page`.
+    """
     error = parse_json(F.when(opens_object("payload"), F.col("payload")), "map<string, string>")
     failure = F.coalesce(error["status"].try_cast("int"), F.lit(UNKNOWN_FAILURE))
-    pages = _scan(reader, path, depth=3).select(
-        "fetch_id",
-        F.substring_index(_path_piece(2), "_", -1).try_cast("bigint").alias("crawl_id"),
-        "repo",
-        number_from_file_name("file_name").try_cast("int").alias("page"),
-        "fetched_at",
-        F.when(error["message"].isNotNull(), failure).otherwise(200).alias("http_status"),
-        "payload",
+    files = _scan(spark, f"{path}/*/*/*", F.concat_ws("/", path_piece(4), path_piece(3)))
+    return files.withColumns(
+        {
+            "crawl_id": F.substring_index(path_piece(2), "_", -1).try_cast("bigint"),
+            "page": number_from_file_name("file_name").try_cast("int"),
+            "http_status": F.when(error["message"].isNotNull(), failure).otherwise(200),
+        }
     )
-    return pages.dropna(subset=["crawl_id", "page"])

@@ -1,34 +1,21 @@
-"""Output tables that can be replaced or merged into without ever being half written.
+"""Outputs that are plain folders of Parquet, JSON or CSV files, which any reader can open.
 
-Every change is an ordinary Spark write to a new folder, and counts only once the table's journal
-names that folder:
-
-    TABLE/rows/commit=N/       the rows that a change added
-    TABLE/replaced/commit=N/   the keys whose earlier rows it withdrew
-    TABLE/journal/             which of these folders make up the table now
-
-So a job that stops midway leaves the earlier table readable, a change writes only what changed,
-and a DataFrame read before a change keeps showing the table as it was. No file is ever deleted.
-A table takes one writer at a time.
+They are written with Spark's own overwrite. Beside each lies `NAME.notes`, which records its
+columns once a write has finished, so a half-written table is never taken for a whole one and an
+empty one keeps its schema. A table takes one writer at a time.
 """
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from threadmill.operators.ranking import newest
-from threadmill.sources.filesystem import Journal, listing_in_one_wave, size_in_bytes
+from pyspark.sql.types import StructType
 
-_COMMIT = "commit"
-_SMALL_BYTES = 2**28
-
-Keys = DataFrame | Sequence[str]
+from threadmill.operators.joins import lookup
+from threadmill.sources.filesystem import Journal, listing_in_one_wave
 
 
 @dataclass(frozen=True)
@@ -39,220 +26,104 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+        """A writer that gives a small partition one file and spreads a large one over tasks."""
+        rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+        return rows.write.format(self.name).options(**self.options).partitionBy(*partition_by)
+
+    def load(
+        self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str
+    ) -> DataFrame:
+        """The rows of some folders, with exactly the columns of the schema."""
+        reader = spark.read.format(self.name).schema(schema)
+        with listing_in_one_wave(spark):
+            rows = reader.options(**self.options, **self.read_options, **options).load(list(paths))
+        return rows.to(schema)
+
 
 # Spark's text formats keep only milliseconds unless told otherwise.
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json", EXACT_TIMES)
 
 
-@dataclass(frozen=True)
-class _State:
-    """One journal note: everything needed to read the table at that moment."""
-
-    version: int = 0
-    schema: dict | None = None
-    rows: Sequence[str] = ()
-    sizes: Sequence[int] = ()
-    replaced: Sequence[str] = ()
-    keys: Sequence[str] = ()
-    batch: int | None = None
-    batch_commit: str | None = None
-
-    def is_outgrown(self) -> bool:
-        """Whether so much was merged in that most of what a read scans may be withdrawn."""
-        return bool(self.replaced) and sum(self.sizes[1:]) > max(self.sizes[0], _SMALL_BYTES)
-
-    def next_commit(self) -> str:
-        """A name that sorts after all finished commits and that no stopped attempt has used."""
-        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-
-
-@dataclass(frozen=True)
-class Written:
-    """The outcome of a write. `read` gives the rows that it added, as they are stored."""
-
-    read: Callable[[], DataFrame]
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table, optionally divided into folders by text columns that are never null.
 
-    Reads skip over withdrawn rows, so the table compacts itself once its changes outweigh what
-    it started with, or after `max_commits` of them.
-
-    Streams pass their `batch` id. If the table already took that batch, the write is skipped
-    and the outcome of the first one is returned, which makes a replayed batch harmless.
+    Every write returns the rows that it wrote, as they are stored.
     """
 
     spark: SparkSession
     path: str
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
-    max_commits: int = 100
+
+    def version(self) -> str | None:
+        """A name that changes with every write; None unless the last one has finished."""
+        return (self._notes.last() or {}).get("version")
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._state().version > 0
+        """Whether the table has been written to its end."""
+        return self.version() is not None
 
     def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        state = self._finished_state()
-        schema = StructType.fromJson(state.schema)
-        rows = self._scan("rows", state.rows, schema, self.file_format)
-        if state.replaced:
-            key_schema = StructType([schema[key] for key in state.keys])
-            gone = self._scan("replaced", state.replaced, key_schema, PARQUET)
-            same_key = [rows[key].eqNullSafe(gone[key]) for key in state.keys]
-            rows = rows.join(gone, [*same_key, gone[_COMMIT] > rows[_COMMIT]], "left_anti")
-        return rows.to(schema)
-
-    def history(self) -> DataFrame:
-        """Every row written since the last `replace`, including those withdrawn since."""
-        state = self._finished_state()
-        return self._rows_of(state.rows, state)
-
-    def folders(self) -> list[str]:
-        """The folders of the table's rows. Commits older than the first can be expired."""
-        return [self._folder("rows", commit) for commit in self._state().rows]
+        """The table's rows."""
+        note = self._notes.last()
+        if not note:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        rows = self.file_format.load(self.spark, [self.path], StructType.fromJson(note["schema"]))
+        # Spark reads the folder of an empty text back as null.
+        return rows.fillna("", note["partition_by"]) if note["partition_by"] else rows
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
-        emptied = dataclasses.replace(self._state(), rows=(), sizes=(), replaced=(), keys=())
-        return self._commit(emptied, rows, None, None)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> Written:
-        """Add rows and keep all that are there."""
-        return self._commit(self._state(), rows, None, batch)
-
-    def merge(self, rows: DataFrame, replacing: Keys, batch: int | None = None) -> Written:
-        """Add rows in place of the stored ones that have certain keys.
-
-        `replacing` is a DataFrame that lists those keys, or the names of the key columns if the
-        new rows bring exactly the keys that are to go.
-        """
-        return self._commit(self._state(), rows, replacing, batch)
-
-    def replace_repos(self, rows: DataFrame, repos: DataFrame) -> Written:
-        """Replace the rows of each listed `repo` and leave the others.
-
-        A listed repo without new rows is removed. If no other is left, the table starts afresh.
-        """
-        repos = repos.select("repo").distinct()
-        if self.exists() and not self.read().join(repos, "repo", "left_anti").isEmpty():
-            return self.merge(rows, repos)
-        return self.replace(rows)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str] = (),
-        batch: int | None = None,
-    ) -> Written:
-        """Keep for each key the row that is greatest by `order`, whichever arrived first.
-
-        On a tie the stored row stays, so without an order only unseen keys are added. Only the
-        winners are written, and only the keys and order of the stored rows are read.
-        """
-        rank = F.struct(*order) if order else F.lit(0)
-        winners = newest(rows, keys, order or keys)
         if self.exists():
-            stored = self.read().select(F.struct(*keys).alias("_key"), rank.alias("_rank"))
-            offered = rows.select(F.struct(*keys).alias("_key")).distinct()
-            rivals = stored.join(offered, "_key", "left_semi")
-            beaten = (F.struct(*keys) == F.col("_key")) & (rank <= F.col("_rank"))
-            winners = winners.join(rivals, beaten, "left_anti")
-        return self._commit(self._state(), winners, keys if order else None, batch)
-
-    def delete(self, keys: DataFrame) -> None:
-        """Withdraw the rows that have these keys."""
-        state = self._finished_state()
-        after = self._withdraw(state, keys, state.next_commit())
-        self._journal.add(dataclasses.asdict(dataclasses.replace(after, version=state.version + 1)))
+            self._notes.add({})
+        writer = self.file_format.writer(rows, self.partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").save(self.path)
+        self._finish(rows, self.partition_by)
+        return self.read()
 
-    def compact(self) -> None:
-        """Rewrite the table into one folder, so that reading it is a plain scan again."""
-        self.replace(self.read())
+    def replace_repos(self, rows: DataFrame, repos: DataFrame) -> DataFrame:
+        """Replace the folder of each listed `repo`, and leave the files of the others untouched.
 
-    def _commit(
-        self, state: _State, rows: DataFrame, replacing: Keys | None, batch: int | None
-    ) -> Written:
-        if batch is not None and batch == state.batch:
-            return Written(lambda: self._rows_of([state.batch_commit], state))
-        if len(state.rows) >= self.max_commits or state.is_outgrown():
-            self.compact()
-            state = self._state()
-        if state.rows:
-            rows = self._conform(rows, StructType.fromJson(state.schema))
-        commit = state.next_commit()
-        if self.partition_by:
-            # A small partition gets one file, and a large one is spread over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.partitionBy(*self.partition_by).save(self._folder("rows", commit))
-        after = dataclasses.replace(
-            state,
-            version=state.version + 1,
-            schema=rows.schema.toNullable().jsonValue(),
-            rows=[*state.rows, commit],
-            sizes=[*state.sizes, size_in_bytes(self.spark, self._folder("rows", commit))],
-        )
-        written = Written(lambda: self._rows_of([commit], after))
-        if replacing is not None and state.rows:
-            if not isinstance(replacing, DataFrame):
-                replacing = written.read().select(*replacing)
-            after = self._withdraw(after, replacing.distinct(), commit)
-        if batch is not None:
-            after = dataclasses.replace(after, batch=batch, batch_commit=commit)
-        self._journal.add(dataclasses.asdict(after))
-        return written
-
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in schema}:
-            raise ValueError(
-                f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
-            )
-        return rows.to(schema)
-
-    def _withdraw(self, state: _State, keys: DataFrame, commit: str) -> _State:
-        if state.keys and set(state.keys) != set(keys.columns):
-            raise ValueError(f"{self.path} is merged by {state.keys}, not by {keys.columns}")
-        keys.write.parquet(self._folder("replaced", commit))
-        return dataclasses.replace(state, replaced=[*state.replaced, commit], keys=keys.columns)
-
-    def _rows_of(self, commits: Sequence[str], state: _State) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        return self._scan("rows", commits, schema, self.file_format).to(schema)
-
-    def _scan(
-        self, part: str, commits: Sequence[str], schema: StructType, file_format: FileFormat
-    ) -> DataFrame:
-        reader = (
-            self.spark.read.format(file_format.name)
-            .schema(StructType([*schema, StructField(_COMMIT, StringType())]))
-            .options(**file_format.options, **file_format.read_options)
-            .option("basePath", f"{self.path}/{part}")
+        A listed repo without new rows is emptied. Spark swaps the folders in only when all rows
+        are written, so a job that fails before that leaves the table as it was.
+        """
+        if not self.exists():
+            return dataclasses.replace(self, partition_by=["repo"]).replace(rows)
+        listed = repos.select("repo").distinct()
+        # These are names of folders, which Spark holds in one place anyway.
+        unfilled = [repo for (repo,) in listed.subtract(rows.select("repo").distinct()).collect()]
+        writer = self.file_format.writer(rows, ["repo"]).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        emptied = self.read().select("repo").where(F.col("repo").isin(unfilled)).distinct()
+        for (repo,) in emptied.collect():
+            self._overwrite_with_nothing(repo, rows.schema)
+        self._finish(rows, ["repo"])
+        return lookup(self.read(), listed, ["repo"], "left_semi").to(rows.schema.toNullable())
+
+    def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
+        """Add a batch of rows as a folder. Adding the same batch again replaces it."""
+        folder = f"{self.path}/batch={batch}"
+        self.file_format.writer(rows).mode("overwrite").save(folder)
+        self._finish(rows, ())
+        return self.file_format.load(self.spark, [folder], rows.schema.toNullable())
+
+    def _overwrite_with_nothing(self, repo: str, schema: StructType) -> None:
+        table = self.spark.read.format(self.file_format.name).schema(schema).load(self.path)
+        self.spark.sql(
+            "INSERT OVERWRITE {table} PARTITION (repo = {repo}) SELECT * EXCEPT (repo) FROM {none}",
+            table=table,
+            repo=repo,
+            none=self.spark.createDataFrame([], table.schema).limit(0),
         )
-        with listing_in_one_wave(self.spark) if self.partition_by else nullcontext():
-            rows = reader.load([self._folder(part, commit) for commit in commits])
-        # Spark reads the folder of an empty text back as null.
-        divided_by = [name for name in self.partition_by if name in schema.names]
-        return rows.fillna("", divided_by) if divided_by else rows
 
-    def _folder(self, part: str, commit: str) -> str:
-        return f"{self.path}/{part}/{_COMMIT}={commit}"
+    def _finish(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        layout = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
+        self._notes.add({"version": uuid.uuid4().hex, **layout})
 
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/journal")
-
-    def _state(self) -> _State:
-        return _State(**(self._journal.last() or {}))
-
-    def _finished_state(self) -> _State:
-        state = self._state()
-        if not state.version:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return state
+    def _notes(self) -> Journal:
+        return Journal(self.spark, f"{self.path}.notes")

@@ -6,25 +6,33 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill import records
+from threadmill.operators.shaping import sum_of_hashes
 from threadmill.schemas import ISSUE_KEY, TABLES
 from threadmill.sources import filesystem
-from threadmill.sources.folders import Reader, scan_landed_files, scan_listing_files
+from threadmill.sources.folders import (
+    FLAT_SUFFIXES,
+    scan_flat_files,
+    scan_landed_files,
+    scan_listing_files,
+    with_origin,
+)
 
 _FOLDER_SCANS = {
     "listing_pages": scan_listing_files,
-    "issue_files": scan_landed_files,
-    "comment_files": scan_landed_files,
-    "profile_files": scan_landed_files,
+    **dict.fromkeys(FLAT_SUFFIXES, scan_landed_files),
 }
+_IS_MISNAMED = "crawl_id IS NULL OR page IS NULL"
 
 
 @dataclass(frozen=True)
 class Tracker:
     """A data folder, optionally narrowed to some repos or to what had been fetched by some time.
 
-    Each table is `NAME.parquet`. Saved responses can instead lie as JSON files in a folder `NAME`.
+    Each table is `NAME.parquet`. Saved responses can instead lie as JSON files in a folder `NAME`,
+    or in flat folders such as `OWNER/NAME_issues`.
     """
 
     spark: SparkSession
@@ -32,20 +40,41 @@ class Tracker:
     repos: Sequence[str] | None = None
     fetched_before: datetime | None = None
 
-    def path(self, name: str) -> str:
-        """Where the table of this name lies."""
+    def read(self, name: str) -> DataFrame:
+        """A table as it was collected, with its declared schema."""
+        return self._narrow(name, self._scan_files(name) or self._scan_parquet(name))
+
+    def read_with_origin(self, name: str) -> DataFrame:
+        """Like `read`, with the `modified_at` and `file_id` of the file that holds each row."""
+        rows = self._scan_files(name) or with_origin(self._scan_parquet(name))
+        return self._narrow(name, rows, "modified_at", "file_id")
+
+    def fingerprint(self, name: str) -> str:
+        """A value that changes when a file of the table is added, removed or written again."""
+        files = self.read_with_origin(name).select("file_id").distinct()
+        return str(files.agg(sum_of_hashes("file_id")).first()[0])
+
+    def misnamed_listings(self) -> DataFrame | None:
+        """The listing files whose path names no crawl or page; None unless listings are files."""
+        files = self._scan_files("listing_pages")
+        return files and files.where(_IS_MISNAMED).select("repo", "path", "fetched_at", "payload")
+
+    def _scan_parquet(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+
+    def _scan_files(self, name: str) -> DataFrame | None:
         folder = f"{self.data_dir}/{name}"
         if name in _FOLDER_SCANS and filesystem.exists(self.spark, folder):
-            return folder
-        return f"{folder}.parquet"
-
-    def read(self, name: str, reader: Reader | None = None) -> DataFrame:
-        """A table as it was collected, with its declared schema; a stream if the reader is one."""
-        path, reader = self.path(name), reader or self.spark.read
-        if path.endswith(".parquet"):
-            rows = reader.schema(TABLES[name]).parquet(path)
-        else:
-            rows = _FOLDER_SCANS[name](reader, path)
+            return _FOLDER_SCANS[name](self.spark, folder)
+        if name in FLAT_SUFFIXES and not filesystem.exists(self.spark, f"{folder}.parquet"):
+            if any(filesystem.matching_names(self.spark, f"{self.data_dir}/*/*_issues")):
+                return scan_flat_files(self.spark, self.data_dir, name)
+        return None
+
+    def _narrow(self, name: str, rows: DataFrame, *also: str) -> DataFrame:
+        rows = rows.select(*StructType.fromDDL(TABLES[name]).names, *also)
+        if name == "listing_pages":
+            rows = rows.where(f"NOT ({_IS_MISNAMED})")
         if self.fetched_before and "fetched_at" in rows.columns:
             rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
         # A profile describes the same person whichever repo's crawl saved it.

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from threadmill.scratch import scratch_path
 from threadmill.sources.filesystem import Journal
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.table import PARQUET, FileFormat, Table
 
 _LOG = logging.getLogger(__name__)
@@ -29,6 +30,12 @@ class Warehouse:
         """The table of this name, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), file_format, partition_by)
 
+    def keyed_table(
+        self, name: str, keys: Sequence[str], file_format: FileFormat = PARQUET
+    ) -> KeyedTable:
+        """The table of this name that is merged into by these keys."""
+        return KeyedTable(self.spark, self.path(name), keys, file_format)
+
     def journal(self, name: str) -> Journal:
         """A place for small notes."""
         return Journal(self.spark, self.path(name))

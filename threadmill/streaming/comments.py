@@ -1,7 +1,8 @@
 """Keeping the wide table and per-thread figures current while comments arrive.
 
-Each job first records the batch in a table of what it has seen. That write returns only the rows
-that are news, and returns the same rows if the batch is replayed; the result is updated from them.
+Each job keeps a table of what it has seen, and updates its result from the rows that are news to
+that table. It records them there last, so a batch that is replayed after a stop finds the same news
+again, or none.
 """
 
 from collections.abc import Sequence
@@ -17,28 +18,29 @@ from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import union_by_name
 from threadmill.operators.timelines import merge_spans, slot_spans
 from threadmill.plans.wide import join_authors, join_comments_issues
-from threadmill.records import current_comments, exclude_bots, stored_comments, user_records
+from threadmill.records import exclude_bots, stored_comments, user_records
 from threadmill.schemas import ISSUE_KEY
 from threadmill.scratch import materialize
-from threadmill.sources.table import Table
+from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.warehouse import Warehouse
 from threadmill.streaming.runner import StreamJob
 
 
 def widen_comment_batch(
     comments: DataFrame,
-    batch: int,
-    versions: Table,
-    wide: Table,
-    authored_issues: DataFrame,
+    _batch: int,
+    versions: KeyedTable,
+    wide: KeyedTable,
+    authored_issues: KeyedTable,
     users: DataFrame,
     bots: Sequence[str],
 ) -> None:
     """Replace the wide rows of the comments that the batch brings a newer version of."""
-    fetches = comments.select("comment_id", "fetched_at")
-    newer = versions.upsert(fetches, ["comment_id"], ["fetched_at"], batch).read()
-    current = current_comments(comments).join(newer, "comment_id", "left_semi")
-    rows = join_comments_issues(join_authors(current, users, "comment", bots), authored_issues)
-    wide.merge(rows, newer.select("comment_id"), batch)
+    newer = versions.newer(comments, ["fetched_at"])
+    issues = authored_issues.read_near(newer)
+    rows = join_comments_issues(join_authors(newer, users, "comment", bots), issues)
+    wide.merge(rows, newer.select("comment_id"))
+    versions.merge(newer.select("comment_id", "fetched_at"), newer.select("comment_id"))
 
 
 def stream_wide_table(
@@ -47,12 +49,14 @@ def stream_wide_table(
     """Enrich arriving comments with their issue and both profiles, as these were at the start."""
     job = StreamJob(spark, data_dir, out_dir, "wide_table")
     users = materialize(user_records(job.tracker.profiles(), job.tracker.read("gazetteer")))
-    wide = job.table("issue_with_comments")
+    issues = Warehouse(spark).keyed_table("authored_issues", ISSUE_KEY)
+    issues.replace(join_authors(job.tracker.issues(), users, "issue", bots))
+    wide = job.keyed_table("issue_with_comments", ["comment_id"])
     handle = partial(
         widen_comment_batch,
-        versions=job.table("versions"),
+        versions=job.keyed_table("versions", ["comment_id"]),
         wide=wide,
-        authored_issues=materialize(join_authors(job.tracker.issues(), users, "issue", bots)),
+        authored_issues=issues,
         users=users,
         bots=bots,
     )
@@ -61,15 +65,23 @@ def stream_wide_table(
 
 
 def total_comment_batch(
-    comments: DataFrame, batch: int, current: Table, totals: Table, bots: Sequence[str]
+    comments: DataFrame,
+    _batch: int,
+    by_id: KeyedTable,
+    by_thread: KeyedTable,
+    totals: KeyedTable,
+    bots: Sequence[str],
 ) -> None:
     """Count again the threads that the batch's newer versions enter or leave."""
-    newer = current.upsert(comments, ["comment_id"], ["fetched_at"], batch).read()
-    versions = lookup(current.history(), newer, ["comment_id"], "left_semi")
-    touched = materialize(versions.select(*ISSUE_KEY).distinct())
-    counted = exclude_bots(current.read(), "comment_user_login", bots)
+    newer = by_id.newer(comments, ["fetched_at"])
+    places = newer.select(*ISSUE_KEY, "comment_id", "fetched_at")
+    stored = by_id.read_near(newer) if by_id.exists() else places.limit(0)
+    vacated = stored.join(newer, "comment_id", "left_semi")
+    moved = materialize(places.unionByName(vacated).drop("fetched_at"))
+    by_thread.merge(exclude_bots(newer, "comment_user_login", bots), moved)
+    touched = moved.select(*ISSUE_KEY).distinct()
     changed = (
-        lookup(counted, touched, ISSUE_KEY, "left_semi")
+        lookup(by_thread.read_near(moved), touched, ISSUE_KEY, "left_semi")
         .groupBy(*ISSUE_KEY)
         .agg(
             F.count("*").alias("n_comments"),
@@ -78,7 +90,8 @@ def total_comment_batch(
             F.max("comment_created_at").alias("last_comment_at"),
         )
     )
-    totals.merge(changed, touched, batch)
+    totals.merge(changed, moved.select(*ISSUE_KEY))
+    by_id.merge(places, moved.select("comment_id"))
 
 
 def stream_thread_totals(
@@ -94,8 +107,14 @@ def stream_thread_totals(
         "comment_reactions_total_count",
         "comment_created_at",
     )
-    totals = job.table("totals")
-    handle = partial(total_comment_batch, current=job.table("comments"), totals=totals, bots=bots)
+    totals = job.keyed_table("totals", ISSUE_KEY)
+    handle = partial(
+        total_comment_batch,
+        by_id=job.keyed_table("places", ["comment_id"]),
+        by_thread=job.keyed_table("comments", ISSUE_KEY),
+        totals=totals,
+        bots=bots,
+    )
     job.catch_up(comments, handle)
     return totals.read()
 
@@ -122,16 +141,18 @@ def quick_replies(issues: DataFrame, comments: DataFrame, within_seconds: int) -
 
 
 def match_reply_batch(
-    posts: DataFrame, batch: int, seen: Table, matches: Table, within_seconds: int
+    posts: DataFrame, _batch: int, seen: KeyedTable, matches: KeyedTable, within_seconds: int
 ) -> None:
     """Match the batch's new issues with all comments so far, and its new comments likewise."""
-    new, so_far = seen.upsert(posts, posts.columns, batch=batch).read(), seen.read()
+    new = materialize(seen.newer(posts, also_by=["comment_id", "created_at"]))
+    so_far = new.unionByName(seen.read_near(new)) if seen.exists() else new
     is_issue = F.isnull("comment_id")
     found = union_by_name(
         quick_replies(issues.where(is_issue), comments.where(~is_issue), within_seconds)
         for issues, comments in ((new, so_far), (so_far, new))
     )
-    matches.upsert(found, [*ISSUE_KEY, "comment_id"], [-F.col("delay_seconds")], batch)
+    matches.upsert(found, [-F.col("delay_seconds")])
+    seen.append(new)
 
 
 def _comment_events(job: StreamJob) -> DataFrame:
@@ -147,24 +168,24 @@ def stream_quick_replies(
     job = StreamJob(spark, data_dir, out_dir, "quick_replies")
     issues = job.stream("issues", without=["body"]).select(*ISSUE_KEY, "created_at")
     posts = union_by_name([_comment_events(job), issues])
-    matches = job.table("matches")
-    handle = partial(
-        match_reply_batch, seen=job.table("posts"), matches=matches, within_seconds=within_seconds
-    )
+    seen = job.keyed_table("posts", ISSUE_KEY)
+    matches = job.keyed_table("matches", [*ISSUE_KEY, "comment_id"])
+    handle = partial(match_reply_batch, seen=seen, matches=matches, within_seconds=within_seconds)
     job.catch_up(posts, handle)
     return matches.read()
 
 
 def sessionize_batch(
-    events: DataFrame, batch: int, seen: Table, sessions: Table, gap_seconds: int
+    events: DataFrame, batch: int, seen: KeyedTable, sessions: KeyedTable, gap_seconds: int
 ) -> None:
     """Merge the batch's new events with the stored sessions of their threads."""
-    new = seen.upsert(events, events.columns, batch=batch).read()
+    new = materialize(seen.newer(events, also_by=["comment_id", "created_at"]))
     touched = new.select(*ISSUE_KEY).distinct()
     spans = slot_spans(new, ISSUE_KEY, "created_at", gap_seconds)
     if sessions.exists():
-        spans = spans.unionByName(sessions.read().join(touched, ISSUE_KEY, "left_semi"))
+        spans = spans.unionByName(sessions.read_near(new).join(touched, ISSUE_KEY, "left_semi"))
     sessions.merge(merge_spans(spans, ISSUE_KEY, gap_seconds), touched, batch)
+    seen.append(new)
 
 
 def stream_discussion_bursts(
@@ -179,10 +200,8 @@ def stream_discussion_bursts(
     Short sessions are stored too, because a late comment can join two of them into a burst.
     """
     job = StreamJob(spark, data_dir, out_dir, "discussion_bursts")
-    sessions = job.table("sessions")
-    handle = partial(
-        sessionize_batch, seen=job.table("events"), sessions=sessions, gap_seconds=gap_seconds
-    )
+    seen, sessions = (job.keyed_table(name, ISSUE_KEY) for name in ("events", "sessions"))
+    handle = partial(sessionize_batch, seen=seen, sessions=sessions, gap_seconds=gap_seconds)
     job.catch_up(_comment_events(job), handle)
     bursts = sessions.read().where(F.col("n_events") >= min_comments)
     return bursts.withColumnRenamed("n_events", "n_comments")

@@ -11,11 +11,12 @@ from threadmill.ingest.payloads import LANDED_TABLES, inspect_payloads, split_er
 from threadmill.operators.shaping import union_by_name
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
 from threadmill.session import in_parallel
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.table import Table
 from threadmill.streaming.runner import StreamJob
 
 
-def ingest_issue_batch(files: DataFrame, batch: int, issues: Table, quarantine: Table) -> None:
+def ingest_issue_batch(files: DataFrame, batch: int, issues: KeyedTable, quarantine: Table) -> None:
     """Upsert a batch's good issue documents and set the others aside."""
     good, rejected = split_error_payloads(parse_issues(files))
     records = good.selectExpr(
@@ -30,7 +31,7 @@ def ingest_issue_batch(files: DataFrame, batch: int, issues: Table, quarantine:
         "issue_updated_at AS updated_at",
     )
     in_parallel(
-        lambda: issues.upsert(records, ISSUE_KEY, FETCH_ORDER, batch),
+        lambda: issues.upsert(records, FETCH_ORDER),
         lambda: quarantine.append(rejected, batch),
     )
 
@@ -40,7 +41,7 @@ def stream_issue_ingest(
 ) -> DataFrame:
     """Keep the issue table current while detail documents land, in whatever order they do."""
     job = StreamJob(spark, data_dir, out_dir, "issue_ingest")
-    issues = job.table("issues")
+    issues = job.keyed_table("issues", ISSUE_KEY)
     handle = partial(ingest_issue_batch, issues=issues, quarantine=job.table("quarantine"))
     job.catch_up(job.stream("issue_files"), handle)
     return issues.read().drop("fetched_at")
@@ -77,17 +78,17 @@ def stream_fetch_error_windows(
     inspected = union_by_name(
         inspect_payloads(job.stream(table), kind) for kind, table in LANDED_TABLES.items()
     )
-    windows = job.table("windows")
+    windows = job.keyed_table("windows", ["kind", "window_start"])
 
     def store(changed: DataFrame, _batch: int) -> None:
-        windows.merge(changed, ["kind", "window_start"])
+        windows.upsert(changed, ["n_fetches"])
 
     job.catch_up(hourly_error_rates(inspected), store, mode="update")
     return windows.read()
 
 
 def queue_login_batch(
-    logins: DataFrame, batch: int, queue: Table, profiles: DataFrame, api_url: str
+    logins: DataFrame, _batch: int, queue: KeyedTable, profiles: DataFrame, api_url: str
 ) -> None:
     """Append a batch's logins that have no profile and are not queued yet."""
     known = profiles.select("login").distinct()
@@ -97,7 +98,7 @@ def queue_login_batch(
         render_template(PROFILE_URL, api=F.lit(api_url), login="login").alias("url"),
         render_template(PROFILE_FILE, login="login").alias("file_name"),
     )
-    queue.upsert(requests, ["login"], batch=batch)
+    queue.upsert(requests)
 
 
 def stream_profile_queue(
@@ -109,7 +110,7 @@ def stream_profile_queue(
         job.stream(table, without=["body"]).select("author.login")
         for table in ("issues", "issue_comments")
     )
-    queue, profiles = job.table("queue"), job.tracker.read("user_profiles")
+    queue, profiles = job.keyed_table("queue", ["login"]), job.tracker.read("user_profiles")
     handle = partial(queue_login_batch, queue=queue, profiles=profiles, api_url=api_url)
     job.catch_up(logins, handle)
     return queue.read()

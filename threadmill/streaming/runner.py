@@ -1,18 +1,19 @@
 """Reading a table as a stream, and running a stream until it has caught up.
 
 No job here has a watermark, because a record may be fetched again years later and must still
-count. What a job has to remember therefore lies in stored tables, where it is joined like any
-other data and a busy key is split like any other, rather than in Spark's state store. Each write
-carries the batch id, so a batch that is replayed after a stop is applied once.
+count. What a job has to remember therefore lies in keyed tables, of which a batch reads only the
+buckets that it touches, and where a busy key is split like any other.
 """
 
+import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 
+from threadmill.operators.joins import lookup
 from threadmill.sources import filesystem
-from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
@@ -22,46 +23,43 @@ BatchHandler = Callable[[DataFrame, int], None]
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_PIECES = 4 * MIN_BATCHES
+# Spark would otherwise skip files that are a week older than the newest.
+_NO_AGE_LIMIT = "100000d"
 
 
-class StreamJob:
+class StreamJob(Warehouse):
     """The inputs, tables and checkpoint of one streaming job, under `streams/NAME`."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str):
-        self.spark = spark
+        super().__init__(spark, Warehouse(spark, out_dir).path(f"streams/{name}"))
         self.tracker = Tracker(spark, data_dir)
-        self.folder = Warehouse(spark, Warehouse(spark, out_dir).path(f"streams/{name}"))
-
-    def table(self, name: str) -> Table:
-        """One of the job's own tables."""
-        return self.folder.table(name)
 
     def stream(self, name: str, without: Sequence[str] = ()) -> DataFrame:
         """A table of the tracker as a stream, leaving out columns that the job ignores.
 
-        A folder of Parquet or JSON files is watched where it is, and a later run picks up the
-        files with new names. A table that is a single file cannot grow, so it is cut into pieces
-        once and those are read.
+        Spark knows a file only by its name, but a crawler retries under the same name. So every
+        version of a file, told by path, length and modification time, is first taken into the
+        job's inbox exactly once, however old it is, and the inbox is streamed.
         """
-        rows = self.tracker.read(name).drop(*without)
-        if not filesystem.is_file(self.spark, self.tracker.path(name)):
-            return self.tracker.read(name, self._reader(len(rows.inputFiles()))).drop(*without)
-        inbox = self.table(f"inbox/{name}")
-        if not inbox.exists():
-            inbox.replace(rows.repartition(_PIECES))
-        return self._reader(_PIECES).schema(rows.schema).parquet(inbox.folders()[0])
+        inbox = self.path(f"inbox/{name}")
+        rows = self.tracker.read_with_origin(name).drop(*without)
+        n_files = self._take_in(rows, inbox)
+        return (
+            self.spark.readStream.schema(rows.drop("file_id", "modified_at").schema)
+            .option("maxFilesPerTrigger", min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH))
+            .option("maxFileAge", _NO_AGE_LIMIT)
+            .parquet(f"{inbox}/*/rows")
+        )
 
     def catch_up(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Handle all that has arrived since the checkpoint, batch by batch, and then stop.
 
         If nothing has ever arrived, one empty batch is handled, so that the job's tables exist.
         """
-        checkpoint = self.folder.path("checkpoint")
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", self.path("checkpoint"))
             .trigger(availableNow=True)
             .start()
         )
@@ -69,9 +67,28 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not filesystem.size_in_bytes(self.spark, f"{checkpoint}/commits"):
-            handle(self.spark.createDataFrame([], stream.schema), -1)
 
-    def _reader(self, n_files: int) -> DataStreamReader:
-        files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    def _take_in(self, rows: DataFrame, inbox: str) -> int:
+        """Add the rows of unseen file versions to the inbox; return how many files they fill.
+
+        The rows and the list of their versions arrive together, by one rename.
+        """
+        versions = rows.groupBy("file_id", "modified_at").count()
+        has_begun = any(filesystem.matching_names(self.spark, f"{inbox}/*"))
+        if has_begun:
+            seen = self.spark.read.schema(versions.schema).parquet(f"{inbox}/*/versions")
+            versions = versions.join(seen, "file_id", "left_anti")
+        draft = self.path(f"drafts/{uuid.uuid4().hex}")
+        versions.write.parquet(f"{draft}/versions")
+        versions = self.spark.read.schema(versions.schema).parquet(f"{draft}/versions")
+        n_rows, oldest = versions.agg(F.sum("count"), F.unix_micros(F.min("modified_at"))).first()
+        if has_begun and not n_rows:
+            return 0
+        # Spark does not open the files that this filter excludes.
+        recent = rows.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest or 0)))
+        new = lookup(recent, versions, ["file_id"], "left_semi").drop("file_id", "modified_at")
+        rows_per_file = math.ceil((n_rows or 1) / (2 * MIN_BATCHES))
+        new.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{draft}/rows")
+        n_files = sum(1 for _ in filesystem.matching_names(self.spark, f"{draft}/rows/part-*"))
+        filesystem.move_into(self.spark, draft, inbox)
+        return n_files

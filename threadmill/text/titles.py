@@ -30,11 +30,14 @@ def title_prompt(length: str = "one") -> Column:
 def with_title_subject(
     issues: DataFrame, model: ChatModel, cache: Table | None = None
 ) -> DataFrame:
-    """Add `title_subject`, the model's one-word summary; null where the call failed."""
-    answered = complete_prompts(issues.withColumn("prompt", title_prompt()), model, cache)
-    return answered.withColumnRenamed("completion", "title_subject").drop(
-        "prompt", "error", "from_cache"
-    )
+    """Add `title_subject`, the model's one-word summary; null where the call failed.
+
+    There must be one row per issue. Only keys meet the answers, so no text is shuffled by prompt.
+    """
+    asked = issues.select(*ISSUE_KEY, title_prompt().alias("prompt"))
+    answered = complete_prompts(asked, model, cache)
+    subjects = answered.select(*ISSUE_KEY, F.col("completion").alias("title_subject"))
+    return issues.join(subjects, ISSUE_KEY, "left")
 
 
 def summarize_titles(
@@ -127,4 +130,4 @@ def categorize_with_hosted_model(
         F.lit(model.name).alias("model"),
         "error",
     )
-    return warehouse.table("issue_subjects").replace(subjects).read()
+    return warehouse.table("issue_subjects").replace(subjects)

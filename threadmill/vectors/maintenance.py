@@ -34,12 +34,15 @@ def insert_vectors(
     out_dir: str | None = None,
     second_batch_from: datetime = SECOND_BATCH_FROM,
 ) -> DataFrame:
-    """Append two batches to a collection, and tell for each entry whether it was stored."""
+    """Append two batches to a collection, and tell for each entry whether it was stored.
+
+    An `entry_id` stands for one insert, so a batch that is sent again adds nothing.
+    """
     path = Warehouse(spark, out_dir).path("collections/entries")
     collection = Collection.create(spark, path, ["entry_id"], DIMENSION)
     entries = vector_records(Tracker(spark, data_dir))
     for batch in split_at(entries, "inserted_at", second_batch_from):
-        collection.insert(collection.screen(batch))
+        collection.upsert(collection.screen(batch))
     return union_by_name([collection.read(), collection.refused.read()]).select(
         "entry_id",
         "issue_id",
@@ -103,7 +106,8 @@ def vector_collection_lifecycle(
     path = warehouse.path("collections/lifecycle")
     collection = Collection.create(spark, path, ["entry_id"], DIMENSION)
     offered = vector_records(tracker)
-    n_inserted = collection.merge(collection.screen(offered), replacing=offered).read().count()
+    collection.replace(collection.screen(offered))
+    n_inserted = collection.read().count()
     before = collection.searchable(DIMENSION)
     warehouse.table("retired_entries").replace(collection.query(where).select(*_METADATA))
     n_deleted = collection.delete(where)
