@@ -160,6 +160,10 @@ def semantic_search_with_model(rows, data_dir):
         areas = [area for hit in hits if (area := area_of(issues[key(hit)]))]
         agreeing += [a == b for a, b in zip(areas, areas[1:])]
     assert len(agreeing) < 50 or np.mean(agreeing) > 0.5
+    titles = {word for issue in issues.values() for word in words(issue["title"].lower())}
+    requests = run_sql(data_dir, "FROM search_requests WHERE query_text IS NOT NULL").to_pylist()
+    answerable = [row for row in requests if titles & set(words(row["query_text"].lower()))]
+    assert {row["request_id"] for row in answerable} <= {row["request_id"] for row in rows}
 
 
 def answer_issue_questions(rows, data_dir):

@@ -91,15 +91,13 @@ def test_long_chains_reach_their_root_and_circles_do_not(spark):
     ]
 
 
-@pytest.mark.parametrize("edges_in_one_task", [2, 100])
-def test_the_lowest_of_equally_near_sources_wins(spark, monkeypatch, edges_in_one_task):
+def test_the_lowest_of_equally_near_sources_wins(spark, monkeypatch):
     monkeypatch.setattr("threadmill.operators.paths._MAX_OPEN_LEVELS", 3)
     links = list(zip("zbcdefx", "bcdefay"))
     edges = [("r", a, b) for a, b in links] + [("r", b, a) for a, b in links]
     found = distances(
         spark.createDataFrame(edges, "scope string, node string, neighbour string"),
         local_table(spark, "scope string, node string", scope=list("rrrs"), node=list("zaqa")),
-        edges_in_one_task,
     )
     assert rows_of(found, "node", "hops", "nearest") == list(
         zip("abcdefz", [0, 1, 2, 3, 2, 1, 0], "azzaaaz")

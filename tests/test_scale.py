@@ -108,6 +108,8 @@ def test_filters_reach_the_scan(spark, data_dir, capsys, name, pushed):
         ("mention_edges", "comment_text"),
         ("issue_cross_references", "_text#"),
         ("search_vectors_filtered", "vector"),
+        ("search_open_issues_with_context", "vector"),
+        ("approx_search_vectors", "vector"),
         ("listing_cutoff_report", "payload"),
     ],
 )

@@ -2,17 +2,17 @@
 
 Each job learns from what came before a cutoff and predicts what came after it, so the score that
 it notes in `reports/` is one on unseen rows. It predicts with the model as reloaded from `models/`.
+Areas and subjects can be of any number, so their models are tables with rows per label.
 """
 
 import uuid
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import Classifier, LogisticRegression, NaiveBayes
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,12 @@ from threadmill.functions.labels import known_area
 from threadmill.functions.text import words
 from threadmill.functions.times import DAY, micros_between, utc
 from threadmill.functions.totals import or_zero
-from threadmill.operators.timelines import split_at
+from threadmill.functions.vectors import norm
+from threadmill.operators.joins import lookup, with_group_total
+from threadmill.operators.ranking import top_n
+from threadmill.operators.shaping import with_column_once
+from threadmill.operators.similarity import Match, search
+from threadmill.operators.timelines import sorted_list, split_at
 from threadmill.schemas import ISSUE_KEY
 from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.tracker import Tracker
@@ -30,6 +35,8 @@ from threadmill.vectors.search import searchable_entries
 LEARN_BEFORE = utc(2023, 6, 1)
 
 _HASHED_FEATURES = 2**15
+_TOLERANCE = 1e-3
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def save_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
@@ -47,35 +54,30 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     return PipelineModel.load(warehouse.path(f"models/{name}/{current['version']}"))
 
 
-def _classify(
-    warehouse: Warehouse,
-    name: str,
-    training: DataFrame,
-    unseen: DataFrame,
-    keys: Sequence[str],
-    features: Transformer,
-    classifier: Classifier,
-) -> DataFrame:
-    """Learn the text column `actual`; return the unseen rows' keys, `predicted` and `actual`."""
-    training = training.dropna(subset=["actual"])
-    indexer = StringIndexer(inputCol="actual", outputCol="label").fit(training)
-    labels = indexer.labels
-    if len(labels) < 2:
-        only_label = F.lit(labels[0] if labels else None).cast("string")
-        predicted = unseen.withColumn("predicted", only_label)
-    else:
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        pipeline = Pipeline(stages=[features, classifier, naming])
-        save_model(pipeline.fit(indexer.transform(training)), warehouse, name)
-        predicted = load_model(warehouse, name).transform(unseen)
+def _scored(warehouse: Warehouse, name: str, predictions: DataFrame) -> DataFrame:
+    """Note how often `predicted` equals `actual` where that is known, and return the rows."""
     is_right = (F.col("predicted") == F.col("actual")).cast("double")
-    result, accuracy = materialize_and_measure(
-        predicted.select(*keys, "predicted", "actual"), F.avg(is_right)
-    )
+    result, accuracy = materialize_and_measure(predictions, F.avg(is_right))
     warehouse.report(name, accuracy=accuracy)
     return result
 
 
+def _learn_word_weights(training: DataFrame, model: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Store complement naive Bayes (Rennie et al., 2003) as two tables, and return them.
+
+    A text's score for a label is its number of words times the label's `base`, plus the `weight`
+    of each word that was seen with the label. So only pairs that occurred need a row.
+    """
+    seen = training.select(F.col("actual").alias("label"), F.explode_outer("words").alias("word"))
+    counts = materialize(seen.groupBy("label", "word").agg(F.count("word").alias("n")))
+    (n_smoothed,) = counts.agg(F.sum("n") + F.count_distinct("word") + 1).first()
+    labels = counts.groupBy("label").agg(F.log(F.lit(n_smoothed) - F.sum("n")).alias("base"))
+    weights = with_group_total(counts, ["word"], "n").selectExpr(
+        "word", "label", "ln((group_total + 1) / (group_total - n + 1)) AS weight"
+    )
+    return model.table("weights").replace(weights), model.table("labels").replace(labels)
+
+
 def predict_issue_area(
     spark: SparkSession,
     data_dir: str,
@@ -90,15 +92,30 @@ def predict_issue_area(
         F.array_distinct(words(F.concat_ws(" ", "title", "issue_text"))).alias("words"),
         known_area("label_names").alias("actual"),
     )
-    predicted = _classify(
-        Warehouse(spark, out_dir),
-        "predict_issue_area",
-        *split_at(materialize(examples), "issue_created_at", learn_before),
-        ISSUE_KEY,
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
-        NaiveBayes(modelType="complement"),
+    training, unseen = split_at(materialize(examples), "issue_created_at", learn_before)
+    name, warehouse = "predict_issue_area", Warehouse(spark, out_dir)
+    model = Warehouse(spark, warehouse.path(f"models/{name}"))
+    weights, labels = _learn_word_weights(training.dropna(subset=["actual"]), model)
+
+    said = unseen.select(*ISSUE_KEY, F.size("words").alias("n"), F.explode("words").alias("word"))
+    sums = said.join(weights, "word").groupBy(*ISSUE_KEY, "n", "label").sum("weight")
+    score = F.col("sum(weight)") + F.col("n") * F.col("base")
+    best = top_n(lookup(sums, labels, ["label"]), ISSUE_KEY, [F.round(score, 9).desc(), "label"], 1)
+    # An issue without a known word gets the label with the most words.
+    commonest = labels.select(F.min_by("label", F.struct("base", "label"))).scalar()
+    predictions = unseen.join(best, ISSUE_KEY, "left").select(
+        *ISSUE_KEY, F.coalesce("label", commonest).alias("predicted"), "actual"
+    )
+    return _scored(warehouse, name, predictions).toDF(*ISSUE_KEY, "predicted_area", "actual_area")
+
+
+def _mean_directions(training: DataFrame) -> DataFrame:
+    """For each label, as `predicted`, the `vector` that sums the directions of its examples."""
+    elements = with_column_once(training, "norm", norm("vector")).select(
+        F.col("actual").alias("predicted"), "norm", F.posexplode("vector")
     )
-    return predicted.toDF(*ISSUE_KEY, "predicted_area", "actual_area")
+    sums = elements.groupBy("predicted", "pos").agg(F.expr("sum(col / norm) AS total"))
+    return sums.groupBy("predicted").agg(sorted_list("total", ["pos"]).alias("vector"))
 
 
 def classify_vector_subject(
@@ -107,24 +124,25 @@ def classify_vector_subject(
     out_dir: str | None = None,
     learn_before: datetime = LEARN_BEFORE,
 ) -> DataFrame:
-    """Give newer and unlabelled entries a subject from their vector, without a chat model."""
+    """Give newer and unlabelled entries a subject from their vector, without a chat model.
+
+    An entry gets the subject whose examples' mean direction is nearest to its own.
+    """
     entries = searchable_entries(Tracker(spark, data_dir)).select(
         "entry_id",
         "inserted_at",
-        array_to_vector(F.col("vector")).alias("vector"),
+        "vector",
         F.rtrim(F.lower("subject"), F.lit(".")).alias("actual"),
     )
     is_example = (F.col("inserted_at") < F.lit(learn_before)) & F.isnotnull("actual")
-    predicted = _classify(
-        Warehouse(spark, out_dir),
-        "classify_vector_subject",
-        entries.where(is_example),
-        entries.where(~is_example),
-        ["entry_id"],
-        Normalizer(inputCol="vector", outputCol="features"),
-        LogisticRegression(regParam=0.1, maxIter=10),
-    )
-    return predicted.toDF("entry_id", "predicted_subject", "actual_subject")
+    name, warehouse = "classify_vector_subject", Warehouse(spark, out_dir)
+    model = warehouse.table(f"models/{name}").replace(_mean_directions(entries.where(is_example)))
+    unseen = entries.where(~is_example)
+    match = Match("entry_id", ["predicted"], k=1)
+    nearest = search(unseen.select("entry_id", "vector"), model, match)
+    predictions = unseen.join(nearest, "entry_id", "left").select("entry_id", "predicted", "actual")
+    scored = _scored(warehouse, name, predictions)
+    return scored.toDF("entry_id", "predicted_subject", "actual_subject")
 
 
 def _opening_traits() -> Column:
@@ -166,7 +184,9 @@ def predict_quick_close(
     training, unseen = split_at(examples, "issue_created_at", learn_before)
     if n_training:
         hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = LogisticRegression(regParam=0.005, standardization=False, maxIter=30)
+        regression = LogisticRegression(
+            regParam=0.005, standardization=False, tol=_TOLERANCE, maxIter=_UNTIL_CONVERGED
+        )
         save_model(Pipeline(stages=[hashing, regression]).fit(training), warehouse, name)
         scored = load_model(warehouse, name).transform(unseen)
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.matrices import list_column, sum_over_batches, unit_matrix, unit_rows
 from threadmill.operators.shaping import local_table
-from threadmill.scratch import materialize
 from threadmill.sources.table import Table
 
-_TRAINING_ROWS_PER_CELL = 100
-_TRAINING_STEPS = 3
 _SMALL_CLUSTERS_PER_CENTRE = 8
 
 # Distances are computed for at most this many pairs of row and centre at a time.
@@ -77,22 +74,30 @@ def cell_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return sums[:, :-1] / np.maximum(sizes, 1)[:, None], sizes.astype(np.int64)
 
 
-def rough_cells(
-    rows: DataFrame, key: str, n_rows: int, n_cells: int
+def settle(
+    rows: DataFrame, centres: np.ndarray, tolerance: float, spherical: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of up to `n_cells` cells, after a few steps of spherical k-means.
+    """Take k-means steps over all rows, and return the means and sizes of the filled cells.
 
-    The steps run on as many of the `n_rows` rows as it takes to place that many centres.
+    It stops when a step lowers the mean squared distance, which is at most 1, by less than
+    `tolerance`. In spherical k-means a row goes to the nearest direction rather than point.
     """
-    n_training = min(_TRAINING_ROWS_PER_CELL * n_cells, n_rows)
-    training = rows.select(key, "vector").sample(n_training / max(n_rows, 1), seed=0)
-    training = materialize(training.repartition(key))
-    seeds = draw(training, key, n_training, n_cells)["vector"]
-    means = np.unique(unit_matrix(seeds), axis=0) if len(seeds) else np.empty((0, 0))
-    for _ in range(_TRAINING_STEPS):
-        means, sizes = cell_means(training, unit_rows(means))
-        means, sizes = means[sizes > 0], sizes[sizes > 0]
-    return means, sizes
+    explained = -np.inf
+    while True:
+        means, sizes = cell_means(rows, unit_rows(centres) if spherical else centres)
+        centres, sizes = means[sizes > 0], sizes[sizes > 0]
+        earlier, explained = explained, sizes @ (centres**2).sum(axis=1) / max(sizes.sum(), 1)
+        if explained - earlier < tolerance:
+            return centres, sizes
+
+
+def rough_cells(
+    rows: DataFrame, key: str, n_rows: int, n_cells: int, tolerance: float = 0.01
+) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of up to `n_cells` cells, started from that many of the `n_rows` rows."""
+    seeds = draw(rows.select(key, "vector"), key, n_rows, n_cells)["vector"]
+    start = np.unique(unit_matrix(seeds), axis=0) if len(seeds) else np.empty((0, 0))
+    return settle(rows, start, tolerance, spherical=True)
 
 
 def merge_closest(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
@@ -110,15 +115,14 @@ def merge_closest(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     return means
 
 
-def fit_centres(rows: DataFrame, key: str, k: int) -> np.ndarray:
+def fit_centres(rows: DataFrame, key: str, k: int, tolerance: float = 0.001) -> np.ndarray:
     """Up to `k` centres that lie close to the rows.
 
     Plain k-means often splits one natural group and merges two others. So many small clusters
-    are found first, these are merged down to `k`, and one step over all rows follows.
+    are found first and merged down to `k`, which are then settled.
     """
     means, sizes = rough_cells(rows, key, rows.count(), _SMALL_CLUSTERS_PER_CENTRE * k)
-    means, sizes = cell_means(rows, merge_closest(means, sizes, k))
-    return means[sizes > 0]
+    return settle(rows, merge_closest(means, sizes, k), tolerance)[0]
 
 
 def save_centres(table: Table, centres: np.ndarray) -> None:

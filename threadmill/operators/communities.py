@@ -1,12 +1,14 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) in bulk steps.
 
 In a sweep, half of the nodes move at once to the neighbouring community that gains them most;
-the other half wait, or neighbours would swap places for ever. After some sweeps each community
-becomes one node of a smaller graph. Moves made at the same time can still lower the modularity,
-so it is measured at every sweep and the best grouping seen is returned. Halves are chosen by
-hash and ties by id, so the same graph always gives the same grouping.
+the other half wait, or neighbours would swap places for ever. When sweeps stop gaining, each
+community becomes one node of a smaller graph. Moves made at the same time can still lower the
+modularity, so it is measured at every sweep and the best grouping seen is kept. Halves are chosen
+by hash and ties by id, so the same graph always gives the same grouping.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,26 @@ def _sweep(edges: DataFrame, nodes: DataFrame, volume: int, turn: int) -> tuple[
     return moved.drop("surplus"), round(modularity, 9)
 
 
-def find_communities(
-    edges: DataFrame, start: DataFrame, levels: int = 3, sweeps: int = 2
-) -> DataFrame:
+def _settle(
+    edges: DataFrame, nodes: DataFrame, volume: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Sweep until both halves together gain less than `tolerance`; return the best and its gain."""
+    seen = []
+    for turn in count():
+        moved, modularity = _sweep(edges, nodes, volume, turn)
+        seen.append((modularity, nodes))
+        if turn and turn % 2 == 0 and modularity - seen[-3][0] < tolerance:
+            highest, best = max(seen, key=lambda each: each[0])
+            return best, highest - seen[0][0]
+        nodes = moved
+
+
+def find_communities(edges: DataFrame, start: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Improve a grouping (`node`, `community`) of all nodes on the edges.
 
     `edges` (`src`, `dst`, `weight`) lists each edge in both directions, with a whole weight. The
-    result is never worse than `start`.
+    result is never worse than `start`. The search ends when merging communities adds less than
+    `tolerance` to the modularity.
     """
     edges = edges.withColumn("is_loop", F.col("src") == F.col("dst"))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -68,19 +83,12 @@ def find_communities(
     if not volume:
         return start
 
-    lower_levels, best_modularity, best_levels = [], -1.0, []
-    for turn in range(levels * sweeps + 1):
-        if turn % sweeps == 0 and 0 < turn < levels * sweeps:
-            lower_levels.append(nodes)
-            edges, nodes = _condense(edges, nodes)
-        moved, modularity = _sweep(edges, nodes, volume, turn)
-        if modularity > best_modularity:
-            best_modularity, best_levels = modularity, [*lower_levels, nodes]
-        nodes = moved
-
-    grouping = best_levels[0].select("node", "community")
-    for level in best_levels[1:]:
-        grouping = _relabel(grouping, "community", level)
+    nodes, _ = _settle(edges, nodes, volume, tolerance)
+    grouping, gain = nodes.select("node", "community"), tolerance
+    while gain >= tolerance:
+        edges, nodes = _condense(edges, nodes)
+        nodes, gain = _settle(edges, nodes, volume, tolerance)
+        grouping = _relabel(grouping, "community", nodes)
     return grouping
 
 

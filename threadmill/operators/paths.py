@@ -1,8 +1,5 @@
 """Following links for any number of steps. Nodes are unique within their `scope`."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +7,6 @@ from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import union_by_name
 from threadmill.scratch import materialize, materialize_and_measure
 
-EDGES_IN_ONE_TASK = 200_000
-
 _NODE = ["scope", "node"]
 
 # Finished levels of a search are rewritten into one table when there are this many.
@@ -51,36 +46,15 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             )
 
 
-def _search_one_scope(edges: pa.Table, sources: pa.Table) -> pa.Table:
-    nodes = pc.unique(edges["node"]).sort()
-    tails, heads = (np.asarray(pc.index_in(edges[end], nodes)) for end in ("node", "neighbour"))
-    hops = np.where(np.asarray(pc.is_in(nodes, sources["node"].combine_chunks())), 0, -1)
-    nearest = np.where(hops == 0, np.arange(len(nodes)), len(nodes))
-    for level in range(len(nodes)):
-        steps = (hops[tails] == level) & (hops[heads] < 0)
-        if not steps.any():
-            break
-        np.minimum.at(nearest, heads[steps], nearest[tails[steps]])
-        hops[heads[steps]] = level + 1
-    reached = np.flatnonzero(hops >= 0)
-    return pa.table(
-        {
-            "scope": edges["scope"][: len(reached)],
-            "node": nodes.take(reached),
-            "hops": hops[reached].astype(np.int32),
-            "nearest": nodes.take(nearest[reached]),
-        }
-    )
-
-
-def _search_level_by_level(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """A breadth-first search with one join per level.
+def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each linked node's `hops` to the `nearest` source; of equally near ones, the lowest.
 
-    Without direction, a step from one level can only lead back to that level or the one before,
-    so only those two are needed to tell which nodes are new.
+    `edges` (`scope`, `node`, `neighbour`) lists every link in both directions and is read once per
+    level of a breadth-first search. Nodes out of reach have no row. A step from one level can only
+    lead back to that level or the one before, so only those two tell which nodes are new.
     """
-    edges = materialize(edges)
-    frontier = materialize(sources.selectExpr(*_NODE, "0 AS hops", "node AS nearest"))
+    linked = sources.join(edges.select(*_NODE).distinct(), _NODE, "left_semi")
+    frontier = materialize(linked.selectExpr(*_NODE, "0 AS hops", "node AS nearest"))
     levels, recent = [frontier], frontier
     while True:
         reached = (
@@ -96,28 +70,3 @@ def _search_level_by_level(edges: DataFrame, sources: DataFrame) -> DataFrame:
         levels.append(reached)
         if len(levels) == _MAX_OPEN_LEVELS:
             levels = [materialize(union_by_name(levels))]
-
-
-def distances(
-    edges: DataFrame, sources: DataFrame, edges_in_one_task: int = EDGES_IN_ONE_TASK
-) -> DataFrame:
-    """Each linked node's `hops` to the `nearest` source; of equally near ones, the lowest.
-
-    `edges` (`scope`, `node`, `neighbour`) lists every link in both directions and is read more
-    than once. Nodes out of reach have no row. A scope whose counted edges fit into a task is
-    searched there, in one shuffle however long its paths are; only larger ones take joins.
-    """
-    sizes = edges.groupBy("scope").count()
-    large = sizes.where(F.col("count") > edges_in_one_task).select("scope")
-    large, n_large = materialize_and_measure(large, F.count("*"))
-    linked_sources = materialize(sources.join(edges.select(*_NODE).distinct(), _NODE, "left_semi"))
-    small_edges, small_sources = (
-        lookup(rows, large, ["scope"], "left_anti").groupBy("scope")
-        for rows in (edges, linked_sources)
-    )
-    schema = sources.selectExpr(*_NODE, "0 AS hops", "node AS nearest").schema
-    found = small_edges.cogroup(small_sources).applyInArrow(_search_one_scope, schema)
-    if not n_large:
-        return found
-    in_large = (lookup(rows, large, ["scope"], "left_semi") for rows in (edges, linked_sources))
-    return found.unionByName(_search_level_by_level(*in_large))

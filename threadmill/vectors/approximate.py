@@ -96,9 +96,9 @@ class CellIndex:
         return cls(directions, folder.table("entries").read(), settings["n_probes"])
 
     def probes(self, queries: DataFrame, at_least: int = 1) -> DataFrame:
-        """One row per query and `cell` that it is to visit."""
+        """The queries with the `cells` that they are to visit."""
         cells = centres.nearest_cells(self.directions, max(self.n_probes, at_least))
-        return queries.withColumn("cell", cells).withColumn("cell", F.explode("cell"))
+        return queries.withColumn("cells", cells)
 
     def search(self, requests: DataFrame, k: int) -> DataFrame:
         """About the `k` nearest entries of each request, with their true scores.

@@ -1,18 +1,24 @@
 """Exact answers to the saved searches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import is_searchable
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import top_n
-from threadmill.operators.similarity import Match, search
+from threadmill.operators.similarity import LEAST_SCORE, SCORE_DECIMALS, Match, search
 from threadmill.records import filter_open
 from threadmill.schemas import ISSUE_KEY
+from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
 
 # A saved search with a subject finds only entries that have exactly that subject.
 SUBJECT_FILTER = ("wanted_subject", "subject")
 
+_TRIAL_HITS_PER_WANTED = 20
+
 
 def saved_searches(tracker: Tracker) -> DataFrame:
     """The requests that have a usable vector: `request_id`, `wanted_subject` and `vector`."""
@@ -50,21 +56,27 @@ def search_vectors_filtered(spark: SparkSession, data_dir: str, k: int = 2) -> D
 def search_open_issues_with_context(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the open issues nearest to each saved search, with their labels and author's company.
 
-    An issue that was sent several times counts once, with its best entry.
+    An issue that was sent several times counts once, with its best entry. Vectors are scored where
+    they lie, so they cannot be filtered by state first. A first search therefore finds a score
+    that `k` open issues reach, and a second one all entries that reach it.
     """
     tracker = Tracker(spark, data_dir)
-    context = ("title", "label_names", "n_comments")
-    issues = filter_open(tracker.issues()).selectExpr(
-        "issue_id", *ISSUE_KEY, *context, "issue_user_login AS login"
-    )
-    # Issues that share an id share every score, so only the first k of them can be hits.
-    issues = top_n(issues, ["issue_id"], ISSUE_KEY, k).drop("rank")
+    requests = saved_searches(tracker).drop("wanted_subject")
     vectors = searchable_entries(tracker).select("issue_id", "vector")
-    hits = search(
-        saved_searches(tracker),
-        lookup(vectors, issues, ["issue_id"]),
-        Match("request_id", ISSUE_KEY, k, repeated_entries=True),
-    )
-    return lookup(hits, tracker.profiles().select("login", "company"), ["login"], "left").select(
-        "request_id", "rank", *ISSUE_KEY, "score", *context, "company"
+    issues = filter_open(tracker.issues())
+    # Issues that share an id share every score, so only the first k of them can be hits.
+    keys = materialize(top_n(issues, ["issue_id"], ISSUE_KEY, k).select("issue_id", *ISSUE_KEY))
+
+    def best_open(match: Match) -> DataFrame:
+        hits = search(requests, vectors, match).join(keys, "issue_id")
+        return top_n(hits, ["request_id"], [F.round("score", SCORE_DECIMALS).desc(), *ISSUE_KEY], k)
+
+    by_issue = partial(Match, "request_id", ["issue_id"], repeated_entries=True)
+    last_hits = best_open(by_issue(k=_TRIAL_HITS_PER_WANTED * k)).where(F.col("rank") == k)
+    reached = requests.join(last_hits, "request_id", "left").fillna(-1.0, "score")
+    (floor,) = reached.agg(F.coalesce(F.min("score"), F.lit(1.0)) - LEAST_SCORE).first()
+    hits = best_open(by_issue(min_score=floor)).join(issues, ISSUE_KEY)
+    companies = tracker.profiles().selectExpr("login AS issue_user_login", "company")
+    return lookup(hits, companies, ["issue_user_login"], "left").select(
+        "request_id", "rank", *ISSUE_KEY, "score", "title", "label_names", "n_comments", "company"
     )
