@@ -5,6 +5,7 @@ each job with its definition. A file can build on others by naming them in a lin
 """
 
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
@@ -25,7 +26,13 @@ def _with_needs(name: str) -> dict[str, str]:
     return {**texts, name: text}
 
 
+def sql_using(names: Sequence[str], statement: str) -> str:
+    """A statement over some definitions, made self-contained."""
+    needs = {part: text for name in names for part, text in _with_needs(name).items()}
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in needs.items())
+    return f"WITH {parts}\nSELECT * FROM ({statement})"
+
+
 def sql_for(name: str) -> str:
     """One self-contained statement over views that are named like the tracker's tables."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_needs(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return sql_using([name], f"FROM {name}")

@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.shaping import coerce_types, quoted
+from threadmill.operators.joins import lookup
+from threadmill.operators.shaping import coerce_types, quoted, with_column_once
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_REACTIONS
+from threadmill.scratch import materialize
 from threadmill.sources.csv_files import CSV_DIALECT
+from threadmill.sources.filesystem import listing_in_one_wave, matching_names
 from threadmill.sources.table import Table
 
 # The types of the columns that are not text.
@@ -24,6 +27,9 @@ _TYPES = {
     "locked": "boolean",
 }
 
+_FIELD = r'((?:"[^"]*")+\r?|[^,]*),'
+# In a CRLF file, a last field that needed no quotes is read together with the CR after it.
+_BARE_FIELD_AND_CR = r'\A([^",\r\n]*)\r\z'
 _QUOTED_ITEM = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _ESCAPE_OR_RUN = r"\\x\p{XDigit}{2}|\\u\p{XDigit}{4}|\\U\p{XDigit}{8}|\\.|[^\\]+"
 
@@ -49,8 +55,55 @@ def parse_printed_list(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_QUOTED_ITEM), 0), content)
 
 
-def _column_name(header: str) -> str:
-    return header.replace("+1", "plus_one").replace("-1", "minus_one").replace(".", "_")
+def _column_name(header: Column) -> Column:
+    for sign, word in {"+1": "plus_one", "-1": "minus_one", ".": "_"}.items():
+        header = F.replace(header, F.lit(sign), F.lit(word))
+    return F.btrim(header, F.lit('"\r'))
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `file` with the `names` of its columns, and whether its records end in CRLF."""
+    first_lines = (
+        spark.read.text(paths, lineSep="\n")
+        .where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS n")
+        .groupBy("file")
+        .agg(F.min_by("value", "n").alias("line"))
+    )
+    headers = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD), 1)
+    is_crlf = F.col("line").endswith("\r").alias("is_crlf")
+    return first_lines.select("file", F.transform(headers, _column_name).alias("names"), is_crlf)
+
+
+def _read_by_header(
+    spark: SparkSession, path: str, headers: Sequence[str] | None
+) -> tuple[DataFrame, list[str]]:
+    """The records as text, with `path` and `row_index`, and the names of the other columns."""
+    paths = [path] if any(matching_names(spark, path)) else []
+    with listing_in_one_wave(spark):
+        layouts = materialize(_layouts(spark, paths))
+        of_first_file = F.expr("min_by(slice(names, 2, size(names)), file)")
+        wanted = F.transform(F.lit(list(headers)), _column_name) if headers else of_first_file
+        width, names = layouts.agg(F.max(F.size("names")), wanted).first()
+        as_text = ", ".join(f"field_{number} string" for number in range(width or 1))
+        records = spark.read.schema(as_text).options(**CSV_DIALECT).csv(paths)
+    names = names or []
+    places = F.expr("transform(wanted, name -> int(array_position(names, name)) - 1) AS places")
+    layouts = layouts.withColumn("wanted", F.lit(names).cast("array<string>")).select(
+        "file", places, F.expr("IF(is_crlf, size(names) - 1, NULL) AS before_cr")
+    )
+    records = records.selectExpr("_metadata.file_path AS file", "array(*) AS fields")
+    values = F.expr(
+        f"""transform(places, place -> IF(place = before_cr,
+            nullif(regexp_replace(get(fields, place), r'{_BARE_FIELD_AND_CR}', '$1'), ''),
+            get(fields, place)))"""
+    )
+    rows = with_column_once(lookup(records, layouts, ["file"]), "values", values).selectExpr(
+        "url_decode(replace(file, '+', '%2B')) AS path",
+        "fields[0] AS row_index",
+        *(f"values[{number}] AS {quoted(name)}" for number, name in enumerate(names)),
+    )
+    return rows, names
 
 
 def import_legacy_export(
@@ -59,21 +112,21 @@ def import_legacy_export(
     quarantine: Table,
     headers: Sequence[str] | None = None,
     key: str = "number",
+    repo: Column | None = None,
 ) -> DataFrame:
     """Read old exports into a typed table. Empty fields are null; `NA` and `None` stay text.
 
-    `headers` declares the columns that follow the index in every file; by default they are taken
-    from one of the files. Rows whose `key` is unreadable go to `quarantine` as they were read.
+    `headers` names the wanted columns, by default those of the first file. Each file is searched
+    for them by its own header, and its records may end in LF or CRLF. Rows whose `key` is
+    unreadable go to `quarantine` as they were read. `repo` can derive that column from `path`.
     """
-    if headers is None:
-        headers = spark.read.options(**CSV_DIALECT).csv(path).columns[1:]
-    names = [_column_name(header) for header in headers]
-    as_text = ", ".join(f"{quoted(name)} string" for name in ("row_index", *names))
-    rows = spark.read.schema(as_text).options(**CSV_DIALECT).csv(path)
+    rows, names = _read_by_header(spark, path, headers)
     types = ", ".join(f"{quoted(name)} {_TYPES.get(name, 'string')}" for name in names)
     typed = coerce_types(rows.withColumn("as_read", F.struct("*")), types)
     if "label_names" in names:
         typed = typed.withColumn("label_names", parse_printed_list("label_names"))
+    typed = materialize(typed.withColumn("as_read", F.when(F.isnull(key), F.col("as_read"))))
     reason = F.lit(f"bad_{key}").alias("reason")
     quarantine.replace(typed.where(F.isnull(key)).select("as_read.*", reason))
-    return typed.where(F.isnotnull(key)).select(*names)
+    derived = [] if repo is None else [repo.alias("repo")]
+    return typed.where(F.isnotnull(key)).select(*derived, *map(quoted, names))

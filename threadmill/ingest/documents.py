@@ -34,23 +34,25 @@ def parse_issues(files: DataFrame) -> DataFrame:
     return issue_records(coerce_types(documents, f"{_TIMES}, closed_at timestamp"))
 
 
-def parse_comments(threads: DataFrame) -> DataFrame:
+def parse_comments(threads: DataFrame, keep_json: bool = False) -> DataFrame:
     """One row per comment, with its `position`, and per bad file, of what `parse_payloads` gave.
 
     A comment needs an id and an issue number; one that lacks either keeps its JSON as `payload`.
+    With `keep_json`, every comment keeps it as `json`.
     """
     elements = (
-        threads.select("*", F.posexplode_outer("document").alias("position", "element"))
+        threads.select("*", F.posexplode_outer("document").alias("position", "json"))
         .where(F.isnotnull("position") | F.isnotnull("reason"))
         .drop("document")
     )
-    documents = _opened(with_column_once(elements, "document", parse_json("element", COMMENT_JSON)))
+    documents = _opened(with_column_once(elements, "document", parse_json("json", COMMENT_JSON)))
     flaw = F.when(F.isnull("comment_id"), "no_id").when(F.isnull("number"), "bad_url")
     evidence = {
         "reason": F.coalesce("reason", flaw),
-        "payload": F.coalesce("payload", F.when(flaw.isNotNull(), F.col("element"))),
+        "payload": F.coalesce("payload", F.when(flaw.isNotNull(), F.col("json"))),
     }
-    return comment_records(coerce_types(documents, _TIMES)).withColumns(evidence).drop("element")
+    comments = comment_records(coerce_types(documents, _TIMES)).withColumns(evidence)
+    return comments if keep_json else comments.drop("json")
 
 
 def parse_profiles(files: DataFrame) -> DataFrame:

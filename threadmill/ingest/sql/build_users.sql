@@ -1,14 +1,3 @@
--- uses: landed_files, places
-WITH profiles AS (
-    SELECT doc ->> '$.login' AS login, IF(json_type(doc, '$.name') = 'VARCHAR', doc ->> '$.name', NULL) AS name,
-           IF(json_type(doc, '$.email') = 'VARCHAR', doc ->> '$.email', NULL) AS email,
-           IF(json_type(doc, '$.company') = 'VARCHAR', doc ->> '$.company', NULL) AS company,
-           IF(json_type(doc, '$.location') = 'VARCHAR', doc ->> '$.location', NULL) AS location,
-           TRY_CAST(doc ->> '$.followers' AS BIGINT) AS followers
-    FROM landed_files WHERE kind = 'profile' AND is_good
-    QUALIFY row_number() OVER (PARTITION BY login ORDER BY fetched_at DESC, fetch_id DESC) = 1
-)
-SELECT login, name, email, company,
-       coalesce(name, 'None') || ' (' || coalesce(company, 'None') || ')' AS name_company,
-       location, lat AS location_lat, lon AS location_lon, followers
-FROM profiles LEFT JOIN places ON place_key = lower(trim(location, ' '))
+-- uses: profile_documents
+SELECT * EXCLUDE (repo, file_name, fetch_id, fetched_at) FROM profile_documents
+QUALIFY row_number() OVER (PARTITION BY login ORDER BY fetched_at DESC, fetch_id DESC) = 1

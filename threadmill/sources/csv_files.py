@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from threadmill.operators.shaping import quoted
+from threadmill.sources.filesystem import listing_in_one_wave
 from threadmill.sources.table import EXACT_TIMES, FileFormat
 from threadmill.sources.warehouse import Warehouse
 
@@ -27,23 +28,59 @@ CSV_DIALECT = {
 # if its own name for null is some other text, so it gets one that no file contains.
 CSV = FileFormat("csv", {**CSV_DIALECT, **EXACT_TIMES}, {"nullValue": uuid.uuid4().hex})
 
+# Spark's CSV reader takes no more columns than this.
+MAX_COLUMNS = 20_480
+ROWS_PER_FILE = 100_000
+
 
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [each for each in schema if not isinstance(each.dataType, AtomicType)]
 
 
+def _nested_as_json(rows: DataFrame) -> DataFrame:
+    names = [each.name for each in _nested_fields(rows.schema)]
+    return rows.withColumns({name: F.to_json(quoted(name), EXACT_TIMES) for name in names})
+
+
 def write_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> str:
     """Replace the export of this name, and return the folder that holds its files.
 
     Lists and structs are written as JSON. There is one file per partition, named in their order.
     """
-    as_text = {
-        each.name: F.to_json(quoted(each.name), EXACT_TIMES) for each in _nested_fields(rows.schema)
-    }
-    warehouse.table(name, CSV).replace(rows.withColumns(as_text))
+    warehouse.table(name, CSV).replace(_nested_as_json(rows))
     return warehouse.path(name)
 
 
+def write_csv_per_repo(
+    rows: DataFrame, headers: Sequence[str], path: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Replace the export at `path` by a folder per `repo`, and return the rows as read back.
+
+    `row_index` must number each repo's rows from 0; its files, in name order, follow it. `headers`
+    name the columns other than `repo`. The lines are put together here, because Spark's writer
+    refuses headers that differ only in case.
+    """
+    if len(headers) > MAX_COLUMNS:
+        raise ValueError(f"an export cannot have more than {MAX_COLUMNS} columns")
+    cells = rows.drop("repo")
+    line = F.to_csv(F.struct(*cells.columns), CSV.options)
+    header = ",".join('"' + name.replace('"', '""') + '"' if name else "" for name in headers)
+    heading = F.when(F.col("row_index") % rows_per_file == 0, header)
+    (
+        _nested_as_json(rows)
+        .select("repo", "row_index", F.concat_ws("\n", heading, line).alias("line"))
+        .repartitionByRange("repo", F.expr(f"row_index DIV {rows_per_file}"))
+        .sortWithinPartitions("repo", "row_index")
+        .drop("row_index")
+        .write.partitionBy("repo")
+        .options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
+        .mode("overwrite")
+        .text(path)
+    )
+    with listing_in_one_wave(rows.sparkSession):
+        return scan_csv(rows.sparkSession, path, StructType([*cells.schema, rows.schema["repo"]]))
+
+
 def scan_csv(spark: SparkSession, files: str | Sequence[str], schema: StructType) -> DataFrame:
     """Read files in the form of `write_csv` with a declared schema.
 

@@ -30,11 +30,17 @@ def with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def path_piece(from_end: int) -> Column:
+def _path_piece(from_end: int) -> Column:
     """A piece of the column `path`: 1 is the file's name, 2 its folder's, and so on."""
     return F.split_part("path", F.lit("/"), F.lit(-from_end))
 
 
+def repo_of_path(suffix: str, from_end: int, owner: str | None = None) -> Column:
+    """The repo of a `path` with a piece `NAME` plus suffix, which lies in its owner's directory."""
+    name = F.left(_path_piece(from_end), F.length(_path_piece(from_end)) - len(suffix))
+    return F.concat_ws("/", F.lit(owner) if owner else _path_piece(from_end + 1), name)
+
+
 def _empty_files(files: DataFrame) -> DataFrame:
     """Rows for the files of zero bytes, which Spark lists but leaves out of every scan."""
     spark = files.sparkSession
@@ -63,7 +69,7 @@ def _scan(spark: SparkSession, folders: str, repo: Column) -> DataFrame:
         {
             "fetch_id": F.col("file_id"),
             "repo": repo,
-            "file_name": path_piece(1),
+            "file_name": _path_piece(1),
             "fetched_at": F.col("modified_at"),
         }
     )
@@ -71,7 +77,7 @@ def _scan(spark: SparkSession, folders: str, repo: Column) -> DataFrame:
 
 def scan_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file `OWNER/NAME/FILE`."""
-    return _scan(spark, f"{path}/*/*", F.concat_ws("/", path_piece(3), path_piece(2)))
+    return _scan(spark, f"{path}/*/*", F.concat_ws("/", _path_piece(3), _path_piece(2)))
 
 
 def scan_flat_files(
@@ -82,9 +88,7 @@ def scan_flat_files(
     With an `owner`, `path` is that owner's directory, whatever it is called.
     """
     suffix = FLAT_SUFFIXES[table]
-    name = F.left(path_piece(2), F.length(path_piece(2)) - len(suffix))
-    repo = F.concat_ws("/", F.lit(owner) if owner else path_piece(3), name)
-    return _scan(spark, f"{path}/{'' if owner else '*/'}*{suffix}", repo)
+    return _scan(spark, f"{path}/{'' if owner else '*/'}*{suffix}", repo_of_path(suffix, 2, owner))
 
 
 def scan_listing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -94,10 +98,10 @@ def scan_listing_files(spark: SparkSession, path: str) -> DataFrame:
     """
     error = parse_json(F.when(opens_object("payload"), F.col("payload")), "map<string, string>")
     failure = F.coalesce(error["status"].try_cast("int"), F.lit(UNKNOWN_FAILURE))
-    files = _scan(spark, f"{path}/*/*/*", F.concat_ws("/", path_piece(4), path_piece(3)))
+    files = _scan(spark, f"{path}/*/*/*", F.concat_ws("/", _path_piece(4), _path_piece(3)))
     return files.withColumns(
         {
-            "crawl_id": F.substring_index(path_piece(2), "_", -1).try_cast("bigint"),
+            "crawl_id": F.substring_index(_path_piece(2), "_", -1).try_cast("bigint"),
             "page": number_from_file_name("file_name").try_cast("int"),
             "http_status": F.when(error["message"].isNotNull(), failure).otherwise(200),
         }

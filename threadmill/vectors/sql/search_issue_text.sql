@@ -1,27 +1,14 @@
 -- The vectors and subjects are those of the offline stand-in models.
--- uses: issue_with_comments
+-- uses: issue_with_comments, text_scores
 WITH indexed AS (
     SELECT DISTINCT repo, number, issue_text AS text,
            nullif(lower(regexp_extract(title, '[A-Za-z0-9]+')), '') AS subject
     FROM issue_with_comments
-), counts AS (
-    SELECT text, ('0x' || md5(lower(word))[:8])::BIGINT % 768 AS position, count(*) AS n
-    FROM (SELECT text, unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word
-          FROM (SELECT text FROM indexed UNION SELECT query_text FROM search_requests))
-    GROUP BY ALL
-), stored AS (
-    SELECT text, position, (n / sqrt(sum(n * n) OVER (PARTITION BY text)))::FLOAT::DOUBLE AS x
-    FROM counts
-), weights AS (
-    SELECT text, position, x / sqrt(sum(x * x) OVER (PARTITION BY text)) AS weight FROM stored
-), scores AS (
-    SELECT request_id, d.text, sum(q.weight * d.weight) AS score
-    FROM search_requests JOIN weights q ON q.text = query_text JOIN weights d USING (position)
-    GROUP BY ALL
 )
 SELECT request_id,
        row_number() OVER (
            PARTITION BY request_id ORDER BY round(score, 6) DESC, repo, number)::INT AS rank,
        repo, number, score, text, subject
-FROM scores JOIN indexed USING (text)
+FROM text_scores JOIN indexed USING (text)
+WHERE dimension = 768
 QUALIFY rank <= 2
