@@ -5,13 +5,15 @@ import random
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import at
+from tests.made_up import at, issue_json, saved
 from threadmill.exports.csv_tables import export_indexed_comments
+from threadmill.exports.details import export_issue_details
 from threadmill.exports.legacy import import_legacy_export
 from threadmill.operators.shaping import local_table
-from threadmill.sources.csv_files import scan_csv, write_csv
+from threadmill.sources.csv_files import scan_csv, write_csv, write_csv_per_repo
 
 
 def test_any_text_survives_and_a_second_export_replaces_the_first(spark, warehouse):
@@ -44,7 +46,8 @@ def test_files_in_name_order_are_in_index_order(spark, data_dir, warehouse, like
     assert indexes == list(range(n_rows))
 
 
-def test_an_export_made_by_pandas_is_imported(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_export_made_by_pandas_is_imported(spark, tmp_path, warehouse, line_end):
     names = ["won't do", 'a, "b"']
     records = [
         ("a/b", " 7 ", "NA", ' two\r\n"lines" \\ ', None, names, "2023-01-01T00:00:00Z", 3),
@@ -53,10 +56,10 @@ def test_an_export_made_by_pandas_is_imported(spark, tmp_path, warehouse):
     ]
     headers = ["repo", "number", "title", "issue_text", "issue_user.login", "label_names"]
     headers += ["issue_created_at", "issue_reactions.+1"]
-    pd.DataFrame(records, columns=headers).to_csv(tmp_path / "old.csv", lineterminator="\n")
+    pd.DataFrame(records, columns=headers).to_csv(tmp_path / "old.csv", lineterminator=line_end)
     quarantine = warehouse.table("quarantine")
     imported = import_legacy_export(spark, str(tmp_path / "old.csv"), quarantine)
-    assert [tuple(row.values()) for row in imported.toArrow().to_pylist()] == [
+    assert [tuple(row.values()) for row in imported.orderBy("number").toArrow().to_pylist()] == [
         ("a/b", 7, "NA", ' two\r\n"lines" \\ ', None, names, at(0), 3),
         ("a/b", 8, None, None, "ann", [], None, None),
     ]
@@ -69,3 +72,33 @@ def test_an_old_user_export_is_keyed_by_login(spark, tmp_path, warehouse):
     users = import_legacy_export(spark, str(tmp_path / "old.csv"), quarantine, key="user_login")
     assert rows_of(users, "user_login", "followers", "location_lat") == [("007", 3, -1.5)]
     assert rows_of(quarantine.read(), "row_index", "reason") == [("1", "bad_user_login")]
+
+
+def csv_files(folder: str) -> list[list[dict]]:
+    """The records of each file under a folder, in name order, as Python's own reader sees them."""
+    files = []
+    for path in sorted(Path(folder).rglob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            files.append(list(csv.DictReader(file)))
+    return files
+
+
+def test_a_full_export_has_unknown_fields_and_replaces_the_last(spark, tracker, warehouse):
+    odd = {"Title": "other", "repo": "x", "a": {"b": {'c,"': [1, {"d": None}]}, "e": {}}, "f": None}
+    for repo in ("gone/soon", "a/b"):
+        files = [saved("any.json", issue_json(7, body="", comments="?", **odd), repo)]
+        (row,) = export_issue_details(spark, tracker(issue_files=files), warehouse.root).collect()
+    ((record,),) = csv_files(warehouse.path("csv/issue_details"))
+    expected = {"": "0", "title": "Issue 7", "Title": "other", 'a.b.c,"': '[1,{"d":null}]'}
+    expected |= {"repo": "x", "issue_user.login": "ann", "label_names": "[]", "n_comments": ""}
+    assert record.items() >= expected.items() and row.repo == "a/b"
+    filled = {header for header, cell in record.items() if header and cell}
+    assert row.filled_headers == sorted({*filled, "issue_text"})
+
+
+def test_a_large_repo_is_exported_as_files_in_order(spark, out_dir, like_a_cluster):
+    rows = spark.range(50).selectExpr("IF(id < 47, 'a/a', 'a/b') AS repo", "id % 47 AS row_index")
+    assert rows_of(write_csv_per_repo(rows, ["n"], out_dir, 4), *rows.columns) == rows_of(rows)
+    files = csv_files(out_dir)
+    assert [int(record["n"]) for records in files for record in records] == [*range(47), 0, 1, 2]
+    assert len(files) == 13

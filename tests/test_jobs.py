@@ -10,7 +10,8 @@ from tests.made_up import AwkwardTracker, write_tracker
 from threadmill.catalog import all_jobs
 from threadmill.definitions import has_sql
 
-JOBS = all_jobs()
+# The takeovers read other layouts, and have tests of their own.
+JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("take_over")}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

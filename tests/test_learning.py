@@ -1,7 +1,8 @@
 from tests.compare import rows_of
-from tests.made_up import at, issue
-from threadmill.learning import classifiers
+from tests.made_up import at, comment, direction, entry, issue
+from threadmill.learning import classifiers, responders, themes
 from threadmill.models.latent import learn_encoder
+from threadmill.operators.centres import load_centres
 from threadmill.operators.shaping import local_table
 
 NEW = 200
@@ -32,3 +33,20 @@ def test_words_that_go_together_get_close_vectors(spark):
     encoder = learn_encoder(local_table(spark, "text string", text=texts), dimension=2)
     disk, storage, icon = encoder.encode_queries(["DISK", "storage", "icon"])
     assert disk @ storage > 0.9 > 0.1 > disk @ icon
+
+
+def test_the_stored_centres_are_the_means_of_the_themes(spark, tracker, warehouse):
+    vectors = [direction(2.0), direction(5.0), direction(0, 3.0, 4.0), direction(0, 4.0, 3.0)]
+    data_dir = tracker(issue_vectors=[entry(*each) for each in enumerate(vectors)])
+    themes.cluster_issue_vectors(spark, data_dir, warehouse.root, k=2)
+    centres = load_centres(warehouse.table("cluster_centres"))
+    assert sorted(centres[:, :3].round(6).tolist()) == [[0, 0.7, 0.7], [1, 0, 0]]
+
+
+def test_responders_are_scored_beside_plain_counts(spark, tracker, warehouse):
+    issues = [issue(1), issue(2), issue(3), issue(4, created=NEW)]
+    answers = [comment(1, 1, "old"), comment(2, 2, "old"), comment(3, 3, "new", created=150)]
+    data_dir = tracker(issues=issues, issue_comments=[*answers, comment(4, 4, "new", created=NEW)])
+    responders.recommend_responders(spark, data_dir, warehouse.root, n=1, half_life_days=30)
+    report = warehouse.journal("reports/recommend_responders").last()
+    assert report == {"hit_rate": 1.0, "baseline_hit_rate": 0.0}

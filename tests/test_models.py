@@ -17,7 +17,7 @@ from threadmill.models.encoders import Encoder, OnnxSentenceEncoder
 from threadmill.models.settings import default_encoder, default_title_model
 from threadmill.operators import inference
 from threadmill.operators.shaping import local_table
-from threadmill.text.titles import categorize_with_hosted_model
+from threadmill.text.titles import categorize_with_hosted_model, complete_prompts_cached
 
 
 def recording_model(log: Path, model_name: str = "shouting") -> chat.ChatModel:
@@ -71,6 +71,12 @@ def test_answers_stored_before_a_stop_are_reused(spark, tmp_path, warehouse, sto
     assert len(log.read_text().split()) == 30 - n_kept == 10
 
 
+def test_the_prompts_that_still_fail_are_listed_with_their_errors(spark, tracker, warehouse):
+    complete_prompts_cached(spark, tracker(issues=[issue(1), issue(2, title="?")]), warehouse.root)
+    (failed,) = warehouse.table("failed_prompts").read().collect()
+    assert failed.prompt.endswith(": ?") and failed.error == "ValueError: the title has no words"
+
+
 def test_a_missing_key_stops_the_job(spark, tracker):
     model = chat.HostedChatModel("https://chat.example.com/v1", "small", "KEY_THAT_IS_NOT_SET")
     with pytest.raises(Exception, match="KEY_THAT_IS_NOT_SET is not set"):

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import coerce_types, quoted, with_column_once
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_REACTIONS
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, scratch_path
 from threadmill.sources.csv_files import CSV_DIALECT
-from threadmill.sources.filesystem import listing_in_one_wave, matching_names
+from threadmill.sources.filesystem import copy_to_visible, listing_in_one_wave, matching_names
 from threadmill.sources.table import Table
 
 # The types of the columns that are not text.
@@ -27,6 +27,7 @@ _TYPES = {
     "locked": "boolean",
 }
 
+_COPY_NAME = "visible-copy"
 _FIELD = r'((?:"[^"]*")+\r?|[^,]*),'
 # In a CRLF file, a last field that needed no quotes is read together with the CR after it.
 _BARE_FIELD_AND_CR = r'\A([^",\r\n]*)\r\z'
@@ -61,6 +62,16 @@ def _column_name(header: Column) -> Column:
     return F.btrim(header, F.lit('"\r'))
 
 
+def _readable_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Spark hides files that start with `.` or `_`, as a repo's name can, so those are copied."""
+    paths = [pattern] if any(matching_names(spark, pattern)) else []
+    folder, _, name = pattern.rpartition("/")
+    if name.startswith("*"):
+        copies = scratch_path(spark, "hidden")
+        paths += copy_to_visible(spark, f"{folder}/[._]{name}", copies, _COPY_NAME)
+    return paths
+
+
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each `file` with the `names` of its columns, and whether its records end in CRLF."""
     first_lines = (
@@ -79,7 +90,7 @@ def _read_by_header(
     spark: SparkSession, path: str, headers: Sequence[str] | None
 ) -> tuple[DataFrame, list[str]]:
     """The records as text, with `path` and `row_index`, and the names of the other columns."""
-    paths = [path] if any(matching_names(spark, path)) else []
+    paths = _readable_paths(spark, path)
     with listing_in_one_wave(spark):
         layouts = materialize(_layouts(spark, paths))
         of_first_file = F.expr("min_by(slice(names, 2, size(names)), file)")
@@ -99,7 +110,7 @@ def _read_by_header(
             get(fields, place)))"""
     )
     rows = with_column_once(lookup(records, layouts, ["file"]), "values", values).selectExpr(
-        "url_decode(replace(file, '+', '%2B')) AS path",
+        f"url_decode(replace(regexp_replace(file, '/{_COPY_NAME}$', ''), '+', '%2B')) AS path",
         "fields[0] AS row_index",
         *(f"values[{number}] AS {quoted(name)}" for number, name in enumerate(names)),
     )

@@ -1,7 +1,8 @@
 -- Every good profile document, with its display label and coordinates.
 -- uses: landed_files, places
 WITH profiles AS (
-    SELECT repo, file_name, fetch_id, fetched_at, doc ->> '$.login' AS login, IF(json_type(doc, '$.name') = 'VARCHAR', doc ->> '$.name', NULL) AS name,
+    SELECT repo, file_name, fetch_id, fetched_at, doc ->> '$.login' AS login,
+           IF(json_type(doc, '$.name') = 'VARCHAR', doc ->> '$.name', NULL) AS name,
            IF(json_type(doc, '$.email') = 'VARCHAR', doc ->> '$.email', NULL) AS email,
            IF(json_type(doc, '$.company') = 'VARCHAR', doc ->> '$.company', NULL) AS company,
            IF(json_type(doc, '$.location') = 'VARCHAR', doc ->> '$.location', NULL) AS location,

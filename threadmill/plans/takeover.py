@@ -26,6 +26,7 @@ from threadmill.plans.wide import (
 from threadmill.records import user_records
 from threadmill.session import in_parallel
 from threadmill.sources.folders import repo_of_path, scan_flat_files
+from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
 # What follows a repo's name in the names of its three exports.
@@ -52,19 +53,20 @@ def _publish(warehouse: Warehouse, rows: DataFrame, repos: DataFrame) -> DataFra
 
 def take_over_folders(
     spark: SparkSession,
-    folder: str,
+    data_dir: str,
     out_dir: str | None = None,
     owner: str | None = None,
-    gazetteer: DataFrame | None = None,
+    gazetteer_dir: str | None = None,
     bots: Sequence[str] = BOTS,
 ) -> DataFrame:
     """Publish the wide table of the folders `NAME_issues`, `NAME_comments` and `NAME_users`.
 
     Of several records with one key, that in the last file by name counts. Bad and empty files go
-    to `quarantine/folders`. Repos that the folder lacks stay in the table as they are.
+    to `quarantine/folders`. Repos that the folder lacks stay in the table as they are. Coordinates
+    need a data folder with a gazetteer, as `gazetteer_dir`.
     """
     warehouse = Warehouse(spark, out_dir)
-    scan = partial(scan_flat_files, spark, folder, owner=owner)
+    scan = partial(scan_flat_files, spark, data_dir, owner=owner)
     parsed = [
         documents.parse_issues(scan("issue_files")),
         documents.parse_comments(parse_payloads(scan("comment_files"), "comment")),
@@ -77,13 +79,14 @@ def take_over_folders(
 
     issues = newest(good[0], ["repo", "number"], ["source_file"])
     comments = newest(good[1], ["repo", "comment_id"], ["source_file", "position"])
+    gazetteer = Tracker(spark, gazetteer_dir).read("gazetteer") if gazetteer_dir else None
     users = user_records(newest(good[2], ["repo", "login"], ["source_file"]), gazetteer)
     return _publish(warehouse, join_wide(issues, comments, users, bots), repos)
 
 
 def take_over_exports(
     spark: SparkSession,
-    folder: str,
+    data_dir: str,
     out_dir: str | None = None,
     owner: str | None = None,
     bots: Sequence[str] = BOTS,
@@ -97,7 +100,7 @@ def take_over_exports(
 
     def read(kind: str) -> DataFrame:
         suffix, columns = EXPORT_SUFFIXES[kind], EXPORT_COLUMNS[kind]
-        pattern = f"{folder}/{'' if owner else '*/'}*{suffix}"
+        pattern = f"{data_dir}/{'' if owner else '*/'}*{suffix}"
         quarantine = warehouse.table(f"quarantine/{kind}_exports")
         repo = repo_of_path(suffix, 1, owner)
         return import_legacy_export(spark, pattern, quarantine, columns, columns[0], repo)

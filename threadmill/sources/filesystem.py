@@ -47,6 +47,18 @@ def path_and_time(spark: SparkSession, uri: str) -> tuple[str, int]:
     return location.toString(), system.getFileStatus(location).getModificationTime()
 
 
+def copy_to_visible(spark: SparkSession, pattern: str, folder: str, name: str) -> list[str]:
+    """Copy each matching file `PARENT/FILE` to `folder/PARENT/FILE/name`; return the patterns."""
+    source, location = locate(spark, pattern)
+    found = list(source.globStatus(location) or ())
+    for path in (status.getPath() for status in found):
+        place = f"{path.getParent().getName()}/{path.getName()}"
+        system, copy = locate(spark, f"{folder}/{place}/{name}")
+        copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        copier.copy(source, path, system, copy, False, spark._jsc.hadoopConfiguration())
+    return [f"{folder}/*/*/{name}"] if found else []
+
+
 def move_into(spark: SparkSession, finished: str, folder: str) -> None:
     """Make a folder that was just written appear inside another, all at once."""
     system, source = locate(spark, finished)
