@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
@@ -63,8 +64,8 @@ def test_no_link_is_lost_in_crowds_and_chains_near_the_threshold(spark, like_a_c
 def test_a_bucket_is_settled_exactly_without_any_proposed_pair(spark):
     chance = random.Random(5)
     sets = {node: set(chance.sample(range(14), chance.randrange(1, 11))) for node in range(150)}
-    shingles = list(map(list, sets.values()))
-    table = local_table(spark, "node long, shingles array<long>", node=list(sets), shingles=shingles)
+    columns = {"node": list(sets), "shingles": list(map(list, sets.values()))}
+    table = local_table(spark, "node long, shingles array<long>", **columns)
     no_pairs = table.selectExpr("node AS a", "node AS b").limit(0)
     with Workspace(spark) as workspace:
         bucket = table.select("node", F.lit(0).alias("bucket"))
@@ -72,16 +73,33 @@ def test_a_bucket_is_settled_exactly_without_any_proposed_pair(spark):
     assert {node: clusters.get(node, node) for node in sets} == lowest_linked(sets, 75)
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    chance, compared, confirm = random.Random(6), [], similar_sets._confirm
-    original = prose(chance, 200)
-    texts = [original, *(edited(chance, original, chance.randrange(4)) for _ in range(1500))]
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step compares on their full sets."""
+    counts, confirm = [], similar_sets._confirm
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(similar_sets, "_confirm", counting)
+    return counts
+
+
+def test_the_fringe_of_a_large_cluster_joins_it_with_few_comparisons(spark, compared):
+    sets = spark.range(600).selectExpr("id node", "array_append(sequence(-40L, -1), id) shingles")
+    half_linked = sets.where("node BETWEEN 1 AND 299").selectExpr("node AS a", "0L AS b")
+    with Workspace(spark) as workspace:
+        bucket = sets.select("node", F.lit(0).alias("bucket"))
+        clusters = similar_sets.cluster_sets(workspace, sets, bucket, half_linked, 80).collect()
+    assert dict(clusters) == dict.fromkeys(range(600), 0)
+    assert sum(compared) <= 3 * 600
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, compared):
+    chance = random.Random(6)
+    original = prose(chance, 200)
+    texts = [original, *(edited(chance, original, chance.randrange(4)) for _ in range(1500))]
     assert [row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()] == [0]
     assert sum(compared) <= 3 * len(texts)
 

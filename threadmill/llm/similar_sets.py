@@ -22,6 +22,9 @@ from threadmill.scratch import Workspace
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
+_IN_REACH = "size_b <= least(size, reach) AND size <= reach_b"
+_MANY_PARTNERS = 64
+
 
 def find_collisions(workspace: Workspace, entries: DataFrame) -> DataFrame:
     """The entries (`node`, `copies`, `bucket`) that are not alone in their bucket.
@@ -106,27 +109,46 @@ def _prefixes(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
-    """Nodes `a` and `b` of different clusters that may be similar, where `b` is not the larger.
-
-    A node first meets one summary per shingle and cluster, so it never runs through the members
-    of its own cluster, nor through those of a cluster that is out of reach.
-    """
-    smaller = prefixes.where("reach >= size").selectExpr(
+def _partners(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows through which a node `b` can be the smaller of a similar pair."""
+    return prefixes.where("reach >= size").selectExpr(
         "shingle", "node AS b", "cluster AS cluster_b", "size AS size_b", "reach AS reach_b"
     )
-    summaries = smaller.groupBy("shingle", "cluster_b").agg(
-        F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
+
+
+def _visits(prefixes: DataFrame, min_partners: int = 1) -> DataFrame:
+    """Each prefix row with every other cluster that may hold a partner for it under its shingle.
+
+    A node meets one summary per shingle and cluster, so it never runs through the members of its
+    own cluster, nor through those of one that is out of reach. `b` is the likeliest member.
+    """
+    summaries = (
+        _partners(prefixes)
+        .groupBy("shingle", "cluster_b")
+        .agg(
+            F.min("size_b").alias("size_b"),
+            F.max("reach_b").alias("reach_b"),
+            F.expr("max_by(b, reach_b - size_b) AS b"),
+            F.count("*").alias("n_partners"),
+        )
+        .where(F.col("n_partners") >= min_partners)
     )
-    in_reach = "size_b <= least(size, reach) AND size <= reach_b"
-    visits = prefixes.join(summaries, "shingle").where(f"cluster != cluster_b AND {in_reach}")
-    return (
-        visits.drop("size_b", "reach_b")
-        .join(smaller, ["shingle", "cluster_b"])
-        .where(in_reach)
-        .selectExpr("node AS a", "b", "cluster", "cluster_b")
-        .distinct()
+    return prefixes.join(summaries, "shingle").where(f"cluster != cluster_b AND {_IN_REACH}")
+
+
+def _bridge(workspace: Workspace, meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The new `root` of each cluster, as `node`, that a confirmed meeting joins to a lower one."""
+    pairs, n_pairs = workspace.store_and_count(
+        meetings.selectExpr("node AS a", "b", "cluster", "cluster_b").distinct()
     )
+    confirmed = _confirm(pairs, sets, percent) if n_pairs else pairs
+    return _roots(workspace, confirmed.select("cluster", "cluster_b"))
+
+
+def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """Replace the clusters in a column by those that they were merged into."""
+    joined = lookup(rows, merged.toDF(column, "merged_into"), [column], "left")
+    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
 
 
 def cluster_sets(
@@ -143,10 +165,15 @@ def cluster_sets(
     roots = _roots(workspace, _confirm(pairs, sets, percent))
 
     unsettled = workspace.store(_unsettled_nodes(collisions, roots))
-    remaining = _remaining_pairs(workspace.store(_prefixes(unsettled, sets, percent)))
-    bridges = _confirm(workspace.store(remaining), sets, percent).select("cluster", "cluster_b")
-    merged = _roots(workspace, bridges)
-
-    moved = lookup(roots, merged.toDF("root", "new_root"), ["root"], "left")
-    final = moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
-    return final.selectExpr("explode(array(node, root)) AS node", "root AS cluster").distinct()
+    prefixes = workspace.store(_prefixes(unsettled, sets, percent))
+
+    # Most sets on the fringe of a large cluster are taken in by its likeliest member. Trying that
+    # one first spares them the comparison with all the others.
+    taken_in = _bridge(workspace, _visits(prefixes, _MANY_PARTNERS), sets, percent)
+    prefixes = _renamed(prefixes, "cluster", taken_in)
+    visits = _visits(prefixes).select(*prefixes.columns, "cluster_b")
+    meetings = visits.join(_partners(prefixes), ["shingle", "cluster_b"]).where(_IN_REACH)
+
+    for merged in (taken_in, _bridge(workspace, meetings, sets, percent)):
+        roots = _renamed(roots, "root", merged).union(merged)
+    return roots.selectExpr("explode(array(node, root)) AS node", "root AS cluster").distinct()
