@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.ngram_classifier import NgramClassifier, fit_classifiers, probabilities
+from threadmill.llm.sampling import sample_by_hash
 from threadmill.llm.tables import read_table
 from threadmill.llm.words import (
     NON_SPACE,
@@ -65,8 +66,7 @@ def fit_quality_model(
     and of several labels for one document the worst counts. Without examples of both kinds, a
     classifier gives the labels' smoothed share, which is 0.5 if there are none.
     """
-    by_hash = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    chosen = (
+    usable = (
         labels.dropna(how="all", subset=["quality", "toxic"])
         .groupBy("doc_id")
         .agg(
@@ -74,13 +74,12 @@ def fit_quality_model(
             F.max("toxic").cast("boolean").alias("toxic"),
         )
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(by_hash[0])
-        .limit(max_rows)
     )
     with Workspace(docs.sparkSession) as workspace:
-        texts = docs.select("doc_id", "text").join(F.broadcast(workspace.store(chosen)), "doc_id")
+        chosen = sample_by_hash(workspace.store(usable), max_rows, "doc_id")
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = texts.withColumn("text", as_utf8()).where(F.length("text") <= max_bytes)
-        sample = workspace.store(texts).orderBy(*by_hash)
+        sample = workspace.store(texts).orderBy(F.xxhash64("doc_id", "text"))
         sizes = sample.limit(max_rows).select(F.length("text")).collect()
         n_rows = sum(total <= max_bytes for total in accumulate(size for (size,) in sizes))
         rows = sample.limit(n_rows).toArrow().to_pydict()

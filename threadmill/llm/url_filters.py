@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.boosted_trees import Boosting, fit_boosted_trees, probability_sql
 from threadmill.llm.frames import free_name, unpack
+from threadmill.llm.sampling import sample_by_hash
 from threadmill.operators.joins import lookup
 from threadmill.scratch import Workspace
 
@@ -117,7 +118,7 @@ def fit_url_model(
         known = workspace.store(_parsed(pairs.distinct(), "label"))
         (block_rate,) = known.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()
         counts = {name: workspace.keep(_count_by_suffix(known, name)) for name in SUFFIXES}
-        sample = known.orderBy(F.xxhash64("url"), "label").limit(max_rows).repartition("url")
+        sample = sample_by_hash(known, max_rows, "url", "label").repartition("url")
         trees = fit_boosted_trees(_with_features(sample, counts, block_rate), FEATURES, settings)
     return UrlModel(trees, counts, block_rate)
 
