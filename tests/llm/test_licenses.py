@@ -18,12 +18,13 @@ BSD = """ * Redistribution and use in source and binary forms, with or without
  * THIS SOFTWARE IS PROVIDED BY ACME WIDGETS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED
  * WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
  * FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
-THIRD_CLAUSE = """3. Neither the name of Acme Widgets nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+THIRD_CLAUSE = """3. Neither the name of Acme Widgets nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written
+permission."""
 
 
 def random_region(chance: random.Random, depth: int = 0) -> tuple[str, str]:
-    """Markup over the words a, b and c, and a regular expression over letters that says the same."""
+    """Markup over the words a, b and c, and the same as a regular expression over letters."""
     kind = chance.randrange(7 if depth < 2 else 6)
     if kind < 2:
         letter = chance.choice("abc")
@@ -71,7 +72,7 @@ def test_only_exact_mandatory_wording_is_accepted(spark):
         BSD.format("Not for military use."): [],
         BSD.format("").replace("are permitted", "are not permitted"): [],
         "// SPDX-License-Identifier: Apache-2.0": ["apache-2.0"],
-        "Licensed under CC BY-NC 4.0. All rights reserved.": ["cc-by-nc-4.0", "all-rights-reserved"],
+        "Licensed under CC BY 4.0. All rights reserved.": ["cc-by-4.0", "all-rights-reserved"],
         "Released under the GNU Lesser General Public Licence, v3": ["lgpl-3.0"],
         "We compared the MIT license with others.": [],
         **dict.fromkeys(ODD_TEXTS, []),

@@ -69,7 +69,8 @@ def test_similar_paragraphs_go_and_nothing_unrepeated_does(spark, like_a_cluster
 
     texts = [*("\n".join(paragraph() for _ in range(5)) for _ in range(120)), *ODD_TEXTS]
     rows = by_id(remove_repeated_passages(documents(spark, texts), recall=0.999999))
-    for doc_id, (similar, equal) in enumerate(zip(in_later_paragraphs(texts), in_later_excerpts(texts))):
+    expected = zip(in_later_paragraphs(texts), in_later_excerpts(texts))
+    for doc_id, (similar, equal) in enumerate(expected):
         removed, words = words_in(rows[doc_id]["removed_spans"]), spaced_words(texts[doc_id])
         long_runs = [run for run in as_runs(similar) if run["end"] - run["start"] >= EXCERPT_WORDS]
         assert words_in(long_runs) <= removed <= similar | equal

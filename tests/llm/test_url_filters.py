@@ -25,8 +25,8 @@ def labelled_urls(spark, seed: int, n_urls: int):
         return f"https://{host}.example.{suffix}/{word()}/{chance.randrange(999)}?{query}"
 
     kinds = [chance.randrange(8) for _ in range(n_urls)]
-    blocked = [kind < 3 for kind in kinds]
-    return local_table(spark, "url string, blocked boolean", url=[*map(url, kinds)], blocked=blocked)
+    columns = {"url": list(map(url, kinds)), "blocked": [kind < 3 for kind in kinds]}
+    return local_table(spark, "url string, blocked boolean", **columns)
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -55,7 +55,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_held_out_urls_are_judged_well(spark):
-    model = fit_url_model(labelled_urls(spark, 1, 3000), max_rows=1500, settings=Boosting(n_trees=5))
+    model = fit_url_model(labelled_urls(spark, 1, 3000), 1500, Boosting(n_trees=5))
     judged = by_id(judge_urls(labelled_urls(spark, 2, 1000), model, rules={}), "url").values()
     assert sum((row["verdict"] == "block") == row["blocked"] for row in judged) >= 980
 
