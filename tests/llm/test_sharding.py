@@ -62,7 +62,7 @@ def test_repeats_of_a_row_scatter_like_any_other_rows(spark):
 
 def test_written_shards_read_back_whole_even_with_fewer_rows_than_shards(spark, out_dir):
     docs = documents(spark, ODD_TEXTS)
-    write_shards(docs, out_dir)
+    write_shards(shuffle_into_shards(docs), out_dir)
     written = spark.read.parquet(out_dir)
     assert rows_of(written, "doc_id", "text") == rows_of(docs)
     assert_gapless_and_even(rows_of(written, "shard", "slot"), 16)

@@ -130,12 +130,11 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0
     )
 
 
-def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, seed: int = 0) -> None:
-    """Write the shuffled rows to a new Parquet folder, with a subfolder `shard=N` for each shard.
+def write_shards(shuffled: DataFrame, path: str) -> None:
+    """Write shuffled rows to a new Parquet folder, with a subfolder `shard=N` for each shard.
 
     Every file holds runs of consecutive slots in ascending order.
     """
-    shuffled = shuffle_into_shards(docs, n_shards, seed)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
