@@ -5,15 +5,18 @@ the last return rows of the documents unchanged; the last adds `shard` and `slot
 columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.llm.decontamination import drop_contaminated
 from threadmill.llm.mixing import apply_mix, cyclic_weights
 from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.quality import drop_rejected, fit_quality_model
-from threadmill.llm.sharding import shuffle_into_shards
+from threadmill.llm.sharding import shuffle_into_shards, write_shards
 from threadmill.llm.tables import read_table
 from threadmill.scratch import Workspace
+from threadmill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return workspace.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the stages from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the shards")
+    parser.add_argument("--master", help="a Spark master; leave out under spark-submit")
+    options = parser.parse_args()
+    write_shards(run(build_session(options.master), options.data), options.out)
+
+
+if __name__ == "__main__":
+    main()
