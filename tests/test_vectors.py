@@ -115,7 +115,7 @@ def test_only_new_and_edited_issues_are_encoded(spark, tracker, tmp_path, wareho
 def test_the_index_visits_only_part_of_a_clustered_collection(spark, large_data_dir, out_dir):
     approximate.CellIndex.build(searchable_entries(Tracker(spark, large_data_dir)), out_dir, k=10)
     index = approximate.CellIndex.open(spark, out_dir)
-    assert index.n_probes < len(index.directions) / 4
+    assert index.n_probes < len(index.grid) / 4
 
 
 def test_many_copies_of_one_vector_do_not_multiply_the_work(spark):
@@ -136,7 +136,8 @@ def test_copies_in_different_blocks_are_paired_once(spark, entries):
     ]
 
 
-def test_pairs_just_above_the_threshold_are_found_in_a_large_repo(spark, entries):
+def test_pairs_just_above_the_threshold_are_found_in_a_large_repo(spark, entries, monkeypatch):
+    monkeypatch.setattr("threadmill.operators.simhash._TILE_ROWS", 16)
     originals, noise = np.random.default_rng(1).standard_normal((2, 4000, 64))
     originals = unit_rows(originals)
     noise = unit_rows(noise - originals * (noise * originals).sum(axis=1, keepdims=True))
@@ -144,4 +145,4 @@ def test_pairs_just_above_the_threshold_are_found_in_a_large_repo(spark, entries
     rows = [entry(n, vector) for n, vector in enumerate(np.vstack([originals, twins]).tolist())]
     pairs = rows_of(duplicate_entries(entries(*rows), 0.95), "entry_a", "entry_b")
     assert {b - a for a, b in pairs} == {4000}
-    assert len(pairs) >= 0.98 * 4000
+    assert len(pairs) == len(set(pairs)) >= 0.98 * 4000

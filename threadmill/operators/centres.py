@@ -5,6 +5,8 @@ centres themselves are ever gathered in one place. Unlike MLlib's estimator, a s
 start from given centres, which is what merging many small clusters into a few good ones needs.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,16 +22,23 @@ _SMALL_CLUSTERS_PER_CENTRE = 8
 _PAIRS_AT_ONCE = 2**23
 
 
+def lowest_columns(
+    points: np.ndarray, n_columns: int, measure: Callable[[np.ndarray], np.ndarray], n: int
+) -> np.ndarray:
+    """For each point, the `n` columns in which its row of `measure` is lowest, the lowest first."""
+
+    def lowest(chunk: np.ndarray) -> np.ndarray:
+        values = measure(chunk)
+        return values.argmin(1)[:, None] if n == 1 else values.argsort(1)[:, :n]
+
+    chunks = np.array_split(points, len(points) * n_columns // _PAIRS_AT_ONCE + 1)
+    return np.concatenate([lowest(chunk).astype(np.int32) for chunk in chunks])
+
+
 def closest_centres(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """The numbers of the `n` centres closest to each point, the closest first."""
     half_squares = np.einsum("ij,ij->i", centres, centres) / 2
-    chunks = np.array_split(points, len(points) * len(centres) // _PAIRS_AT_ONCE + 1)
-
-    def closest(chunk: np.ndarray) -> np.ndarray:
-        distances = half_squares - chunk @ centres.T
-        return distances.argmin(1)[:, None] if n == 1 else distances.argsort(1)[:, :n]
-
-    return np.concatenate([closest(chunk).astype(np.int32) for chunk in chunks])
+    return lowest_columns(points, len(centres), lambda chunk: half_squares - chunk @ centres.T, n)
 
 
 def nearest_cells(centres: np.ndarray, n: int) -> Column:

@@ -23,6 +23,7 @@ from threadmill.scratch import materialize
 MISS_CHANCE = 0.005
 
 _BUCKET_ROWS = 32
+_TILE_ROWS = 2048
 _MAX_BANDS = 64
 _MAX_BAND_BITS = 24
 _SKETCH_WORDS = 8
@@ -56,7 +57,7 @@ def _cosine(left: str, right: str) -> Column:
 
 
 def _buckets(signed: DataFrame, group: str, agreement: float) -> DataFrame:
-    """One row per vector and band that its group's size calls for, with that band's `bucket`."""
+    """A vector's `bucket` in each band that its group's size calls for, and its `earlier` ones."""
     affordable_bits = math.log(1 - MISS_CHANCE ** (1 / _MAX_BANDS)) / math.log(agreement)
     wanted_bits = F.ceil(F.log2(F.count("*") / _BUCKET_ROWS)).cast("int")
     most_bits = min(int(affordable_bits), _MAX_BAND_BITS)
@@ -67,29 +68,35 @@ def _buckets(signed: DataFrame, group: str, agreement: float) -> DataFrame:
         .agg(bits.alias("bits"))
         .withColumn("n_bands", F.when(F.col("bits") == 0, 1).otherwise(bands_needed).cast("int"))
     )
-    bands = F.posexplode(F.slice("signature.bands", 1, F.col("n_bands"))).alias("band", "code")
+    buckets = f"""transform(slice(signature.bands, 1, n_bands), (code, band) ->
+        shiftleft(band, {_MAX_BAND_BITS}) + shiftright(code, {_MAX_BAND_BITS} - bits))"""
     return (
         lookup(signed, plan, [group])
-        .select("*", bands)
-        .withColumn("bucket", F.expr(f"shiftright(code, {_MAX_BAND_BITS} - bits)"))
-        .select(group, "band", "bucket", "id", "signature.sketch")
+        .selectExpr(group, "id", "signature.sketch", f"{buckets} AS buckets")
+        .select("*", F.posexplode("buckets").alias("band", "bucket"))
+        .selectExpr(group, "bucket", "id", "sketch", "slice(buckets, 1, band) AS earlier")
     )
 
 
 def _candidate_pairs(signed: DataFrame, group: str, threshold: float) -> DataFrame:
+    """Each pair once, from the first band that it shares. A large bucket is paired in tiles."""
     disagreement = max(math.acos(threshold) / math.pi, 1 / _SKETCH_BITS)
     expected_bits = _SKETCH_BITS * disagreement
     allowed_bits = expected_bits + 4 * math.sqrt(expected_bits)
     differing_bits = F.expr(
         " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS))
     )
-    buckets = _buckets(signed, group, 1 - disagreement)
+    buckets, bucket = _buckets(signed, group, 1 - disagreement), [group, "bucket"]
+    shared = buckets.groupBy(*bucket).count().where("count > 1")
+    rows, n_tiles = lookup(buckets, shared, bucket), F.ceil(F.col("count") / _TILE_ROWS)
+    in_own_tile = rows.withColumn("tile", F.pmod(F.xxhash64("id"), n_tiles))
+    in_every_tile = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     return (
-        buckets.alias("a")
-        .join(buckets.alias("b").hint("merge"), [group, "band", "bucket"])
+        in_own_tile.alias("a")
+        .join(in_every_tile.alias("b").hint("merge"), [*bucket, "tile"])
         .where((F.col("a.id") < F.col("b.id")) & (differing_bits <= allowed_bits))
+        .where("NOT arrays_overlap(a.earlier, b.earlier)")
         .selectExpr("a.id AS id_a", "b.id AS id_b")
-        .distinct()
     )
 
 

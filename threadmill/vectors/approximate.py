@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import vector_digest
 from threadmill.operators import centres
-from threadmill.operators.matrices import unit_matrix, unit_rows
+from threadmill.operators.cell_grid import CellGrid
+from threadmill.operators.matrices import unit_matrix
 from threadmill.operators.ranking import top_n
 from threadmill.operators.similarity import Match, search, search_in_shards
 from threadmill.scratch import materialize
@@ -17,10 +18,9 @@ from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.search import saved_searches, searchable_entries
 
-# Every task holds the centres: 100 MB at this limit and 768 dimensions.
-MAX_CELLS = 16384
 TARGET_RECALL = 0.97
 
+# So many entries are searched for exactly, among all entries, to measure the recall.
 _TRIAL_QUERIES = 128
 
 
@@ -32,9 +32,7 @@ def _other_issues(k: int) -> Match:
     return Match("query_id", ["entry_id"], k, different=("query_issue", "issue_id"))
 
 
-def _probes_needed(
-    placed: DataFrame, n_entries: int, directions: np.ndarray, k: int, recall: float
-) -> int:
+def _probes_needed(placed: DataFrame, n_entries: int, grid: CellGrid, k: int, recall: float) -> int:
     """How many cells a search must visit to find this share of the true nearest entries.
 
     A few entries are searched for exactly, to see how far down their list of cells their true
@@ -46,8 +44,7 @@ def _probes_needed(
     hits = search(queries, placed.withColumnRenamed("cell", "home"), _other_issues(k)).toArrow()
     if not len(hits):
         return 1
-    points = unit_matrix(trials["vector"])
-    preferences = centres.closest_centres(points, directions, len(directions))
+    preferences = grid.closest(unit_matrix(trials["vector"]), len(grid))
     trial_of_hit = np.searchsorted(trials["query_id"].to_numpy(), hits["query_id"].to_numpy())
     depths = preferences.argsort(axis=1)[trial_of_hit, hits["home"].to_numpy()] + 1
     return int(np.quantile(depths, recall, method="higher"))
@@ -61,7 +58,7 @@ class CellIndex:
     order, so Parquet skips the others unread.
     """
 
-    directions: np.ndarray
+    grid: CellGrid
     entries: DataFrame
     n_probes: int
 
@@ -73,17 +70,16 @@ class CellIndex:
         folder = Warehouse(entries.sparkSession, path)
         entries = entries.select("entry_id", "issue_id", "vector")
         n_entries = entries.count()
-        n_cells = min(math.isqrt(n_entries), MAX_CELLS)
-        directions = unit_rows(centres.rough_cells(entries, "entry_id", n_entries, n_cells)[0])
-        placed = entries.withColumn("cell", centres.nearest_cells(directions, 1)[0])
+        grid = CellGrid.fit(entries, "entry_id", n_entries)
+        placed = entries.withColumn("cell", grid.nearest_cells(1)[0])
         # Until the closing note is written, the centres and the entries may not belong together.
         folder.journal("settings").add({})
-        centres.save_centres(folder.table("centres"), directions)
+        grid.save(folder)
         placed = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
         placed = folder.table("entries").replace(placed)
-        n_probes = _probes_needed(placed, n_entries, directions, k, recall)
+        n_probes = _probes_needed(placed, n_entries, grid, k, recall)
         folder.journal("settings").add({"n_probes": n_probes})
-        return cls(directions, placed, n_probes)
+        return cls(grid, placed, n_probes)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CellIndex":
@@ -92,13 +88,11 @@ class CellIndex:
         settings = folder.journal("settings").last()
         if not settings:
             raise FileNotFoundError(f"no finished index at {path}")
-        directions = centres.load_centres(folder.table("centres"))
-        return cls(directions, folder.table("entries").read(), settings["n_probes"])
+        return cls(CellGrid.load(folder), folder.table("entries").read(), settings["n_probes"])
 
     def probes(self, queries: DataFrame, at_least: int = 1) -> DataFrame:
         """The queries with the `cells` that they are to visit."""
-        cells = centres.nearest_cells(self.directions, max(self.n_probes, at_least))
-        return queries.withColumn("cells", cells)
+        return queries.withColumn("cells", self.grid.nearest_cells(max(self.n_probes, at_least)))
 
     def search(self, requests: DataFrame, k: int) -> DataFrame:
         """About the `k` nearest entries of each request, with their true scores.
@@ -106,7 +100,7 @@ class CellIndex:
         Requests can lie further from the centres than the entries that the index was tuned on,
         so they visit at least twice the square root of the number of cells, and at least eight.
         """
-        probes = self.probes(requests, at_least=max(2 * math.isqrt(len(self.directions)), 8))
+        probes = self.probes(requests, at_least=max(2 * math.isqrt(len(self.grid)), 8))
         return search(probes, self.entries, Match("request_id", ["entry_id"], k))
 
 
