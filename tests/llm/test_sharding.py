@@ -60,6 +60,19 @@ def test_repeats_of_a_row_scatter_like_any_other_rows(spark):
     assert n_apart == pytest.approx(1500, abs=80)
 
 
+def test_a_row_that_fills_a_third_of_the_table_overfills_no_partition(spark, monkeypatch):
+    drawn_for = []
+
+    def recording(partition_sizes, *others):
+        drawn_for.extend(partition_sizes)
+        return communication_matrix(partition_sizes, *others)
+
+    monkeypatch.setattr("threadmill.llm.sharding.communication_matrix", recording)
+    docs = spark.range(3600).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'' AS text")
+    assert_gapless_and_even(rows_of(shuffle_into_shards(docs), "shard", "slot"), 16)
+    assert max(drawn_for) < 2 * np.mean(drawn_for)
+
+
 def test_written_shards_read_back_whole_even_with_fewer_rows_than_shards(spark, out_dir):
     docs = documents(spark, ODD_TEXTS)
     write_shards(shuffle_into_shards(docs), out_dir)

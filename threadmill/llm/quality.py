@@ -79,7 +79,7 @@ def fit_quality_model(
         chosen = sample_by_hash(workspace.store(usable), max_rows, "doc_id")
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = texts.withColumn("text", as_utf8()).where(F.length("text") <= max_bytes)
-        sample = workspace.store(texts).orderBy(F.xxhash64("doc_id", "text"))
+        sample = workspace.store(texts.distinct()).orderBy(F.xxhash64("doc_id", "text"))
         sizes = sample.limit(max_rows).select(F.length("text")).collect()
         n_rows = sum(total <= max_bytes for total in accumulate(size for (size,) in sizes))
         rows = sample.limit(n_rows).toArrow().to_pydict()

@@ -24,6 +24,8 @@ from threadmill.scratch import materialize
 N_SHARDS = 16
 # The matrix has at most this many entries, or one per shard. Beyond it, partitions grow instead.
 MAX_MATRIX_ENTRIES = 2_000_000
+# A partition is overfull with this many rows more than twice the mean.
+_SLACK_ROWS = 100
 
 
 def _hypergeometric(chance: random.Random, n_good: int, n_bad: int, n_drawn: int) -> int:
@@ -67,24 +69,41 @@ def _random(seed: int, purpose: str, *values: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose} {seed}"), *values)
 
 
-def _draw_cuts(docs: DataFrame, partition: Column, n_shards: int, seed: int) -> DataFrame:
+def _partitioned(
+    docs: DataFrame, name: str, n_partitions: int, seed: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their partition, and the sizes of the filled partitions in their order.
+
+    No hash can spread a row that is repeated a great many times. The rows of a partition that such
+    a row overfills are dealt out by their position instead, which has to be stored to stay fixed.
+    """
+    docs = docs.withColumn(name, F.pmod(_random(seed, "home", "doc_id", "text"), n_partitions))
+    sizes = dict(sorted(docs.groupBy(name).count().collect()))
+    limit = 2 * sum(sizes.values()) / n_partitions + _SLACK_ROWS
+    if overfull := [partition for partition, size in sizes.items() if size > limit]:
+        dealt = F.pmod(_random(seed, "position", F.monotonically_increasing_id()), n_partitions)
+        home = F.when(F.col(name).isin(overfull), dealt).otherwise(F.col(name))
+        docs = materialize(docs.withColumn(name, home))
+        sizes = dict(sorted(docs.groupBy(name).count().collect()))
+    return docs, sizes
+
+
+def _draw_cuts(spark: SparkSession, sizes: dict[int, int], n_shards: int, seed: int) -> DataFrame:
     """Per `partition`, the ranks at which its rows for each shard end, as `cuts`."""
-    sizes = dict(sorted(docs.groupBy(partition).count().collect()))
     n_each, n_larger = divmod(sum(sizes.values()), n_shards)
     shard_sizes = [n_each + (shard < n_larger) for shard in range(n_shards)]
     matrix = communication_matrix(list(sizes.values()), shard_sizes, seed)
     rows = [{"partition": key, "cuts": list(accumulate(row))} for key, row in zip(sizes, matrix)]
-    schema = "partition bigint, cuts array<bigint>"
-    return materialize(literal_table(docs.sparkSession, schema, rows))
+    return materialize(literal_table(spark, "partition bigint, cuts array<bigint>", rows))
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """Add a `shard` from 0 and a `slot` from 0 within it, in a uniformly random order.
 
     Shard sizes are at most one row apart, the larger ones first; with fewer rows than shards the
-    last ones stay empty. The order depends only on the seed and on `doc_id` and `text`, which can
-    be null. Every repeat of a row gets a place of its own. Columns named `shard` or `slot` are
-    replaced.
+    last ones stay empty. Every repeat of a row gets a place of its own. Unless a row is repeated
+    hundreds of times, the order depends only on the seed and on `doc_id` and `text`, which can be
+    null. Columns named `shard` or `slot` are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -93,8 +112,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0
         free_name(docs, name) for name in ("partition", "rank", "cuts", "piece", "start")
     )
     n_partitions = max(1, min(math.isqrt(docs.count()), MAX_MATRIX_ENTRIES // n_shards))
-    home = F.pmod(_random(seed, "partition", "doc_id", "text"), F.lit(n_partitions))
-    matrix = _draw_cuts(docs, home, n_shards, seed).toDF(partition, cuts)
+    docs, sizes = _partitioned(docs, partition, n_partitions, seed)
+    matrix = _draw_cuts(docs.sparkSession, sizes, n_shards, seed).toDF(partition, cuts)
 
     # A row's shard and its piece there follow from its partition and rank alone, so the pieces
     # can be measured from the matrix, without the rows.
@@ -117,7 +136,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0
     in_piece = Window.partitionBy("shard", piece).orderBy(*second_order)
     repeat_number = F.row_number().over(in_partition) - F.rank().over(in_partition)
     return (
-        docs.withColumns({partition: home, rank: _random(seed, "row", "doc_id", "text")})
+        docs.withColumn(rank, _random(seed, "row", "doc_id", "text"))
         .withColumn(rank, _random(seed, "repeat", rank, repeat_number))
         .withColumn(rank, F.row_number().over(in_partition).cast("bigint"))
         .join(matrix, partition)
