@@ -29,6 +29,13 @@ def test_a_table_does_not_exist_until_a_write_finishes(spark, out_dir):
         table.read()
 
 
+def test_someone_elses_folder_is_not_overwritten(spark, out_dir):
+    spark.range(3).write.parquet(out_dir)
+    with pytest.raises(FileExistsError):
+        Table(spark, out_dir).replace(spark.range(1))
+    assert spark.read.parquet(out_dir).count() == 3
+
+
 def test_replacing_repos_keeps_a_plain_table_and_the_files_of_the_others(spark, out_dir, pairs):
     def files() -> dict:
         return {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*.parquet")}

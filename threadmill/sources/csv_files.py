@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from threadmill.operators.shaping import quoted
 from threadmill.sources.filesystem import listing_in_one_wave
-from threadmill.sources.table import EXACT_TIMES, FileFormat
+from threadmill.sources.table import EXACT_TIMES, FileFormat, Table
 from threadmill.sources.warehouse import Warehouse
 
 # Quoting as in RFC 4180. Spark's defaults escape with backslashes, trim spaces, end a record at
@@ -62,6 +62,7 @@ def write_csv_per_repo(
     """
     if len(headers) > MAX_COLUMNS:
         raise ValueError(f"an export cannot have more than {MAX_COLUMNS} columns")
+    Table(rows.sparkSession, path).claim()
     cells = rows.drop("repo")
     line = F.to_csv(F.struct(*cells.columns), CSV.options)
     header = ",".join('"' + name.replace('"', '""') + '"' if name else "" for name in headers)

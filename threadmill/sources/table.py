@@ -2,7 +2,8 @@
 
 They are written with Spark's own overwrite. Beside each lies `NAME.notes`, which records its
 columns once a write has finished, so a half-written table is never taken for a whole one and an
-empty one keeps its schema. A table takes one writer at a time.
+empty one keeps its schema. A folder without such notes is someone else's and is never overwritten.
+A table takes one writer at a time.
 """
 
 import dataclasses
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.joins import lookup
-from threadmill.sources.filesystem import Journal, listing_in_one_wave
+from threadmill.sources.filesystem import Journal, exists, listing_in_one_wave
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,15 @@ class Table:
         # Spark reads the folder of an empty text back as null.
         return rows.fillna("", note["partition_by"]) if note["partition_by"] else rows
 
+    def claim(self) -> None:
+        """Mark the table as being written, unless something else lies at its path."""
+        if self._notes.last() is None and exists(self.spark, self.path):
+            raise FileExistsError(f"{self.path} was not written by this library")
+        self._notes.add({})
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
-        if self.exists():
-            self._notes.add({})
+        self.claim()
         writer = self.file_format.writer(rows, self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").save(self.path)
         self._finish(rows, self.partition_by)
@@ -106,6 +112,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add a batch of rows as a folder. Adding the same batch again replaces it."""
+        if not self.exists():
+            self.claim()
         folder = f"{self.path}/batch={batch}"
         self.file_format.writer(rows).mode("overwrite").save(folder)
         self._finish(rows, ())

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import vector_digest
 from threadmill.operators import centres
