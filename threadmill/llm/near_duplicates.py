@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import doc_key, free_name
+from threadmill.llm.prefilter import fetch_texts, split_by_filter
 from threadmill.llm.shingles import ShingleSets
 from threadmill.llm.similar_sets import (
     SHINGLE_WORDS,
@@ -31,7 +32,7 @@ from threadmill.llm.words import NON_SPACE, Words, hash_rows, with_text_measures
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import top_n
 from threadmill.operators.shaping import row_digest
-from threadmill.scratch import Workspace
+from threadmill.scratch import Workspace, materialize
 
 
 @dataclass(frozen=True)
@@ -144,14 +145,13 @@ def _nearest_neighbours(found: DataFrame) -> DataFrame:
     )
 
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The `shingles` of each wanted `node`, from the text of its `doc`."""
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The `shingles` of each `node`'s text."""
 
     def shingle(run: list[bytes]) -> dict:
         return {"shingles": _shingle_sets(run, shingle_words).to_arrow()}
 
-    chosen = lookup(texts, wanted, ["doc"]).select("node", "text").dropDuplicates(["node"])
-    return with_text_measures(chosen, shingle, "shingles array<bigint>").drop("text")
+    return with_text_measures(texts, shingle, "shingles array<bigint>").select("node", "shingles")
 
 
 def _find_groups(docs: DataFrame, shingle_words: int, percent: int, forest: Forest) -> DataFrame:
@@ -169,7 +169,8 @@ def _find_groups(docs: DataFrame, shingle_words: int, percent: int, forest: Fore
         found = workspace.store(_search_forest(distinct_sets, forest))
         collisions = find_collisions(workspace, found.where(F.col("bucket").isNotNull()))
         wanted = distinct_sets.select("node", "doc").join(collisions, "node", "left_semi")
-        sets = workspace.store(_full_sets(texts, workspace.store(wanted), shingle_words))
+        fetched = fetch_texts(texts, workspace.store(wanted))
+        sets = workspace.store(_full_sets(fetched, shingle_words))
         pairs = _nearest_neighbours(found).unionByName(centre_pairs(collisions))
         clusters = cluster_sets(workspace, sets, collisions, pairs, percent)
 
@@ -216,10 +217,16 @@ def drop_near_duplicates(
     Of rows that agree in id and text, one stays.
     """
     key, number = free_name(docs, "doc"), free_name(docs, "number")
-    later = _find_groups(docs, shingle_words, percent, forest).where("doc != first")
-    once = top_n(docs.withColumn(key, doc_key()), [key], [row_digest(docs)], 1, number)
-    unwanted = later.select(F.col("doc").alias(key)).distinct()
-    return once.join(unwanted, key, "left_anti").drop(key, number)
+    copies = materialize(
+        _find_groups(docs, shingle_words, percent, forest)
+        .groupBy("doc", F.expr("doc != first AS is_later"))
+        .count()
+        .where("is_later OR count > 1")
+    )
+    likely, others = split_by_filter(docs, doc_key(), copies)
+    once = top_n(likely.withColumn(key, doc_key()), [key], [row_digest(docs)], 1, number)
+    later = copies.where("is_later").select(F.col("doc").alias(key))
+    return once.join(later, key, "left_anti").drop(key, number).union(others)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
