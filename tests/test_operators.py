@@ -66,12 +66,13 @@ def test_medians_are_exact_when_a_group_spans_partitions(spark, like_a_cluster):
     }
 
 
-def test_components_are_whole_when_no_task_sees_all_of_one(spark, like_a_cluster):
+@pytest.mark.parametrize("n_links", [None, 161])
+def test_components_are_whole_when_no_task_sees_all_of_one(spark, like_a_cluster, n_links):
     chain = random.Random(1).sample(range(120), 120)
     links = [("chain", a, b) for a, b in zip(chain, chain[1:])]
     links += [("hub", 500, leaf) for leaf in range(40)] + [("small", 9, 5), ("small", 7, 8)]
     found = connected_components(
-        spark.createDataFrame(links, "scope string, a long, b long"), links_at_once=8
+        spark.createDataFrame(links, "scope string, a long, b long"), 8, n_links
     )
     assert rows_of(found) == [
         *(("chain", node, 0) for node in range(1, 120)),

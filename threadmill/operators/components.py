@@ -52,14 +52,17 @@ def _stars(links: pa.Table) -> pa.Table:
     )
 
 
-def _join_up(links: DataFrame, links_at_once: int) -> DataFrame:
+def _join_up(links: DataFrame, links_at_once: int, n_links: int | None) -> DataFrame:
     """Join up the links that meet in one task. Spark splits a large scope over many tasks."""
 
     def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, links_at_once):
             yield from _stars(chunk).to_batches()
 
-    gathered = links.hint("rebalance", "scope").sortWithinPartitions("scope")
+    if n_links is None:
+        gathered = links.hint("rebalance", "scope").sortWithinPartitions("scope")
+    else:
+        gathered = links.coalesce(n_links // links_at_once + 1)
     return gathered.mapInArrow(join_chunks, links.schema)
 
 
@@ -89,17 +92,22 @@ def _unsettled_scopes(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_at_once: int = LINKS_AT_ONCE, n_links: int | None = None
+) -> DataFrame:
     """From links (`scope`, `a`, `b`) to rows (`scope`, `node`, `root`).
 
     The root is the lowest node of the component and has no row of its own. Most scopes are
     settled by joining up links inside tasks. The others take star steps, whose number grows
     with the logarithm of the component rather than with the length of its chains.
+
+    Shuffling by scope gains nothing if there is only one. Then pass stored links and `n_links`,
+    and each task takes as many of them as it can hold.
     """
     links = links.selectExpr("scope", "a AS node", "b AS root")
     settled = []
     while True:
-        links = materialize(_join_up(links, links_at_once))
+        links = materialize(_join_up(links, links_at_once, n_links))
         unsettled, n_unsettled = materialize_and_measure(_unsettled_scopes(links), F.count("*"))
         if not n_unsettled:
             return union_by_name([*settled, links])
