@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import attach, doc_key
+from threadmill.llm.frames import doc_key
+from threadmill.llm.prefilter import attach
 from threadmill.llm.tables import read_table
 from threadmill.llm.words import ALPHANUMERIC, Words, as_utf8, bounds_of, in_runs, owners_of, ranges
 from threadmill.operators.joins import lookup

@@ -46,18 +46,6 @@ def unpack(rows: DataFrame, holder: str) -> DataFrame:
     return rows.drop(*fields).select("*", f"{holder}.*").drop(holder)
 
 
-def attach(docs: DataFrame, decisions: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Join a table with at most one row per `doc` to the documents.
-
-    Its other columns arrive as one struct, null for a document that it lacks. Returns the joined
-    rows and the struct's name, which is `name` unless a column of the documents has that.
-    """
-    holder, key = free_name(docs, name), free_name(docs, f"{name}_doc")
-    values = F.struct(*(column for column in decisions.columns if column != "doc"))
-    packed = decisions.select(F.col("doc").alias(key), values.alias(holder))
-    return docs.join(packed, doc_key() == F.col(key), "left").drop(key), holder
-
-
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping]) -> DataFrame:
     """A small table that lives in the query plan."""
     records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

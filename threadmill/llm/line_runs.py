@@ -11,7 +11,8 @@ keeps most of the corpus out of the suffix array.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import attach, digest, doc_key, free_name, merge_spans, with_results
+from threadmill.llm.frames import digest, doc_key, free_name, merge_spans, with_results
+from threadmill.llm.prefilter import attach
 from threadmill.llm.suffix_array import build_suffix_array, with_lcp_intervals
 from threadmill.llm.tables import read_table
 from threadmill.operators.joins import lookup

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import attach, doc_key, merge_spans, with_results
+from threadmill.llm.frames import doc_key, merge_spans, with_results
+from threadmill.llm.prefilter import attach, fetch_texts
 from threadmill.llm.shingles import ShingleSets
 from threadmill.llm.similar_sets import (
     SHINGLE_WORDS,
@@ -122,7 +123,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             sets = ShingleSets.of(hashes, bounds_of(end - start), SHINGLE_WORDS)
             yield pa.record_batch({"node": node, "shingles": sets.to_arrow()})
 
-    chosen = lookup(texts, wanted, ["doc"]).dropDuplicates(["doc"]).drop("doc")
+    chosen = fetch_texts(texts, wanted).drop("doc")
     return chosen.mapInArrow(shingle, "node long, shingles array<long>")
 
 
