@@ -64,7 +64,7 @@ def test_the_cache_spares_answered_prompts_of_the_same_model(spark, tmp_path, wa
 def test_answers_stored_before_a_stop_are_reused(spark, tmp_path, warehouse, stop_at):
     log, cache = tmp_path / "calls", warehouse.table("cache")
     rows = spark.range(30).select(F.col("id").cast("string").alias("prompt"))
-    with stop_at("cache.notes", after=1):
+    with stop_at("cache.notes", after=2):
         inference.answer_prompts(rows, recording_model(log), cache)
     n_kept = cache.read().count()
     assert inference.answer_prompts(rows, recording_model(log), cache).count() == 30

@@ -57,7 +57,7 @@ def test_a_refresh_rewrites_only_changed_repos_and_can_be_resumed(
         user_profiles=[profile("ann"), profile("bob"), profile("bob", late, followers=1)],
     )
     table = wide_table(warehouse)
-    with stop_at("issue_with_comments_stamps.notes", keep_note=True):
+    with stop_at("issue_with_comments_stamps.notes", after=1, keep_note=True):
         refresh_wide_table(spark, data_dir, warehouse.root)
     assert rows_of(table.read(), "comment_id") == [(1,), (2,), (3,)]
 
