@@ -5,7 +5,7 @@ Costs are in bits, the base-2 logarithm of the guesses, so the costs of the piec
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 from math import inf, log2
 from typing import NamedTuple
@@ -61,12 +61,20 @@ def character_bits(character: str) -> float:
     return log2(10 if character.isdigit() else 26 if character.islower() else 52)
 
 
+def rank_words(words: Iterable[str]) -> dict[str, int]:
+    """Each word's rank from 1. A mere prefix of one has rank 0, which tells a search to go on."""
+    ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
+    return {word[:end]: 0 for word in ranks for end in range(3, len(word))} | ranks
+
+
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
     lowered = value.encode().lower().decode()
     for plain in {lowered: None, lowered.translate(LOOKALIKES): None}:
         for start in range(len(value)):
-            for end in range(start + 3, min(start + MAX_WORD_LENGTH, len(value)) + 1):
-                if rank := ranks.get(plain[start:end]):
+            for end in range(start + 3, len(value) + 1):
+                if (rank := ranks.get(plain[start:end])) is None:
+                    break
+                if rank:
                     n_changed = sum(a != b for a, b in zip(plain[start:end], value[start:end]))
                     yield Piece("word", start, end, log2(rank) + n_changed)
 
@@ -108,7 +116,10 @@ def pattern_pieces(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
 
 
 def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> list[Piece]:
-    """Cover a value with pattern pieces and brute-force spans at the least cost, in linear time."""
+    """Cover a value with pattern pieces and brute-force spans at the least cost, in linear time.
+
+    `ranks` is what `rank_words` makes of a dictionary.
+    """
     ending_at = defaultdict(list)
     for piece in pattern_pieces(value, ranks):
         ending_at[piece.end].append(piece)
