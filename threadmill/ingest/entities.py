@@ -82,8 +82,11 @@ def _write_posts(
     warehouse: Warehouse, entity: str, authors: str, rows: DataFrame, repos: DataFrame
 ) -> DataFrame:
     """Write the `issue` or `comment` table and the list of its authors; return the table's rows."""
-    written = warehouse.table(f"{entity}s").replace_repos(rows, repos)
-    warehouse.table(authors).replace_repos(distinct_authors(written, f"{entity}_user_login"), repos)
+    logins = distinct_authors(rows, f"{entity}_user_login")
+    written, _ = in_parallel(
+        lambda: warehouse.table(f"{entity}s").replace_repos(rows, repos),
+        lambda: warehouse.table(authors).replace_repos(logins, repos),
+    )
     return written
 
 

@@ -152,12 +152,12 @@ def store_user_profiles(tracker: Tracker, warehouse: Warehouse, api_url: str) ->
 
 
 def _need_issues(tracker: Tracker, warehouse: Warehouse) -> None:
-    if not warehouse.table("posters").exists():
+    if not all(warehouse.table(name).exists() for name in ("issues", "posters")):
         write_issues(tracker, warehouse, default_title_model(tracker.spark))
 
 
 def _need_comments(tracker: Tracker, warehouse: Warehouse) -> None:
-    if not warehouse.table("commenters").exists():
+    if not all(warehouse.table(name).exists() for name in ("comments", "commenters")):
         write_comments(tracker, warehouse)
 
 

@@ -15,11 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.ranking import newest
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.filesystem import Journal, matching_names
 from threadmill.sources.table import PARQUET, FileFormat
 
 
+def _unbeaten(
+    rows: DataFrame,
+    rivals: DataFrame,
+    identity: Sequence[str],
+    order: Sequence[Column | str],
+    wins_ties: bool,
+) -> DataFrame:
+    """The rows that no rival with the same identity beats by `order`."""
+    key, rank = F.struct(*identity), F.struct(*order) if order else F.lit(0)
+    loses = rank < F.col("_rank") if wins_ties else rank <= F.col("_rank")
+    ranked = rivals.select(key.alias("_key"), rank.alias("_rank"))
+    return rows.join(ranked, (key == F.col("_key")) & loses, "left_anti")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with as many buckets as the session had shuffle partitions when it was started."""
@@ -82,22 +96,23 @@ class KeyedTable:
         `also_by` names further columns that tell the rows of one key apart.
         """
         identity = [*self.keys, *also_by]
-        winners = materialize(newest(rows, identity, order or identity))
         if not self.exists():
-            return winners
-        key, rank = F.struct(*identity), F.struct(*order) if order else F.lit(0)
-        stored = self.read_near(winners).select(key.alias("_key"), rank.alias("_rank"))
-        beaten = (key == F.col("_key")) & (rank <= F.col("_rank"))
-        return winners.join(stored, beaten, "left_anti")
+            return materialize(newest(rows, identity, order or identity))
+        offered, stored, _ = self._meet(newest(rows, identity, order or identity))
+        return _unbeaten(offered, stored, identity, order, wins_ties=False)
 
     def upsert(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Store the rows that are `newer`, and return them. Doing so again changes nothing."""
+        offered = newest(rows, self.keys, order or self.keys)
         if not self.exists():
-            self.replace(newest(rows, self.keys, order or self.keys))
+            self.replace(offered)
             return self.read()
-        winners = self.newer(rows, order)
+        note = self._note()
+        offered, stored, touched = self._meet(self._conform(note, offered))
+        winners = _unbeaten(offered, stored, self.keys, order, wins_ties=False)
         if order:
-            self.merge(winners, winners.select(*self.keys))
+            kept = _unbeaten(stored, offered, self.keys, order, wins_ties=True)
+            self._write(note, kept.union(winners), touched)
         else:
             self.append(winners)
         return winners
@@ -111,6 +126,12 @@ class KeyedTable:
             self._write(note, self._scan(note, touched).where(~predicate.eqNullSafe(True)), touched)
         return sum(touched.values())
 
+    def _meet(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, set[int]]:
+        """The rows computed once, the stored rows of their buckets, and those buckets."""
+        note = self._note()
+        rows, touched = materialize_and_measure(rows, F.collect_set(self._bucket(note)))
+        return rows, self._scan(note, touched), set(touched)
+
     def _bucket(self, note: dict) -> Column:
         schema = StructType.fromJson(note["schema"])
         keys = (F.col(key).cast(schema[key].dataType) for key in self.keys)
