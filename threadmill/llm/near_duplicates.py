@@ -138,6 +138,7 @@ def _nearest_neighbours(found: DataFrame) -> DataFrame:
     return (
         found.where(F.col("neighbour").isNotNull())
         .selectExpr("stack(2, node, neighbour, neighbour, node) AS (a, b)", "depth")
+        .repartition("a")
         .groupBy("a", "b")
         .agg(F.sum("depth").alias("depth"))
         .groupBy("a")

@@ -51,6 +51,7 @@ def centre_pairs(collisions: DataFrame) -> DataFrame:
     return (
         lookup(collisions, centres, ["bucket"])
         .where(F.col("node") != F.col("centre.node"))
+        .repartition("node")
         .groupBy("node", "centre")
         .count()
         .groupBy(F.col("node").alias("a"))
@@ -73,7 +74,7 @@ def _roots(workspace: Workspace, links: DataFrame) -> DataFrame:
     links, n_links = workspace.store_and_count(links.toDF("a", "b"))
     if not n_links:
         return links.toDF("node", "root").limit(0)
-    return connected_components(links.withColumn("scope", F.lit(0))).drop("scope")
+    return connected_components(links.withColumn("scope", F.lit(0)), n_links=n_links).drop("scope")
 
 
 def _in_several_clusters() -> Column:
