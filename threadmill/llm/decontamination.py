@@ -11,6 +11,7 @@ with the other terms' lists, shifted by their offsets, from rare to frequent.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,27 @@ from pyspark.sql import functions as F
 from threadmill.llm.frames import doc_key
 from threadmill.llm.prefilter import attach
 from threadmill.llm.tables import read_table
-from threadmill.llm.words import ALPHANUMERIC, Words, as_utf8, bounds_of, in_runs, owners_of, ranges
+from threadmill.llm.words import (
+    ALPHANUMERIC,
+    BATCH_BYTES,
+    Words,
+    as_utf8,
+    bounds_of,
+    map_runs,
+    owners_of,
+    ranges,
+)
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import with_column_once
 from threadmill.scratch import Workspace
 
 WINDOW_WORDS = 10
-SEGMENT_BYTES = 8 * 1024 * 1024
+SEGMENT_BYTES = BATCH_BYTES
 # A task holds one segment's lists and about this many windows; a larger benchmark comes in blocks.
 WINDOWS_PER_BLOCK = 200_000
 # How many places of rarest terms a task checks at once.
 CANDIDATES_AT_ONCE = 500_000
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PLACE_BITS = 32
 
@@ -74,21 +83,23 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     """
     texts = docs.select(doc_key(), as_utf8().alias("text"))
 
-    def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_segment = TaskContext.get().partitionId() << 32
-        for segment, run in enumerate(in_runs(batches, segment_bytes), first_segment):
+        for segment, run in enumerate(runs, first_segment):
             yield from _segment_rows(run, segment)
 
     doc_type = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(
+    return map_runs(
+        texts,
         index_partition,
         f"segment bigint, term string, places array<int>, doc {doc_type}, first_place int, n int",
+        segment_bytes,
     )
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The distinct windows (`item_id`, `terms`) of the items. A shorter item is one window."""
-    lowered = F.translate(F.make_valid_utf8("text"), _UPPER_CASE, _UPPER_CASE.lower())
+    lowered = F.translate(F.make_valid_utf8("text"), ascii_uppercase, ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     windows = F.transform(

@@ -34,7 +34,7 @@ from threadmill.llm.words import (
     as_utf8,
     bounds_of,
     hash_rows,
-    in_runs,
+    map_runs,
     ranges,
     scramble,
     window_hashes,
@@ -94,8 +94,8 @@ def _excerpts(words: Words, hashes: np.ndarray) -> dict:
 def _cut_into_pieces(texts: DataFrame, n_bands: int) -> DataFrame:
     """Each paragraph and excerpt with its `place` and fingerprint; paragraphs have `bands`."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in in_runs(batches):
+    def cut(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
             words = Words.of(run["text"].to_pylist(), NON_SPACE)
             hashes = words.hashes()
             for pieces in (_paragraphs(words, hashes, n_bands), _excerpts(words, hashes)):
@@ -106,7 +106,7 @@ def _cut_into_pieces(texts: DataFrame, n_bands: int) -> DataFrame:
 
     doc_type = texts.schema["doc"].dataType.simpleString()
     schema = f"doc {doc_type}, start int, end int, high long, low long, bands array<long>"
-    return texts.mapInArrow(cut, schema).select(
+    return map_runs(texts, cut, schema).select(
         F.struct("doc", "start", "end").alias("place"), "high", "low", "bands"
     )
 
@@ -114,8 +114,8 @@ def _cut_into_pieces(texts: DataFrame, n_bands: int) -> DataFrame:
 def _full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `shingles` of each `node` in the documents' lists of wanted `paragraphs`."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in in_runs(batches):
+    def shingle(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
             words = Words.of(run["text"].to_pylist(), NON_SPACE)
             node, start, end = map(np.asarray, run["paragraphs"].flatten().flatten())
             offset = np.repeat(words.bounds[:-1], run["paragraphs"].value_lengths())
@@ -124,7 +124,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": node, "shingles": sets.to_arrow()})
 
     chosen = fetch_texts(texts, wanted).drop("doc")
-    return chosen.mapInArrow(shingle, "node long, shingles array<long>")
+    return map_runs(chosen, shingle, "node long, shingles array<long>")
 
 
 def find_repeated_passages(

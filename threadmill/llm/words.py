@@ -1,13 +1,13 @@
 """Words of many texts at once, as arrays, for the operators that read texts in Arrow batches."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from threadmill.operators.shaping import with_column_once
 
 # Texts are worked on in runs of about this size, which keeps a task's arrays in the CPU cache.
 RUN_BYTES = 512 * 1024
+# Spark hands texts to Python in batches of about this size, or of one longer text.
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -135,18 +138,37 @@ def as_utf8(text: Column | str = "text") -> Column:
 
 
 def _runs(texts: pa.Array, run_bytes: int) -> Iterator[tuple[int, int]]:
-    """Start and length of consecutive runs of texts, each of about `run_bytes` or one long text."""
-    run_of = np.cumsum(np.asarray(pc.binary_length(texts), np.int64) + 1) // run_bytes
+    """Start and length of consecutive runs of texts, each with about `run_bytes` of them."""
+    run_of = bounds_of(np.asarray(pc.binary_length(texts), np.int64) + 1)[:-1] // run_bytes
     _, starts, sizes = np.unique(run_of, return_index=True, return_counts=True)
     return zip(starts.tolist(), sizes.tolist())
 
 
-def in_runs(
-    batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a column `text` into pieces that hold about `run_bytes` of it."""
-    for batch in batches:
-        yield from (batch.slice(*run) for run in _runs(batch["text"], run_bytes))
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless the user has chosen one.
+
+    A batch is held several times over, outside the heap and in Python. With Spark's default of
+    64 MB that is more than a small executor has to spare. The setting is read only when a plan
+    runs, so it cannot be put back here.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_runs(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    run_bytes: int = RUN_BYTES,
+) -> DataFrame:
+    """Like `mapInArrow`, with batches that hold about `run_bytes` of the column `text`."""
+
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch.slice(*run) for run in _runs(batch["text"], run_bytes))
+
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: transform(in_runs(batches)), schema)
 
 
 def with_text_measures(
@@ -167,5 +189,6 @@ def with_text_measures(
             parts.append(pa.record_batch(columns, pa.schema(arrow_type)).to_struct_array())
         return pa.concat_arrays(parts)
 
+    _keep_batches_small(docs.sparkSession)
     holder = free_name(docs, "measures")
     return unpack(with_column_once(docs, holder, measure_texts(as_utf8())), holder)
