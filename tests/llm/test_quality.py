@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_table, spaced_words
 from threadmill.llm import quality
+from threadmill.llm.ngram_classifier import fit_classifiers, probabilities
 from threadmill.llm.quality import document_quality, fit_quality_model, judge_quality
 from threadmill.llm.tables import read_table
+from threadmill.llm.words import NON_SPACE, Words
 from threadmill.operators.shaping import local_table
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -52,13 +54,35 @@ def test_held_out_documents_are_judged_well_and_with_honest_probabilities(spark,
     docs, labels = (read_table(spark, large_data_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
     held_out = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).toPandas()
-    for label, least_accuracy in (("quality", 0.98), ("toxic", 0.96)):
+    for label, least_accuracy in (("quality", 0.98), ("toxic", 0.98)):
         truth, probability = held_out[label], held_out[f"{label}_probability"]
         assert np.mean((probability >= 0.5) == truth) >= least_accuracy
         gaps = (probability - truth).groupby((probability * 10).astype(int)).sum()
         assert gaps.abs().sum() / len(truth) < 0.03
 
 
+def test_a_word_is_known_by_its_stem_in_any_case():
+    chance = random.Random(5)
+
+    def text(*marks: str) -> bytes:
+        return " ".join([prose(chance, 60), *marks]).encode()
+
+    marked = [text(*(f"zorblat{chance.randrange(10**6)}" for _ in range(3))) for _ in range(40)]
+    plain = [text() for _ in range(160)]
+    (model,) = fit_classifiers([*marked, *plain, b""], [[True] * 40 + [False] * 160 + [None]])
+    unseen = [text("(ZORBLATED)", "ZORBLATING!", "ZORBLATS,"), text(), b""]
+    (found,) = probabilities([model], unseen, Words.of(unseen, NON_SPACE, lower=False))
+    assert (found > 0.5).tolist() == [True, False, False]
+
+
+@pytest.mark.parametrize("n_true", [0, 1, 2, 3])
+def test_a_handful_of_labels_gives_proper_probabilities(n_true):
+    texts = [b"", b"a", b"a", b"b c", b"d"]
+    (model,) = fit_classifiers(texts, [[number < n_true for number in range(len(texts))]])
+    (found,) = probabilities([model], texts, Words.of(texts, NON_SPACE, lower=False))
+    assert ((0 < found) & (found < 1)).all()
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels, max_rows=100)

@@ -3,45 +3,69 @@
 A feature is the share of a text's n-grams of one kind that fall into a hash bucket. A text's score
 is therefore a sum of mean weights, which takes one table lookup per n-gram. Shares alone cannot
 show that a text repeats itself, so word pairs that it has had before all go to one bucket.
+
+Only word n-grams see case. Words count again lower-cased and without punctuation, whole and by
+their first bytes, so that a form which no labelled text holds is still known by its stem.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
-from threadmill.llm.words import NON_SPACE, Words, bounds_of, owners_of, part_sums, window_hashes
+from threadmill.llm.words import (
+    ALPHANUMERIC,
+    NON_SPACE,
+    Words,
+    bounds_of,
+    owners_of,
+    part_sums,
+    scramble,
+    window_hashes,
+)
 
 FEATURE_BITS = 18
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 4)
+STEM_BYTES = (4, 6, 8)
 
 # Added to a text's number of n-grams, so that a text of a few words stays near the base rate.
 _SMOOTHING = 20
 _REPEAT_BUCKET = 0
-_EPOCHS = 10
+_EPOCHS = 4
 _LEARNING_RATE = 1.0
 # A bucket is used only if it goes with the label by more standard errors than this.
 _MIN_EVIDENCE = 4.0
-# One labelled text in so many is held out of training, to calibrate on.
-_CALIBRATE_EVERY = 4
+# The labelled texts are cut into so many folds, and each is scored by a model of the others.
+_N_FOLDS = 4
 
 _Features = tuple[np.ndarray, np.ndarray]
 
 
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+
+
 def _ngram_buckets(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of n-gram: the bucket of every one, and where each text's start and end."""
     hashes, edges = words.hashes(), np.repeat(words.bounds, 2)[1:-1]
     for order in WORD_ORDERS:
         ngrams, _ = window_hashes(hashes, words.bounds, order)
-        buckets = (ngrams >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+        buckets = _bucket_of(ngrams)
         if order > 1:
             in_text = ngrams + owners_of(words.bounds).astype(np.uint64)
             ranked = np.argsort(in_text, kind="stable")
             buckets[ranked[1:][np.diff(in_text[ranked]) == 0]] = _REPEAT_BUCKET
         yield buckets, edges
 
-    decoded, gap = [text.decode() for text in texts], max(CHARACTER_ORDERS)
+    terms = Words.of(texts, ALPHANUMERIC)
+    edges = np.repeat(terms.bounds, 2)[1:-1]
+    yield _bucket_of(scramble(terms.hashes())), edges
+    for n_bytes in STEM_BYTES:
+        yield _bucket_of(scramble(scramble(terms.heads(n_bytes)) + np.uint64(n_bytes))), edges
+
+    decoded, gap = [text.lower().decode() for text in texts], max(CHARACTER_ORDERS)
     points = np.frombuffer(("\0" * gap).join([*decoded, ""]).encode("utf-32-le"), np.uint32)
     edges = bounds_of([size for text in decoded for size in (len(text), gap)])[:-1]
     ngrams = np.ones(len(points) - gap, np.uint32)
@@ -54,37 +78,41 @@ def _ngram_buckets(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.nd
 def _features(text: bytes) -> _Features:
     """The buckets that a text fills, and their values."""
     kinds = [buckets for buckets, _ in _ngram_buckets([text], Words.of([text], NON_SPACE, False))]
-    counted = [np.unique(kind.astype(np.int32), return_counts=True) for kind in kinds]
-    buckets = np.concatenate([filled for filled, _ in counted])
-    shares = np.concatenate([counts / (counts.sum() + _SMOOTHING) for _, counts in counted])
-    merged = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(np.diff(buckets[merged], prepend=-1))
-    return buckets[merged[starts]], np.add.reduceat(shares[merged], starts).astype(np.float32)
+    shares = 1 / (np.array(list(map(len, kinds))) + _SMOOTHING)
+    tagged = [kind * len(kinds) + number for number, kind in enumerate(kinds)]
+    buckets, kind_of = np.divmod(np.sort(np.concatenate(tagged, dtype=np.int32)), len(kinds))
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return buckets[starts], np.add.reduceat(shares[kind_of], starts).astype(np.float32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _evidence(examples: Sequence[_Features], labels: np.ndarray) -> np.ndarray:
+def _moments(examples: Iterable[_Features], labels: np.ndarray) -> np.ndarray:
+    """Per bucket, the sums of the values, of their roots, and of their roots in true examples."""
+    squares, *roots = np.zeros((3, 1 << FEATURE_BITS))
+    for (buckets, values), label in zip(examples, labels):
+        values = values.astype(float)
+        np.add.at(squares, buckets, values)
+        np.add.at(roots[int(label)], buckets, np.sqrt(values))
+    return np.array([squares, sum(roots), roots[1]])
+
+
+def _evidence(moments: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each bucket, how many standard errors its correlation with the label is from 0."""
-    sums, squares, products = np.zeros((3, 1 << FEATURE_BITS))
-    for (buckets, values), deviation in zip(examples, labels - labels.mean()):
-        roots = np.sqrt(values)
-        sums[buckets] += roots
-        squares[buckets] += values
-        products[buckets] += roots * deviation
+    squares, sums, true_sums = moments
     spread = np.maximum(squares - sums**2 / len(labels), 1e-9) * labels.var()
-    return np.abs(products) / np.sqrt(spread)
+    return np.abs(true_sums - sums * labels.mean()) / np.sqrt(spread)
 
 
-def _train(examples: Sequence[_Features], labels: np.ndarray) -> np.ndarray:
+def _train(examples: Iterable[_Features], labels: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Weights that lower the logistic loss, by AdaGrad. The intercept is left to calibration.
 
     There are far more buckets than texts, and rare ones could simply memorize the labels. So a
     bucket learns only as fast as its evidence exceeds what chance gives.
     """
-    rates = _LEARNING_RATE * np.maximum(_evidence(examples, labels) - _MIN_EVIDENCE, 0)
+    rates = _LEARNING_RATE * np.maximum(_evidence(moments, labels) - _MIN_EVIDENCE, 0)
     is_used = rates > 0
     examples = [(each[is_used[each]], values[is_used[each]]) for each, values in examples]
     weights, squares = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-4)
@@ -128,6 +156,22 @@ class NgramClassifier:
         return cls(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, log_odds)
 
 
+def _cross_fit(examples: Sequence[_Features], labels: np.ndarray) -> NgramClassifier:
+    """The mean of the folds' models, calibrated on scores of texts that a model has not seen.
+
+    So every label both teaches and calibrates. Each class is dealt evenly over the folds.
+    """
+    folds = np.where(labels, np.cumsum(labels), np.cumsum(1 - labels)) % _N_FOLDS
+    members = [folds == fold for fold in np.unique(folds)]
+    moments = [_moments(compress(examples, fold), labels[fold]) for fold in members]
+    models, scores = [], np.zeros(len(labels))
+    for fold, own in zip(members, moments):
+        models.append(_train(compress(examples, ~fold), labels[~fold], sum(moments) - own))
+        unseen = compress(examples, fold)
+        scores[fold] = [(models[-1][buckets] * values).sum() for buckets, values in unseen]
+    return NgramClassifier(np.mean(models, axis=0), *_calibrate(scores, labels).tolist())
+
+
 def fit_classifiers(
     texts: Sequence[bytes], label_lists: Sequence[Sequence[bool | None]]
 ) -> Iterator[NgramClassifier]:
@@ -137,16 +181,12 @@ def fit_classifiers(
     """
     examples = list(map(_features, texts))
     for given in label_lists:
-        labels = np.array(given, float)
-        classes = [np.flatnonzero(labels == value) for value in (0, 1)]
-        if min(map(len, classes)) < 2:
-            yield NgramClassifier.constant((len(classes[1]) + 1) / (sum(map(len, classes)) + 2))
-            continue
-        held_out = np.concatenate([members[::_CALIBRATE_EVERY] for members in classes])
-        training = np.setdiff1d(np.concatenate(classes), held_out)
-        weights = _train([examples[number] for number in training], labels[training])
-        scores = [(weights[examples[number][0]] * examples[number][1]).sum() for number in held_out]
-        yield NgramClassifier(weights, *_calibrate(np.array(scores), labels[held_out]).tolist())
+        is_known = [label is not None for label in given]
+        labels = np.array(list(compress(given, is_known)), float)
+        if 2 <= labels.sum() <= len(labels) - 2:
+            yield _cross_fit(list(compress(examples, is_known)), labels)
+        else:
+            yield NgramClassifier.constant((labels.sum() + 1) / (len(labels) + 2))
 
 
 def probabilities(

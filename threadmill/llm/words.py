@@ -103,21 +103,29 @@ class Words:
         )
         return words_and_gaps.take(np.arange(0, len(self.edges), 2))
 
+    def heads(self, n_bytes: int) -> np.ndarray:
+        """The first bytes of every word, eight at most, as one number."""
+        starts, ends = self.edges[::2], self.edges[1::2]
+        return self._pieces(starts, np.minimum(ends - starts, n_bytes))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, read in pieces of eight bytes."""
-        eight_bytes = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
         starts, ends = self.edges[::2], self.edges[1::2]
         lengths = ends - starts
-        hashes = scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = scramble(self.heads(8))
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         piece = ranges(np.ones_like(n_more), n_more)
         at = np.repeat(starts[long], n_more) + 8 * piece
-        rest = eight_bytes[at] & _LOW_BYTES[np.minimum(np.repeat(ends[long], n_more) - at, 8)]
+        rest = self._pieces(at, np.minimum(np.repeat(ends[long], n_more) - at, 8))
         rest = scramble(rest + piece.astype(np.uint64) * _ODD)
         hashes[long] += part_sums(rest, bounds_of(n_more), np.uint64)
         return scramble(hashes + lengths.astype(np.uint64) * _ODD)
 
+    def _pieces(self, starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        eight_bytes = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
+        return eight_bytes[starts] & _LOW_BYTES[n_bytes]
+
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """For each word, a hash of the window of `size` words from it, and the words left from it on.
