@@ -11,6 +11,7 @@ from threadmill.operators.components import connected_components
 from threadmill.operators.page_rank import page_rank
 from threadmill.operators.paths import chain_roots, distances
 from threadmill.operators.shaping import local_table
+from threadmill.operators.timelines import list_in_time_order
 
 
 def test_flattening_names_columns_by_path_and_refuses_clashes(spark):
@@ -129,3 +130,13 @@ def test_communities_are_the_same_however_the_edges_are_divided(spark, like_a_cl
     assert few == many
     assert not {few[node] for node in "abcd"} & {few[node] for node in "wxyz"}
     assert len(set(few.values())) == 2
+
+
+def test_a_flood_within_one_instant_is_listed_in_bounded_parts(spark, like_a_cluster):
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "timestamp_seconds(IF(id = 0, 1, 0)) AS at", "id"
+    )
+    parts = list_in_time_order(rows, ["key"], "id", "at", "id", part_rows=50).collect()
+    flood = sorted((row.part, row["values"]) for row in parts if row.key == 0)
+    assert max(len(values) for _, values in flood) == 50
+    assert [value for _, values in flood for value in values] == [*range(3, 3000, 3), 0]

@@ -17,10 +17,10 @@ def summarize_issues(wide: DataFrame) -> DataFrame:
     """One row per issue: its own counters, its commenters in order, and its comments' reactions.
 
     An issue's counters repeat on each of its rows, so they are grouped by, not summed. Comments
-    are sorted day by day, and only the finished daily lists of an issue come together.
+    are sorted in parts of bounded size, and only the finished parts of an issue come together.
     """
     issue = [*ISSUE_KEY, "title", *_ISSUE_STATS]
-    days = list_in_time_order(
+    parts = list_in_time_order(
         wide,
         issue,
         "comment_user_name_company",
@@ -28,8 +28,8 @@ def summarize_issues(wide: DataFrame) -> DataFrame:
         "comment_id",
         reactions=F.sum("comment_reactions_total_count"),
     )
-    issues = days.groupBy(*issue).agg(
-        F.flatten(sorted_list("values", ["day"])).alias("commenters"),
+    issues = parts.groupBy(*issue).agg(
+        F.flatten(sorted_list("values", ["part"])).alias("commenters"),
         F.sum(F.array_size("values")).alias("n_rows"),
         total("reactions").alias("comment_reactions"),
     )
