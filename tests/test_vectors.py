@@ -86,6 +86,19 @@ def test_shuffled_queries_find_what_broadcast_ones_do(spark, tracker, match, col
     assert_same_rows(search_in_shards(queries, stored, match, shard_rows=2), expected)
 
 
+@pytest.mark.parametrize("block_cells", [1, 3])
+def test_a_query_meets_only_its_own_cells_of_a_block(spark, tracker, block_cells):
+    source = Tracker(spark, tracker(**AwkwardTracker(seed=2).tables()))
+    cells = "array(int(pmod(request_id, 3)), int(pmod(request_id, 3)) + 1, 9) AS cells"
+    queries = saved_searches(source).selectExpr("request_id", "vector", cells)
+    cell = "int(pmod(entry_id, 6)) AS cell"
+    stored = searchable_entries(source).selectExpr("entry_id", "vector", cell)
+    match = Match("request_id", ["entry_id"])
+    expected = search(queries, stored, match).toArrow()
+    assert {hit["entry_id"] % 6 - hit["request_id"] % 3 for hit in expected.to_pylist()} == {0, 1}
+    assert_same_rows(search_in_shards(queries, stored, match, 3, block_cells), expected)
+
+
 def test_only_new_and_edited_issues_are_encoded(spark, tracker, tmp_path, warehouse):
     log = tmp_path / "encoded"
 

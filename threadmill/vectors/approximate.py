@@ -11,7 +11,7 @@ from threadmill.operators import centres
 from threadmill.operators.cell_grid import CellGrid
 from threadmill.operators.matrices import unit_matrix
 from threadmill.operators.ranking import top_n
-from threadmill.operators.similarity import Match, search, search_in_shards
+from threadmill.operators.similarity import SHARD_ROWS, Match, search, search_in_shards
 from threadmill.scratch import materialize
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
@@ -118,9 +118,16 @@ def _without_surplus_copies(entries: DataFrame, k: int) -> DataFrame:
 
 
 def related_entries(index: CellIndex, k: int) -> DataFrame:
-    """For every entry of the index, about its `k` nearest entries of other issues."""
+    """For every entry of the index, about its `k` nearest entries of other issues.
+
+    The cells of a region are neighbours, so an entry tends to visit several. As many of them as
+    fill a shard are searched together, and its vector travels there once.
+    """
     candidates = _without_surplus_copies(index.entries, k)
-    hits = search_in_shards(index.probes(_as_queries(index.entries)), candidates, _other_issues(k))
+    cells_per_shard = SHARD_ROWS * len(index.grid) // max(index.entries.count(), 1)
+    block_cells = max(min(cells_per_shard, len(index.grid.offsets)), 1)
+    queries = index.probes(_as_queries(index.entries))
+    hits = search_in_shards(queries, candidates, _other_issues(k), block_cells=block_cells)
     return hits.selectExpr("query_id AS entry_id", "entry_id AS neighbour_id", "rank", "score")
 
 
