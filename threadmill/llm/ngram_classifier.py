@@ -106,7 +106,7 @@ def _evidence(moments: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.abs(true_sums - sums * labels.mean()) / np.sqrt(spread)
 
 
-def _train(examples: Iterable[_Features], labels: np.ndarray, moments: np.ndarray) -> np.ndarray:
+def _train(examples: Sequence[_Features], labels: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Weights that lower the logistic loss, by AdaGrad. The intercept is left to calibration.
 
     There are far more buckets than texts, and rare ones could simply memorize the labels. So a
@@ -114,11 +114,12 @@ def _train(examples: Iterable[_Features], labels: np.ndarray, moments: np.ndarra
     """
     rates = _LEARNING_RATE * np.maximum(_evidence(moments, labels) - _MIN_EVIDENCE, 0)
     is_used = rates > 0
-    examples = [(each[is_used[each]], values[is_used[each]]) for each, values in examples]
     weights, squares = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-4)
     intercept = np.log(labels.mean() / (1 - labels.mean()))
     for _ in range(_EPOCHS):
         for (buckets, values), label in zip(examples, labels):
+            used = np.flatnonzero(is_used.take(buckets))
+            buckets, values = buckets[used].astype(np.intp), values[used]
             gradient = (_sigmoid(intercept + (weights[buckets] * values).sum()) - label) * values
             squares[buckets] += gradient * gradient
             weights[buckets] -= rates[buckets] * gradient / np.sqrt(squares[buckets])
@@ -166,7 +167,7 @@ def _cross_fit(examples: Sequence[_Features], labels: np.ndarray) -> NgramClassi
     moments = [_moments(compress(examples, fold), labels[fold]) for fold in members]
     models, scores = [], np.zeros(len(labels))
     for fold, own in zip(members, moments):
-        models.append(_train(compress(examples, ~fold), labels[~fold], sum(moments) - own))
+        models.append(_train(list(compress(examples, ~fold)), labels[~fold], sum(moments) - own))
         unseen = compress(examples, fold)
         scores[fold] = [(models[-1][buckets] * values).sum() for buckets, values in unseen]
     return NgramClassifier(np.mean(models, axis=0), *_calibrate(scores, labels).tolist())
