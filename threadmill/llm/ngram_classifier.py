@@ -10,7 +10,7 @@ their first bytes, so that a form which no labelled text holds is still known by
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 
@@ -85,6 +85,20 @@ def _features(text: bytes) -> _Features:
     return buckets[starts], np.add.reduceat(shares[kind_of], starts).astype(np.float32)
 
 
+def _packed_features(texts: Sequence[bytes]) -> list[_Features]:
+    """Each text's features, as views of two buffers.
+
+    Once freed, a large buffer goes back to the system; thousands of small arrays would not.
+    """
+    buckets, values, sizes = bytearray(), bytearray(), []
+    for filled, shares in map(_features, texts):
+        buckets += filled.tobytes()
+        values += shares.tobytes()
+        sizes.append(len(filled))
+    buckets, values = np.frombuffer(buckets, np.int32), np.frombuffer(values, np.float32)
+    return [(buckets[start:end], values[start:end]) for start, end in pairwise(bounds_of(sizes))]
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
@@ -180,7 +194,7 @@ def fit_classifiers(
 
     With fewer than two texts of either class, the classifier is the smoothed base rate.
     """
-    examples = list(map(_features, texts))
+    examples = _packed_features(texts)
     for given in label_lists:
         is_known = [label is not None for label in given]
         labels = np.array(list(compress(given, is_known)), float)
