@@ -78,12 +78,30 @@ def test_later_copies_of_runs_go(spark, min_lines):
 
 
 def test_a_run_is_reported_with_its_full_length_and_first_copy(spark):
-    runs = find_repeated_runs(documents(spark, ["x\na\nb\nc\ny", "a\nb\nc\nz"])).selectExpr(
-        "doc.doc_id", "start", "end", "n_copies", "first.doc.doc_id", "first.position"
-    )
-    assert sorted(map(tuple, runs.collect())) == [(1, 0, 3, 2, 0, 1), (1, 1, 3, 2, 0, 2)]
+    def reported(**options) -> list[tuple]:
+        docs = documents(spark, ["x\na\nb\nc\ny", "a\nb\nc\nz"])
+        runs = find_repeated_runs(docs, **options).selectExpr(
+            "doc.doc_id", "start", "end", "n_copies", "first.doc.doc_id", "first.position"
+        )
+        return sorted(map(tuple, runs.collect()))
+
+    assert reported(min_lines=2) == [(1, 0, 3, 2, 0, 1), (1, 1, 3, 2, 0, 2)]
+    assert reported() == [(1, 0, 3, 2, 0, 1), (1, 1, 3, 2, 0, 2), (1, 2, 3, 2, 0, 3)]
+
+
+def test_a_one_line_copy_and_a_lone_boilerplate_line_go(spark, out_dir):
+    texts = ["just one line", "just one line", "a\nfooter\nb", "c\nfooter\nd"]
+    documents(spark, texts).write.parquet(f"{out_dir}/documents.parquet")
+    rows = sorted(by_id(line_dedup(spark, out_dir)).items())
+    assert [(row["text"], row["n_removed_lines"]) for _, row in rows] == [
+        ("just one line", 0),
+        ("", 1),
+        ("a\nfooter\nb", 0),
+        ("c\nd", 1),
+    ]
 
 
 def test_the_sample_loses_exactly_its_later_runs(spark, data_dir):
     texts = sample_table(data_dir, "documents", "doc_id", "text")
-    assert texts_and_runs(line_dedup(spark, data_dir)) == without_later_runs(texts, 2)
+    assert texts_and_runs(line_dedup(spark, data_dir)) == without_later_runs(texts, 1)
+    assert texts_and_runs(line_dedup(spark, data_dir, 2)) == without_later_runs(texts, 2)

@@ -19,7 +19,7 @@ from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import with_column_once
 from threadmill.scratch import Workspace
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def _content(line: Column) -> Column:
