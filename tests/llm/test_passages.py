@@ -14,13 +14,10 @@ from tests.llm.corpus import (
     spaced_words,
     windows,
 )
-from threadmill.llm.passages import (
-    EXCERPT_WORDS,
-    PASSAGE_WORDS,
-    passage_dedup,
-    remove_repeated_passages,
-    tune_bands,
-)
+from threadmill.llm.excerpts import EXCERPT_WORDS
+from threadmill.llm.passages import passage_dedup, remove_repeated_passages, tune_bands
+
+PASSAGE_WORDS = 50
 
 
 def words_in(spans: list[dict]) -> set[int]:
@@ -95,6 +92,25 @@ def test_a_passage_is_caught_inside_other_paragraphs_and_across_line_breaks(spar
     assert EXCERPT_WORDS <= min(later) and max(later) <= PASSAGE_WORDS
 
 
+def test_every_word_of_a_repeat_inside_a_line_goes(spark):
+    chance = random.Random(11)
+    stock, texts = [*prose(chance, 400).split(), *"a b c".split() * 30], []
+    for _ in range(60):
+        start = chance.randrange(len(stock) - EXCERPT_WORDS)
+        copy = " ".join(stock[start : start + chance.choice([27, 28, 29, 35, 49, 70])])
+        texts.append(f"{prose(chance, chance.randrange(60))} {copy} {prose(chance, 60)}")
+    rows = sorted(by_id(remove_repeated_passages(documents(spark, texts))).items())
+    assert [words_in(row["removed_spans"]) for _, row in rows] == in_later_excerpts(texts)
+
+
+def test_a_short_repeat_goes_if_it_is_the_whole_document(spark, out_dir):
+    texts = ["a short\nnote", "a short\nnote", "a short\nreply"]
+    documents(spark, texts).write.parquet(f"{out_dir}/documents.parquet")
+    rows = sorted(by_id(passage_dedup(spark, out_dir)).items())
+    expected = [(False, texts[0]), (True, ""), (False, texts[2])]
+    assert [(row["has_repeats"], row["text"]) for _, row in rows] == expected
+
+
 def test_no_long_passage_is_left_twice_in_the_sample(spark, data_dir):
     def repeated(texts) -> set:
         split = (spaced_words(lowered(text)) for text in texts)

@@ -4,9 +4,8 @@ Every paragraph (a line with words) is a set of shingles. Paragraphs that collid
 their MinHash signatures are confirmed by their exact Jaccard similarity and clustered into
 components, and all of a component but its first paragraph are repeats.
 
-A copied passage need not begin and end with a paragraph. So the min-hash of every stretch of
-`PASSAGE_WORDS` also picks an excerpt of it. Copies of a passage pick the same excerpts wherever
-they stand, and an excerpt is treated as a paragraph that can only match exactly.
+A copied passage need not begin and end with a paragraph. So every excerpt of `EXCERPT_WORDS` that
+came before, word for word, is a repeat too, wherever it stands.
 """
 
 import math
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.excerpts import EXCERPT_WORDS, find_repeated_excerpts
 from threadmill.llm.frames import doc_key, merge_spans, with_results
 from threadmill.llm.prefilter import attach, fetch_texts
 from threadmill.llm.shingles import ShingleSets
@@ -28,22 +28,10 @@ from threadmill.llm.similar_sets import (
     find_collisions,
 )
 from threadmill.llm.tables import read_table
-from threadmill.llm.words import (
-    NON_SPACE,
-    Words,
-    as_utf8,
-    bounds_of,
-    hash_rows,
-    map_runs,
-    ranges,
-    scramble,
-    window_hashes,
-)
+from threadmill.llm.words import NON_SPACE, Words, as_utf8, bounds_of, hash_rows, map_runs, ranges
 from threadmill.operators.joins import lookup
 from threadmill.scratch import Workspace
 
-PASSAGE_WORDS = 50
-EXCERPT_WORDS = 28
 HASHES_PER_BAND = 4
 RECALL = 0.999
 
@@ -67,42 +55,17 @@ def _paragraphs(words: Words, hashes: np.ndarray, n_bands: int) -> dict:
     }
 
 
-def _excerpts(words: Words, hashes: np.ndarray) -> dict:
-    """An excerpt of every stretch, placed by its lowest shingle (Groot Koerkamp and Pibiri, 2024).
-
-    Stretches that overlap mostly pick the same one, so there is about one per 15 words.
-    """
-    shingles, left = window_hashes(hashes, words.bounds, SHINGLE_WORDS)
-    lowest = shingles.view(np.int64) >> 32 << 32 | np.arange(len(shingles))
-    covered, wanted = 1, PASSAGE_WORDS - SHINGLE_WORDS + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    stretches = np.flatnonzero(left >= PASSAGE_WORDS)
-    offsets = ((lowest[stretches] & 0xFFFFFFFF) - stretches) % (PASSAGE_WORDS - EXCERPT_WORDS + 1)
-    starts = np.flatnonzero(np.bincount(stretches + offsets))
-    inside = shingles[starts[:, None] + np.arange(EXCERPT_WORDS - SHINGLE_WORDS + 1)]
-    return {
-        "start": starts,
-        "end": starts + EXCERPT_WORDS,
-        "high": inside.sum(axis=1).view(np.int64),
-        "low": scramble(inside).sum(axis=1).view(np.int64),
-        "bands": pa.nulls(len(starts), pa.list_(pa.int64())),
-    }
-
-
 def _cut_into_pieces(texts: DataFrame, n_bands: int) -> DataFrame:
-    """Each paragraph and excerpt with its `place` and fingerprint; paragraphs have `bands`."""
+    """Each paragraph with its `place`, fingerprint and `bands`."""
 
     def cut(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs:
             words = Words.of(run["text"].to_pylist(), NON_SPACE)
-            hashes = words.hashes()
-            for pieces in (_paragraphs(words, hashes, n_bands), _excerpts(words, hashes)):
-                owner = np.searchsorted(words.bounds, pieces["start"], side="right") - 1
-                for edge in ("start", "end"):
-                    pieces[edge] = (pieces[edge] - words.bounds[owner]).astype(np.int32)
-                yield pa.record_batch({"doc": run["doc"].take(owner), **pieces})
+            pieces = _paragraphs(words, words.hashes(), n_bands)
+            owner = np.searchsorted(words.bounds, pieces["start"], side="right") - 1
+            for edge in ("start", "end"):
+                pieces[edge] = (pieces[edge] - words.bounds[owner]).astype(np.int32)
+            yield pa.record_batch({"doc": run["doc"].take(owner), **pieces})
 
     doc_type = texts.schema["doc"].dataType.simpleString()
     schema = f"doc {doc_type}, start int, end int, high long, low long, bands array<long>"
@@ -135,10 +98,12 @@ def find_repeated_passages(
 ) -> DataFrame:
     """Per `doc` with repeats, the `spans` of words (from 0, end exclusive) that came before.
 
-    Repeats that touch are one span, and a span has at least `min_words`. `recall` is the chance
-    of finding two paragraphs whose similarity is just `percent`; it rises quickly above that.
+    Repeats that touch are one span, and a span has at least `min_words` or is a whole document.
+    `recall` is the chance of finding two paragraphs whose similarity is just `percent`; it rises
+    quickly above that.
     """
     texts = docs.select(doc_key(), as_utf8().alias("text"))
+    excerpts = find_repeated_excerpts(texts)
     with Workspace(docs.sparkSession) as workspace:
         pieces = workspace.store(_cut_into_pieces(texts, tune_bands(percent, recall)))
         distinct_sets = workspace.store(
@@ -146,9 +111,8 @@ def find_repeated_passages(
             .agg(
                 F.min("place").alias("first"),
                 F.count("*").alias("copies"),
-                F.first("bands", ignorenulls=True).alias("bands"),
+                F.first("bands").alias("bands"),
             )
-            .where("copies > 1 OR bands IS NOT NULL")
             .withColumn("node", F.monotonically_increasing_id())
         )
         collisions = find_collisions(
@@ -170,7 +134,15 @@ def find_repeated_passages(
         firsts = members.groupBy("cluster").agg(F.min("first").alias("first"))
         by_set = lookup(members.drop("first"), firsts, ["cluster"])
         repeats = lookup(pieces, by_set, ["high", "low"]).where("place != first")
-        return workspace.keep(merge_spans(repeats.select("place.*"), min_words))
+        merged = merge_spans(repeats.select("place.*").unionByName(excerpts))
+        lengths = pieces.groupBy("place.doc").agg(F.max("place.end").alias("n_words"))
+        least = F.coalesce("n_words", F.lit(min_words))
+        long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= least)
+        return workspace.keep(
+            merged.join(lengths.where(F.col("n_words") < min_words), "doc", "left")
+            .select("doc", long_enough.alias("spans"))
+            .where(F.size("spans") > 0)
+        )
 
 
 def _without_spans(text: bytes, spans: list[dict]) -> str:
