@@ -61,15 +61,24 @@ def character_bits(character: str) -> float:
     return log2(10 if character.isdigit() else 26 if character.islower() else 52)
 
 
-def rank_words(words: Iterable[str]) -> dict[str, int]:
-    """Each word's rank from 1. A mere prefix of one has rank 0, which tells a search to go on."""
-    ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
+def with_prefixes(ranks: dict[str, int]) -> dict[str, int]:
+    """Give each mere prefix of a ranked word the rank 0, which tells a search to go on."""
     return {word[:end]: 0 for word in ranks for end in range(3, len(word))} | ranks
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
+def rank_words(words: Iterable[str]) -> dict[str, int]:
+    """Each word's rank from 1, `with_prefixes`."""
+    return with_prefixes({word: rank for rank, word in enumerate(dict.fromkeys(words), 1)})
+
+
+def readings(value: str) -> list[str]:
+    """The forms of a value in which words are sought: lower-cased, and without lookalikes."""
     lowered = value.encode().lower().decode()
-    for plain in {lowered: None, lowered.translate(LOOKALIKES): None}:
+    return list(dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]))
+
+
+def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
+    for plain in readings(value):
         for start in range(len(value)):
             for end in range(start + 3, len(value) + 1):
                 if (rank := ranks.get(plain[start:end])) is None:
