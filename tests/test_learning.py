@@ -1,6 +1,9 @@
+import numpy as np
+
 from tests.compare import rows_of
 from tests.made_up import at, comment, direction, entry, issue
 from threadmill.learning import classifiers, responders, themes
+from threadmill.models import latent
 from threadmill.models.latent import learn_encoder
 from threadmill.operators.centres import load_centres
 from threadmill.operators.shaping import local_table
@@ -35,6 +38,21 @@ def test_words_that_go_together_get_close_vectors(spark):
     assert disk @ storage > 0.9 > 0.1 > disk @ icon
 
 
+def test_word_vectors_are_learned_until_a_further_pass_gains_little(spark, monkeypatch):
+    pull_together, captured = latent._pull_together, []
+
+    def recorded(*arguments):
+        pulled = pull_together(*arguments)
+        captured.append(np.linalg.norm(pulled, "nuc"))
+        return pulled
+
+    monkeypatch.setattr(latent, "_pull_together", recorded)
+    numbers = np.random.default_rng(0).integers(60, size=(200, 5))
+    texts = [" ".join(f"word{number}" for number in row) for row in numbers]
+    learn_encoder(local_table(spark, "text string", text=texts), dimension=2)
+    assert captured[-1] <= 1.001 * captured[-2]
+
+
 def test_the_stored_centres_are_the_means_of_the_themes(spark, tracker, warehouse):
     vectors = [direction(2.0), direction(5.0), direction(0, 3.0, 4.0), direction(0, 4.0, 3.0)]
     data_dir = tracker(issue_vectors=[entry(*each) for each in enumerate(vectors)])

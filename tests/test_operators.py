@@ -132,6 +132,16 @@ def test_communities_are_the_same_however_the_edges_are_divided(spark, like_a_cl
     assert len(set(few.values())) == 2
 
 
+def test_communities_keep_merging_while_the_gains_are_small(spark):
+    links = [(node, (node + 1) % 16, 1) for node in range(16)] + [(16, 17, 500)]
+    both_ways = links + [(dst, src, weight) for src, dst, weight in links]
+    edges = spark.createDataFrame(both_ways, "src long, dst long, weight long")
+    start = edges.selectExpr("src AS node", "least(src, 16) AS community").distinct()
+    found = dict(rows_of(find_communities(edges, start), "node", "community"))
+    assert len({found[node] for node in range(16)}) == 1
+    assert found[0] != found[16] == found[17]
+
+
 def test_a_flood_within_one_instant_is_listed_in_bounded_parts(spark, like_a_cluster):
     rows = spark.range(3000).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key", "timestamp_seconds(IF(id = 0, 1, 0)) AS at", "id"

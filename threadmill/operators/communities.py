@@ -70,7 +70,7 @@ def _settle(
         nodes = moved
 
 
-def find_communities(edges: DataFrame, start: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, start: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Improve a grouping (`node`, `community`) of all nodes on the edges.
 
     `edges` (`src`, `dst`, `weight`) lists each edge in both directions, with a whole weight. The
