@@ -25,7 +25,6 @@ from threadmill.llm.prefilter import attach
 from threadmill.llm.tables import read_table
 from threadmill.llm.words import (
     ALPHANUMERIC,
-    BATCH_BYTES,
     Words,
     as_utf8,
     bounds_of,
@@ -36,6 +35,7 @@ from threadmill.llm.words import (
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import with_column_once
 from threadmill.scratch import Workspace
+from threadmill.session import BATCH_BYTES
 
 WINDOW_WORDS = 10
 SEGMENT_BYTES = BATCH_BYTES

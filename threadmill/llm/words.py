@@ -14,12 +14,10 @@ from pyspark.sql.types import StructType
 
 from threadmill.llm.frames import free_name, unpack
 from threadmill.operators.shaping import with_column_once
+from threadmill.session import keep_batches_small
 
 # Texts are worked on in runs of about this size, which keeps a task's arrays in the CPU cache.
 RUN_BYTES = 512 * 1024
-# Spark hands texts to Python in batches of about this size, or of one longer text.
-BATCH_BYTES = 4 * 1024 * 1024
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -152,17 +150,6 @@ def _runs(texts: pa.Array, run_bytes: int) -> Iterator[tuple[int, int]]:
     return zip(starts.tolist(), sizes.tolist())
 
 
-def _keep_batches_small(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size, unless the user has chosen one.
-
-    A batch is held several times over, outside the heap and in Python. With Spark's default of
-    64 MB that is more than a small executor has to spare. The setting is read only when a plan
-    runs, so it cannot be put back here.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def map_runs(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -175,7 +162,7 @@ def map_runs(
         for batch in batches:
             yield from (batch.slice(*run) for run in _runs(batch["text"], run_bytes))
 
-    _keep_batches_small(rows.sparkSession)
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(lambda batches: transform(in_runs(batches)), schema)
 
 
@@ -197,6 +184,6 @@ def with_text_measures(
             parts.append(pa.record_batch(columns, pa.schema(arrow_type)).to_struct_array())
         return pa.concat_arrays(parts)
 
-    _keep_batches_small(docs.sparkSession)
+    keep_batches_small(docs.sparkSession)
     holder = free_name(docs, "measures")
     return unpack(with_column_once(docs, holder, measure_texts(as_utf8())), holder)
