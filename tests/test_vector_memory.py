@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from threadmill.operators import similarity
+from threadmill.operators import centres, similarity
+from threadmill.operators.cell_grid import CellGrid
 from threadmill.operators.matrices import list_column, unit_matrix
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,3 +53,17 @@ def test_a_search_reads_its_entries_in_small_batches(entries):
     hits = similarity.search(queries, entries, similarity.Match("query_id", ["entry_id"], 1))
     assert hits.first().entry_id == 3999
     assert largest_batch(entries) < 5 * MB
+
+
+def test_a_grid_is_fitted_in_small_batches_by_one_worker_per_task(entries, monkeypatch, capsys):
+    sum_over_batches = centres.sum_over_batches
+
+    def explained(rows, *arguments):
+        rows.explain()
+        return sum_over_batches(rows, *arguments)
+
+    monkeypatch.setattr(centres, "sum_over_batches", explained)
+    assert len(CellGrid.fit(entries, "entry_id", 4000)) == 16 * 4
+    plans = capsys.readouterr().out
+    assert "Range" in plans and "Python" not in plans
+    assert largest_batch(entries) < 5 * MB

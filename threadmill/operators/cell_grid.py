@@ -31,14 +31,13 @@ class CellGrid:
         regions, sizes = centres.rough_cells(rows, key, n_rows, math.ceil(n_rows ** (1 / 3)))
         explained = sizes @ (regions**2).sum(axis=1) / max(n_rows, 1)
 
-        @F.arrow_udf("array<double>")
-        def residual(vectors: pa.Array) -> pa.Array:
+        def residual(vectors: pa.Array) -> np.ndarray:
             points = unit_matrix(vectors)
-            homes = centres.closest_centres(points, unit_rows(regions), 1).ravel()
-            return list_column(points - regions[homes])
+            points -= regions[centres.closest_centres(points, unit_rows(regions), 1).ravel()]
+            return unit_rows(points, out=points)
 
-        residuals = rows.select(key, residual("vector").alias("vector"))
-        directions, _ = centres.rough_cells(residuals, key, n_rows, math.ceil(n_rows ** (1 / 6)))
+        n_offsets = math.ceil(n_rows ** (1 / 6))
+        directions, _ = centres.rough_cells(rows, key, n_rows, n_offsets, directions=residual)
         return cls(regions, math.sqrt(max(1 - explained, 0)) * directions)
 
     @classmethod

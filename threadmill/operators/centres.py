@@ -21,6 +21,9 @@ _SMALL_CLUSTERS_PER_CENTRE = 8
 # Distances are computed for at most this many pairs of row and centre at a time.
 _PAIRS_AT_ONCE = 2**23
 
+# Turns a column of vectors into the rows of length 1 that are clustered.
+Directions = Callable[[pa.Array], np.ndarray]
+
 
 def lowest_columns(
     points: np.ndarray, n_columns: int, measure: Callable[[np.ndarray], np.ndarray], n: int
@@ -67,11 +70,13 @@ def draw(rows: DataFrame, key: str, n_rows: int, n: int) -> pa.Table:
     return thinned.orderBy(F.xxhash64(key, F.lit(n))).limit(n).toArrow()
 
 
-def cell_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cell_means(
+    rows: DataFrame, centres: np.ndarray, directions: Directions = unit_matrix
+) -> tuple[np.ndarray, np.ndarray]:
     """The mean direction and the number of the rows closest to each centre."""
 
     def add_batch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        points = unit_matrix(batch["vector"])
+        points = directions(batch["vector"])
         cells = closest_centres(points, centres, 1).ravel()
         for cell in np.unique(cells):
             members = points[cells == cell]
@@ -84,7 +89,11 @@ def cell_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def settle(
-    rows: DataFrame, centres: np.ndarray, tolerance: float, spherical: bool = False
+    rows: DataFrame,
+    centres: np.ndarray,
+    tolerance: float,
+    spherical: bool = False,
+    directions: Directions = unit_matrix,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Take k-means steps over all rows, and return the means and sizes of the filled cells.
 
@@ -93,7 +102,7 @@ def settle(
     """
     explained = -np.inf
     while True:
-        means, sizes = cell_means(rows, unit_rows(centres) if spherical else centres)
+        means, sizes = cell_means(rows, unit_rows(centres) if spherical else centres, directions)
         centres, sizes = means[sizes > 0], sizes[sizes > 0]
         earlier, explained = explained, sizes @ (centres**2).sum(axis=1) / max(sizes.sum(), 1)
         if explained - earlier < tolerance:
@@ -101,12 +110,17 @@ def settle(
 
 
 def rough_cells(
-    rows: DataFrame, key: str, n_rows: int, n_cells: int, tolerance: float = 0.01
+    rows: DataFrame,
+    key: str,
+    n_rows: int,
+    n_cells: int,
+    tolerance: float = 0.01,
+    directions: Directions = unit_matrix,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The means and sizes of up to `n_cells` cells, started from that many of the `n_rows` rows."""
     seeds = draw(rows.select(key, "vector"), key, n_rows, n_cells)["vector"]
-    start = np.unique(unit_matrix(seeds), axis=0) if len(seeds) else np.empty((0, 0))
-    return settle(rows, start, tolerance, spherical=True)
+    start = np.unique(directions(seeds), axis=0) if len(seeds) else np.empty((0, 0))
+    return settle(rows, start, tolerance, spherical=True, directions=directions)
 
 
 def merge_closest(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
