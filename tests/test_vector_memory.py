@@ -67,3 +67,21 @@ def test_a_grid_is_fitted_in_small_batches_by_one_worker_per_task(entries, monke
     plans = capsys.readouterr().out
     assert "Range" in plans and "Python" not in plans
     assert largest_batch(entries) < 5 * MB
+
+
+def test_a_crowded_cell_is_scored_without_copying_its_shards():
+    def shard(key: str, n: int) -> pa.Table:
+        rows = pa.table({key: np.arange(n), "vector": random_vectors(n), "cell": np.zeros(n, int)})
+        return pa.Table.from_batches(rows.to_batches(700))
+
+    queries, stored = shard("query_id", 4096), shard("entry_id", 4096)
+    match = similarity.Match("query_id", ["entry_id"], 1, min_score=0.9)
+    before, held, pairs = pa.total_allocated_bytes(), [], []
+
+    def score():
+        for hits in similarity._cell_hits(queries, {0: np.arange(4096)}, stored, match):
+            held.append(pa.total_allocated_bytes() - before)
+            pairs.extend(zip(hits["query_id"].to_pylist(), hits["entry_id"].to_pylist()))
+
+    assert peak_bytes(score) < 40 * MB and max(held) < 16 * MB
+    assert sorted(pairs) == [(number, number) for number in range(4096)]
