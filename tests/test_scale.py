@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from threadmill import scratch
 from threadmill.catalog import all_jobs
 from threadmill.models.chat import FirstWordsModel
+from threadmill.operators import communities
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
 from threadmill.plans.wide import full_wide_rows, join_wide, join_wide_outer
@@ -130,3 +132,19 @@ def test_texts_are_shuffled_as_little_as_possible(spark, data_dir, like_a_cluste
     assert shuffles_of("comment_text", full_wide_rows(tracker), capsys) == 2
     with_subjects = with_title_subject(tracker.issues(), FirstWordsModel())
     assert shuffles_of("issue_text", with_subjects, capsys) == 1
+
+
+def test_the_search_for_communities_broadcasts_nothing(spark, monkeypatch, capsys):
+    edges = spark.range(4).selectExpr("id AS src", "id ^ 1 AS dst", "1L AS weight")
+    start = spark.range(4).selectExpr("id AS node", "id DIV 2 AS community")
+    write_and_read = scratch._write_and_read
+
+    def explained(rows, path):
+        rows.explain()
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explained)
+    found = dict(scratch.materialize(communities.find_communities(edges, start)).collect())
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert found[0] == found[1] != found[2] == found[3]

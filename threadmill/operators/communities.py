@@ -16,10 +16,19 @@ from threadmill.operators.joins import lookup
 from threadmill.scratch import materialize, materialize_and_measure
 
 
+def _with_values(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Look up a table of nodes or communities by a shuffle.
+
+    Such tables change at every sweep, so broadcasts would gather them whole again and again.
+    """
+    return lookup(rows, table.hint("shuffle_hash"), [key])
+
+
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their communities."""
     communities = nodes.selectExpr(f"node AS {column}", "community AS _community")
-    return lookup(rows, communities, [column]).drop(column).withColumnRenamed("_community", column)
+    labelled = _with_values(rows, communities, column)
+    return labelled.drop(column).withColumnRenamed("_community", column)
 
 
 def _sweep(edges: DataFrame, nodes: DataFrame, volume: int, turn: int) -> tuple[DataFrame, float]:
@@ -44,7 +53,7 @@ def _sweep(edges: DataFrame, nodes: DataFrame, volume: int, turn: int) -> tuple[
     may_move = has_turn & F.expr("n_members > 1 OR choice > community")
     surplus = F.col("weight") - degree * (F.col("size") / volume)
     moved = (
-        lookup(lookup(choices, sizes, ["choice"]), nodes, ["node"])
+        _with_values(_with_values(choices, sizes, "choice"), nodes, "node")
         .where(stays | may_move)
         .groupBy("node", "degree")
         .agg(
@@ -79,7 +88,7 @@ def find_communities(edges: DataFrame, start: DataFrame, tolerance: float = 0.00
     """
     edges = edges.withColumn("is_loop", F.col("src") == F.col("dst"))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes, volume = materialize_and_measure(start.join(degrees, "node"), F.sum("degree"))
+    nodes, volume = materialize_and_measure(_with_values(start, degrees, "node"), F.sum("degree"))
     if not volume:
         return start
 
