@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.made_up import direction, entry
+from threadmill.learning.themes import cluster_issue_vectors
 from threadmill.operators import centres, similarity
 from threadmill.operators.cell_grid import CellGrid
 from threadmill.operators.matrices import list_column, unit_matrix
@@ -85,3 +87,11 @@ def test_a_crowded_cell_is_scored_without_copying_its_shards():
 
     assert peak_bytes(score) < 40 * MB and max(held) < 16 * MB
     assert sorted(pairs) == [(number, number) for number in range(4096)]
+
+
+def test_themes_and_distances_come_from_one_worker_per_task(spark, tracker, capsys):
+    data_dir = tracker(issue_vectors=[entry(0, direction(2.0)), entry(1, direction(0, 3.0))])
+    themes = cluster_issue_vectors(spark, data_dir, k=1)
+    themes.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row.distance for row in themes.collect()] == pytest.approx([0.5**0.5] * 2)

@@ -31,11 +31,11 @@ def cluster_issue_vectors(
     found = centres.fit_centres(entries, "entry_id", k)
     centres.save_centres(Warehouse(spark, out_dir).table("cluster_centres"), found)
     means, sizes = centres.cell_means(entries, found)
-    return entries.withColumn("cluster", centres.nearest_cells(found, 1)[0]).select(
+    return entries.withColumn("place", centres.nearest_cell_and_distance(found, means)).select(
         "entry_id",
-        "cluster",
-        F.lit(sizes.astype(np.int64))[F.col("cluster")].alias("cluster_size"),
-        centres.distance_to_centre(means, "cluster").alias("distance"),
+        F.col("place.cell").alias("cluster"),
+        F.lit(sizes.astype(np.int64))[F.col("place.cell")].alias("cluster_size"),
+        "place.distance",
     )
 
 

@@ -54,14 +54,21 @@ def nearest_cells(centres: np.ndarray, n: int) -> Column:
     return closest.asNondeterministic()("vector")
 
 
-def distance_to_centre(centres: np.ndarray, cell: str) -> Column:
-    """The Euclidean distance from each row's direction to the centre of its cell."""
+def nearest_cell_and_distance(centres: np.ndarray, means: np.ndarray) -> Column:
+    """The `cell` whose centre is closest to each row's direction, and the `distance` to its mean.
 
-    @F.arrow_udf("double")
-    def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(unit_matrix(vectors) - centres[cells.to_numpy()], axis=1))
+    As two columns, of which one needs the other, each task would take two Python workers.
+    """
+
+    @F.arrow_udf("cell int, distance double")
+    def place(vectors: pa.Array) -> pa.Array:
+        points = unit_matrix(vectors)
+        cells = closest_centres(points, centres, 1).ravel()
+        points -= means[cells]
+        distances = np.linalg.norm(points, axis=1)
+        return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
-    return distance("vector", cell)
+    return place.asNondeterministic()("vector")
 
 
 def draw(rows: DataFrame, key: str, n_rows: int, n: int) -> pa.Table:
