@@ -11,6 +11,7 @@ from threadmill.learning.themes import cluster_issue_vectors
 from threadmill.operators import centres, similarity
 from threadmill.operators.cell_grid import CellGrid
 from threadmill.operators.matrices import list_column, unit_matrix
+from threadmill.vectors.duplicates import duplicate_entries
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MB = 2**20
@@ -95,3 +96,9 @@ def test_themes_and_distances_come_from_one_worker_per_task(spark, tracker, caps
     themes.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert [row.distance for row in themes.collect()] == pytest.approx([0.5**0.5] * 2)
+
+
+def test_duplicates_are_signed_and_confirmed_in_small_batches(entries):
+    issues = entries.selectExpr("*", "entry_id AS issue_id", "'owner/name' AS repo")
+    assert duplicate_entries(issues, 0.95).isEmpty()
+    assert largest_batch(entries) < 5 * MB

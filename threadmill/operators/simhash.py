@@ -8,6 +8,7 @@ for the few pairs that remain.
 """
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,19 @@ _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
 
+@cache
+def _hyperplanes(dimension: int) -> np.ndarray:
+    shape = (dimension, _SKETCH_BITS + _MAX_BANDS * _MAX_BAND_BITS)
+    return np.random.default_rng(0).standard_normal(shape, np.float32)
+
+
 def signature(vector: str) -> Column:
     """A vector's `bands`, which bucket it, and a `sketch` of other bits, which estimates angles."""
 
     @F.arrow_udf("bands array<int>, sketch array<bigint>")
     def sign(vectors: pa.Array) -> pa.Array:
         points = unit_matrix(vectors).astype(np.float32)
-        shape = (points.shape[1], _SKETCH_BITS + _MAX_BANDS * _MAX_BAND_BITS)
-        bits = points @ np.random.default_rng(0).standard_normal(shape, np.float32) > 0
+        bits = points @ _hyperplanes(points.shape[1]) > 0
         sketch = np.packbits(bits[:, :_SKETCH_BITS], axis=1).view(np.int64)
         places = 1 << np.arange(_MAX_BAND_BITS, dtype=np.int32)
         bands = bits[:, _SKETCH_BITS:].reshape(len(points), _MAX_BANDS, -1) @ places
