@@ -15,6 +15,7 @@ from threadmill.functions.people import BOTS
 from threadmill.functions.times import DAY, HOUR, micros_between, seconds_between, time_slot
 from threadmill.functions.totals import total
 from threadmill.operators.joins import lookup
+from threadmill.operators.ranking import newest
 from threadmill.operators.shaping import union_by_name
 from threadmill.operators.timelines import merge_spans, slot_spans
 from threadmill.plans.wide import join_authors, join_comments_issues
@@ -35,11 +36,18 @@ def widen_comment_batch(
     users: DataFrame,
     bots: Sequence[str],
 ) -> None:
-    """Replace the wide rows of the comments that the batch brings a newer version of."""
-    newer = versions.newer(comments, ["fetched_at"])
-    issues = authored_issues.read_near(newer)
-    rows = join_comments_issues(join_authors(newer, users, "comment", bots), issues)
-    wide.merge(rows, newer.select("comment_id"))
+    """Replace the wide rows of the comments that the batch brings a newer version of.
+
+    Only ids and logins meet the stored versions and the profiles; the texts join them afterwards.
+    """
+    comments = comments.withColumn("_id", F.struct("comment_id"))
+    heads = comments.select("_id", "comment_id", "fetched_at", *ISSUE_KEY, "comment_user_login")
+    newer = materialize(versions.newer(heads, ["fetched_at"]))
+    logins = newer.select("_id", "comment_user_login")
+    authors = join_authors(logins, users, "comment", bots).drop("comment_user_login")
+    authored = newest(comments, ["_id"], ["fetched_at"]).join(authors.hint("merge"), "_id")
+    rows = join_comments_issues(authored, authored_issues.read_near(newer))
+    wide.merge_wide(rows, newer.select("comment_id"))
     versions.merge(newer.select("comment_id", "fetched_at"), newer.select("comment_id"))
 
 

@@ -27,6 +27,13 @@ MAX_FILES_PER_BATCH = 10_000
 _NO_AGE_LIMIT = "100000d"
 
 
+def _files_per_batch(n_files: int) -> int:
+    """Left-over files get no batch of their own, which would rewrite as much as a full one."""
+    even = math.ceil(n_files / MIN_BATCHES)
+    most = (n_files - 1) // (MIN_BATCHES - 1)
+    return max(min(even, most, MAX_FILES_PER_BATCH), 1)
+
+
 class StreamJob(Warehouse):
     """The inputs, tables and checkpoint of one streaming job, under `streams/NAME`."""
 
@@ -46,7 +53,7 @@ class StreamJob(Warehouse):
         n_files = self._take_in(rows, inbox)
         return (
             self.spark.readStream.schema(rows.drop("file_id", "modified_at").schema)
-            .option("maxFilesPerTrigger", min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH))
+            .option("maxFilesPerTrigger", _files_per_batch(n_files))
             .option("maxFileAge", _NO_AGE_LIMIT)
             .parquet(f"{inbox}/*/rows")
         )
