@@ -28,7 +28,7 @@ def results(request, spark, tables):
     selected = dict.fromkeys(
         item.callspec.params["name"]
         for item in request.session.items
-        if "results" in item.fixturenames
+        if item.module is request.module and "results" in item.fixturenames
     )
 
     def run(name):
