@@ -11,7 +11,7 @@ from threadmill.functions.times import utc
 from threadmill.operators.joins import lookup
 from threadmill.operators.shaping import row_digest, sum_of_hashes, union_by_name
 from threadmill.plans.wide import join_wide, wide_table
-from threadmill.records import current_comments, exclude_bots, user_records
+from threadmill.records import current_comments, current_issues, exclude_bots, user_records
 from threadmill.scratch import materialize, materialize_and_measure
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
@@ -56,12 +56,18 @@ def input_stamps(tracker: Tracker, users: DataFrame) -> DataFrame:
     )
 
 
-def _rebuild(tracker: Tracker, users: DataFrame, repos: Sequence[str]) -> DataFrame:
+def _rebuild(tracker: Tracker, users: DataFrame, repos: DataFrame) -> DataFrame:
     """The wide rows of some repos. Of other repos' comments only the versions are read."""
-    is_wanted, fetches = F.col("repo").isin(repos), tracker.comment_fetches()
-    rivals = fetches.where(~is_wanted).select("comment_id", "fetched_at", "repo")
-    comments = current_comments(union_by_name([fetches.where(is_wanted), rivals]))
-    return join_wide(tracker.issues().where(is_wanted), comments.where(is_wanted), users, bots=())
+    # These are folders of the table, whose names Spark holds in one place anyway.
+    names, fetches = F.broadcast(repos), tracker.comment_fetches()
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows.join(names, "repo", "left_semi")
+
+    rivals = fetches.select("comment_id", "fetched_at", "repo").join(names, "repo", "left_anti")
+    comments = current_comments(union_by_name([wanted(fetches), rivals]))
+    issues = current_issues(wanted(tracker.issue_fetches()))
+    return join_wide(issues, wanted(comments), users, bots=())
 
 
 def refresh(tracker: Tracker, warehouse: Warehouse, bots: Sequence[str] = BOTS) -> DataFrame:
@@ -81,13 +87,17 @@ def refresh(tracker: Tracker, warehouse: Warehouse, bots: Sequence[str] = BOTS)
         earlier = union_by_name([earlier, table.read().select("repo").distinct()])
     unchanged = earlier.join(stamps, ["repo", "stamp"], "left_semi")
     known = stamps.select("repo").union(earlier.select("repo"))
-    # These are folders of the table, whose names Spark holds in one place anyway.
-    suspects = [repo for (repo,) in known.subtract(unchanged.select("repo")).collect()]
 
-    wanted = _rebuild(tracker, users, suspects)
     is_first = not table.exists()
-    wanted = table.replace(wanted) if is_first else materialize(wanted)
-    stored = wanted.limit(0) if is_first else table.read().where(F.col("repo").isin(suspects))
+    if is_first:
+        written = table.replace(join_wide(tracker.issues(), tracker.comments(), users, bots=()))
+        # Every row is an added one, so the keys are enough to count them.
+        wanted = written.select("repo", "comment_id")
+        stored = wanted.limit(0)
+    else:
+        suspects = materialize(known.subtract(unchanged.select("repo")))
+        wanted = materialize(_rebuild(tracker, users, suspects))
+        stored = table.read_repos(suspects)
     same = unchanged.selectExpr("repo", "n_after AS n_before", "n_after")
     report, n_stale = materialize_and_measure(
         union_by_name([compare_wide_tables(stored, wanted), same])
@@ -97,8 +107,8 @@ def refresh(tracker: Tracker, warehouse: Warehouse, bots: Sequence[str] = BOTS)
     )
     if n_stale and not is_first:
         stale = report.where("rewritten").select("repo")
-        changed = lookup(wanted, stale, ["repo"], "left_semi")
-        table.replace_repos(changed.select(*wanted.columns), stale)
+        changed = wanted.join(F.broadcast(stale), "repo", "left_semi")
+        table.write_repos(changed.select(*wanted.columns), stale)
     sized = stamps.join(report.select("repo", "n_after"), "repo", "left").fillna(0, "n_after")
     stamp_table.replace(sized.withColumn("version", F.lit(table.version())))
     return report.where("n_before + n_after > 0")
