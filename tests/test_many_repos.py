@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.made_up import comment, issue, made_unreadable, profile
 from threadmill.plans.refresh import refresh
+from threadmill.plans.wide import issue_with_comments
 from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
 
@@ -34,6 +35,19 @@ def one_thread(tracker):
     return tracker(issues=[issue(1)], issue_comments=[comment(1, 1)], user_profiles=people)
 
 
+@pytest.fixture
+def listings(monkeypatch):
+    """The name of a table, for each time that its folders are listed."""
+    names, read = [], Table.read
+
+    def noted(self):
+        names.append(Path(self.path).name)
+        return read(self)
+
+    monkeypatch.setattr(Table, "read", noted)
+    return names
+
+
 def test_a_new_table_has_the_folders_and_rows_that_spark_writes(spark, tmp_path, odd_rows):
     ours, sparks = tmp_path / "our 100%", tmp_path / "sparks"
     stored = Table(spark, str(ours), partition_by=["repo"]).replace(odd_rows)
@@ -81,3 +95,10 @@ def test_a_refresh_writes_one_file_per_repo(spark, tracker, one_thread, warehous
     for data_dir in (one_thread, edited):
         assert rows_of(refresh(Tracker(spark, data_dir), warehouse), "rewritten") == [(True,)]
         assert not checksum_files(warehouse.root)
+
+
+def test_a_build_lists_the_wide_table_once(spark, one_thread, out_dir, listings):
+    for n_builds in (1, 2):
+        assert issue_with_comments(spark, one_thread, out_dir).count() == 1
+        assert listings.count("issue_with_comments") == n_builds
+        assert not checksum_files(out_dir)

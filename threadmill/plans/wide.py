@@ -169,7 +169,7 @@ def issue_with_comments(
     """Build the wide table for some or all repos, and return the stored table as read back."""
     tracker = Tracker(spark, data_dir, repos)
     table = wide_table(Warehouse(spark, out_dir))
-    table.replace_repos(full_wide_rows(tracker, bots), tracker.read("issues"))
+    table.write_repos(full_wide_rows(tracker, bots), tracker.read("issues"))
     return table.read()
 
 
