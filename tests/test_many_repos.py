@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import comment, issue, made_unreadable, profile
+from tests.test_takeover import write_files
 from threadmill.plans.refresh import refresh
+from threadmill.plans.takeover import take_over_exports
 from threadmill.plans.wide import issue_with_comments
 from threadmill.sources.table import Table
 from threadmill.sources.tracker import Tracker
@@ -102,3 +104,15 @@ def test_a_build_lists_the_wide_table_once(spark, one_thread, out_dir, listings)
         assert issue_with_comments(spark, one_thread, out_dir).count() == 1
         assert listings.count("issue_with_comments") == n_builds
         assert not checksum_files(out_dir)
+
+
+def test_a_takeover_lists_the_wide_table_once(spark, tmp_path, out_dir, listings):
+    exports = {
+        "a/b_issue_details.csv": ",number,issue_user.login\n0,1,ann\n",
+        "a/b_comment_details.csv": ",id,number,comment_user.login\n0,5,1,ann\n",
+        "a/b_user_details.csv": ",user.login\n0,ann\n",
+    }
+    wide = take_over_exports(spark, write_files(tmp_path / "exports", exports), out_dir)
+    assert rows_of(wide, "repo", "comment_id") == [("a/b", 5)]
+    assert listings.count("issue_with_comments") == 1
+    assert not checksum_files(out_dir)

@@ -101,7 +101,10 @@ def _read_by_header(
     names = names or []
     places = F.expr("transform(wanted, name -> int(array_position(names, name)) - 1) AS places")
     layouts = layouts.withColumn("wanted", F.lit(names).cast("array<string>")).select(
-        "file", places, F.expr("IF(is_crlf, size(names) - 1, NULL) AS before_cr")
+        "file",
+        F.expr(f"url_decode(replace(regexp_replace(file, '/{_COPY_NAME}$', ''), '+', '%2B')) path"),
+        places,
+        F.expr("IF(is_crlf, size(names) - 1, NULL) AS before_cr"),
     )
     records = records.selectExpr("_metadata.file_path AS file", "array(*) AS fields")
     values = F.expr(
@@ -110,7 +113,7 @@ def _read_by_header(
             get(fields, place)))"""
     )
     rows = with_column_once(lookup(records, layouts, ["file"]), "values", values).selectExpr(
-        f"url_decode(replace(regexp_replace(file, '/{_COPY_NAME}$', ''), '+', '%2B')) AS path",
+        "path",
         "fields[0] AS row_index",
         *(f"values[{number}] AS {quoted(name)}" for number, name in enumerate(names)),
     )

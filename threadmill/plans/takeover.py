@@ -47,7 +47,7 @@ EXPORT_COLUMNS = {
 
 def _publish(warehouse: Warehouse, rows: DataFrame, repos: DataFrame) -> DataFrame:
     table = wide_table(warehouse)
-    table.replace_repos(rows, repos)
+    table.write_repos(rows, repos)
     return table.read()
 
 
