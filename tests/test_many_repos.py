@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import comment, issue, made_unreadable, profile
+from tests.test_plans import crawl
 from tests.test_takeover import write_files
 from threadmill.plans.refresh import refresh
+from threadmill.plans.stages import run_all_stages
 from threadmill.plans.takeover import take_over_exports
 from threadmill.plans.wide import issue_with_comments
 from threadmill.sources.table import Table
@@ -116,3 +118,8 @@ def test_a_takeover_lists_the_wide_table_once(spark, tmp_path, out_dir, listings
     assert rows_of(wide, "repo", "comment_id") == [("a/b", 5)]
     assert listings.count("issue_with_comments") == 1
     assert not checksum_files(out_dir)
+
+
+def test_each_stage_writes_one_file_per_repo_and_table(spark, tracker, out_dir):
+    assert run_all_stages(spark, tracker(**crawl("text")), out_dir).count() == 3
+    assert {len(list(folder.iterdir())) for folder in Path(out_dir).rglob("repo=*")} == {1}
