@@ -17,7 +17,9 @@ from tests.made_up import (
     write_tracker,
 )
 from threadmill.ingest import entities, landing, listings, merges, payloads
+from threadmill.ingest.documents import complete_issues, outline_issues, parse_issues
 from threadmill.sources.table import JSON_LINES
+from threadmill.sources.tracker import Tracker
 
 
 def test_folders_of_files_are_read_like_the_tables(spark, tmp_path):
@@ -237,3 +239,34 @@ def test_merging_a_crawl_again_changes_nothing(
     again = job(spark, second_crawl, warehouse.root)
     assert {row.action for row in again.collect()} <= {"unchanged", "vanished"}
     assert rows_of(warehouse.keyed_table(table, [key]).read()) == stored
+
+
+def test_outlines_complete_to_the_records_of_a_full_parse(spark, tracker):
+    texts = [
+        issue_json(1, labels=[{"name": "bug"}, 7]),
+        issue_json(2, login=5, title=["no text"], comments="many"),
+        {"assignees": [1, {"login": "bob"}], **issue_json(3, login=None)},
+        RATE_LIMITED,
+    ]
+    data_dir = tracker(issue_files=[saved("issue_detail_00001.json", text) for text in texts])
+    files = Tracker(spark, data_dir).read("issue_files")
+    outlines = payloads.good_rows(outline_issues(files))
+    assert rows_of(outlines, "number", "title", "issue_user_login") == [
+        (1, "Issue 1", "ann"),
+        (2, None, None),
+        (3, "Issue 3", None),
+    ]
+    assert rows_of(complete_issues(outlines)) == rows_of(payloads.good_rows(parse_issues(files)))
+
+
+def test_an_odd_element_hides_no_comment_id_of_its_thread(spark, tracker):
+    ids = {
+        '[{"id": 1}, null, {"id": "2"}, {"id": 3}]': [1, None, None, 3],
+        '[{"id": 1}, 7, [{"id": 2}], null, {"id": 3}]': [1, None, None, None, 3],
+        "[]": [],
+        '[{"id": 1}],"more":[]': None,
+        '[]},"fields":{"more":[]': None,
+    }
+    data_dir = tracker(comment_files=[saved("issue_comment_00001.json", text) for text in ids])
+    threads = payloads.inspect_threads(Tracker(spark, data_dir).read("comment_files"))
+    assert dict(threads.select("payload", "comment_ids").collect()) == ids

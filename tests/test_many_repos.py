@@ -1,6 +1,8 @@
 """What each repo adds to the cost of a table that has a folder per repo. All rows are made up."""
 
+from collections import Counter
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from tests.compare import rows_of
 from tests.made_up import comment, issue, made_unreadable, profile
 from tests.test_plans import crawl
 from tests.test_takeover import write_files
+from threadmill.ingest import entities
 from threadmill.plans.refresh import refresh
-from threadmill.plans.stages import run_all_stages
+from threadmill.plans.stages import ENTITY_STAGES, run_all_stages, run_stages
 from threadmill.plans.takeover import take_over_exports
 from threadmill.plans.wide import issue_with_comments
 from threadmill.sources.table import Table
@@ -123,3 +126,48 @@ def test_a_takeover_lists_the_wide_table_once(spark, tmp_path, out_dir, listings
 def test_each_stage_writes_one_file_per_repo_and_table(spark, tracker, out_dir):
     assert run_all_stages(spark, tracker(**crawl("text")), out_dir).count() == 3
     assert {len(list(folder.iterdir())) for folder in Path(out_dir).rglob("repo=*")} == {1}
+
+
+def test_stages_list_each_table_once_and_none_to_count_it(spark, tracker, out_dir, listings):
+    data_dir = tracker(**crawl("text"))
+    once = ["completions", "comments", "posters", "commenters", "users", "issue_with_comments"]
+    reports = run_stages(spark, data_dir, out_dir, bots=["bob"])
+    # Both `issues` and `landed/issues` go by that name.
+    assert Counter(listings) == {"issues": 2, **dict.fromkeys(once, 1)}
+    assert {each.stage: (each.n_read, each.n_written, each.n_rejected) for each in reports} == {
+        "land_issues": (3, 4, 2),
+        "issues": (3, 2, 1),
+        "land_threads": (3, 2, 0),
+        "comments": (3, 3, 0),
+        "land_profiles": (2, 2, 0),
+        "users": (2, 2, 0),
+        "wide": (3, 1, 2),
+        "summary": (1, 1, 0),
+        "text_index": (1, 1, 0),
+    }
+
+
+def test_a_write_tells_how_many_rows_it_stored(spark, out_dir, odd_rows):
+    table, one = Table(spark, out_dir), odd_rows.where("repo = '007'")
+    assert table.write_repos(odd_rows, odd_rows).n_rows == len(ODD_REPOS)
+    assert table.write_repos(one.union(one), one).n_rows == 2
+    assert table.write_repos(one.where("n > 0"), one).n_rows == 0
+    assert table.write(one).n_rows == 1
+
+
+def test_a_stage_waits_only_for_those_that_it_needs(spark, tracker, out_dir, monkeypatch):
+    issues_begun = Event()
+    write_issues, write_comments = entities.write_issues, entities.write_comments
+
+    def announced(*args, **kwargs):
+        issues_begun.set()
+        return write_issues(*args, **kwargs)
+
+    def held_back(*args):
+        assert issues_begun.wait(timeout=300)
+        return write_comments(*args)
+
+    monkeypatch.setattr(entities, "write_issues", announced)
+    monkeypatch.setattr(entities, "write_comments", held_back)
+    reports = run_stages(spark, tracker(**crawl("text")), out_dir, ENTITY_STAGES)
+    assert tuple(each.stage for each in reports) == ENTITY_STAGES

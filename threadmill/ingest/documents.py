@@ -2,27 +2,29 @@
 
 Records keep the `repo`, `fetch_id` and `fetched_at` of the file they came from. What cannot be
 used keeps its row, with a `reason`, for `split_error_payloads`. Payloads are parsed where they
-are read, so only the declared fields are ever shuffled.
+are read, or outlined there and parsed in full only once they are chosen.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.functions.json_text import parse_json, with_only_strings
-from threadmill.ingest.payloads import parse_payloads
+from threadmill.functions.json_text import parse_json, strict_fields, with_only_strings
+from threadmill.ingest.payloads import good_rows, parse_payloads, skim_payloads
 from threadmill.operators.ranking import newest
-from threadmill.operators.shaping import coerce_types, with_column_once
+from threadmill.operators.shaping import coerce_types, quoted, with_column_once
 from threadmill.records import comment_records, issue_records
 from threadmill.schemas import COMMENT_JSON, FETCH_ORDER, ISSUE_KEY, LABEL_JSON
 
 _TIMES = "created_at timestamp, updated_at timestamp"
+_OUTLINE_JSON = "number bigint, title variant, user struct<login variant>"
 
 
 def _opened(parsed: DataFrame) -> DataFrame:
-    strict = with_only_strings(F.col("document"), parsed.schema["document"].dataType)
-    opened = with_column_once(parsed, "strict", strict).select("*", "strict.*")
-    return opened.drop("document", "strict")
+    """The fields of `document` as columns. Outside the generator, Spark compiles their checks."""
+    schema = parsed.schema["document"].dataType
+    opened = with_column_once(parsed, "fields", F.col("document")).select("*", "fields.*")
+    return opened.withColumns(strict_fields(F.col("fields"), schema)).drop("document", "fields")
 
 
 def parse_issues(files: DataFrame) -> DataFrame:
@@ -34,6 +36,30 @@ def parse_issues(files: DataFrame) -> DataFrame:
     return issue_records(coerce_types(documents, f"{_TIMES}, closed_at timestamp"))
 
 
+def outline_issues(files: DataFrame) -> DataFrame:
+    """One row per issue file, with just its `number`, `title` and `issue_user_login`.
+
+    A good file keeps its text as `json`, which is far cheaper to store and shuffle than the many
+    columns that it holds.
+    """
+    outlines = _opened(skim_payloads(files, "issue", _OUTLINE_JSON))
+    is_good = F.isnull("reason")
+    return outlines.withColumns(
+        {
+            "issue_user_login": F.col("user.login"),
+            "json": F.when(is_good, F.col("payload")),
+            "payload": F.when(~is_good, F.col("payload")),
+        }
+    ).drop("user")
+
+
+def complete_issues(outlines: DataFrame, *added: str) -> DataFrame:
+    """The whole records of good outlines, followed by the columns that were `added` to those."""
+    files = outlines.selectExpr("fetch_id", "repo", "fetched_at", "json AS payload", *added)
+    issues = good_rows(parse_issues(files))
+    return issues.selectExpr(*map(quoted, issues.drop(*added).columns), *added)
+
+
 def parse_comments(threads: DataFrame, keep_json: bool = False) -> DataFrame:
     """One row per comment, with its `position`, and per bad file, of what `parse_payloads` gave.
 

@@ -12,6 +12,7 @@ from threadmill.models.settings import default_title_model
 from threadmill.records import user_records
 from threadmill.schemas import COMMENT_REACTIONS, ISSUE_KEY, ISSUE_REACTIONS
 from threadmill.session import in_parallel
+from threadmill.sources.table import Written
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 from threadmill.text.titles import with_title_subject
@@ -61,11 +62,11 @@ CORE_COLUMNS = {
 
 
 class StageRows(NamedTuple):
-    """What a stage read, wrote and set aside. Nothing is counted until someone asks."""
+    """What a stage read and wrote, and how many rows it set aside."""
 
     read: DataFrame
-    written: DataFrame
-    rejected: DataFrame | None = None
+    written: Written
+    n_rejected: int = 0
 
 
 def select_core_columns(rows: DataFrame, entity: str) -> DataFrame:
@@ -78,36 +79,28 @@ def distinct_authors(rows: DataFrame, login: str) -> DataFrame:
     return rows.select("repo", F.col(login).alias("login")).dropna().distinct()
 
 
-def _write_posts(
-    warehouse: Warehouse, entity: str, authors: str, rows: DataFrame, repos: DataFrame
-) -> DataFrame:
-    """Write the `issue` or `comment` table and the list of its authors; return the table's rows."""
-    logins = distinct_authors(rows, f"{entity}_user_login")
-    written, _ = in_parallel(
-        lambda: warehouse.table(f"{entity}s").replace_repos(rows, repos),
-        lambda: warehouse.table(authors).replace_repos(logins, repos),
-    )
-    return written
-
-
 def write_issues(
     tracker: Tracker, warehouse: Warehouse, model: ChatModel, only: DataFrame | None = None
 ) -> StageRows:
     """Write `issues`, `posters` and `quarantine/issues` for the repos that have issue files.
 
-    `only` lists the keys of the issues to keep; by default all are kept.
+    `only` lists the keys of the issues to keep; by default all are kept. Only the files that
+    are kept are parsed in full.
     """
     files = tracker.read("issue_files")
-    good, rejected = split_error_payloads(documents.parse_issues(files))
+    good, rejected = split_error_payloads(documents.outline_issues(files))
     issues = documents.newest_issues(good)
     if only is not None:
         issues = issues.join(only, ISSUE_KEY, "left_semi")
-    issues = with_title_subject(issues, model, warehouse.table("completions"))
-    written, set_aside = in_parallel(
-        lambda: _write_posts(warehouse, "issue", "posters", issues, repos=files),
-        lambda: warehouse.table("quarantine/issues").replace_repos(rejected, repos=files),
+    titled = with_title_subject(issues, model, warehouse.table("completions"))
+    records = documents.complete_issues(titled, "title_subject")
+    posters = distinct_authors(issues, "issue_user_login")
+    written, _, set_aside = in_parallel(
+        lambda: warehouse.table("issues").write_repos(records, repos=files),
+        lambda: warehouse.table("posters").write_repos(posters, repos=files),
+        lambda: warehouse.table("quarantine/issues").write_repos(rejected, repos=files),
     )
-    return StageRows(files, written, set_aside)
+    return StageRows(files, written, set_aside.n_rows)
 
 
 def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
@@ -119,11 +112,13 @@ def write_comments(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     parsed = documents.parse_comments(parse_payloads(files, "comment"))
     good, rejected = split_error_payloads(parsed)
     comments = documents.newest_comments(good)
-    written, set_aside = in_parallel(
-        lambda: _write_posts(warehouse, "comment", "commenters", comments, repos=files),
-        lambda: warehouse.table("quarantine/comments").replace_repos(rejected, repos=files),
+    commenters = distinct_authors(comments, "comment_user_login")
+    written, _, set_aside = in_parallel(
+        lambda: warehouse.table("comments").write_repos(comments, repos=files),
+        lambda: warehouse.table("commenters").write_repos(commenters, repos=files),
+        lambda: warehouse.table("quarantine/comments").write_repos(rejected, repos=files),
     )
-    return StageRows(files, written, set_aside)
+    return StageRows(files, written, set_aside.n_rows)
 
 
 def write_users(tracker: Tracker, warehouse: Warehouse) -> StageRows:
@@ -132,10 +127,10 @@ def write_users(tracker: Tracker, warehouse: Warehouse) -> StageRows:
     good, rejected = split_error_payloads(documents.parse_profiles(files))
     users = user_records(documents.newest_profiles(good), tracker.read("gazetteer"))
     written, set_aside = in_parallel(
-        lambda: warehouse.table("users").replace(users),
-        lambda: warehouse.table("quarantine/profiles").replace(rejected),
+        lambda: warehouse.table("users").write(users),
+        lambda: warehouse.table("quarantine/profiles").write(rejected),
     )
-    return StageRows(files, written, set_aside)
+    return StageRows(files, written, set_aside.n_rows)
 
 
 def build_issues(
@@ -144,16 +139,16 @@ def build_issues(
     """Build the flat, typed issue table, with label names and a model-written title subject."""
     model = model or default_title_model(spark)
     stage = write_issues(Tracker(spark, data_dir), Warehouse(spark, out_dir), model)
-    return select_core_columns(stage.written, "issue")
+    return select_core_columns(stage.written.read(), "issue")
 
 
 def build_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the flat, typed comment table, with each comment's issue number."""
     stage = write_comments(Tracker(spark, data_dir), Warehouse(spark, out_dir))
-    return select_core_columns(stage.written, "comment")
+    return select_core_columns(stage.written.read(), "comment")
 
 
 def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the user table, with a display label and coordinates for each login."""
     stage = write_users(Tracker(spark, data_dir), Warehouse(spark, out_dir))
-    return select_core_columns(stage.written, "user")
+    return select_core_columns(stage.written.read(), "user")

@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import keys
-from threadmill.functions.json_text import parse_json
 from threadmill.functions.people import BOTS
 from threadmill.ingest.entities import StageRows, write_comments, write_issues
 from threadmill.ingest.listings import listed_issues
-from threadmill.ingest.payloads import inspect_payloads, parse_payloads
+from threadmill.ingest.payloads import inspect_payloads, inspect_threads
 from threadmill.models.settings import default_title_model
 from threadmill.operators.joins import lookup
 from threadmill.operators.ranking import newest
 from threadmill.schemas import FETCH_ORDER, ISSUE_KEY
+from threadmill.scratch import materialize
 from threadmill.session import in_parallel
-from threadmill.sources.table import JSON_LINES, Table
+from threadmill.sources.table import JSON_LINES, Table, Written
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
@@ -62,10 +62,8 @@ def resolve_comments(issues: DataFrame, files: DataFrame) -> DataFrame:
     number = keys.padded_key(keys.number_from_comments_endpoint("comments_url"))
     file_name = keys.render_template(keys.THREAD_FILE, number=number)
     wanted = issues.select(*ISSUE_KEY, file_name.alias("file_name"), "n_comments")
-    ids = F.transform("document", lambda text: parse_json(text, "id bigint")["id"])
-    n_landed = F.array_size(F.array_distinct(F.array_compact(ids))).cast("bigint")
-    threads = parse_payloads(files, "comment")
-    return resolve_files(wanted, threads, _REPO_FILE, n_landed=n_landed).select(
+    n_landed = F.array_size(F.array_distinct(F.array_compact("comment_ids"))).cast("bigint")
+    return resolve_files(wanted, inspect_threads(files), _REPO_FILE, n_landed=n_landed).select(
         *ISSUE_KEY,
         "file_name",
         "status",
@@ -107,16 +105,17 @@ def _store(
     repos: DataFrame | None = None,
     lacking: str = "status != 'ok'",
 ) -> StageRows:
-    def rewrite(table: Table, rows: DataFrame) -> DataFrame:
-        return table.replace(rows) if repos is None else table.replace_repos(rows, repos)
+    def rewrite(table: Table, rows: DataFrame) -> Written:
+        return table.write(rows) if repos is None else table.write_repos(rows, repos)
 
-    landed = rewrite(warehouse.table(f"landed/{name}"), resolved)
+    landed = materialize(resolved)
     payloads = files.join(landed.where("status = 'ok'"), "fetch_id", "left_semi")
-    refetch, _ = in_parallel(
+    written, refetch, _ = in_parallel(
+        lambda: rewrite(warehouse.table(f"landed/{name}"), landed),
         lambda: rewrite(warehouse.table(f"refetch/{name}"), landed.where(lacking)),
         lambda: warehouse.keyed_table(f"raw/{name}", key, JSON_LINES).upsert(payloads, FETCH_ORDER),
     )
-    return StageRows(files, landed, refetch)
+    return StageRows(files, written, refetch.n_rows)
 
 
 def store_issue_details(
@@ -135,10 +134,10 @@ def store_issue_details(
     return _store(warehouse, "issues", resolved, files, _REPO_FILE, pages.select("repo"))
 
 
-def store_comment_threads(tracker: Tracker, warehouse: Warehouse) -> StageRows:
-    """Land the threads of the stored issues of the crawled repos."""
+def store_comment_threads(tracker: Tracker, warehouse: Warehouse, issues: DataFrame) -> StageRows:
+    """Land the threads of those stored `issues` that belong to the crawled repos."""
     repos, files = tracker.crawled_repos(), tracker.read("comment_files")
-    issues = lookup(warehouse.table("issues").read(), repos, ["repo"], "left_semi")
+    issues = lookup(issues, repos, ["repo"], "left_semi")
     resolved, lacking = resolve_comments(issues, files), "status != 'ok' OR is_short"
     return _store(warehouse, "threads", resolved, files, _REPO_FILE, repos, lacking)
 
@@ -170,7 +169,7 @@ def land_issue_details(
 ) -> DataFrame:
     """Store the detail document of every open issue, and report which are still lacking."""
     tracker, warehouse = Tracker(spark, data_dir), Warehouse(spark, out_dir)
-    return store_issue_details(tracker, warehouse, bots, api_url).written
+    return store_issue_details(tracker, warehouse, bots, api_url).written.read()
 
 
 def land_comment_threads(
@@ -182,7 +181,8 @@ def land_comment_threads(
     """
     tracker, warehouse = Tracker(spark, data_dir), Warehouse(spark, out_dir)
     _need_issues(tracker, warehouse)
-    return store_comment_threads(tracker, warehouse).written
+    issues = warehouse.table("issues").read()
+    return store_comment_threads(tracker, warehouse, issues).written.read()
 
 
 def land_user_profiles(
@@ -196,4 +196,4 @@ def land_user_profiles(
     in_parallel(
         lambda: _need_issues(tracker, warehouse), lambda: _need_comments(tracker, warehouse)
     )
-    return store_user_profiles(tracker, warehouse, api_url).written
+    return store_user_profiles(tracker, warehouse, api_url).written.read()

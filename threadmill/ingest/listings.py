@@ -95,7 +95,7 @@ def exclude_pull_requests(entries: DataFrame) -> DataFrame:
 
 def listed_issues(responses: DataFrame, bots: Sequence[str] = BOTS) -> DataFrame:
     """The keys of the open issues, not by bots, in each repo's latest crawl."""
-    latest = newest(responses, ["repo"], ["fetched_at", "crawl_id"]).select(*_CRAWL)
+    latest = materialize(newest(responses, ["repo"], ["fetched_at", "crawl_id"]).select(*_CRAWL))
     entries = listing_entries(lookup(responses, latest, _CRAWL, "left_semi"))
     issues = exclude_bots(filter_open(exclude_pull_requests(entries)), "login", bots)
     return issues.select(*ISSUE_KEY).dropna().distinct()

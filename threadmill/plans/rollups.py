@@ -11,6 +11,16 @@ from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 
 _ISSUE_STATS = ("n_comments", *ISSUE_REACTIONS)
+# The columns of the wide table that `summarize_issues` reads.
+SUMMARIZED_COLUMNS = (
+    *ISSUE_KEY,
+    "title",
+    *_ISSUE_STATS,
+    "comment_id",
+    "comment_created_at",
+    "comment_user_name_company",
+    "comment_reactions_total_count",
+)
 
 
 def summarize_issues(wide: DataFrame) -> DataFrame:

@@ -8,29 +8,40 @@ with the same settings and after the same runs of the stages it needs.
 import dataclasses
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
+from threading import Lock
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.keys import API_URL
 from threadmill.functions.people import BOTS
 from threadmill.ingest import entities, landing
-from threadmill.ingest.entities import StageRows
+from threadmill.ingest.entities import CORE_COLUMNS, StageRows
 from threadmill.models.chat import ChatModel
 from threadmill.models.encoders import Encoder
 from threadmill.models.settings import default_encoder, default_title_model
 from threadmill.operators.joins import lookup
-from threadmill.operators.shaping import union_by_name
-from threadmill.plans.rollups import summarize_issues
+from threadmill.plans.rollups import SUMMARIZED_COLUMNS, summarize_issues
 from threadmill.plans.wide import join_wide, wide_table
 from threadmill.schemas import ISSUE_KEY
-from threadmill.session import in_parallel
+from threadmill.scratch import materialize
+from threadmill.sources.filesystem import listing_in_one_wave
+from threadmill.sources.table import Written
 from threadmill.sources.tracker import Tracker
 from threadmill.sources.warehouse import Warehouse
 from threadmill.vectors.text_index import discussed_issues, write_issue_text
 
+# What later stages use of the tables that have a folder per repo.
+_USED_COLUMNS = {
+    "landed/issues": (*ISSUE_KEY, "status"),
+    "issues": CORE_COLUMNS["issue"],
+    "comments": CORE_COLUMNS["comment"],
+    "issue_with_comments": SUMMARIZED_COLUMNS,
+}
+
 
 @dataclass(frozen=True)
 class StageReport:
@@ -51,9 +62,19 @@ class _Run:
     api_url: str
     model: ChatModel
     encoder: Encoder
+    _copies: dict[str, DataFrame] = field(default_factory=dict)
+    _locks: dict[str, Lock] = field(default_factory=dict)
 
     def stored(self, name: str) -> DataFrame:
-        return self.warehouse.table(name).read()
+        """The used columns of a finished table, copied into few files when first asked for.
+
+        Opening a small file costs more than reading its rows, so a run opens each repo's once.
+        """
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._copies:
+                rows = self.warehouse.table(name).read()
+                self._copies[name] = materialize(rows.select(*_USED_COLUMNS[name]))
+            return self._copies[name]
 
     def land_issues(self) -> StageRows:
         return landing.store_issue_details(self.tracker, self.warehouse, self.bots, self.api_url)
@@ -63,7 +84,7 @@ class _Run:
         return entities.write_issues(self.tracker, self.warehouse, self.model, only=landed)
 
     def land_threads(self) -> StageRows:
-        return landing.store_comment_threads(self.tracker, self.warehouse)
+        return landing.store_comment_threads(self.tracker, self.warehouse, self.stored("issues"))
 
     def comments(self) -> StageRows:
         return entities.write_comments(self.tracker, self.warehouse)
@@ -77,21 +98,22 @@ class _Run:
     def wide(self) -> StageRows:
         issues = self._of_crawled_repos(self.stored("issues"))
         comments = self._of_crawled_repos(self.stored("comments"))
-        rows = join_wide(issues, comments, self.stored("users"), self.bots)
-        table = wide_table(self.warehouse)
-        written = table.replace_repos(rows, self.tracker.crawled_repos())
-        return StageRows(comments, written, comments.join(written, "comment_id", "left_anti"))
+        rows = join_wide(issues, comments, self.warehouse.table("users").read(), self.bots)
+        written = wide_table(self.warehouse).write_repos(rows, self.tracker.crawled_repos())
+        # A comment gives one wide row or none.
+        return StageRows(comments, written, comments.count() - written.n_rows)
 
     def summary(self) -> StageRows:
-        wide = self._of_crawled_repos(wide_table(self.warehouse).read())
+        wide = self._of_crawled_repos(self.stored("issue_with_comments"))
         table = self.warehouse.table("issue_summary")
-        written = table.replace_repos(summarize_issues(wide), self.tracker.crawled_repos())
+        written = table.write_repos(summarize_issues(wide), self.tracker.crawled_repos())
         return StageRows(wide, written)
 
     def text_index(self) -> StageRows:
-        issues = discussed_issues(self.stored("issues"), wide_table(self.warehouse).read())
+        issues = discussed_issues(self.stored("issues"), self.stored("issue_with_comments"))
         collection = write_issue_text(self.warehouse, issues, self.encoder)
-        return StageRows(issues, collection.read(), issues.where(F.isnull("issue_text")))
+        written = Written(collection.read().count(), collection.read)
+        return StageRows(issues, written, issues.where(F.isnull("issue_text")).count())
 
     def _of_crawled_repos(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.tracker.crawled_repos(), ["repo"], "left_semi")
@@ -104,6 +126,7 @@ class _Stage:
     needs: Sequence[str] = ()
 
 
+# Each stage stands after those that it needs.
 _STAGES = {
     "land_issues": _Stage(_Run.land_issues, ["listing_pages", "issue_files"]),
     "issues": _Stage(_Run.issues, ["issue_files"], needs=["land_issues"]),
@@ -118,14 +141,6 @@ _STAGES = {
 STAGES = tuple(_STAGES)
 ENTITY_STAGES = ("land_issues", "issues", "comments", "users")
 
-# Stages in one group need nothing from each other and share the cluster.
-_GROUPS = (
-    ("land_issues", "comments", "users"),
-    ("issues",),
-    ("land_threads", "land_profiles", "wide"),
-    ("summary", "text_index"),
-)
-
 
 def _basis(run: _Run, name: str) -> dict:
     """Everything that the stage's output depends on, in a form that a receipt can hold."""
@@ -144,7 +159,9 @@ def _basis(run: _Run, name: str) -> dict:
     }
 
 
-def _run_stage(run: _Run, name: str, force: bool) -> StageReport:
+def _run_stage(run: _Run, name: str, force: bool, after: Sequence[Future]) -> StageReport:
+    for needed in after:
+        needed.result()
     receipts = run.warehouse.journal(f"stages/{name}")
     basis, receipt = _basis(run, name), receipts.last()
     if receipt and receipt["basis"] == basis and not force:
@@ -152,20 +169,12 @@ def _run_stage(run: _Run, name: str, force: bool) -> StageReport:
     if receipt:
         # The old receipt must not vouch for outputs that are about to change.
         receipts.add({})
-    report = StageReport(name, *_counts(_STAGES[name].work(run)))
+    rows = _STAGES[name].work(run)
+    report = StageReport(name, rows.read.count(), rows.written.n_rows, rows.n_rejected)
     receipts.add({"id": uuid.uuid4().hex, "basis": basis, "report": dataclasses.asdict(report)})
     return report
 
 
-def _counts(rows: StageRows) -> Row:
-    """The number of rows in each of the three parts, from one Spark job."""
-    parts = rows._asdict()
-    tagged = union_by_name(
-        part.select(F.lit(name).alias("part")) for name, part in parts.items() if part is not None
-    )
-    return tagged.select(*(F.count_if(F.col("part") == name) for name in parts)).first()
-
-
 def run_stages(
     spark: SparkSession,
     data_dir: str,
@@ -178,7 +187,11 @@ def run_stages(
     encoder: Encoder | None = None,
     force: bool = False,
 ) -> list[StageReport]:
-    """Run the chosen stages for the chosen repos, skipping finished ones unless `force` is set."""
+    """Run the chosen stages for the chosen repos, skipping finished ones unless `force` is set.
+
+    A stage starts as soon as those that it needs have finished. All have ended before a failure
+    is raised.
+    """
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
@@ -190,11 +203,13 @@ def run_stages(
         model or default_title_model(spark),
         encoder or default_encoder(spark),
     )
-    reports = []
-    for group in _GROUPS:
-        chosen = (partial(_run_stage, run, name, force) for name in group if name in stages)
-        reports += in_parallel(*chosen)
-    return sorted(reports, key=lambda report: STAGES.index(report.stage))
+    running = {}
+    with listing_in_one_wave(spark), ThreadPoolExecutor(len(STAGES)) as pool:
+        for name in sorted(set(stages), key=STAGES.index):
+            after = [running[need] for need in _STAGES[name].needs if need in running]
+            in_job_group = inheritable_thread_target(spark)(_run_stage)
+            running[name] = pool.submit(in_job_group, run, name, force, after)
+    return [stage.result() for stage in running.values()]
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
